@@ -1,0 +1,74 @@
+"""Numbered versions of a fully replaced table, for catalogs that keep no snapshots themselves."""
+
+import json
+import logging
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from smeltery.sources.warehouse import FolderWarehouse
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table. `operation` is replace or rollback; `label` says what it holds."""
+
+    number: int
+    operation: str
+    label: str
+    path: str
+    schema: dict
+
+
+class VersionedTable:
+    """A table whose every replacement stays readable by its number.
+
+    A `FolderWarehouse` already writes each replacement to a folder of its own. This class adds a
+    list of those folders, as one small file per version beside the data, so that a later session
+    finds it again.
+    """
+
+    def __init__(self, warehouse: FolderWarehouse, table: str):
+        self.warehouse = warehouse
+        self.table = table
+        self._list = warehouse.home(table).child("versions")
+        self.versions = self._read_list()
+
+    def commit(self, rows: DataFrame, label: str = "") -> Version:
+        """Replace the table with `rows`, as its next version."""
+        folder, _ = self.warehouse.stage(rows, self.table)
+        number = len(self.versions) + 1
+        return self._add(Version(number, "replace", label, folder.path, rows.schema.jsonValue()))
+
+    def roll_back_to(self, number: int) -> Version:
+        """Make an earlier version's rows current again, as the next version. No row is copied."""
+        restored = self._version(number)
+        return self._add(replace(restored, number=len(self.versions) + 1, operation="rollback"))
+
+    def read(self, number: int) -> DataFrame:
+        """The rows of a version, as they were committed."""
+        version = self._version(number)
+        schema = StructType.fromJson(version.schema)
+        return self.warehouse.spark.read.schema(schema).parquet(version.path)
+
+    def _version(self, number: int) -> Version:
+        if not 1 <= number <= len(self.versions):
+            raise LookupError(f"{self.table} has no version {number}")
+        return self.versions[number - 1]
+
+    def _add(self, version: Version) -> Version:
+        self._list.write_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
+        self.versions.append(version)
+        self.warehouse.attach(self.table, version.path, StructType.fromJson(version.schema))
+        log.info("table=%s version=%d operation=%s", self.table, version.number, version.operation)
+        return version
+
+    def _read_list(self) -> list[Version]:
+        if not self._list.exists():
+            return []
+        entries = self.warehouse.spark.read.text(self._list.path).collect()
+        versions = [Version(**json.loads(entry.value)) for entry in entries]
+        return sorted(versions, key=lambda version: version.number)

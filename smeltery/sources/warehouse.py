@@ -1,0 +1,388 @@
+"""Catalog tables that are replaced safely: a failed write never costs the previous table.
+
+Jobs name tables as ``namespace.table`` and reach them through a `Warehouse`, of which there are
+two kinds:
+
+* `CatalogWarehouse` serves catalogs whose table format has transactions, such as Iceberg's.
+* `FolderWarehouse` serves Spark's session catalog, where an overwrite deletes the old rows before
+  it writes the new ones. It writes Parquet to a new folder and then points the table at it.
+"""
+
+import json
+import logging
+from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Collection, Mapping
+from datetime import date
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from smeltery.sources.folders import Folder, OwnFolder
+from smeltery.sources.scratch import observe, scratch_folder
+
+log = logging.getLogger(__name__)
+
+SESSION_CATALOG = "spark_catalog"
+
+# The properties that every published table carries.
+TABLE_PROPERTIES = {"format-version": "2"}
+
+Partition = int | date
+"""The value of a table's partition column."""
+
+
+class Warehouse(ABC):
+    """The tables of one catalog. A `prefix` on every namespace keeps trial runs apart."""
+
+    def __init__(self, spark: SparkSession, catalog: str, provider: str, prefix: str = ""):
+        self.spark = spark
+        self.catalog = catalog
+        self.provider = provider
+        self.prefix = prefix
+
+    def qualified(self, name: str) -> str:
+        """The full, quoted name by which SQL knows a table or a namespace."""
+        return ".".join(map(_identifier, [self.catalog, *(self.prefix + name).split(".")]))
+
+    def exists(self, table: str) -> bool:
+        """Whether the catalog has the table."""
+        return self.spark.catalog.tableExists(self.qualified(table))
+
+    def read(self, table: str) -> DataFrame:
+        """The rows that the table has committed, also through a stream or another session."""
+        self.spark.catalog.refreshTable(self.qualified(table))
+        return self.spark.table(self.qualified(table))
+
+    def properties(self, table: str) -> dict[str, str]:
+        """The table's properties; none if it doesn't exist."""
+        if not self.exists(table):
+            return {}
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
+
+    @abstractmethod
+    def publish(
+        self,
+        rows: DataFrame,
+        table: str,
+        partition_by: str | None = None,
+        properties: Mapping[str, str] | None = None,
+    ) -> int:
+        """Create the table and its namespace, or replace the table's rows and schema together.
+
+        The rows may come from the table itself. Its earlier properties are kept. Returns the
+        number of rows written, which is counted during the write rather than by a second pass.
+        """
+
+    @abstractmethod
+    def replace_partitions(
+        self, rows: DataFrame, table: str, column: str, values: Collection[Partition]
+    ) -> int:
+        """Make `rows` the whole content of the named partitions, and leave the others untouched.
+
+        A named partition for which there are no rows is emptied. Returns the rows written.
+        """
+
+    @abstractmethod
+    def drop_partitions(self, table: str, column: str, values: Collection[Partition]) -> None:
+        """Take the named partitions out of the table."""
+
+    @abstractmethod
+    def reclaim(self, table: str) -> None:
+        """Remove the files that this run wrote for the table and has since replaced or dropped."""
+
+    def attach(self, table: str, path: str, schema: StructType) -> None:
+        """Make the table hold the Parquet data at `path`."""
+        self.publish(self.spark.read.schema(schema).parquet(path), table)
+
+    def publish_and_read(self, rows: DataFrame, table: str) -> DataFrame:
+        """Publish the rows, and return them as read back from the table."""
+        self.publish(rows, table)
+        return self.read(table)
+
+    def create_if_missing(
+        self,
+        table: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        properties: Mapping[str, str] | None = None,
+    ) -> None:
+        """Create an empty table, unless there is one of that name."""
+        if not self.exists(table):
+            wanted = {**TABLE_PROPERTIES, **(properties or {})}
+            self._create_empty(table, _layout(schema, self.provider, partition_by, wanted))
+
+    def append(self, rows: DataFrame, table: str) -> int:
+        """Add rows to a table, matching columns by name. Returns the number of rows written.
+
+        Columns that the table lacks are added at its end, and read as null in older rows. Columns
+        that the rows lack are filled with null.
+        """
+        stored = self.read(table).schema
+        added = [column for column in rows.schema if column.name not in stored.names]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({_columns(added)})")
+        present = set(rows.columns)
+        aligned = [
+            F.col(_identifier(column.name))
+            if column.name in present
+            else F.lit(None).cast(column.dataType).alias(column.name)
+            for column in [*stored, *added]
+        ]
+        observed, observation = observe(rows.select(*aligned))
+        observed.write.insertInto(self.qualified(table))
+        return _written(table, observation.get["count"])
+
+    @abstractmethod
+    def _create_empty(self, table: str, layout: str) -> None:
+        """Create a table without rows, and its namespace if that is missing."""
+
+
+class CatalogWarehouse(Warehouse):
+    """Tables of a catalog whose table format, the `provider`, commits writes atomically."""
+
+    def publish(self, rows, table, partition_by=None, properties=None):
+        self._create_namespace(table)
+        observed, observation = observe(rows)
+        writer = observed.writeTo(self.qualified(table)).using(self.provider)
+        for setting in {**TABLE_PROPERTIES, **self.properties(table), **(properties or {})}.items():
+            writer = writer.tableProperty(*setting)
+        if partition_by:
+            writer = writer.partitionedBy(F.col(partition_by))
+        writer.createOrReplace()
+        return _written(table, observation.get["count"])
+
+    def replace_partitions(self, rows, table, column, values):
+        observed, observation = observe(rows)
+        observed.writeTo(self.qualified(table)).overwrite(F.col(column).isin(*values))
+        return _written(table, observation.get["count"])
+
+    def drop_partitions(self, table, column, values):
+        for value in values:
+            match = _partition_spec(column, value)
+            self.spark.sql(f"DELETE FROM {self.qualified(table)} WHERE {match}")
+
+    def reclaim(self, table):
+        """Do nothing: the table format expires its own snapshots."""
+
+    def _create_empty(self, table, layout):
+        self._create_namespace(table)
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} {layout}")
+
+    def _create_namespace(self, table: str) -> None:
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.qualified(_split(table)[0])}")
+
+
+class FolderWarehouse(Warehouse):
+    """External Parquet tables of the session catalog, for one writer per table.
+
+    Every write goes to a new folder under ``<namespace location>/<table>/``. Only when it is
+    complete does the catalog learn of it, and no data is moved or overwritten, so running readers
+    finish on the rows they started with. Replaced folders stay until `reclaim` is called, and those
+    of earlier runs are never removed.
+
+    Missing namespaces are created under `root`, by default in ``spark.sql.warehouse.dir``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = ""):
+        super().__init__(spark, SESSION_CATALOG, "parquet", prefix)
+        self.root = root
+        self._namespaces: dict[str, Folder] = {}
+        self._in_use: dict[str, dict[str, OwnFolder]] = defaultdict(dict)
+        self._replaced: dict[str, list[OwnFolder]] = defaultdict(list)
+
+    def publish(self, rows, table, partition_by=None, properties=None):
+        folder, count = self.stage(rows, table, partition_by)
+        self.attach(table, folder.path, rows.schema, partition_by, properties)
+        self._replaced[table] += self._in_use[table].values()
+        self._in_use[table] = _partition_folders(folder) if partition_by else {"": folder}
+        return _written(table, count)
+
+    def replace_partitions(self, rows, table, column, values):
+        folder, count = self.stage(rows, table, column)
+        written = _partition_folders(folder)
+        if strays := written.keys() - set(map(str, values)):
+            folder.remove()
+            raise ValueError(f"rows for {table} lie outside the replaced partitions: {strays}")
+        name = self.qualified(table)
+        stored = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for value, part in written.items():
+            partition = f"PARTITION ({_partition_spec(column, value)})"
+            change = f"{partition} SET" if f"{column}={value}" in stored else f"ADD {partition}"
+            self.spark.sql(f"ALTER TABLE {name} {change} LOCATION {_literal(part.path)}")
+            self._retire(table, value)
+            self._in_use[table][value] = part
+        self.drop_partitions(table, column, [each for each in values if str(each) not in written])
+        return _written(table, count)
+
+    def drop_partitions(self, table, column, values):
+        for value in values:
+            partition = f"PARTITION ({_partition_spec(column, value)})"
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {partition}")
+            self._retire(table, str(value))
+
+    def reclaim(self, table):
+        for folder in self._replaced.pop(table, []):
+            folder.remove()
+
+    def home(self, table: str) -> Folder:
+        """The folder that holds everything written for a table. Creates the namespace if needed."""
+        namespace, name = _split(table)
+        if namespace not in self._namespaces:
+            qualified = self.qualified(namespace)
+            place = f"LOCATION {_literal(f'{self.root}/{namespace}')}" if self.root else ""
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {qualified} {place}")
+            details = dict(self.spark.sql(f"DESCRIBE NAMESPACE {qualified}").collect())
+            self._namespaces[namespace] = Folder(self.spark, details["Location"])
+        return self._namespaces[namespace].child(name)
+
+    def stage(
+        self, rows: DataFrame, table: str, partition_by: str | None = None
+    ) -> tuple[OwnFolder, int]:
+        """Write rows to a new folder that no reader sees yet, and return it with their count."""
+        folder = self.home(table).fresh("data")
+        observed, observation = observe(rows)
+        try:
+            observed.write.parquet(folder.path, partitionBy=partition_by)
+        except BaseException:
+            folder.remove()
+            raise
+        return folder, observation.get["count"]
+
+    def attach(
+        self,
+        table: str,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        properties: Mapping[str, str] | None = None,
+    ) -> None:
+        """Make the table's name stand for the Parquet data at `path`, without copying it."""
+        self.home(table)
+        name = self.qualified(table)
+        location = f"LOCATION {_literal(Folder(self.spark, path).absolute_path())}"
+        exists = self.exists(table)
+        kept = self.properties(table) if exists else {}
+        wanted = {**TABLE_PROPERTIES, **kept, **(properties or {})}
+        if exists and not partition_by and wanted == kept and self._is_plain_parquet(name, schema):
+            self.spark.sql(f"ALTER TABLE {name} SET {location}")
+            return
+        definition = f"{_layout(schema, self.provider, partition_by, wanted)} {location}"
+        if not exists and not partition_by:
+            self.spark.sql(f"CREATE TABLE {name} {definition}")
+            return
+        draft = self.qualified(f"{table}_new_{uuid4().hex[:8]}")
+        try:
+            self.spark.sql(f"CREATE TABLE {draft} {definition}")
+            if partition_by:
+                self.spark.catalog.recoverPartitions(draft)
+            if exists:
+                self._exchange(table, draft)
+            else:
+                self._rename(draft, table)
+        except BaseException:
+            self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+            raise
+
+    def _create_empty(self, table, layout):
+        folder = self.home(table).fresh("data")
+        folder.create()
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(table)} {layout} LOCATION {_literal(folder.path)}"
+        )
+
+    def _details(self, name: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+
+    def _is_plain_parquet(self, name: str, schema: StructType) -> bool:
+        described = [tuple(row[:2]) for row in self.spark.sql(f"DESCRIBE {name}").collect()]
+        if described != [(column.name, column.dataType.simpleString()) for column in schema]:
+            return False
+        details = self._details(name)
+        return details.get("provider") == "parquet" and "num_buckets" not in details
+
+    def _exchange(self, table: str, draft: str) -> None:
+        """Give the table's name to `draft`. The session catalog needs two renames for that."""
+        name = self.qualified(table)
+        if self._details(name)["type"] != "EXTERNAL":
+            raise ValueError(f"{table} is no external table; redefining it would delete its data")
+        aside = f"{table}_old_{uuid4().hex[:8]}"
+        self._rename(name, aside)
+        try:
+            self._rename(draft, table)
+        except BaseException:
+            self._rename(self.qualified(aside), table)
+            raise
+        self.spark.sql(f"DROP TABLE {self.qualified(aside)}")
+
+    def _rename(self, name: str, table: str) -> None:
+        within_catalog = self.qualified(table).split(".", 1)[1]
+        self.spark.sql(f"ALTER TABLE {name} RENAME TO {within_catalog}")
+
+    def _retire(self, table: str, value: str) -> None:
+        if folder := self._in_use[table].pop(value, None):
+            self._replaced[table].append(folder)
+
+
+def open_warehouse(
+    spark: SparkSession,
+    catalog: str | None = None,
+    root: str | None = None,
+    provider: str = "iceberg",
+) -> Warehouse:
+    """The warehouse for a catalog, by default the session's current one.
+
+    `root` applies to the session catalog, and `provider` to any other.
+    """
+    catalog = catalog or spark.catalog.currentCatalog()
+    if catalog == SESSION_CATALOG:
+        return FolderWarehouse(spark, root and Folder(spark, root).absolute_path())
+    return CatalogWarehouse(spark, catalog, provider)
+
+
+def scratch_warehouse(spark: SparkSession) -> FolderWarehouse:
+    """An empty warehouse in scratch space, for a run that must not touch anyone's tables."""
+    root = scratch_folder(spark, "warehouse").absolute_path()
+    return FolderWarehouse(spark, root, prefix=f"run_{uuid4().hex[:12]}_")
+
+
+def _written(table: str, count: int) -> int:
+    log.info("table=%s rows_written=%d", table, count)
+    return count
+
+
+def _partition_folders(folder: OwnFolder) -> dict[str, OwnFolder]:
+    return {name.partition("=")[2]: folder.child(name) for name in folder.names()}
+
+
+def _split(table: str) -> tuple[str, str]:
+    namespace, _, name = table.rpartition(".")
+    if not namespace:
+        raise ValueError(f"a table is named namespace.table, not {table!r}")
+    return namespace, name
+
+
+def _layout(
+    schema: StructType, provider: str, partition_by: str | None, properties: Mapping[str, str]
+) -> str:
+    partitioning = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
+    listed = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+    return f"({_columns(schema)}) USING {provider} {partitioning} TBLPROPERTIES ({listed})"
+
+
+def _columns(fields) -> str:
+    return ", ".join(f"{_identifier(each.name)} {each.dataType.simpleString()}" for each in fields)
+
+
+def _partition_spec(column: str, value: Partition | str) -> str:
+    return f"{_identifier(column)} = {_literal(str(value))}"
+
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
