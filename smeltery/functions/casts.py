@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 _PADDING = r"[\x00-\x20\x7f]*+"
 _WHOLE_NUMBER = rf"\A{_PADDING}[+-]?\d++{_PADDING}\z"
-_NUMBER_WITH_FRACTION = rf"\A{_PADDING}([+-]?)(\d*+)\.\d*+{_PADDING}\z"
+_NUMBER = rf"\A{_PADDING}([+-]?)(?=[\d.])(\d*+)(?:\.\d*+)?{_PADDING}\z"
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
@@ -21,12 +21,10 @@ def exact_integer(text: Column, integer_type: str = "int") -> Column:
 
 def lenient_integer(text: Column, integer_type: str = "int") -> Column:
     """Like `exact_integer`, but a fraction is cut off: '12.7' gives 12 and '.5' gives 0."""
-    whole_part = F.regexp_replace(text, _NUMBER_WITH_FRACTION, r"$1\0$2")
-    return (
-        F.when(text.rlike(_WHOLE_NUMBER), text)
-        .when(text.rlike(_NUMBER_WITH_FRACTION), whole_part)
-        .try_cast(integer_type)
-    )
+    # Nearly every value starts with a digit and has no point, and is spared the pattern.
+    looks_plain = (text >= "0") & (text < ":") & ~text.contains(".")
+    whole_part = F.regexp_replace(text, _NUMBER, r"$1\0$2")
+    return F.when(looks_plain, text).when(text.rlike(_NUMBER), whole_part).try_cast(integer_type)
 
 
 def unsigned_decimal(text: Column, decimal_type: str) -> Column:

@@ -16,15 +16,31 @@ def drop_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def split_fields(line: Column, delimiter: Column) -> Column:
-    """The fields of a line as written, quotes included. A quoted field may hold the delimiter.
+def literal_pattern(text: Column) -> Column:
+    """A regular expression that matches exactly this text."""
+    return F.regexp_replace(text, r"\p{Punct}", r"\\$0")
+
+
+def split_fields(line: Column, delimiter_pattern: Column) -> Column:
+    """The values of a line's fields. A field in double quotes loses them and may hold delimiters.
 
     The delimiter is a column, so files of different dialects are split in the same pass.
     """
-    literal = F.regexp_replace(delimiter, r"\p{Punct}", r"\\$0")
-    field = F.concat(F.lit(rf"(?s)\G({_QUOTED_FIELD}|.*?)"), literal)
-    around_quotes = F.regexp_extract_all(F.concat(line, delimiter), field, 1)
-    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, literal))
+    with_quotes = F.transform(_written_fields(line, delimiter_pattern), unquote)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, delimiter_pattern))
+
+
+def count_fields(line: Column, delimiter: str) -> Column:
+    """The number of fields that `split_fields` finds in a line, empty ones included."""
+    with_quotes = F.size(_written_fields(line, literal_pattern(F.lit(delimiter))))
+    removed = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(delimiter)))
+    without_quotes = (removed / len(delimiter.encode())).cast("int") + 1
+    return F.when(line.contains('"'), with_quotes).otherwise(without_quotes)
+
+
+def _written_fields(line: Column, delimiter_pattern: Column) -> Column:
+    field = F.concat(F.lit(rf"(?s)\G({_QUOTED_FIELD}|.*?)(?:\n\z|"), delimiter_pattern, F.lit(")"))
+    return F.regexp_extract_all(F.concat(line, F.lit("\n")), field, 1)
 
 
 def unquote(field: Column) -> Column:

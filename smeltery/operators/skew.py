@@ -1,4 +1,4 @@
-"""Finding keys that hold too many rows for one task, and joining in spite of them."""
+"""Keeping tasks even: finding keys with too many rows for one, and joining in spite of them."""
 
 from collections.abc import Sequence
 
@@ -16,6 +16,12 @@ _PROBES_PER_HOT_KEY = 1_000
 _MOST_SALTS = 4_096
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out scanned rows ahead of costly work, if their files are too few to busy every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
     """The keys, null ones too, with more rows than the ``hotKeyRows`` setting.
 

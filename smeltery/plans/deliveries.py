@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.datasets import MUNICIPIOS
-from smeltery.functions.delimited import is_blank, split_fields, unquote
+from smeltery.functions.delimited import count_fields, is_blank, unquote
 from smeltery.functions.labels import first_label
 from smeltery.functions.text import BYTE_ORDER_MARK, REPLACEMENT_CHARACTER
 from smeltery.operators.grouping import smallest_per_key
@@ -42,7 +42,7 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
         {
             "is_record": ~is_blank(text),
             "is_header": F.lower(F.trim(first_field)).isin(*HEADER_WORDS),
-            "field_count": F.size(split_fields(text, F.lit(DELIMITER))),
+            "field_count": count_fields(text, DELIMITER),
         }
     )
 

@@ -49,15 +49,15 @@ def frequent_names(rows: DataFrame, least_share: float = 0.001) -> DataFrame:
     just below the share may be listed. None above it is missed, for shares from 0.05%.
     """
     summaries = (
-        cleaned_rows(rows)
-        .where(has_name())
+        cleaned_rows(rows.where(has_name()))
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .agg(
             F.expr(f"approx_top_k_accumulate(municipio_name, {_NAME_COUNTERS})").alias("sketch"),
             F.count("*").alias("rows"),
         )
     )
-    merged = summaries.agg(
+    # With a grouping key, no rows give no sketch; an empty one could not be read.
+    merged = summaries.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {_NAME_COUNTERS})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

@@ -1,7 +1,7 @@
 """Gates that keep a bad load out of silver, so that readers are served the last good one.
 
-Each gate measures all loads in one pass, and then offers them in date order. Only a load that
-passes is read again and written.
+Each gate measures all loads in one pass, and then offers them in date order. Only the loads
+that pass are read again and written.
 """
 
 import logging
@@ -15,7 +15,7 @@ from smeltery.datasets import MUNICIPIOS
 from smeltery.functions.casts import exact_integer
 from smeltery.plans.layers import to_silver
 from smeltery.plans.refresh import refresh
-from smeltery.plans.register import cleaned_rows, has_known_state, one_load, silver_rows
+from smeltery.plans.register import cleaned_rows, has_known_state, silver_rows
 from smeltery.reporting import report_frame
 from smeltery.sources.inputs import read_input
 from smeltery.sources.warehouse import Warehouse, scratch_warehouse
@@ -31,22 +31,28 @@ def publish_strictly_typed(warehouse: Warehouse, bronze: DataFrame) -> DataFrame
     Returns each load's status, and the date of the load that silver holds afterwards.
     """
     raw_id = F.col("municipio_id")
-    loads = (
-        bronze.groupBy("ingestion_date", F.when(exact_integer(raw_id).isNull(), raw_id).alias("bad"))
+    bad_id = F.when(exact_integer(raw_id).isNull(), raw_id)
+    loads = sorted(
+        bronze.groupBy("ingestion_date", bad_id.alias("bad_id"))
         .count()
         .groupBy("ingestion_date")
-        .agg(F.sum(F.when(F.isnotnull("bad"), F.col("count")).otherwise(0)), F.max("bad"))
+        .agg(F.sum(F.when(F.isnotnull("bad_id"), F.col("count")).otherwise(0)), F.max("bad_id"))
+        .collect()
+    )
+    commits = warehouse.publish_in_turn(
+        to_silver(bronze, replace(MUNICIPIOS, strict=True)),
+        MUNICIPIOS.silver_table,
+        "ingestion_date",
+        [day for day, bad_ids, _ in loads if not bad_ids],
     )
-    silver = to_silver(bronze, replace(MUNICIPIOS, strict=True))
     report, served = [], None
-    for day, bad_ids, example in sorted(loads.collect()):
+    for day, bad_ids, example in loads:
         if bad_ids:
             log.error("load=%s status=failed bad_ids=%d example=%r", day, bad_ids, example)
             report.append((day, "failed", bad_ids, 0, served))
         else:
-            written = warehouse.publish(one_load(silver, day), MUNICIPIOS.silver_table)
             served = day
-            report.append((day, "succeeded", 0, written, served))
+            report.append((day, "succeeded", 0, next(commits), served))
     schema = (
         "ingestion_date date, status string, bad_ids bigint, rows_written bigint, silver_date date"
     )
@@ -78,16 +84,18 @@ def publish_through_gate(warehouse: Warehouse, bronze: DataFrame, gate: QualityG
     """Offer each load to silver and gold, and return the audit table with the gate's verdicts."""
     is_faulty = F.isnull("municipio_id") | ~has_known_state()
     loads = cleaned_rows(bronze).groupBy("ingestion_date").agg(F.count("*"), F.count_if(is_faulty))
-    silver = silver_rows(bronze)
-    report, served, served_rows = [], None, 0
+    report, accepted, served, served_rows = [], [], None, 0
     for day, rows, faulty_rows in sorted(loads.collect()):
         verdict = gate.verdict(rows, faulty_rows, served_rows)
         log.info("load=%s rows=%d faulty_rows=%d verdict=%s", day, rows, faulty_rows, verdict)
         if verdict == "accepted":
-            warehouse.publish(one_load(silver, day), MUNICIPIOS.silver_table)
-            refresh(warehouse, MUNICIPIOS, ["gold"])
+            accepted.append(day)
             served, served_rows = day, rows
         report.append((day, rows, faulty_rows, verdict, served))
+
+    silver = silver_rows(bronze)
+    for _ in warehouse.publish_in_turn(silver, MUNICIPIOS.silver_table, "ingestion_date", accepted):
+        refresh(warehouse, MUNICIPIOS, ["gold"])
     schema = (
         "ingestion_date date, row_count bigint, faulty_rows bigint, verdict string, "
         "published_date date"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from smeltery.datasets import MUNICIPIOS
 from smeltery.operators.cleaning import UNKNOWN
 from smeltery.plans.layers import to_bronze
-from smeltery.plans.register import LoadCalendar, one_load, silver_rows
+from smeltery.plans.register import LoadCalendar, silver_rows
 from smeltery.reporting import report_frame
 from smeltery.sources.inputs import read_input
 from smeltery.sources.versions import VersionedTable
@@ -165,9 +165,7 @@ def rollback_load(
     """Commit every load as a version of silver, undo the last one, and describe all versions."""
     table = VersionedTable(warehouse or scratch_warehouse(spark), MUNICIPIOS.silver_table)
     loads = read_input(spark, data_dir, "municipios_loads")
-    silver = silver_rows(loads)
-    for day in LoadCalendar.of(loads).dates:
-        table.commit(one_load(silver, day), label=day.isoformat())
+    table.commit_each(silver_rows(loads), "ingestion_date", LoadCalendar.of(loads).dates)
     if len(table.versions) >= 2:
         table.roll_back_to(len(table.versions) - 1)
     return describe_versions(table)

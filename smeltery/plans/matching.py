@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.labels import first_label
 from smeltery.functions.text import standardize, strip_accents, undo_double_encoding
+from smeltery.operators.skew import use_all_cores
 from smeltery.plans.register import KNOWN_STATES
 from smeltery.sources.inputs import read_input
 from smeltery.sources.scratch import materialize
@@ -129,9 +130,8 @@ def score_pairs(pairs: DataFrame) -> tuple[DataFrame, float | None]:
     split = first_label(
         {"unlabelled": F.isnull("same_place"), "test": F.col("pair_id") % 5 == 0}, "train"
     )
-    described = materialize(
-        describe_pairs(pairs).select("pair_id", split.alias("split"), "same_place", "evidence")
-    ).rows
+    described = describe_pairs(use_all_cores(pairs)).withColumn("split", split)
+    described = materialize(described.select("pair_id", "split", "same_place", "evidence")).rows
     model = fit_match_model(described.where(F.col("split") == "train"))
     scored = described.withColumn("match_probability", model.probability()).withColumn(
         "predicted_same", F.col("match_probability") >= 0.5

@@ -16,6 +16,11 @@ from smeltery.sources.scratch import materialize
 _SPELLING = ["municipio_name", "state"]
 
 
+def _placed_rows(raw: DataFrame) -> DataFrame:
+    """The cleaned rows that have a name and a known state."""
+    return cleaned_rows(raw.where(has_name())).where(has_known_state())
+
+
 def repaired_names(raw: DataFrame) -> DataFrame:
     """Each distinct raw name with its repaired form. A name is repaired once, however common."""
     names = raw.select(F.col("municipio_name").alias("raw_name")).where(F.isnotnull("raw_name"))
@@ -36,8 +41,8 @@ def names_in_several_states(raw: DataFrame) -> DataFrame:
     """The names that identified municipalities bear in at least two of the 27 known states."""
     states = F.collect_set("state")
     return (
-        cleaned_rows(raw)
-        .where(has_usable_id() & has_name() & has_known_state())
+        _placed_rows(raw)
+        .where(has_usable_id())
         .groupBy("municipio_name")
         .agg(
             F.size(states).alias("state_count"),
@@ -78,7 +83,7 @@ def recover_ids(rows: DataFrame, delivery: DataFrame) -> DataFrame:
 
 def misspelled_pairs(raw: DataFrame) -> DataFrame:
     """Every pair of names in a known state that are one edit apart, with the rows of each."""
-    names = summarize(cleaned_rows(raw).where(has_name() & has_known_state()), _SPELLING, "rows")
+    names = summarize(_placed_rows(raw), _SPELLING, "rows")
     return one_edit_pairs(names, "municipio_name", within=["state"]).select(
         "a.state",
         F.col("a.municipio_name").alias("name_a"),
@@ -94,8 +99,7 @@ def cluster_ids(raw: DataFrame) -> DataFrame:
     Each id is linked only to the smallest id with the same spelling. That connects the same ids as
     all pairs would, with one edge per row.
     """
-    rows = cleaned_rows(raw).where(has_usable_id())
-    spellings = rows.where(has_name() & has_known_state()).select(*_SPELLING, "municipio_id")
+    spellings = _placed_rows(raw).where(has_usable_id()).select(*_SPELLING, "municipio_id")
     anchors = (
         spellings.groupBy(*_SPELLING)
         .agg(F.min("municipio_id").alias("a"), F.max("municipio_id").alias("largest"))
@@ -108,7 +112,9 @@ def cluster_ids(raw: DataFrame) -> DataFrame:
     )
     members = lookup(linked, clusters, ["component"]).withColumnRenamed("node", "municipio_id")
     return (
-        rows.select("municipio_id")
+        cleaned_rows(raw)
+        .where(has_usable_id())
+        .select("municipio_id")
         .distinct()
         .join(members, "municipio_id", "left")
         .select(

@@ -3,18 +3,20 @@
 Each model is itself a table, trained by aggregation and applied by a join.
 """
 
+import json
 import logging
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.datasets import MUNICIPIOS
 from smeltery.functions.labels import first_label
 from smeltery.operators.grouping import summarize
 from smeltery.operators.ordering import number_rows
-from smeltery.operators.skew import find_hot_keys, lookup
+from smeltery.operators.skew import lookup
 from smeltery.operators.surprise import with_surprise
 from smeltery.plans.register import (
     LoadCalendar,
@@ -38,42 +40,72 @@ def predict_states(train: DataFrame, rows: DataFrame) -> DataFrame:
     null.
     """
     prefix = F.coalesce(F.col("municipio_id").cast("string").substr(1, 2), F.lit(""))
-    train = train.where(has_known_state()).withColumn("prefix", prefix)
-    totals = dict(train.groupBy("state").count().collect())
-    if not totals:
+    train = train.where(has_known_state())
+    # About a hundred prefixes, in 27 states at most.
+    counts = train.groupBy(prefix, "state").count().collect()
+    if not counts:
         nothing = F.lit(None)
         return rows.withColumns(
             {"predicted_state": nothing.cast("string"), "confidence": nothing.cast("double")}
         )
-    shares = {state: totals[state] / sum(totals.values()) for state in sorted(totals)}
-
-    # A sign or digit and then a digit make about a hundred prefixes.
-    by_prefix = F.broadcast(_tally_states(train, "prefix", "by_prefix"))
-    featured = lookup(
-        rows.withColumn("prefix", prefix),
-        _tally_states(train, "municipio_name", "by_name"),
-        ["municipio_name"],
-        hot=find_hot_keys(rows, ["municipio_name"]),
-    ).join(by_prefix, "prefix", "left")
-
-    # Each feature's counts are smoothed with one imaginary row, divided by the overall shares.
-    weights = ", ".join(
-        f"(coalesce(try_element_at(by_prefix, '{state}'), 0) + {share}D)"
-        f" * (coalesce(try_element_at(by_name, '{state}'), 0) / {share}D + 1)"
-        for state, share in shares.items()
+    shares, chances = _chances_by_prefix(counts)
+    states = _constant(list(shares), "array<string>")
+
+    # A name multiplies a state's chance by one plus its lift, which is 0 for most states.
+    lift = F.struct(
+        (F.array_position(states, F.col("state")).cast("int") - 1).alias("place"),
+        (F.col("count") / _constant(shares, "map<string, double>")[F.col("state")]).alias("lift"),
+    )
+    names = train.groupBy("municipio_name", "state").count()
+    lifts = names.groupBy("municipio_name").agg(F.sort_array(F.collect_list(lift)).alias("lifts"))
+    by_prefix = _constant(chances, "map<string, array<double>>")
+    overall = _constant(list(shares.values()), "array<double>")
+    featured = lookup(rows, lifts, ["municipio_name"]).withColumn(
+        "chances", F.coalesce(F.try_element_at(by_prefix, prefix), overall)
     )
-    best = F.array_max("weights")
-    winner = F.element_at(F.lit(list(shares)), F.array_position("weights", best).cast("int"))
-    total = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
-    return featured.withColumn("weights", F.expr(f"array({weights})")).select(
-        *rows.columns, winner.alias("predicted_state"), (best / total).alias("confidence")
+
+    def gain(entry: Column) -> Column:
+        return F.col("chances")[entry["place"]] * entry["lift"]
+
+    def candidate(weight: Column, place: Column) -> Column:
+        return F.struct((-weight).alias("shortfall"), place.cast("int").alias("place"))
+
+    def lifted(entry: Column) -> Column:
+        return candidate(F.col("chances")[entry["place"]] + gain(entry), entry["place"])
+
+    likeliest = F.array_max("chances")
+    best = F.least(
+        candidate(likeliest, F.array_position("chances", likeliest) - 1),
+        F.array_min(F.transform("lifts", lifted)),
     )
+    total = F.aggregate("lifts", F.lit(1.0), lambda so_far, entry: so_far + gain(entry))
+    confidence = F.least(-F.col("best.shortfall") / F.coalesce(total, F.lit(1.0)), F.lit(1.0))
+    return featured.withColumn("best", best).select(
+        *rows.columns,
+        states[F.col("best.place")].alias("predicted_state"),
+        confidence.alias("confidence"),
+    )
+
+
+def _chances_by_prefix(counts: Sequence[Row]) -> tuple[dict[str, float], dict[str, list[float]]]:
+    """The states' overall shares, by name, and each prefix's chances of them, in that order.
+
+    A prefix's counts are smoothed with one imaginary row that is divided by the overall shares.
+    """
+    overall, by_prefix = Counter(), defaultdict(Counter)
+    for prefix, state, count in counts:
+        overall[state] += count
+        by_prefix[prefix][state] = count
+    shares = {state: overall[state] / overall.total() for state in sorted(overall)}
+    chances = {
+        prefix: [(seen[state] + share) / (seen.total() + 1) for state, share in shares.items()]
+        for prefix, seen in by_prefix.items()
+    }
+    return shares, chances
 
 
-def _tally_states(train: DataFrame, feature: str, name: str) -> DataFrame:
-    """For each value of a feature, a map from each of its states, 27 at most, to their rows."""
-    by_state = F.map_from_entries(F.collect_list(F.struct("state", "count")))
-    return train.groupBy(feature, "state").count().groupBy(feature).agg(by_state.alias(name))
+def _constant(value: list | dict, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
 def propose_states(raw: DataFrame) -> tuple[DataFrame, float | None]:
@@ -100,7 +132,7 @@ def rank_suspect_names(raw: DataFrame, suspect_from: float = 3.0) -> DataFrame:
     `surprise` is in bits per character, and `suspicion` is its distance from the mean in standard
     deviations. A name `is_suspect` from a suspicion of `suspect_from`.
     """
-    names = summarize(cleaned_rows(raw).where(has_name()), ["municipio_name"], "row_count")
+    names = summarize(cleaned_rows(raw.where(has_name())), ["municipio_name"], "row_count")
     scored = materialize(
         with_surprise(names, "municipio_name"),
         mean=F.avg("surprise"),

@@ -51,8 +51,11 @@ def has_usable_id() -> Column:
 
 
 def has_name() -> Column:
-    """Whether a cleaned row's name is neither null nor empty. Never null."""
-    return F.coalesce(F.col("municipio_name") != "", F.lit(False))
+    """Whether a row has a name that isn't only spaces. Never null.
+
+    It holds for raw rows too. Filter those, or Spark upper-cases each name once more to test it.
+    """
+    return F.coalesce(F.trim("municipio_name") != "", F.lit(False))
 
 
 def has_known_state() -> Column:
@@ -87,11 +90,6 @@ def last_changes(changes: DataFrame, *columns: str, within: Sequence[str] = ())
     return largest_per_key(changes.select(*keys, *CHANGE_ORDER, "op", *columns), keys, CHANGE_ORDER)
 
 
-def one_load(rows: DataFrame, day: date) -> DataFrame:
-    """The rows of one load. The filter reaches the scan, which skips the other loads' data."""
-    return rows.where(F.col("ingestion_date") == F.lit(day))
-
-
 @dataclass(frozen=True)
 class LoadCalendar:
     """The dates of an archive's loads, in order. There is at most one a day, whatever its size."""

@@ -25,6 +25,15 @@ EXPORT_ORDER = ("exported_at", "export_id")
 # More column names than this mean that records were taken for headers; no table could hold them.
 MOST_COLUMNS = 10_000
 
+# The types that a column may get short of text, narrowest first, with the values that each holds.
+_TYPES_HELD = {
+    "boolean": ("boolean",),
+    "int": ("int",),
+    "bigint": ("int", "bigint"),
+    "double": ("int", "bigint", "double"),
+    "date": ("date",),
+}
+
 
 def exports_to_bronze(files: DataFrame) -> DataFrame:
     """The files' records in the bronze layout, matched by column name and dated by their export."""
@@ -111,7 +120,7 @@ def find_drift(files: DataFrame) -> DataFrame:
     removing one doesn't count as moving those behind it.
     """
     paired = scan_in_order(
-        read_headers(files).where(F.isnotnull("columns")),
+        read_headers(files),
         ["sender"],
         EXPORT_ORDER,
         {"earlier": previous(F.struct("export_id", "columns"))},
@@ -147,27 +156,32 @@ def find_drift(files: DataFrame) -> DataFrame:
 
 def infer_types(files: DataFrame) -> DataFrame:
     """The narrowest type that fits every value that each sender gave each column."""
-    value = F.col("value")
-    whole_number = F.when(value.rlike(r"\A[+-]?\d++\z"), value.try_cast("bigint"))
-    fits = {
-        "boolean": value.rlike(r"\A(?i:true|false)\z"),
-        "int": whole_number.between(-(2**31), 2**31 - 1),
-        "bigint": whole_number.isNotNull(),
-        "double": value.rlike(r"\A[+-]?\d++(?:\.\d++)?\z"),
-        "date": iso_date(value).isNotNull(),
-    }
-    cells = (
+    kinds = (
         read_records(files)
-        .withColumn("column_name", F.explode("columns"))
+        .withColumn("column_name", F.explode_outer("columns"))
+        .where(F.isnotnull("column_name"))
         .select("sender", "column_name", F.trim(field(F.col("column_name"))).alias("value"))
+        .groupBy("sender", "column_name", _narrowest_type(F.col("value")).alias("kind"))
+        .count()
+    )
+    kind, value_count = F.col("kind"), F.sum(F.when(F.isnotnull("kind"), F.col("count")).otherwise(0))
+    fits_all = {name: F.bool_and(kind.isin(*held)) for name, held in _TYPES_HELD.items()}
+    return kinds.groupBy("sender", "column_name").agg(
+        first_label(fits_all, "string").alias("inferred_type"), value_count.alias("value_count")
     )
-    tallies = cells.groupBy("sender", "column_name").agg(
-        F.count_if(value != "").alias("value_count"),
-        *[F.count_if(fitting).alias(name) for name, fitting in fits.items()],
+
+
+def _narrowest_type(value: Column) -> Column:
+    """The first type that fits a value; null for a null or empty one."""
+    number = value.try_cast("bigint")
+    whole = first_label({"int": number.between(-(2**31), 2**31 - 1), "bigint": number.isNotNull()}, "double")
+    return (
+        F.when(value.rlike(r"\A[+-]?\d++\z"), whole)
+        .when(value.rlike(r"\A[+-]?\d++\.\d++\z"), "double")
+        .when(value.rlike(r"\A(?i:true|false)\z"), "boolean")
+        .when(iso_date(value).isNotNull(), "date")
+        .when(value != "", "string")
     )
-    count = F.col("value_count")
-    inferred = first_label({name: (count > 0) & (F.col(name) == count) for name in fits}, "string")
-    return tallies.select("sender", "column_name", inferred.alias("inferred_type"), count)
 
 
 def ingest_headed_exports(

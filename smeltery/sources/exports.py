@@ -8,8 +8,9 @@ any mix of dialects is read in a single pass, without a shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.delimited import drop_carriage_return, split_fields, unquote
+from smeltery.functions.delimited import literal_pattern, split_fields
 from smeltery.functions.text import BYTE_ORDER_MARK
+from smeltery.operators.skew import use_all_cores
 from smeltery.sources.feeds import DELIMITER
 
 _LATIN_1 = "ISO-8859-1"
@@ -17,55 +18,56 @@ _FILLED_LINE = r"(?md)^[^\S\n]*+\S[^\n]*+"
 
 
 def read_headers(files: DataFrame) -> DataFrame:
-    """One row per file, with its `columns` in place of its content.
+    """One row per file that isn't all blank, with its `columns` in place of its content.
 
-    Names are trimmed and lower-cased; empty ones and later repeats are left out. `columns` is null
-    for a file that has only blank lines.
+    Names are trimmed and lower-cased; empty ones and later repeats are left out.
     """
-    return _with_header(files).drop("text", "header", "delimiter")
+    first_line = F.array_remove(F.array(F.regexp_extract("text", _FILLED_LINE, 0)), "")
+    headed = _decode(files).withColumn("line", F.explode(first_line))
+    return _with_header(headed, F.col("line")).drop("text", "line", "header", "delimiter")
 
 
 def read_records(files: DataFrame) -> DataFrame:
     """One row per line that isn't blank, with the file's attributes and its `columns`.
 
-    `record_no` counts from 1; number 0 is the header line itself, which keeps a file without
-    records in view. Take values from a row with `field`.
+    `record_no` counts from 1; number 0 is the header line itself, which has no values but keeps a
+    file without records in view. Take values from a row with `field`.
     """
     lines = F.regexp_extract_all("text", F.lit(_FILLED_LINE), 0)
+    divided = _decode(use_all_cores(files)).withColumn("lines", lines).drop("text")
+    fields = F.when(F.col("record_no") > 0, split_fields(F.col("line"), F.col("delimiter")))
+    # Before an inner explode, Spark would decode each file a second time to see if it has lines.
     return (
-        _with_header(files)
-        .select("*", F.posexplode(lines).alias("record_no", "line"))
-        .withColumn("fields", _split(F.col("line")))
-        .drop("text", "line", "delimiter")
+        _with_header(divided, F.get("lines", 0))
+        .select("*", F.posexplode_outer("lines").alias("record_no", "line"))
+        .where(F.isnotnull("line"))
+        .withColumn("fields", fields)
+        .drop("lines", "line", "delimiter")
     )
 
 
 def field(name: Column) -> Column:
     """A record's value under a column name; null if the column or field is missing or empty."""
     place = F.array_position("header", name).cast("int") - 1
-    written = F.get("fields", place)
-    return F.when((F.col("record_no") > 0) & ~written.isin("", '""'), unquote(written))
+    return F.nullif(F.get("fields", place), F.lit(""))
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    decoded = files.withColumns(
+def _decode(files: DataFrame) -> DataFrame:
+    """The files with their `text`, in which every line ends in LF, and `delimiter` as a pattern."""
+    content, mark = F.col("content"), BYTE_ORDER_MARK.encode()
+    start = F.when(content.substr(1, len(mark)) == F.lit(mark), len(mark) + 1).otherwise(1)
+    unicode = F.make_valid_utf8(F.substr(content, start).cast("string"))
+    text = F.when(F.col("charset") == _LATIN_1, F.decode(content, _LATIN_1)).otherwise(unicode)
+    delimiter = F.coalesce(F.nullif("delimiter", F.lit("")), F.lit(DELIMITER))
+    return files.withColumns(
         {
-            "text": _decode(F.col("content"), F.col("charset")),
-            "delimiter": F.coalesce(F.nullif("delimiter", F.lit("")), F.lit(DELIMITER)),
+            "text": F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n")),
+            "delimiter": literal_pattern(delimiter),
         }
     ).drop("content", "charset")
-    first_line = F.regexp_substr("text", F.lit(_FILLED_LINE))
-    header = F.transform(_split(first_line), lambda name: F.lower(F.trim(unquote(name))))
-    return decoded.withColumn("header", header).withColumn(
-        "columns", F.array_distinct(F.array_remove("header", ""))
-    )
-
-
-def _decode(content: Column, charset: Column) -> Column:
-    unicode = F.make_valid_utf8(content.cast("string"))
-    unmarked = F.substr(unicode, F.when(unicode.startswith(BYTE_ORDER_MARK), 2).otherwise(1))
-    return F.when(charset == _LATIN_1, F.decode(content, _LATIN_1)).otherwise(unmarked)
 
 
-def _split(line: Column) -> Column:
-    return split_fields(drop_carriage_return(line), F.col("delimiter"))
+def _with_header(files: DataFrame, first_line: Column) -> DataFrame:
+    names = split_fields(first_line, F.col("delimiter"))
+    headed = files.withColumn("header", F.transform(names, lambda name: F.lower(F.trim(name))))
+    return headed.withColumn("columns", F.array_distinct(F.array_remove("header", "")))

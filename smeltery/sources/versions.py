@@ -2,12 +2,13 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from smeltery.sources.warehouse import FolderWarehouse
+from smeltery.sources.warehouse import FolderWarehouse, Partition
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +41,13 @@ class VersionedTable:
     def commit(self, rows: DataFrame, label: str = "") -> Version:
         """Replace the table with `rows`, as its next version."""
         folder, _ = self.warehouse.stage(rows, self.table)
-        number = len(self.versions) + 1
-        return self._add(Version(number, "replace", label, folder.path, rows.schema.jsonValue()))
+        return self._add_replacement(folder.path, rows.schema, label)
+
+    def commit_each(self, rows: DataFrame, column: str, values: Sequence[Partition]) -> None:
+        """Commit the rows of each value of `column` as a version, labelled with that value."""
+        staged = self.warehouse.stage_each(rows, self.table, column, values)
+        for value, (folder, _) in zip(values, staged):
+            self._add_replacement(folder.path, rows.schema, str(value))
 
     def roll_back_to(self, number: int) -> Version:
         """Make an earlier version's rows current again, as the next version. No row is copied."""
@@ -59,6 +65,10 @@ class VersionedTable:
             raise LookupError(f"{self.table} has no version {number}")
         return self.versions[number - 1]
 
+    def _add_replacement(self, path: str, schema: StructType, label: str) -> Version:
+        number = len(self.versions) + 1
+        return self._add(Version(number, "replace", label, path, schema.jsonValue()))
+
     def _add(self, version: Version) -> Version:
         self._list.write_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
         self.versions.append(version)

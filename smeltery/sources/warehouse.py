@@ -12,7 +12,7 @@ import json
 import logging
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import date
 from uuid import uuid4
 
@@ -33,6 +33,8 @@ TABLE_PROPERTIES = {"format-version": "2"}
 Partition = int | date
 """The value of a table's partition column."""
 
+_PART = "staged_part"
+
 
 class Warehouse(ABC):
     """The tables of one catalog. A `prefix` on every namespace keeps trial runs apart."""
@@ -93,6 +95,16 @@ class Warehouse(ABC):
     def reclaim(self, table: str) -> None:
         """Remove the files that this run wrote for the table and has since replaced or dropped."""
 
+    def publish_in_turn(
+        self, rows: DataFrame, table: str, column: str, values: Sequence[Partition]
+    ) -> Iterator[int]:
+        """Replace the table with the rows of one value of `column` after another.
+
+        Yields the rows written after each commit, so that the caller can build on it.
+        """
+        for value in values:
+            yield self.publish(rows.where(F.col(column) == F.lit(value)), table)
+
     def attach(self, table: str, path: str, schema: StructType) -> None:
         """Make the table hold the Parquet data at `path`."""
         self.publish(self.spark.read.schema(schema).parquet(path), table)
@@ -196,10 +208,15 @@ class FolderWarehouse(Warehouse):
     def publish(self, rows, table, partition_by=None, properties=None):
         folder, count = self.stage(rows, table, partition_by)
         self.attach(table, folder.path, rows.schema, partition_by, properties)
-        self._replaced[table] += self._in_use[table].values()
-        self._in_use[table] = _partition_folders(folder) if partition_by else {"": folder}
+        self._switch_to(table, _partition_folders(folder) if partition_by else {"": folder})
         return _written(table, count)
 
+    def publish_in_turn(self, rows, table, column, values):
+        for folder, count in self.stage_each(rows, table, column, values):
+            self.attach(table, folder.path, rows.schema)
+            self._switch_to(table, {"": folder})
+            yield _written(table, count)
+
     def replace_partitions(self, rows, table, column, values):
         folder, count = self.stage(rows, table, column)
         written = _partition_folders(folder)
@@ -251,6 +268,21 @@ class FolderWarehouse(Warehouse):
             raise
         return folder, observation.get["count"]
 
+    def stage_each(
+        self, rows: DataFrame, table: str, column: str, values: Sequence[Partition]
+    ) -> list[tuple[OwnFolder, int]]:
+        """Stage the rows of each value of `column` in a folder of their own, all in one pass."""
+        if not values:
+            return []
+        parted = rows.where(F.col(column).isin(*values)).withColumn(_PART, F.col(column))
+        folder, _ = self.stage(parted, table, _PART)
+        written = self.spark.read.schema(parted.schema).parquet(folder.path)
+        counts = dict(written.groupBy(_PART).count().collect())
+        parts = [(folder.child(f"{_PART}={value}"), counts.get(value, 0)) for value in values]
+        for part, _ in parts:
+            part.create()
+        return parts
+
     def attach(
         self,
         table: str,
@@ -321,6 +353,10 @@ class FolderWarehouse(Warehouse):
         within_catalog = self.qualified(table).split(".", 1)[1]
         self.spark.sql(f"ALTER TABLE {name} RENAME TO {within_catalog}")
 
+    def _switch_to(self, table: str, folders: dict[str, OwnFolder]) -> None:
+        self._replaced[table] += self._in_use[table].values()
+        self._in_use[table] = folders
+
     def _retire(self, table: str, value: str) -> None:
         if folder := self._in_use[table].pop(value, None):
             self._replaced[table].append(folder)

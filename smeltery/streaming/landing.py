@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from smeltery import settings
-from smeltery.sources.feeds import DIALECT, text_schema, with_line_text
+from smeltery.functions.delimited import is_blank
+from smeltery.sources.feeds import DELIMITER, DIALECT, text_schema, with_line_text
 from smeltery.sources.folders import OwnFolder
 from smeltery.sources.scratch import observe, scratch_folder
 from smeltery.sources.warehouse import Warehouse
@@ -20,7 +21,6 @@ StreamJob = Callable[[DataFrame, StreamRun], Sequence[StreamingQuery]]
 """Starts the queries of a streaming job over an input stream."""
 
 _WAVES = 3
-_LINES_PER_PIECE = 1_000_000
 _ROWS_PER_PARTITION = 50_000
 
 
@@ -49,6 +49,14 @@ class Landing:
         number = F.regexp_extract("_metadata.file_path", r"/file_id=(-?\d+)/[^/]*$", 1)
         return records.select(number.try_cast("bigint").alias("file_id"), *columns)
 
+    def read_bundles(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+        """Like `read_feed`, for files that land in bundles, each line behind its file's number.
+
+        A stream must list, open and remember every file, so small ones are best bundled.
+        """
+        schema = StructType([StructField("file_id", LongType()), *text_schema(columns)])
+        return self._reader(spark).schema(schema).options(**DIALECT).csv(self.path)
+
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default Spark ignores files that are a week older than the newest it has seen.
         return spark.readStream.options(
@@ -73,24 +81,25 @@ def replay_rows(rows: DataFrame, job: StreamJob, warehouse: Warehouse) -> None:
 def replay_feed(
     lines: DataFrame, columns: Sequence[str], job: StreamJob, warehouse: Warehouse
 ) -> None:
-    """Backfill a streaming job's tables from stored feed lines, which arrive as delimited files.
+    """Backfill a streaming job's tables from stored feed lines. Each file comes whole, in one wave.
 
-    A very long file is written in pieces, by several tasks.
+    The files land as delimited bundles, which need no shuffle to write, whatever their sizes.
     """
     spark = lines.sparkSession
     waiting = scratch_folder(spark, "waiting")
-    piece = F.floor(F.col("line_no") / _LINES_PER_PIECE)
-    pieces = (
+    bundled = (
         with_line_text(lines)
-        .withColumn("wave", F.pmod("file_id", F.lit(_WAVES)))
-        .repartition(settings.shuffle_partitions(spark), "file_id", piece)
-        .sortWithinPartitions("wave", "file_id", "line_no")
+        .where(~is_blank(F.col("text")))
+        .select(
+            F.pmod(F.hash("file_id"), F.lit(_WAVES)).alias("wave"),
+            F.concat_ws(DELIMITER, "file_id", "text").alias("line"),
+        )
     )
-    observed, observation = observe(pieces.select("wave", "file_id", "text"))
-    observed.write.partitionBy("wave", "file_id").text(waiting.path)
+    observed, observation = observe(bundled)
+    observed.write.partitionBy("wave").text(waiting.path)
 
     def read(landing: Landing) -> DataFrame:
-        return landing.read_feed(spark, columns)
+        return landing.read_bundles(spark, columns)
 
     _replay(waiting, observation.get["count"], read, job, warehouse)
 
