@@ -28,6 +28,11 @@ def undo_double_encoding(text: Column) -> Column:
     return F.coalesce(F.try_validate_utf8(as_bytes.cast("string")), text)
 
 
+def is_garbled(text: Column) -> Column:
+    """Whether text has lost characters, or shows the letter pairs of a double encoding ('Ã£')."""
+    return text.contains(REPLACEMENT_CHARACTER) | text.rlike(r"[ÂÃ][\x80-\xbf]")
+
+
 def compose_accents(text: Column) -> Column:
     """Text in Unicode normal form C, by way of the ICU library that ships with Spark."""
     composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))

@@ -15,22 +15,25 @@ _PRIOR_WEIGHT = 5.0
 _UNSEEN = 1e-3
 
 
-def with_surprise(rows: DataFrame, text: str) -> DataFrame:
-    """Add `surprise` to rows of distinct texts: the mean bits per character under a trigram model.
+def with_surprise(rows: DataFrame, text: str, learn_from: Column) -> DataFrame:
+    """Add `surprise` to rows of distinct texts: their bits per character under a trigram model.
 
-    The model is learned from the texts themselves, each counted once, so junk doesn't become
-    ordinary by being repeated. Every trigram is scored with its own occurrence left out.
+    The model is learned from those of the texts for which `learn_from` holds. Each counts a trigram
+    once and is scored without that count, so junk doesn't become ordinary by repeating itself. Bits
+    are averaged as a root mean square, which lets one garbled spot show in a long text.
     """
     texts = materialize(rows.withColumn("_id", F.monotonically_increasing_id())).rows
     padded = F.concat(F.lit(_START), text, F.lit(_END))
-    trigrams = F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1)
-    occurrences = texts.select("_id", F.explode(trigrams).alias("trigram"))
+    trigrams = F.array_distinct(F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1))
+    occurrences = texts.select(
+        "_id", learn_from.alias("learned"), F.explode(trigrams).alias("trigram")
+    )
     model = materialize(_learn_costs(occurrences))
-    # Costs are whole thousandths of a bit, so their sum is the same in any order.
+    cost = F.when(F.col("learned"), F.col("cost_left_out")).otherwise(F.col("cost"))
     scores = (
         lookup(occurrences, model.rows, ["trigram"], table_rows=model.count)
         .groupBy("_id")
-        .agg((F.avg("millibits") / 1000).alias("surprise"))
+        .agg((F.sqrt(F.avg(cost * cost)) / 1000).alias("surprise"))
     )
     return texts.join(scores, "_id").drop("_id")
 
@@ -38,18 +41,26 @@ def with_surprise(rows: DataFrame, text: str) -> DataFrame:
 def _learn_costs(occurrences: DataFrame) -> DataFrame:
     """What each trigram's last character costs, smoothed with its bigram and the character itself.
 
-    The windows run over distinct trigrams, whose number depends on the alphabet, not on the texts.
+    Costs are whole thousandths of a bit, so they add up to the same in any order. The windows run
+    over distinct trigrams, whose number depends on the alphabet rather than on the texts.
     """
-    trigram = F.col("trigram")
+    counts = materialize(
+        occurrences.groupBy("trigram").agg(F.count_if("learned").alias("count")),
+        total=F.sum("count"),
+    )
 
-    def others(alike: Column) -> Column:
-        return F.sum("count").over(Window.partitionBy(alike)) - 1
+    def seen(start: int, length: int) -> Column:
+        return F.sum("count").over(Window.partitionBy(F.substring("trigram", start, length)))
 
-    def smoothed(seen: Column, chances: Column, prior: Column | float) -> Column:
-        return (seen + _PRIOR_WEIGHT * prior) / (chances + _PRIOR_WEIGHT)
+    def cost(left_out: int) -> Column:
+        probability = F.lit(_UNSEEN)
+        for hits, chances in (("z", "all"), ("yz", "y"), ("count", "xy")):
+            evidence = F.col(hits) - left_out + _PRIOR_WEIGHT * probability
+            probability = evidence / (F.col(chances) - left_out + _PRIOR_WEIGHT)
+        return F.round(-1000 * F.log2(probability))
 
-    counts = materialize(occurrences.groupBy("trigram").count(), total=F.sum("count"))
-    alone = smoothed(others(trigram.substr(3, 1)), F.lit(counts.figures["total"]) - 1, _UNSEEN)
-    after_one = smoothed(others(trigram.substr(2, 2)), others(trigram.substr(2, 1)), alone)
-    after_two = smoothed(F.col("count") - 1, others(trigram.substr(1, 2)), after_one)
-    return counts.rows.select("trigram", F.round(-1000 * F.log2(after_two)).alias("millibits"))
+    # For a trigram xyz, the counts of all trigrams that share the named characters with it.
+    sharing = {"z": seen(3, 1), "yz": seen(2, 2), "y": seen(2, 1), "xy": seen(1, 2)}
+    return counts.rows.withColumns({**sharing, "all": F.lit(counts.figures["total"])}).select(
+        "trigram", cost(left_out=0).alias("cost"), cost(left_out=1).alias("cost_left_out")
+    )

@@ -70,35 +70,43 @@ class _LoadSize:
     bytes: int = 0
 
 
+def expire_loads(warehouse: Warehouse, table: str, retention_days: int) -> list[date]:
+    """Drop the loads that are more than `retention_days` older than the table's latest one.
+
+    The table must be partitioned by date. Returns the dates that were dropped.
+    """
+    dates = LoadCalendar.of(warehouse.read(table)).dates
+    expired = [day for day in dates if dates[-1] - day > timedelta(days=retention_days)]
+    warehouse.drop_partitions(table, "ingestion_date", expired)
+    warehouse.reclaim(table)
+    return expired
+
+
 def maintain_archive(
-    warehouse: Warehouse,
+    warehouse: FolderWarehouse,
     table: str,
     retention_days: int = 90,
     target_file_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Expire the old loads of a table partitioned by date, and merge the small files of the rest.
 
-    A load expires if it is more than `retention_days` older than the latest. A kept load is
-    rewritten only if that at least halves its number of files, and is switched to the new files in
-    one step, so a stop at any point neither loses nor doubles a row.
+    A kept load is rewritten only if that at least halves its number of files, and is switched to
+    the new files in one step, so a stop at any point neither loses nor doubles a row.
 
     Returns each load's outcome, with its rows and files before and after.
     """
     before = _measure_loads(warehouse.read(table))
-    latest = max(before, default=None)
-    expired = [day for day in before if latest - day > timedelta(days=retention_days)]
+    expired = expire_loads(warehouse, table, retention_days)
     wanted = {day: math.ceil(size.bytes / target_file_bytes) for day, size in before.items()}
     fragmented = {
         day: files
         for day, files in wanted.items()
         if day not in expired and before[day].files >= 2 * files
     }
-
-    warehouse.drop_partitions(table, "ingestion_date", expired)
     if fragmented:
         merged = _one_task_per_file(warehouse.read(table), fragmented)
         warehouse.replace_partitions(merged, table, "ingestion_date", list(fragmented))
-    warehouse.reclaim(table)
+        warehouse.reclaim(table)
 
     after = _measure_loads(warehouse.read(table))
     report = []

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from smeltery.datasets import MUNICIPIOS
 from smeltery.functions.labels import first_label
+from smeltery.functions.text import is_garbled
 from smeltery.operators.grouping import summarize
 from smeltery.operators.ordering import number_rows
 from smeltery.operators.skew import lookup
@@ -126,22 +127,35 @@ def propose_states(raw: DataFrame) -> tuple[DataFrame, float | None]:
     return predicted.rows, predicted.figures["accuracy"]
 
 
-def rank_suspect_names(raw: DataFrame, suspect_from: float = 3.0) -> DataFrame:
-    """Rank the distinct cleaned names by how unlike the other names they are spelled.
+def rank_suspect_names(raw: DataFrame, suspect_from: float = 4.0) -> DataFrame:
+    """Rank the distinct cleaned names by how unlike the others they are, in spelling or in length.
 
-    `surprise` is in bits per character, and `suspicion` is its distance from the mean in standard
-    deviations. A name `is_suspect` from a suspicion of `suspect_from`.
+    `surprise` rates the spelling, in bits per character. `suspicion` is the number of standard
+    deviations by which that, or the logarithm of the length, exceeds its mean; a name `is_suspect`
+    from `suspect_from`. Broken encodings are common enough to pass for spelling, so a name that
+    `is_garbled` is scored but not learned from.
     """
-    names = summarize(cleaned_rows(raw.where(has_name())), ["municipio_name"], "row_count")
-    scored = materialize(
-        with_surprise(names, "municipio_name"),
-        mean=F.avg("surprise"),
-        spread=F.stddev_pop("surprise"),
+    named = raw.where(has_name()).withColumn("is_garbled", is_garbled(F.col("municipio_name")))
+    names = (
+        cleaned_rows(named)
+        .groupBy("municipio_name")
+        .agg(F.count("*").alias("row_count"), F.max("is_garbled").alias("is_garbled"))
     )
-    mean, spread = scored.figures["mean"] or 0.0, scored.figures["spread"] or 1.0
-    suspicion = F.round((F.col("surprise") - mean) / spread, 3)
-    ranked = number_rows(scored.rows, [F.desc("surprise"), F.asc("municipio_name")], "suspect_rank")
-    return ranked.withColumns({"suspicion": suspicion, "is_suspect": suspicion >= suspect_from})
+    is_sound = ~F.col("is_garbled")
+    signals = {"spelling": F.col("surprise"), "length": F.log(F.length("municipio_name"))}
+    figures = {}
+    for name, signal in signals.items():
+        figures[f"{name}_mean"] = F.avg(F.when(is_sound, signal))
+        figures[f"{name}_spread"] = F.stddev_pop(F.when(is_sound, signal))
+    scored = materialize(with_surprise(names, "municipio_name", learn_from=is_sound), **figures)
+
+    excesses = [
+        (signal - (scored.figures[f"{name}_mean"] or 0)) / (scored.figures[f"{name}_spread"] or 1)
+        for name, signal in signals.items()
+    ]
+    rated = scored.rows.withColumn("suspicion", F.round(F.greatest(*excesses), 4))
+    ranked = number_rows(rated, [F.desc("suspicion"), F.asc("municipio_name")], "suspect_rank")
+    return ranked.withColumn("is_suspect", F.col("suspicion") >= suspect_from)
 
 
 def forecast_volumes(bronze: DataFrame, usual: tuple[float, float] = (0.8, 1.25)) -> DataFrame:

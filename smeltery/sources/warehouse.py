@@ -14,6 +14,7 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import date
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -252,7 +253,7 @@ class FolderWarehouse(Warehouse):
             place = f"LOCATION {_literal(f'{self.root}/{namespace}')}" if self.root else ""
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {qualified} {place}")
             details = dict(self.spark.sql(f"DESCRIBE NAMESPACE {qualified}").collect())
-            self._namespaces[namespace] = Folder(self.spark, details["Location"])
+            self._namespaces[namespace] = Folder(self.spark, unquote(details["Location"]))
         return self._namespaces[namespace].child(name)
 
     def stage(

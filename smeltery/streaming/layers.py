@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltery import settings
 from smeltery.datasets import MUNICIPIOS, Dataset
-from smeltery.operators.cleaning import trim_columns
+from smeltery.operators.cleaning import stamp_ingestion_date, trim_columns
 from smeltery.plans.layers import to_gold, to_silver
 from smeltery.plans.refresh import read_gold
 from smeltery.plans.register import DELIVERY_DATE
@@ -25,7 +25,7 @@ _SALTS = 32
 def start_bronze(
     records: DataFrame,
     run: StreamRun,
-    manifest: DataFrame,
+    manifest: DataFrame | None = None,
     dataset: Dataset = MUNICIPIOS,
     run_date: date | None = None,
 ) -> list[StreamingQuery]:
@@ -33,10 +33,13 @@ def start_bronze(
 
     A record is dated by its file's delivery in the manifest, or else by the run date.
     """
-    deliveries = manifest.select("file_id", F.col("delivered_at").cast("date").alias("delivered"))
-    dated = _join_deliveries(trim_columns(records, dataset.columns), deliveries)
-    day = F.coalesce("delivered", F.lit(run_date) if run_date else F.current_date())
-    bronze = dated.select("file_id", *dataset.columns, day.alias("ingestion_date"))
+    trimmed = trim_columns(records.select("file_id", *dataset.columns), dataset.columns)
+    bronze = stamp_ingestion_date(trimmed, run_date)
+    if manifest is not None:
+        deliveries = manifest.select("file_id", F.col("delivered_at").cast("date").alias("day"))
+        dated = _join_deliveries(bronze, deliveries)
+        day = F.coalesce("day", "ingestion_date").alias("ingestion_date")
+        bronze = dated.select(*trimmed.columns, day)
     return [run.append_to(dataset.bronze_table, bronze)]
 
 
