@@ -22,11 +22,11 @@ from smeltery.plans.refresh import LAYERS, describe_layers, refresh, refresh_dat
 from smeltery.reporting import reported
 from smeltery.sources.feeds import Feed
 from smeltery.sources.inputs import INPUT_SCHEMAS
-from smeltery.sources.warehouse import Warehouse, open_warehouse
 from smeltery.streaming.changes import start_change_log, start_daily_counts, start_upserts
 from smeltery.streaming.landing import Landing
 from smeltery.streaming.layers import start_bronze, start_silver_and_gold
 from smeltery.streaming.runs import StreamRun, wait_for
+from smeltery.warehouse import Warehouse, open_warehouse
 
 # The streams over landed Parquet files, with the input table whose schema those files have.
 _ROW_STREAMS = {

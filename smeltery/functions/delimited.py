@@ -1,5 +1,8 @@
 """Expressions over single lines of delimited text."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,7 +11,14 @@ _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or only ASCII white space."""
-    return ~line.rlike(r"\S")
+    # Nearly every line starts with a visible character, and is spared the pattern.
+    return (line < "!") & ~line.rlike(r"\S")
+
+
+def starts_with_field(line: Column, words: Iterable[str], delimiter: str) -> Column:
+    """Whether a line's first field, unquoted and trimmed, is one of some ASCII words, in any case."""
+    choices = "|".join(map(re.escape, words))
+    return line.rlike(rf'(?i)\A("?) *+(?:{choices}) *+\1(?:{re.escape(delimiter)}|\z)')
 
 
 def drop_carriage_return(line: Column) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.casts import convert, convert_or_fail
@@ -54,3 +54,12 @@ def classify(
 def stamp_ingestion_date(rows: DataFrame, run_date: date | None = None) -> DataFrame:
     """Add `ingestion_date`: the run date, by default today in the session's time zone."""
     return rows.withColumn("ingestion_date", F.lit(run_date) if run_date else F.current_date())
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, for a costly value that rows are then filtered by.
+
+    Spark would copy its whole expression into the filter, once for every mention. It doesn't look
+    through an explode.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))

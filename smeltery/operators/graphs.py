@@ -4,6 +4,8 @@ Both operators need a number of passes that grows with the logarithm of the long
 pass ends in a table in scratch space, so plans stay short and a lost executor costs one pass.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph = materialize(edges.select("a", "b"))
     merges: list[Stored] = []
     while graph.count or not merges:
-        merge = materialize(_choose_representatives(graph.rows, seed=len(merges)))
+        merge = materialize(_choose_representatives(graph.rows, passes_done=len(merges)))
         merges.append(merge)
         spent = graph
         graph = materialize(
@@ -75,13 +77,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         spent.folder.remove()
     labels = merges.pop()
-    while merges:
-        labels = materialize(_rename(merges.pop().rows, "component", labels))
-    return labels.rows
+    for merge in reversed(merges):
+        labels = replace(merge, rows=_rename(merge.rows, "component", labels))
+    return materialize(labels.rows).rows
+
 
+def _choose_representatives(edges: DataFrame, passes_done: int) -> DataFrame:
+    """Each node's neighbour, or itself, with the smallest lot.
 
-def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    lot_a, lot_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
+    At first a node is its own lot, which settles at once every star around its smallest node. Later
+    each hash serves two passes: one in which a hub takes on the smallest lot around it, and one in
+    which all its other neighbours follow.
+    """
+    seed = F.lit((passes_done - 1) // 2)
+    lot_a, lot_b = (F.xxhash64(seed, end) if passes_done else F.col(end) for end in ("a", "b"))
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(lot_a < lot_b, F.col("a")).otherwise(F.col("b")).alias("winner"),

@@ -8,8 +8,9 @@ carries results across the cuts.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery import settings
@@ -25,7 +26,7 @@ class Measure:
     """Something a row wants to know about the rows before or after it.
 
     Attributes:
-        value: what is measured; never null.
+        value: what is measured; never null, except for `latest_before`.
         within: the window expression, given the value, partition columns and order columns.
         total: the aggregate that stands for a whole slice, given the value and the order.
         combine: the answer from the row's own slice joined with that from the other slices.
@@ -55,13 +56,23 @@ def following(value: Column) -> Measure:
     return Measure(value, within, F.min_by, F.coalesce)
 
 
+def latest_before(value: Column) -> Measure:
+    """The value in the nearest earlier row that has one; null if none has."""
+
+    def within(value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+        return F.last(value, ignorenulls=True).over(_earlier_rows(keys, order))
+
+    def total(value: Column, order: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), order))
+
+    return Measure(value, within, total, F.coalesce)
+
+
 def sum_before(value: Column) -> Measure:
     """The sum over all earlier rows; 0 in a key's first row."""
 
     def within(value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+        return F.coalesce(F.sum(value).over(_earlier_rows(keys, order)), F.lit(0))
 
     return Measure(value, within, lambda value, _: F.sum(value), lambda own, other: own + other)
 
@@ -71,12 +82,63 @@ def min_after(value: Column) -> Measure:
 
     def within(value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
         # Spark recomputes a frame that runs to the end for every row. Reversed, it only grows.
-        window = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-        return F.min(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return F.min(value).over(_earlier_rows(keys, [F.desc(name) for name in order]))
 
     return Measure(value, within, lambda value, _: F.min(value), F.least)
 
 
+def _earlier_rows(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+@dataclass(frozen=True)
+class OrderedRows:
+    """Rows that are laid out once, to be measured and filtered in key order any number of times.
+
+    Attributes:
+        keys: the columns that say which rows belong together.
+        order: the columns by which a key's rows ascend. Rows that tie in them must be copies.
+        whole: the rows of ordinary keys.
+        sliced: the rows of hot keys, each with its `_slice`, if there are any.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    whole: DataFrame
+    sliced: DataFrame | None = None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
+    ) -> Self:
+        """Lay rows out. Finding hot keys evaluates them once more, unless `hot` is given."""
+        if hot is None:
+            hot = find_hot_keys(rows, keys)
+        if not hot:
+            return cls(keys, order, rows)
+        spread, slices = is_hot(keys, hot), 2 * settings.shuffle_partitions(rows.sparkSession)
+        ranges = rows.where(spread).repartitionByRange(slices, *keys, *order)
+        slice_id = F.struct(F.struct(*keys).alias("key"), F.spark_partition_id().alias("number"))
+        # Range bounds differ from one evaluation to the next, so the slices are written down.
+        sliced = materialize(ranges.withColumn("_slice", slice_id)).rows
+        return cls(keys, order, rows.where(~spread), sliced)
+
+    def measure(self, **measures: Measure) -> Self:
+        """Add a column for each measure."""
+        whole = _scan_whole(self.whole, self.keys, self.order, measures)
+        sliced = self.sliced and _scan_slices(self.sliced, self.order, measures)
+        return replace(self, whole=whole, sliced=sliced)
+
+    def where(self, condition: Column) -> Self:
+        """Keep the rows that meet the condition. Later measures don't see the others."""
+        sliced = self.sliced and self.sliced.where(condition)
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
+
+    def rows(self) -> DataFrame:
+        """The rows of all keys together."""
+        return self.whole.unionByName(self.sliced.drop("_slice")) if self.sliced else self.whole
+
+
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -84,18 +146,31 @@ def scan_in_order(
     measures: Mapping[str, Measure],
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add a column for each measure, taken over each key's rows in ascending `order`.
+    """Add a column for each measure, taken over each key's rows in ascending `order`."""
+    return OrderedRows.of(rows, keys, order, hot).measure(**measures).rows()
+
+
+def join_as_of(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, tie_break: str
+) -> DataFrame:
+    """Add the struct `event` to each row: its key's last event at or before its `time`, or null.
 
-    Rows of one key that tie in `order` must be exact copies. Finding hot keys evaluates `rows`
-    once more; pass `hot` if there is a cheaper place to look.
+    Of simultaneous events, that with the largest integer `tie_break` is the last. An event without
+    a time precedes all others. Rows and events are sorted together instead of being paired, so a
+    key with many of both costs their sum rather than their product.
     """
-    if hot is None:
-        hot = find_hot_keys(rows, keys)
-    if not hot:
-        return _scan_whole(rows, keys, order, measures)
-    spread = is_hot(keys, hot)
-    ordinary = _scan_whole(rows.where(~spread), keys, order, measures)
-    return ordinary.unionByName(_scan_in_slices(rows.where(spread), keys, order, measures))
+
+    def side(table: DataFrame, name: str, tie: Column) -> DataFrame:
+        rank = F.struct(F.lit(name == "_row").alias("is_row"), tie.cast("bigint").alias("tie"))
+        return table.select(*keys, time, rank.alias("_rank"), F.struct("*").alias(name))
+
+    # A hash sets simultaneous rows apart, so that a slice can end between them.
+    stacked = side(rows, "_row", F.xxhash64(*rows.columns)).unionByName(
+        side(events, "_event", F.col(tie_break)), allowMissingColumns=True
+    )
+    ordered = OrderedRows.of(stacked, keys, [time, "_rank"])
+    matched = ordered.measure(event=latest_before(F.col("_event"))).rows()
+    return matched.where("_rank.is_row").select("_row.*", "event")
 
 
 def _scan_whole(
@@ -106,27 +181,22 @@ def _scan_whole(
     )
 
 
-def _scan_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+def _scan_slices(
+    sliced: DataFrame, order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    ranges = rows.repartitionByRange(2 * settings.shuffle_partitions(rows.sparkSession), *keys, *order)
-    slice_id = F.struct(F.struct(*keys).alias("key"), F.spark_partition_id().alias("number"))
-    # Range bounds differ from one evaluation to the next, so the slices are written down.
-    sliced = materialize(ranges.withColumn("_slice", slice_id)).rows
-
+    named = measures.items()
     totals = sliced.groupBy("_slice").agg(
-        *[each.total(each.value, F.struct(*order)).alias(name) for name, each in measures.items()]
+        *[each.total(each.value, F.struct(*order)).alias(name) for name, each in named]
     )
-    over_totals = {f"_{name}": replace(each, value=F.col(name)) for name, each in measures.items()}
+    over_totals = {f"_carried_{name}": replace(each, value=F.col(name)) for name, each in named}
     carried = _scan_whole(totals, ["_slice.key"], ["_slice.number"], over_totals).drop(*measures)
-
-    combined = {name: each.combine(F.col(name), F.col(f"_{name}")) for name, each in measures.items()}
+    combined = {name: each.combine(F.col(name), F.col(f"_carried_{name}")) for name, each in named}
     # There is at most one carried row for each range and one more for each hot key.
     return (
         _scan_whole(sliced, ["_slice"], order, measures)
         .join(F.broadcast(carried), "_slice")
         .withColumns(combined)
-        .drop("_slice", *over_totals)
+        .drop(*over_totals)
     )
 
 
@@ -148,6 +218,7 @@ def number_rows(
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     sizes = dict(placed.groupBy("_range").count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[F.col("_range")]
-    return placed.select((start + F.col("_place").bitwiseAND(_PLACE_MASK)).alias(name), *rows.columns)
+    in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
+    starts = F.expr(f"array({', '.join(f'{first}L' for first in accumulate(in_order, initial=1))})")
+    number = starts[F.col("_range")] + F.col("_place").bitwiseAND(_PLACE_MASK)
+    return placed.select(number.alias(name), *rows.columns)

@@ -21,8 +21,8 @@ def one_edit_pairs(rows: DataFrame, text: str, within: Sequence[str]) -> DataFra
     * both were cut at the same place (a replacement), or
     * the same code point was cut at neighbouring places (an exchange).
 
-    These conditions are the join key, so only true pairs ever meet: the work is the total length of
-    the texts plus the size of the result, however alike they are.
+    These conditions are the join key, so only true pairs ever meet. However alike the texts are,
+    the shuffles carry one small row per code point, and the result.
     """
     entries = rows.select(
         F.struct(*within).alias("group"), F.col(text).alias("word"), F.struct("*").alias("row")

@@ -4,71 +4,50 @@ The log is delivered at least once and in no particular order. Every job goes by
 changes happened, so neither repeats nor delays affect its result.
 """
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.labels import first_label
 from smeltery.operators.graphs import follow_links
 from smeltery.operators.grouping import summarize
-from smeltery.operators.ordering import following, min_after, previous, scan_in_order, sum_before
+from smeltery.operators.ordering import OrderedRows, following, min_after, previous, sum_before
 from smeltery.operators.skew import find_hot_keys, lookup
 from smeltery.plans.register import (
     CHANGE_ORDER,
     identified_rows,
+    is_delete,
     last_changes,
     records,
     valid_changes,
     with_region,
 )
 from smeltery.sources.inputs import read_input
-from smeltery.sources.scratch import observe
-from smeltery.sources.warehouse import Warehouse, scratch_warehouse
-
-log = logging.getLogger(__name__)
+from smeltery.warehouse import MergeCounts, MergeRule, Warehouse, scratch_warehouse
 
 CURRENT_RECORDS = "silver.municipios_current"
 
 _BY_ID = ["municipio_id"]
 
+_SET_OR_DELETE = MergeRule("municipio_id", delete_if="is_deleted")
+
 # The table property that says how many updates of the state counts a table reflects.
 _UPDATE = "smeltery.update"
 
 
-def _is_delete() -> Column:
-    return F.col("op").eqNullSafe("D")
-
-
 def starting_records(delivery: DataFrame) -> DataFrame:
     """A full delivery as the table that changes are merged into: one untouched record per id."""
     return with_region(records(delivery)).withColumn("change_id", F.lit(None).cast("bigint"))
 
 
-def merge_changes(warehouse: Warehouse, table: str, changes: DataFrame) -> dict[str, int]:
+def merge_changes(warehouse: Warehouse, table: str, changes: DataFrame) -> MergeCounts:
     """Apply each id's last change to a stored table of records, in one commit.
 
-    A delete removes the record; an insert or update sets it, whether or not it existed. Returns how
-    many records were ``inserted``, ``updated`` and ``deleted``: none if the log is merged again.
+    A delete removes the record; an insert or update sets it, whether or not it existed.
     """
-    stored, record = warehouse.read(table), F.struct("municipio_name", "state", "change_id")
-    decisions = last_changes(valid_changes(changes), "municipio_name", "state")
-    both = stored.select(*_BY_ID, record.alias("old")).join(
-        decisions.select(*_BY_ID, "op", record.alias("new")), _BY_ID, "full"
-    )
-    is_set, existed = F.isnotnull("op") & ~_is_delete(), F.isnotnull("old")
-    matched, observation = observe(
-        both,
-        inserted=F.count_if(is_set & ~existed),
-        updated=F.count_if(is_set & (F.col("old") != F.col("new"))),
-        deleted=F.count_if(_is_delete() & existed),
-    )
-    kept = matched.where(~_is_delete()).withColumn("record", F.coalesce("new", "old"))
-    warehouse.publish(with_region(kept.select(*_BY_ID, "record.*")).select(*stored.columns), table)
-    effects = {name: observation.get[name] for name in ("inserted", "updated", "deleted")}
-    log.info("table=%s inserted=%d updated=%d deleted=%d", table, *effects.values())
-    return effects
+    decisions = with_region(last_changes(valid_changes(changes), "municipio_name", "state"))
+    return warehouse.merge(decisions.withColumn("is_deleted", is_delete()), table, _SET_OR_DELETE)
 
 
 @dataclass(frozen=True)
@@ -78,73 +57,78 @@ class StateCounts:
     Attributes:
         gold: the counts.
         members: the state under which each id is counted, which tells where it departs from.
-        movements: the arrivals and departures of the latest update.
+        moves: the ids that the latest update moved, with where from and where to.
 
-    Tables commit one at a time, so each carries the number of the update that it reflects. An
-    update takes effect when `members` commits; one that stops after that is finished by the next.
+    An update takes effect when its moves are stored. They carry its number, and so does gold once
+    it has taken them in; an update that stops in between is finished by the next.
     """
 
     warehouse: Warehouse
     gold: str = "gold.current_municipios_by_state"
     members: str = "silver.municipio_states"
-    movements: str = "gold.state_movements"
+    moves: str = "silver.municipio_moves"
 
     def start(self, current: DataFrame) -> None:
         """Count `current`, which has one record per id, from scratch."""
-        self._publish(current.select(*_BY_ID, "state"), self.members, 0)
-        counts = summarize(self.warehouse.read(self.members), ["state"], "municipality_count")
-        self._publish(counts, self.gold, 0)
+        members = self.warehouse.publish_and_read(current.select(*_BY_ID, "state"), self.members)
+        counts = summarize(members, ["state"], "municipality_count")
+        self._publish(counts, self.gold, self._update_of(self.moves))
 
     def apply(self, changes: DataFrame) -> DataFrame:
-        """Move the changed ids between states, and return the movements.
+        """Move the changed ids between states, and return each state's arrivals and departures.
 
         An id that is already where its last change puts it doesn't move, so applying the same
         changes again alters nothing.
         """
-        update = self._update_of(self.members)
+        update = self._update_of(self.moves)
         if self._update_of(self.gold) < update:
-            self._publish_gold(update)
-        members = self.warehouse.read(self.members)
-        decisions = last_changes(valid_changes(changes), "state").select(*_BY_ID, "op", "state")
-        self._publish(self._movements(members, decisions), self.movements, update + 1)
-        unchanged = members.join(decisions, _BY_ID, "left_anti")
-        placed = decisions.where(~_is_delete()).drop("op")
-        self._publish(unchanged.unionByName(placed), self.members, update + 1)
-        self._publish_gold(update + 1)
-        return self.warehouse.read(self.movements)
-
-    def _movements(self, members: DataFrame, decisions: DataFrame) -> DataFrame:
+            self._finish(update)
+        self._publish(self._find_moves(changes), self.moves, update + 1)
+        self._finish(update + 1)
+        before = F.col("municipality_count") - F.col("arrivals") + F.col("departures")
+        return self._gold_with_traffic().select(
+            "state", before.alias("count_before"), "arrivals", "departures", "municipality_count"
+        )
+
+    def _find_moves(self, changes: DataFrame) -> DataFrame:
         # Inside a struct, the null state can be told from being in no state at all.
-        was = members.select(*_BY_ID, F.struct("state").alias("old"))
-        now = decisions.select(*_BY_ID, F.when(~_is_delete(), F.struct("state")).alias("new"))
-        moves = (
-            now.join(was, _BY_ID, "left")
-            .where(~F.equal_null("old", "new"))
-            .unpivot([], ["old", "new"], "side", "place")
+        place = F.struct("state")
+        was = self.warehouse.read(self.members).select(*_BY_ID, place.alias("origin"))
+        decisions = last_changes(valid_changes(changes), "state")
+        now = decisions.select(*_BY_ID, F.when(~is_delete(), place).alias("target"))
+        return now.join(was, _BY_ID, "left").where(~F.equal_null("origin", "target"))
+
+    def _finish(self, update: int) -> None:
+        moves = self.warehouse.read(self.moves)
+        placed = moves.select(*_BY_ID, "target.state", F.isnull("target").alias("is_deleted"))
+        self.warehouse.merge(placed, self.members, _SET_OR_DELETE)
+        after = F.col("municipality_count") + F.col("arrivals") - F.col("departures")
+        counts = self._gold_with_traffic().where(after > 0)
+        self._publish(counts.select("state", after.alias("municipality_count")), self.gold, update)
+
+    def _gold_with_traffic(self) -> DataFrame:
+        """Each state's stored count, beside its arrivals and departures among the stored moves."""
+        ends = (
+            self.warehouse.read(self.moves)
+            .unpivot([], ["origin", "target"], "end", "place")
             .where(F.isnotnull("place"))
-            .select("place.state", "side")
+            .select("place.state", "end")
         )
-        totals = (
-            moves.unionByName(self.warehouse.read(self.gold), allowMissingColumns=True)
+        return (
+            ends.unionByName(self.warehouse.read(self.gold), allowMissingColumns=True)
             .groupBy("state")
             .agg(
-                F.coalesce(F.sum("municipality_count"), F.lit(0)).alias("count_before"),
-                F.count_if(F.col("side") == "new").alias("arrivals"),
-                F.count_if(F.col("side") == "old").alias("departures"),
+                F.coalesce(F.sum("municipality_count"), F.lit(0)).alias("municipality_count"),
+                F.count_if(F.col("end") == "target").alias("arrivals"),
+                F.count_if(F.col("end") == "origin").alias("departures"),
             )
         )
-        after = F.col("count_before") + F.col("arrivals") - F.col("departures")
-        return totals.withColumn("municipality_count", after)
-
-    def _publish_gold(self, update: int) -> None:
-        counts = self.warehouse.read(self.movements).select("state", "municipality_count")
-        self._publish(counts.where(F.col("municipality_count") > 0), self.gold, update)
 
     def _publish(self, rows: DataFrame, table: str, update: int) -> None:
         self.warehouse.publish(rows, table, properties={_UPDATE: str(update)})
 
     def _update_of(self, table: str) -> int:
-        return int(self.warehouse.properties(table)[_UPDATE])
+        return int(self.warehouse.properties(table).get(_UPDATE, 0))
 
 
 def versions_from_changes(changes: DataFrame) -> DataFrame:
@@ -152,24 +136,20 @@ def versions_from_changes(changes: DataFrame) -> DataFrame:
 
     A change that sets what the one before it set opens no version. A delete closes the open one.
     """
-    valid = valid_changes(changes)
-    hot = find_hot_keys(valid, _BY_ID)
-    record = F.when(~_is_delete(), F.struct("municipio_name", "state"))
-    effects = valid.select(*_BY_ID, *CHANGE_ORDER, F.struct(record.alias("record")).alias("effect"))
-    # A repeat follows its first copy and sets the same, so it drops out here with the idle changes.
-    turns = (
-        scan_in_order(effects, _BY_ID, CHANGE_ORDER, {"before": previous(F.col("effect"))}, hot)
-        .where(~F.equal_null("effect", "before"))
-        .drop("before")
-    )
+    record = F.when(~is_delete(), F.struct("municipio_name", "state")).alias("record")
+    effects = valid_changes(changes).select(*_BY_ID, *CHANGE_ORDER, F.struct(record).alias("effect"))
     opens_version = F.isnotnull("effect.record")
-    measures = {
-        "earlier_versions": sum_before(opens_version.cast("int")),
-        "valid_to": following(F.col("changed_at")),
-    }
     return (
-        scan_in_order(turns, _BY_ID, CHANGE_ORDER, measures, hot)
+        OrderedRows.of(effects, _BY_ID, CHANGE_ORDER)
+        .measure(before=previous(F.col("effect")))
+        # A repeat follows its first copy and sets the same, so it drops out with the idle changes.
+        .where(~F.equal_null("effect", "before"))
+        .measure(
+            earlier_versions=sum_before(opens_version.cast("int")),
+            valid_to=following(F.col("changed_at")),
+        )
         .where(opens_version)
+        .rows()
         .select(
             *_BY_ID,
             (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
@@ -199,7 +179,7 @@ def counts_at_month_ends(delivery: DataFrame, changes: DataFrame) -> DataFrame:
     steps = (
         starts.union(monthly)
         .withColumn("until", F.lead("month").over(timeline))
-        .where(~_is_delete())
+        .where(~is_delete())
         .unpivot("state", ["month", "until"], "edge", "since")
         .where(F.isnotnull("since"))
         .groupBy("state", "since")
@@ -219,13 +199,15 @@ def audit_sequence(delivery: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes that contradict their id's history, or that a later change overtook."""
     valid = valid_changes(changes).select(*_BY_ID, *CHANGE_ORDER, "op", "published_at")
     hot = find_hot_keys(valid, _BY_ID)
-    measures = {
-        "before": previous(F.struct("change_id", "op")),
-        "next_published": min_after(F.col("published_at")),
-    }
-    # Copies of a change are neighbours in the order. The first speaks for them all.
-    distinct = scan_in_order(valid, _BY_ID, CHANGE_ORDER, measures, hot).where(
-        ~F.equal_null("before.change_id", "change_id")
+    distinct = (
+        OrderedRows.of(valid, _BY_ID, CHANGE_ORDER, hot)
+        .measure(
+            before=previous(F.struct("change_id", "op")),
+            next_published=min_after(F.col("published_at")),
+        )
+        # Copies of a change are neighbours in the order. The first speaks for them all.
+        .where(~F.equal_null("before.change_id", "change_id"))
+        .rows()
     )
     delivered = identified_rows(delivery).groupBy(*_BY_ID).agg(F.lit(True).alias("delivered"))
     exists, op = F.coalesce(F.col("before.op") != "D", "delivered", F.lit(False)), F.col("op")
@@ -246,7 +228,7 @@ def audit_sequence(delivery: DataFrame, changes: DataFrame) -> DataFrame:
 
 def resolve_successors(changes: DataFrame) -> DataFrame:
     """For each id whose last change deleted it, where its chain of successors leads."""
-    retired = last_changes(valid_changes(changes), "successor_id").where(_is_delete())
+    retired = last_changes(valid_changes(changes), "successor_id").where(is_delete())
     ways = follow_links(
         retired.select(F.col("municipio_id").alias("node"), F.col("successor_id").alias("next"))
     )

@@ -11,18 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.datasets import MUNICIPIOS
-from smeltery.functions.delimited import count_fields, is_blank, unquote
+from smeltery.functions.delimited import count_fields, is_blank, starts_with_field
 from smeltery.functions.labels import first_label
 from smeltery.functions.text import BYTE_ORDER_MARK, REPLACEMENT_CHARACTER
+from smeltery.operators.cleaning import with_column_once
 from smeltery.operators.grouping import smallest_per_key
-from smeltery.operators.ordering import scan_in_order, sum_before
+from smeltery.operators.ordering import OrderedRows, sum_before
 from smeltery.operators.skew import find_hot_keys, lookup
 from smeltery.plans.layers import to_bronze
 from smeltery.plans.register import DELIVERY_DATE
 from smeltery.sources.feeds import DELIMITER, parse_line, with_line_text
 from smeltery.sources.inputs import read_input
 from smeltery.sources.scratch import Stored, materialize
-from smeltery.sources.warehouse import Warehouse, scratch_warehouse
+from smeltery.warehouse import Warehouse, scratch_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +38,10 @@ _DECLARED_FIELDS = len(MUNICIPIOS.columns)
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `text`, whether it `is_record` and `is_header`, and its `field_count`."""
     text = F.col("text")
-    first_field = unquote(F.substring_index(text, DELIMITER, 1))
     return with_line_text(lines).withColumns(
         {
             "is_record": ~is_blank(text),
-            "is_header": F.lower(F.trim(first_field)).isin(*HEADER_WORDS),
+            "is_header": starts_with_field(text, HEADER_WORDS, DELIMITER),
             "field_count": count_fields(text, DELIMITER),
         }
     )
@@ -49,18 +49,17 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
 
 def screen_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide the lines that aren't blank into sound records and faulty lines with their reason."""
-    reason = first_label(
-        {
-            "header": F.col("is_header"),
-            "too_few_fields": F.col("field_count") < _DECLARED_FIELDS,
-            "too_many_fields": F.col("field_count") > _DECLARED_FIELDS,
-            "bad_encoding": F.col("line").contains(REPLACEMENT_CHARACTER),
-        }
-    )
-    judged = inspect_lines(lines).where("is_record").withColumn("reason", reason)
+    findings = {
+        "blank": ~F.col("is_record"),
+        "header": F.col("is_header"),
+        "too_few_fields": F.col("field_count") < _DECLARED_FIELDS,
+        "too_many_fields": F.col("field_count") > _DECLARED_FIELDS,
+        "bad_encoding": F.col("line").contains(REPLACEMENT_CHARACTER),
+    }
+    judged = with_column_once(inspect_lines(lines), "reason", first_label(findings, "sound"))
     record = parse_line(F.col("text"), MUNICIPIOS.columns)
-    sound = judged.where(F.isnull("reason")).select(F.inline(F.array(record)))
-    faulty = judged.where(F.isnotnull("reason"))
+    sound = judged.where(F.col("reason") == "sound").select(F.inline(F.array(record)))
+    faulty = judged.where(~F.col("reason").isin("sound", "blank"))
     return sound, faulty.select("file_id", "line_no", "reason", "field_count", "line")
 
 
@@ -151,9 +150,9 @@ def _fingerprint_files(lines: DataFrame) -> Stored:
     irregular = files.rows.where("is_irregular").select("file_id", "is_irregular")
     hot = find_hot_keys(lines, ["file_id"])
     marked = lookup(lines, irregular, ["file_id"], table_rows=files.figures["irregular"], hot=hot)
-    lines_before = {"before": sum_before(F.lit(1))}
-    placed = scan_in_order(marked.where("is_irregular"), ["file_id"], ["line_no"], lines_before, hot)
-    renumbered = _digests(placed, F.col("before") + 1)
+    ordered = OrderedRows.of(marked.where("is_irregular"), ["file_id"], ["line_no"], hot)
+    placed = ordered.measure(lines_before=sum_before(F.lit(1))).rows()
+    renumbered = _digests(placed, F.col("lines_before") + 1)
     return materialize(files.rows.where(~F.col("is_irregular")).unionByName(renumbered))
 
 

@@ -11,7 +11,7 @@ from smeltery.operators.skew import lookup
 from smeltery.plans.layers import to_silver
 from smeltery.plans.register import PLACEHOLDER_ID, has_usable_id, records, silver_rows
 from smeltery.sources.inputs import read_input
-from smeltery.sources.warehouse import Warehouse, scratch_warehouse
+from smeltery.warehouse import Warehouse, scratch_warehouse
 
 
 def identified_districts(raw: DataFrame) -> DataFrame:

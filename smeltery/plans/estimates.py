@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.plans.register import cleaned_rows, has_name, silver_rows
 from smeltery.sources.inputs import read_input
-from smeltery.sources.warehouse import Warehouse, scratch_warehouse
+from smeltery.warehouse import Warehouse, scratch_warehouse
 
 ID_SKETCHES = "gold.municipio_id_sketches"
 

@@ -5,11 +5,15 @@ that pass are read again and written.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from datetime import date
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smeltery.datasets import MUNICIPIOS
 from smeltery.functions.casts import exact_integer
@@ -18,12 +22,24 @@ from smeltery.plans.refresh import refresh
 from smeltery.plans.register import cleaned_rows, has_known_state, silver_rows
 from smeltery.reporting import report_frame
 from smeltery.sources.inputs import read_input
-from smeltery.sources.warehouse import Warehouse, scratch_warehouse
+from smeltery.warehouse import Warehouse, scratch_warehouse
 
 log = logging.getLogger(__name__)
 
 VERDICTS_TABLE = "audit.load_verdicts"
 
+_VERDICTS_SCHEMA = (
+    "ingestion_date date, row_count bigint, faulty_rows bigint, verdict string, published_date date"
+)
+
+
+class _Verdict(NamedTuple):
+    ingestion_date: date
+    row_count: int
+    faulty_rows: int
+    verdict: str
+    published_date: date | None
+
 
 def publish_strictly_typed(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Offer each load to silver, and refuse it if any id that is present is no exact integer.
@@ -81,26 +97,41 @@ class QualityGate:
 
 
 def publish_through_gate(warehouse: Warehouse, bronze: DataFrame, gate: QualityGate) -> DataFrame:
-    """Offer each load to silver and gold, and return the audit table with the gate's verdicts."""
+    """Offer each new load to silver and gold, and return the audit table with all verdicts so far.
+
+    The gate goes on where that table ends, so it can be run whenever a load has arrived. Verdicts
+    are recorded last; a run that stops before that is simply repeated.
+    """
+    warehouse.create_if_missing(VERDICTS_TABLE, StructType.fromDDL(_VERDICTS_SCHEMA))
+    earlier = sorted(_Verdict(*row) for row in warehouse.read(VERDICTS_TABLE).collect())
+    if earlier:
+        bronze = bronze.where(F.col("ingestion_date") > F.lit(earlier[-1].ingestion_date))
+    served = max((each for each in earlier if each.verdict == "accepted"), default=None)
+    verdicts = list(_judge_loads(bronze, gate, served))
+
+    silver = silver_rows(bronze)
+    accepted = [each.ingestion_date for each in verdicts if each.verdict == "accepted"]
+    for _ in warehouse.publish_in_turn(silver, MUNICIPIOS.silver_table, "ingestion_date", accepted):
+        refresh(warehouse, MUNICIPIOS, ["gold"])
+    if verdicts:
+        recorded = report_frame(warehouse.spark, verdicts, _VERDICTS_SCHEMA)
+        warehouse.append(recorded.hint("rebalance"), VERDICTS_TABLE)
+    return warehouse.read(VERDICTS_TABLE)
+
+
+def _judge_loads(
+    bronze: DataFrame, gate: QualityGate, served: _Verdict | None
+) -> Iterator[_Verdict]:
+    """The verdicts on the loads, oldest first. `served` is that on the last accepted load."""
     is_faulty = F.isnull("municipio_id") | ~has_known_state()
     loads = cleaned_rows(bronze).groupBy("ingestion_date").agg(F.count("*"), F.count_if(is_faulty))
-    report, accepted, served, served_rows = [], [], None, 0
+    served_date, served_rows = (served.ingestion_date, served.row_count) if served else (None, 0)
     for day, rows, faulty_rows in sorted(loads.collect()):
         verdict = gate.verdict(rows, faulty_rows, served_rows)
         log.info("load=%s rows=%d faulty_rows=%d verdict=%s", day, rows, faulty_rows, verdict)
         if verdict == "accepted":
-            accepted.append(day)
-            served, served_rows = day, rows
-        report.append((day, rows, faulty_rows, verdict, served))
-
-    silver = silver_rows(bronze)
-    for _ in warehouse.publish_in_turn(silver, MUNICIPIOS.silver_table, "ingestion_date", accepted):
-        refresh(warehouse, MUNICIPIOS, ["gold"])
-    schema = (
-        "ingestion_date date, row_count bigint, faulty_rows bigint, verdict string, "
-        "published_date date"
-    )
-    return warehouse.publish_and_read(report_frame(warehouse.spark, report, schema), VERDICTS_TABLE)
+            served_date, served_rows = day, rows
+        yield _Verdict(day, rows, faulty_rows, verdict, served_date)
 
 
 def silver_strict(

@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.operators.grouping import smallest_per_key
-from smeltery.plans.register import LoadCalendar, identified_rows, records, with_region
+from smeltery.plans.register import (
+    RECORD_ORDER,
+    LoadCalendar,
+    identified_rows,
+    records_by_load,
+    with_region,
+)
 from smeltery.sources.inputs import read_input
-from smeltery.sources.warehouse import Warehouse, scratch_warehouse
+from smeltery.warehouse import Warehouse, scratch_warehouse
 
 
 def latest_records(bronze: DataFrame) -> DataFrame:
@@ -19,7 +25,7 @@ def latest_records(bronze: DataFrame) -> DataFrame:
     latest = smallest_per_key(
         rows,
         ["municipio_id"],
-        ["age", "municipio_name", "state"],
+        ["age", *RECORD_ORDER],
         F.min("ingestion_date").alias("first_seen"),
         F.max("ingestion_date").alias("last_seen"),
         F.count("*").alias("row_count"),
@@ -87,7 +93,7 @@ def _records_in_context(bronze: DataFrame) -> DataFrame:
     """Each load's records, with the neighbouring loads and what those hold for the same id."""
     calendar = LoadCalendar.of(bronze)
     day, window = F.col("ingestion_date"), _by_load()
-    dated = records(bronze, within=["ingestion_date"]).withColumns(
+    dated = records_by_load(bronze).withColumns(
         {
             "record": F.struct("municipio_name", "state"),
             "load_before": calendar.before(day),

@@ -5,11 +5,12 @@ Bronze and silver work row by row, without a shuffle. All three accept streams t
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.datasets import Dataset
 from smeltery.operators import cleaning
-from smeltery.operators.grouping import largest_first, summarize
+from smeltery.operators.grouping import summarize
 
 
 def to_bronze(raw: DataFrame, dataset: Dataset, run_date: date | None = None) -> DataFrame:
@@ -37,7 +38,11 @@ def to_silver(bronze: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def to_gold(silver: DataFrame, dataset: Dataset) -> DataFrame:
-    """The number of silver rows and their latest ingestion date per key, largest first."""
+    """The number of silver rows and their latest ingestion date per key."""
     latest = {"reference_ingestion_date": "ingestion_date"}
-    summary = summarize(silver, dataset.summary_keys, dataset.count_column, latest)
-    return largest_first(summary, dataset.count_column, dataset.summary_keys)
+    return summarize(silver, dataset.summary_keys, dataset.count_column, latest)
+
+
+def gold_order(dataset: Dataset) -> list[Column]:
+    """The order of gold rows: largest first, and then by key, ascending with nulls first."""
+    return [F.desc(dataset.count_column), *map(F.asc_nulls_first, dataset.summary_keys)]

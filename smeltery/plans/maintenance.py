@@ -15,8 +15,7 @@ from smeltery.plans.layers import to_bronze
 from smeltery.plans.register import LoadCalendar, silver_rows
 from smeltery.reporting import report_frame
 from smeltery.sources.inputs import read_input
-from smeltery.sources.versions import VersionedTable
-from smeltery.sources.warehouse import FolderWarehouse, Warehouse, scratch_warehouse
+from smeltery.warehouse import FolderWarehouse, VersionedTable, Warehouse, scratch_warehouse
 
 log = logging.getLogger(__name__)
 

@@ -5,8 +5,8 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 # Names further apart than this are simply different; measuring how different would only cost time.
 _FAR_APART = 8
 
-_REGULARIZATION = 0.002
+_REGULARIZATION = 0.0003
 
 # Weights are rounded, so that the order in which Spark adds up partial sums changes no score.
 _WEIGHT_DECIMALS = 3
@@ -116,8 +116,12 @@ def fit_match_model(described: DataFrame) -> MatchModel:
     pairs, matches = groups.figures["pairs"] or 0, groups.figures["matches"] or 0
     if matches in (0, pairs):
         return MatchModel(math.log((matches + 1) / (pairs - matches + 1)), {})
-    examples = VectorAssembler(inputCols=facts, outputCol="features").transform(groups.rows)
-    model = LogisticRegression(weightCol="count", regParam=_REGULARIZATION).fit(examples)
+    features = array_to_vector(F.array(*facts).cast("array<double>"))
+    # This solver needs a handful of passes, where that of LogisticRegression takes dozens.
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=_REGULARIZATION, tol=1e-4
+    )
+    model = regression.fit(groups.rows.withColumn("features", features))
     weights = [round(float(weight), _WEIGHT_DECIMALS) for weight in model.coefficients]
     return MatchModel(round(model.intercept, _WEIGHT_DECIMALS), dict(zip(facts, weights)))
 

@@ -54,19 +54,21 @@ def names_in_several_states(raw: DataFrame) -> DataFrame:
 
 
 def _match_key() -> Column:
-    """A cleaned row's state and name without accents or punctuation; null if either is unusable."""
+    """A cleaned row's state and name without accents or punctuation; null in an unknown state."""
     plain = letters_and_digits(F.col("municipio_name"))
-    return F.when(has_known_state(), F.nullif(F.concat("state", plain), F.col("state")))
+    return F.when(has_known_state(), F.concat("state", plain)).alias("match_key")
 
 
 def recover_ids(rows: DataFrame, delivery: DataFrame) -> DataFrame:
     """For each name and state among the `rows` without a usable id, the ids that `delivery` has."""
     lost = summarize(cleaned_rows(rows).where(~has_usable_id()), _SPELLING, "row_count")
-    wanted = materialize(lost.withColumn("match_key", _match_key()))
+    # A name of which nothing is left matches no other.
+    keyed = lost.select("*", _match_key()).withColumn("match_key", F.nullif("match_key", "state"))
+    wanted = materialize(keyed)
     known = (
         cleaned_rows(delivery)
         .where(has_usable_id())
-        .groupBy(_match_key().alias("match_key"))
+        .groupBy(_match_key())
         .agg(F.count_distinct("municipio_id").alias("ids"), F.min("municipio_id").alias("only_id"))
     )
     hot = find_hot_keys(wanted.rows, ["match_key"], wanted.count)

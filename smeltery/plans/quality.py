@@ -24,7 +24,7 @@ from smeltery.plans.register import (
 )
 from smeltery.sources.inputs import read_input
 from smeltery.sources.scratch import materialize
-from smeltery.sources.warehouse import Warehouse, scratch_warehouse
+from smeltery.warehouse import Warehouse, scratch_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def _row_rules() -> dict[str, Column]:
         "missing_id": F.isnull("raw.municipio_id"),
         "bad_id": F.isnotnull("raw.municipio_id") & F.isnull("municipio_id"),
         "placeholder_id": F.col("municipio_id") == PLACEHOLDER_ID,
-        "missing_name": ~has_name(),
+        "missing_name": ~has_name("raw.municipio_name"),
         "unknown_state": ~has_known_state(),
     }
 

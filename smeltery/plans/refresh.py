@@ -2,22 +2,23 @@
 
 import logging
 from collections.abc import Collection, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from time import perf_counter
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.datasets import DISTRITOS, MUNICIPIOS, Dataset
-from smeltery.operators.grouping import largest_first
-from smeltery.plans.layers import to_bronze, to_gold, to_silver
+from smeltery.plans.layers import gold_order, to_bronze, to_gold, to_silver
 from smeltery.plans.register import DELIVERY_DATE
 from smeltery.reporting import report_frame
 from smeltery.sources.feeds import Feed, land_lines
 from smeltery.sources.inputs import input_path, read_input
-from smeltery.sources.warehouse import Warehouse, scratch_warehouse
+from smeltery.warehouse import Warehouse, scratch_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -62,9 +63,19 @@ def refresh_datasets(
     datasets: Iterable[Dataset],
     layers: Collection[str] = LAYERS,
     run_date: date | None = None,
+    at_once: int = 4,
 ) -> list[LayerRun]:
-    """Refresh several datasets. A failure is logged and returned, and holds back no other one."""
-    return [run for each in datasets for run in _try_refresh(warehouse, each, layers, run_date)]
+    """Refresh several datasets, `at_once` of them side by side, so a slow one delays no other.
+
+    A failure is logged and returned rather than raised, and stops only its own dataset.
+    """
+
+    @inheritable_thread_target(warehouse.spark)
+    def refresh_one(dataset: Dataset) -> list[LayerRun]:
+        return _try_refresh(warehouse, dataset, layers, run_date)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        return [run for runs in pool.map(refresh_one, datasets) for run in runs]
 
 
 def runs_frame(spark: SparkSession, runs: Sequence[LayerRun]) -> DataFrame:
@@ -110,7 +121,9 @@ def _source_and_target(dataset: Dataset, layer: str) -> tuple[str | None, str]:
     }[layer]
 
 
-def _publish_layer(warehouse: Warehouse, dataset: Dataset, layer: str, run_date: date | None) -> int:
+def _publish_layer(
+    warehouse: Warehouse, dataset: Dataset, layer: str, run_date: date | None
+) -> int:
     source, target = _source_and_target(dataset, layer)
     if source is None:
         raise ValueError(f"dataset {dataset.name} has no feed to load")
@@ -119,7 +132,8 @@ def _publish_layer(warehouse: Warehouse, dataset: Dataset, layer: str, run_date:
     elif layer == "silver":
         rows = to_silver(warehouse.read(source), dataset)
     else:
-        rows = to_gold(warehouse.read(source), dataset)
+        # A scan keeps the order within a file only, so a sort across files would be wasted.
+        rows = to_gold(warehouse.read(source), dataset).sortWithinPartitions(gold_order(dataset))
     return warehouse.publish(rows, target)
 
 
@@ -152,8 +166,7 @@ def describe_layers(
 
 def read_gold(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """The dataset's gold table, largest first. A table scan alone promises no order."""
-    gold = warehouse.read(dataset.gold_table)
-    return largest_first(gold, dataset.count_column, dataset.summary_keys)
+    return warehouse.read(dataset.gold_table).orderBy(gold_order(dataset))
 
 
 def landed_municipios(spark: SparkSession, data_dir: str) -> Dataset:

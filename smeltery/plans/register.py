@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.datasets import MUNICIPIOS, REGIONS
 from smeltery.functions.casts import lenient_integer
 from smeltery.operators.cleaning import classify
-from smeltery.operators.grouping import largest_per_key, smallest_per_key
+from smeltery.operators.grouping import largest_per_key, smallest_per_key, smallest_per_period
 from smeltery.plans.layers import clean_values, to_silver
 
 # The run date of the newest delivery among the input tables.
@@ -21,6 +21,9 @@ PLACEHOLDER_ID = 9999999
 
 KNOWN_STATES = tuple(sorted(state for states in REGIONS.values() for state in states))
 
+# Where the rows of one id disagree, the smallest in this order stands for it; nulls go last.
+RECORD_ORDER = ("municipio_name", "state")
+
 # Changes to one id take effect in this order, whenever they arrive.
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -50,12 +53,12 @@ def has_usable_id() -> Column:
     return F.coalesce(F.col("municipio_id") != PLACEHOLDER_ID, F.lit(False))
 
 
-def has_name() -> Column:
+def has_name(column: str = "municipio_name") -> Column:
     """Whether a row has a name that isn't only spaces. Never null.
 
     It holds for raw rows too. Filter those, or Spark upper-cases each name once more to test it.
     """
-    return F.coalesce(F.trim("municipio_name") != "", F.lit(False))
+    return F.coalesce(F.trim(column) != "", F.lit(False))
 
 
 def has_known_state() -> Column:
@@ -63,13 +66,15 @@ def has_known_state() -> Column:
     return F.coalesce(F.col("state").isin(*KNOWN_STATES), F.lit(False))
 
 
-def records(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One record for each integer id, or for each id and value of the `within` columns.
+def records(rows: DataFrame) -> DataFrame:
+    """One record for each integer id of a delivery."""
+    return smallest_per_key(identified_rows(rows), ["municipio_id"], RECORD_ORDER)
 
-    Where rows disagree, that with the smallest name, then state, stands for the id; nulls go last.
-    """
-    keys = ["municipio_id", *within]
-    return smallest_per_key(identified_rows(rows), keys, ["municipio_name", "state"])
+
+def records_by_load(bronze: DataFrame) -> DataFrame:
+    """One record for each integer id and load, with all loads of an id in the same partition."""
+    rows = identified_rows(bronze)
+    return smallest_per_period(rows, ["municipio_id"], "ingestion_date", RECORD_ORDER)
 
 
 def is_valid_change() -> Column:
@@ -78,6 +83,11 @@ def is_valid_change() -> Column:
     return F.col("op").isNotNull() & F.col("op").isin("I", "U", "D") & has_id
 
 
+def is_delete() -> Column:
+    """Whether a change removes its id. Never null."""
+    return F.col("op").eqNullSafe("D")
+
+
 def valid_changes(changes: DataFrame) -> DataFrame:
     """The valid changes of a raw change log or stream, cleaned like silver rows. Repeats stay."""
     valid = cleaned_rows(changes.where(is_valid_change()))

@@ -16,7 +16,7 @@ from smeltery.reporting import report_frame
 from smeltery.sources.exports import field, read_headers, read_records
 from smeltery.sources.feeds import text_schema
 from smeltery.sources.inputs import read_input
-from smeltery.sources.warehouse import Warehouse, scratch_warehouse
+from smeltery.warehouse import Warehouse, scratch_warehouse
 
 EVOLVING_BRONZE = "bronze.exports"
 
@@ -86,7 +86,9 @@ def append_exports(warehouse: Warehouse, table: str, files: DataFrame) -> list[R
     return columns
 
 
-def load_evolving_table(warehouse: Warehouse, table: str, batches: Iterable[DataFrame]) -> DataFrame:
+def load_evolving_table(
+    warehouse: Warehouse, table: str, batches: Iterable[DataFrame]
+) -> DataFrame:
     """Rebuild a table from batches of files, oldest first, and describe its columns afterwards."""
     spark = warehouse.spark
     if warehouse.exists(table):
@@ -164,8 +166,8 @@ def infer_types(files: DataFrame) -> DataFrame:
         .groupBy("sender", "column_name", _narrowest_type(F.col("value")).alias("kind"))
         .count()
     )
-    kind, value_count = F.col("kind"), F.sum(F.when(F.isnotnull("kind"), F.col("count")).otherwise(0))
-    fits_all = {name: F.bool_and(kind.isin(*held)) for name, held in _TYPES_HELD.items()}
+    value_count = F.sum(F.when(F.isnotnull("kind"), F.col("count")).otherwise(0))
+    fits_all = {name: F.bool_and(F.col("kind").isin(*held)) for name, held in _TYPES_HELD.items()}
     return kinds.groupBy("sender", "column_name").agg(
         first_label(fits_all, "string").alias("inferred_type"), value_count.alias("value_count")
     )
@@ -174,9 +176,9 @@ def infer_types(files: DataFrame) -> DataFrame:
 def _narrowest_type(value: Column) -> Column:
     """The first type that fits a value; null for a null or empty one."""
     number = value.try_cast("bigint")
-    whole = first_label({"int": number.between(-(2**31), 2**31 - 1), "bigint": number.isNotNull()}, "double")
+    widths = {"int": number.between(-(2**31), 2**31 - 1), "bigint": number.isNotNull()}
     return (
-        F.when(value.rlike(r"\A[+-]?\d++\z"), whole)
+        F.when(value.rlike(r"\A[+-]?\d++\z"), first_label(widths, "double"))
         .when(value.rlike(r"\A[+-]?\d++\.\d++\z"), "double")
         .when(value.rlike(r"\A(?i:true|false)\z"), "boolean")
         .when(iso_date(value).isNotNull(), "date")
@@ -196,11 +198,11 @@ def ingest_headed_exports(
 def evolve_bronze_schema(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Append the exports, a quarter at a time, to a bronze table that gains their new columns."""
+    """Append the older and then the newer exports to a bronze table that gains their columns."""
     files = read_input(spark, data_dir, "export_files")
-    quarter = F.trunc(F.col("exported_at").cast("date"), "quarter")
-    quarters = sorted(row[0] for row in files.select(quarter).distinct().collect())
-    batches = [files.where(quarter == F.lit(start)) for start in quarters]
+    moment = F.timestamp_diff("second", F.expr("TIMESTAMP_NTZ'1970-01-01'"), "exported_at")
+    median = files.agg(F.percentile_approx(moment, 0.5)).collect()[0][0]
+    batches = [files.where(moment <= median), files.where(moment > median)]
     return load_evolving_table(warehouse or scratch_warehouse(spark), EVOLVING_BRONZE, batches)
 
 

@@ -12,7 +12,7 @@ from smeltery.plans.register import LoadCalendar, silver_rows
 from smeltery.sources.extracts import read_extract, write_extract
 from smeltery.sources.inputs import read_input
 from smeltery.sources.scratch import materialize, scratch_folder
-from smeltery.sources.warehouse import Warehouse, scratch_warehouse
+from smeltery.warehouse import Warehouse, scratch_warehouse
 
 
 def assign_zones(silver: DataFrame, rules: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from smeltery.datasets import MUNICIPIOS, REGIONS
 from smeltery.functions.text import standardize
 from smeltery.operators import cleaning
 from smeltery.operators.grouping import summarize
-from smeltery.plans.layers import to_gold
+from smeltery.plans.layers import gold_order, to_gold
 from smeltery.plans.refresh import adopt_archive, landed_municipios, refresh, runs_frame, split_feed
 from smeltery.plans.register import DELIVERY_DATE, silver_rows
 from smeltery.sources.inputs import read_input
-from smeltery.sources.warehouse import scratch_warehouse
+from smeltery.warehouse import scratch_warehouse
 
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,8 @@ def latest_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the archived loads' gold rows, in gold order, without storing any layer."""
-    return to_gold(silver_rows(read_input(spark, data_dir, "municipios_loads")), MUNICIPIOS)
+    silver = silver_rows(read_input(spark, data_dir, "municipios_loads"))
+    return to_gold(silver, MUNICIPIOS).orderBy(gold_order(MUNICIPIOS))
 
 
 def rows_written(spark: SparkSession, data_dir: str) -> DataFrame:

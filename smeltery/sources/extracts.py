@@ -41,11 +41,8 @@ def write_extract(rows: DataFrame, order: Sequence[Column], path: str) -> int:
     draft = parent.fresh("_draft")
     files = _MOST_FILES if settings.shuffle_partitions(spark) > _MOST_FILES else None
     observed, observation = observe(number_rows(rows, order, "row_no", files))
-    try:
+    with draft.removed_on_failure():
         observed.write.options(**_DIALECT, maxRecordsPerFile=0).csv(draft.path)
-    except BaseException:
-        draft.remove()
-        raise
     if target.exists():
         target.move_to(parent.fresh("_replaced"))
     draft.move_to(target)

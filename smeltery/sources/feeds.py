@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from smeltery.functions.delimited import drop_carriage_return
+from smeltery.functions.delimited import drop_carriage_return, is_blank
 from smeltery.functions.text import BYTE_ORDER_MARK, NONCHARACTER
 from smeltery.sources.scratch import scratch_folder
 
@@ -81,5 +81,8 @@ def with_line_text(lines: DataFrame) -> DataFrame:
 def land_lines(lines: DataFrame) -> Feed:
     """Write stored feed lines to scratch space as delimited files, one or more for each task."""
     folder = scratch_folder(lines.sparkSession, "landing")
-    with_line_text(lines).select("text").write.text(folder.path)
+    text = F.col("text")
+    # Spark would skip a line of control characters as blank. One more empty field prevents that.
+    kept = F.when((text < "!") & ~is_blank(text), F.concat(text, F.lit(DELIMITER))).otherwise(text)
+    with_line_text(lines).select(kept).write.text(folder.path)
     return Feed(folder.path)

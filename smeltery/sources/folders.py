@@ -1,6 +1,9 @@
 """Folders on whatever file system Spark can reach: HDFS, an object store or a local disk."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,7 +16,7 @@ class Folder:
     spark: SparkSession
     path: str
 
-    def child(self, name: str):
+    def child(self, name: str) -> Self:
         """The entry `name` of this folder, which is ours to remove if this folder is."""
         return type(self)(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -37,7 +40,9 @@ class Folder:
         files.mkdirs(path)
 
     def names(self) -> list[str]:
-        """The names of the folder's entries in order, without markers and hidden files."""
+        """The names of the folder's entries, if any, in order and without hidden ones."""
+        if not self.exists():
+            return []
         files, path = self._open()
         names = (entry.getPath().getName() for entry in files.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
@@ -59,7 +64,17 @@ class Folder:
             stream.close()
         draft.move_to(self.child(name))
 
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        files, path = self.child(name)._open()
+        stream = files.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def _open(self):
+        """Hadoop's file system and path objects for this folder, which PySpark has no API for."""
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
@@ -72,3 +87,12 @@ class OwnFolder(Folder):
         """Delete the folder and all that this run wrote into it."""
         files, path = self._open()
         files.delete(path, True)
+
+    @contextmanager
+    def removed_on_failure(self) -> Iterator[None]:
+        """Leave nothing of the folder behind if the enclosed write fails."""
+        try:
+            yield
+        except BaseException:
+            self.remove()
+            raise

@@ -50,7 +50,8 @@ def materialize(rows: DataFrame, **figures: Column) -> Stored:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     observed, observation = observe(rows, **figures)
-    observed.write.parquet(folder.path)
+    with folder.removed_on_failure():
+        observed.write.parquet(folder.path)
     results = observation.get
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     return Stored(stored, results.pop("count"), results, folder)

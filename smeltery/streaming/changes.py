@@ -4,19 +4,18 @@ A change may come again, or for the first time, weeks after it happened. None of
 watermark, which would drop or double it; their state grows with the log, and lives on disk.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery import settings
+from smeltery.datasets import MUNICIPIOS
 from smeltery.operators.grouping import largest_per_key
-from smeltery.plans.register import CHANGE_ORDER, is_valid_change, valid_changes
+from smeltery.plans.register import CHANGE_ORDER, is_delete, is_valid_change, valid_changes
 from smeltery.sources.inputs import read_input
-from smeltery.sources.warehouse import Warehouse, scratch_warehouse
 from smeltery.streaming.landing import replay_rows
 from smeltery.streaming.runs import StreamRun
+from smeltery.warehouse import MergeRule, Warehouse, scratch_warehouse
 
 CHANGE_LOG = "silver.municipio_changes"
 QUARANTINED_CHANGES = "quarantine.municipio_changes"
@@ -26,6 +25,8 @@ DAILY_CHANGES = "gold.changes_by_day"
 # The table property that fixes the number of id buckets for the life of the table.
 _BUCKETS = "smeltery.buckets"
 
+_NEWER_CHANGE_WINS = MergeRule("municipio_id", newer_by=CHANGE_ORDER, partition_by="bucket")
+
 
 def start_change_log(changes: DataFrame, run: StreamRun) -> list[StreamingQuery]:
     """Append each valid change once, cleaned, to the log, and each other one once to quarantine."""
@@ -40,34 +41,26 @@ def start_change_log(changes: DataFrame, run: StreamRun) -> list[StreamingQuery]
 def start_upserts(changes: DataFrame, run: StreamRun) -> list[StreamingQuery]:
     """Keep a table with each id's deciding change. `live_records` reads the places that exist.
 
-    A deleted id keeps a tombstone, so that an older update can't bring it back. The table is
-    divided into buckets of ids, and a batch reads and rewrites only the buckets that it touches.
+    A deleted id keeps a tombstone, so that an older update can't bring it back. Each batch is one
+    merge: a table format with row-level writes changes just those rows, and a plain Parquet table
+    rewrites just the buckets of ids that the batch touches.
     """
     warehouse = run.warehouse
     for_new_table = run.partitions or settings.shuffle_partitions(warehouse.spark)
     buckets = int(warehouse.properties(LAST_CHANGES).get(_BUCKETS, for_new_table))
+    # Buckets use the hash of Spark's shuffle, so each task of a merge writes whole ones.
+    bucket = F.pmod(F.hash("municipio_id"), F.lit(buckets))
     upserts = valid_changes(changes).select(
-        "municipio_id",
-        "municipio_name",
-        "state",
-        "region",
-        "change_id",
-        "changed_at",
-        (F.col("op") == "D").alias("is_deleted"),
-        F.pmod(F.hash("municipio_id"), F.lit(buckets)).alias("bucket"),
+        *MUNICIPIOS.columns, "region", "change_id", "changed_at", is_delete().alias("is_deleted")
     )
-    warehouse.create_if_missing(LAST_CHANGES, upserts.schema, "bucket", {_BUCKETS: str(buckets)})
-    return [run.update(LAST_CHANGES, upserts, partial(_upsert, warehouse))]
-
-
-def _upsert(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Keep the later of each id's stored and incoming changes. Doing so twice changes nothing."""
-    touched = [row.bucket for row in batch.select("bucket").distinct().collect()]
-    if touched:
-        stored = warehouse.read(LAST_CHANGES).where(F.col("bucket").isin(touched))
-        # Buckets use the hash of Spark's shuffle, so each task ends up writing one of them.
-        deciding = largest_per_key(batch.unionByName(stored), ["municipio_id"], CHANGE_ORDER)
-        warehouse.replace_partitions(deciding, LAST_CHANGES, "bucket", touched)
+    layout = upserts.withColumn("bucket", bucket).schema
+    warehouse.create_if_missing(LAST_CHANGES, layout, "bucket", {_BUCKETS: str(buckets)})
+
+    def upsert(batch: DataFrame) -> None:
+        deciding = largest_per_key(batch, ["municipio_id"], CHANGE_ORDER)
+        warehouse.merge(deciding.withColumn("bucket", bucket), LAST_CHANGES, _NEWER_CHANGE_WINS)
+
+    return [run.update(LAST_CHANGES, upserts, upsert)]
 
 
 def live_records(warehouse: Warehouse) -> DataFrame:

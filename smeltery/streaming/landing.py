@@ -14,8 +14,8 @@ from smeltery.functions.delimited import is_blank
 from smeltery.sources.feeds import DELIMITER, DIALECT, text_schema, with_line_text
 from smeltery.sources.folders import OwnFolder
 from smeltery.sources.scratch import observe, scratch_folder
-from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.runs import StreamRun, wait_for
+from smeltery.warehouse import Warehouse
 
 StreamJob = Callable[[DataFrame, StreamRun], Sequence[StreamingQuery]]
 """Starts the queries of a streaming job over an input stream."""

@@ -14,9 +14,9 @@ from smeltery.plans.layers import to_gold, to_silver
 from smeltery.plans.refresh import read_gold
 from smeltery.plans.register import DELIVERY_DATE
 from smeltery.sources.inputs import read_input
-from smeltery.sources.warehouse import Warehouse, scratch_warehouse
 from smeltery.streaming.landing import replay_feed, replay_rows
 from smeltery.streaming.runs import StreamRun
+from smeltery.warehouse import Warehouse, scratch_warehouse
 
 # How many tasks share one file's records when the manifest is too large to broadcast.
 _SALTS = 32

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from smeltery.sources.warehouse import Warehouse
+from smeltery.warehouse import Warehouse
 
 # State lives on disk rather than on the heap, and each batch saves only what it changed.
 _STATE_SETTINGS = {

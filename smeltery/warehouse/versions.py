@@ -8,7 +8,8 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from smeltery.sources.warehouse import FolderWarehouse, Partition
+from smeltery.warehouse.base import Partition
+from smeltery.warehouse.folder import FolderWarehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,8 @@ class VersionedTable:
         self.warehouse = warehouse
         self.table = table
         self._list = warehouse.home(table).child("versions")
-        self.versions = self._read_list()
+        entries = map(self._list.read_text, self._list.names())
+        self.versions = [Version(**json.loads(entry)) for entry in entries]
 
     def commit(self, rows: DataFrame, label: str = "") -> Version:
         """Replace the table with `rows`, as its next version."""
@@ -75,10 +77,3 @@ class VersionedTable:
         self.warehouse.attach(self.table, version.path, StructType.fromJson(version.schema))
         log.info("table=%s version=%d operation=%s", self.table, version.number, version.operation)
         return version
-
-    def _read_list(self) -> list[Version]:
-        if not self._list.exists():
-            return []
-        entries = self.warehouse.spark.read.text(self._list.path).collect()
-        versions = [Version(**json.loads(entry.value)) for entry in entries]
-        return sorted(versions, key=lambda version: version.number)

@@ -99,7 +99,7 @@ def _feed_lines(random: Random) -> list[tuple]:
     files = [[line() for _ in range(random.randint(1, 14))] for _ in range(10)]
     files += [[MARK + '"id";nome;uf', line()], [MARK, "id;a;b"], [MARK * 2 + "1;a;SP"], ["", " \r"]]
     files += [files[0], files[0], files[0], files[1], files[1][::-1], ["a", "b"], ["ab"]]
-    rows = []
+    rows = [(len(files) + 1, 1, "\x1a"), (len(files) + 1, 2, " \x01 \r")]
     for file_id, lines in enumerate(files, start=1):
         first, step = random.choice([(1, 1), (1, 1), (3, 1), (1, 5)])
         rows += [(file_id, first + step * place, text) for place, text in enumerate(lines)]

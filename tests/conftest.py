@@ -1,13 +1,16 @@
 """Fixtures shared by all tests."""
 
 import os
+import shutil
+import subprocess
 from pathlib import Path
 
+import pyspark
 import pytest
 from pyspark.sql import SparkSession
 
 from smeltery import settings
-from smeltery.sources.warehouse import scratch_warehouse
+from smeltery.warehouse import open_warehouse, scratch_warehouse
 from tests.awkward import awkward_tables
 from tests.support import configured, write_tables
 
@@ -59,6 +62,21 @@ def warehouse(spark):
     return scratch_warehouse(spark)
 
 
+@pytest.fixture(scope="session")
+def catalog(spark, tmp_path_factory):
+    """A warehouse in a plug-in catalog, played by a test double that is compiled here."""
+    if not shutil.which("javac"):
+        pytest.skip("needs a JDK")
+    classes = tmp_path_factory.mktemp("classes")
+    jars = Path(pyspark.__file__).with_name("jars") / "*"
+    source = Path(__file__).with_name("MemoryCatalog.java")
+    subprocess.run(["javac", "-proc:none", "-cp", jars, "-d", classes, source], check=True)
+    archive = Path(shutil.make_archive(str(classes), "zip", classes))
+    spark.sql(f"ADD JAR '{shutil.copy(archive, archive.with_suffix('.jar'))}'")
+    spark.conf.set("spark.sql.catalog.plugged", "MemoryCatalog")
+    return open_warehouse(spark, "plugged")
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Makes jobs take the paths meant for large data: keys are hot, and nothing is broadcast."""

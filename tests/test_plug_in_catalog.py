@@ -1,38 +1,26 @@
 """Jobs against a plug-in catalog, played by a test double that is compiled if a JDK is at hand."""
 
-import shutil
-import subprocess
-from pathlib import Path
-
-import pyspark
 import pytest
 
 from smeltery.datasets import MUNICIPIOS
 from smeltery.jobs import JOBS
 from smeltery.plans.maintenance import expire_loads
 from smeltery.sources.inputs import read_input
-from smeltery.sources.warehouse import open_warehouse
 from tests.awkward import LOAD_DATES
 from tests.support import assert_matches_sql, bag, stated_result
 
-
-@pytest.fixture(scope="module")
-def catalog(spark, tmp_path_factory):
-    if not shutil.which("javac"):
-        pytest.skip("needs a JDK")
-    classes = tmp_path_factory.mktemp("classes")
-    jars = Path(pyspark.__file__).with_name("jars") / "*"
-    source = Path(__file__).with_name("MemoryCatalog.java")
-    subprocess.run(["javac", "-proc:none", "-cp", jars, "-d", classes, source], check=True)
-    archive = Path(shutil.make_archive(str(classes), "zip", classes))
-    spark.sql(f"ADD JAR '{shutil.copy(archive, archive.with_suffix('.jar'))}'")
-    spark.conf.set("spark.sql.catalog.plugged", "MemoryCatalog")
-    return open_warehouse(spark, "plugged")
+STORING_JOBS = [
+    "refresh_feed_to_gold",
+    "silver_clean",
+    "quality_gate_publish",
+    "reload_one_date",
+    "cdc_merge_silver",
+    "cdc_update_gold",
+    "stream_cdc_upsert",
+]
 
 
-@pytest.mark.parametrize(
-    "name", ["refresh_feed_to_gold", "silver_clean", "quality_gate_publish", "reload_one_date"]
-)
+@pytest.mark.parametrize("name", STORING_JOBS)
 def test_jobs_give_the_same_results_there(spark, catalog, awkward_dir, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir, catalog), stated_result(name), awkward_dir)
 

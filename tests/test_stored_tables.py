@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from smeltery.datasets import DISTRITOS, MUNICIPIOS
 from smeltery.plans import changes, deliveries, gates, maintenance, quality
 from smeltery.plans.changes_sql import CDC_MERGE_SILVER_SQL, CDC_UPDATE_GOLD_SQL
+from smeltery.plans.gates_sql import QUALITY_GATE_PUBLISH_SQL
 from smeltery.plans.names import repair_names
 from smeltery.plans.refresh import bronze_ingest, districts_refresh
 from smeltery.plans.register import records
 from smeltery.sources.extracts import read_extract, write_extract
 from smeltery.sources.inputs import read_input
+from smeltery.warehouse import MergeCounts
 from tests.awkward import LOAD_DATES, LOST, NAMES
 from tests.brute_force import repair_name
 from tests.support import (
@@ -104,6 +106,16 @@ def test_the_gates_leave_the_last_load_that_passed(spark, warehouse, awkward_dir
     assert bag(silver.select("ingestion_date")) == {(clean_but_small,): 17}
 
 
+def test_the_gate_goes_on_where_its_audit_table_ends(warehouse, awkward_dir, loads):
+    gate, clean = gates.QualityGate(), LOAD_DATES[3]
+    gates.publish_through_gate(warehouse, loads.where(F.col("ingestion_date") <= clean), gate)
+    silver_files = data_files(warehouse, MUNICIPIOS.silver_table)
+    for offered in (loads.where(F.col("ingestion_date") > clean), loads):
+        verdicts = gates.publish_through_gate(warehouse, offered, gate)
+        assert_matches_sql(verdicts, QUALITY_GATE_PUBLISH_SQL, awkward_dir)
+    assert data_files(warehouse, MUNICIPIOS.silver_table) == silver_files
+
+
 def test_a_load_exactly_on_a_limit_passes_the_gate():
     gate = gates.QualityGate()
     assert gate.verdict(90, 9, 100) == "accepted"
@@ -186,16 +198,16 @@ def test_merging_counts_its_effects_and_has_none_the_second_time(
     effects = changes.merge_changes(warehouse, table, change_log)
     before = {row.municipio_id for row in starting}
     after = {row.municipio_id: row.change_id for row in warehouse.read(table).collect()}
-    assert effects == {
-        "inserted": len(after.keys() - before),
-        "updated": sum(after.get(each) is not None for each in before),
-        "deleted": len(before - after.keys()),
-    }
-    assert set(changes.merge_changes(warehouse, table, change_log).values()) == {0}
+    assert effects == MergeCounts(
+        inserted=len(after.keys() - before),
+        updated=sum(after.get(each) is not None for each in before),
+        deleted=len(before - after.keys()),
+    )
+    assert changes.merge_changes(warehouse, table, change_log) == MergeCounts(0, 0, 0)
     assert_matches_sql(warehouse.read(table), CDC_MERGE_SILVER_SQL, awkward_dir)
 
 
-@pytest.mark.parametrize("stops_at", [None, "members", "gold"])
+@pytest.mark.parametrize("stops_at", [None, "moves", "members", "gold"])
 def test_state_counts_take_changes_once_wherever_an_update_stopped(
     warehouse, awkward_dir, raw, change_log, monkeypatch, stops_at
 ):

@@ -7,8 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.sources.scratch import scratch_folder
-from smeltery.sources.versions import VersionedTable
-from smeltery.sources.warehouse import CatalogWarehouse, FolderWarehouse, open_warehouse
+from smeltery.warehouse import (
+    CatalogWarehouse,
+    FolderWarehouse,
+    StandaloneWarehouse,
+    VersionedTable,
+    open_warehouse,
+)
 from tests.support import BROKEN, bag, breaking, data_files, frame, local_path, table_names
 
 TABLE = "demo.numbers"
@@ -169,6 +174,35 @@ def test_two_writers_cannot_claim_the_same_version(spark, warehouse):
     assert warehouse.read(TABLE).count() == 3
 
 
+def test_without_a_metastore_tables_are_found_again_by_the_next_session(spark, warehouse, tmp_path):
+    def next_session():
+        spark.sql(f"DROP TABLE IF EXISTS {warehouse.qualified(TABLE)}")
+        return StandaloneWarehouse(spark, str(tmp_path / "our tables"), warehouse.prefix)
+
+    next_session().publish(spark.range(2), TABLE, properties={"steward": "it's us"})
+    next_session().append(numbers(spark, 1), TABLE)
+    assert bag(next_session().read(TABLE)) == bag([(0, None), (1, None), (0, 0)])
+
+    next_session().publish(numbers(spark, 6), TABLE, partition_by="part")
+    next_session().replace_partitions(numbers(spark, 1), TABLE, "part", [0, 1])
+    assert bag(next_session().read(TABLE)) == bag([(0, 0), (2, 2), (5, 2)])
+    assert next_session().properties(TABLE) == {"format-version": "2", "steward": "it's us"}
+
+
+def test_leftovers_are_the_folders_that_no_partition_uses(spark, warehouse):
+    def folders() -> set:
+        return set(local_path(warehouse.home(TABLE).path).iterdir())
+
+    warehouse.publish(numbers(spark, 6), TABLE)
+    (replaced,) = folders()
+    assert warehouse.leftovers(TABLE) == []
+    warehouse.publish(numbers(spark, 6), TABLE, partition_by="part")
+    warehouse.replace_partitions(numbers(spark, 1), TABLE, "part", [0])
+    assert len(folders()) == 3
+    assert list(map(local_path, warehouse.leftovers(TABLE))) == [replaced]
+    assert warehouse.leftovers(TABLE, keep=[str(replaced)]) == []
+
+
 def test_another_catalog_gets_its_own_table_format(spark):
     assert isinstance(open_warehouse(spark), FolderWarehouse)
     other = open_warehouse(spark, "main")
