@@ -9,15 +9,19 @@ import logging
 import os
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from fractions import Fraction
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from smeltery.datasets import BUILT_IN, MUNICIPIOS, Dataset, parse_datasets
 from smeltery.jobs import JOBS
+from smeltery.plans.changes import merge_changes
+from smeltery.plans.gates import QualityGate, publish_through_gate
+from smeltery.plans.maintenance import maintain_archive, reload_date
 from smeltery.plans.refresh import LAYERS, describe_layers, refresh, refresh_datasets, runs_frame
 from smeltery.reporting import reported
 from smeltery.sources.feeds import Feed
@@ -26,7 +30,9 @@ from smeltery.streaming.changes import start_change_log, start_daily_counts, sta
 from smeltery.streaming.landing import Landing
 from smeltery.streaming.layers import start_bronze, start_silver_and_gold
 from smeltery.streaming.runs import StreamRun, wait_for
-from smeltery.warehouse import Warehouse, open_warehouse
+from smeltery.warehouse import FolderWarehouse, VersionedTable, Warehouse, open_warehouse
+
+_TABLE = "NAMESPACE.TABLE"
 
 # The streams over landed Parquet files, with the input table whose schema those files have.
 _ROW_STREAMS = {
@@ -42,9 +48,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(stream=sys.stdout, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("smeltery").setLevel(args.log_level.upper())
-    if args.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    if args.run is _list_jobs:
+        _list_jobs()
         return
 
     borrowed = SparkSession.getActiveSession()
@@ -73,6 +78,11 @@ def _status(warehouse: Warehouse, args: Namespace) -> None:
     describe_layers(warehouse, _dataset(args)).show()
 
 
+def _list_jobs() -> None:
+    for name, job in JOBS.items():
+        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+
+
 def _run_job(warehouse: Warehouse, args: Namespace) -> None:
     job = JOBS[args.job]
     offered = {"warehouse": warehouse, "run_date": args.run_date, "folder": args.folder}
@@ -98,6 +108,46 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
         wait_for(start(landing.read_rows(spark, INPUT_SCHEMAS[like_table]), run))
 
 
+def _gate(warehouse: Warehouse, args: Namespace) -> None:
+    gate = QualityGate(args.most_faults, args.least_volume)
+    verdicts = publish_through_gate(warehouse, warehouse.read(args.table), gate)
+    verdicts.orderBy("ingestion_date", ascending=False).show()
+
+
+def _merge(warehouse: Warehouse, args: Namespace) -> None:
+    changes = warehouse.spark.read.schema(INPUT_SCHEMAS["municipio_changes"]).parquet(args.changes)
+    merge_changes(warehouse, args.table, changes)
+
+
+def _reload(warehouse: Warehouse, args: Namespace) -> None:
+    delivery = Feed(args.input).read(warehouse.spark, MUNICIPIOS.columns)
+    reload_date(warehouse, args.table, delivery, args.date)
+
+
+def _maintain(warehouse: Warehouse, args: Namespace) -> None:
+    maintain_archive(_of_folders(warehouse), args.table, args.retention_days, args.file_mb << 20)
+
+
+def _versions(warehouse: Warehouse, args: Namespace) -> None:
+    table = VersionedTable(_of_folders(warehouse), args.table)
+    if args.roll_back_to is not None:
+        table.roll_back_to(args.roll_back_to)
+    for version in table.versions:
+        print(version.number, version.operation, version.label)
+
+
+def _leftovers(warehouse: Warehouse, args: Namespace) -> None:
+    table = VersionedTable(_of_folders(warehouse), args.table)
+    for path in table.warehouse.leftovers(args.table, keep=[each.path for each in table.versions]):
+        print(path)
+
+
+def _of_folders(warehouse: Warehouse) -> FolderWarehouse:
+    if not isinstance(warehouse, FolderWarehouse):
+        raise ValueError(f"in {warehouse.catalog}, use the table format's own procedures for this")
+    return warehouse
+
+
 def _dataset(args: Namespace) -> Dataset:
     options = dict(option.split("=", 1) for option in args.option)
     given = {
@@ -115,9 +165,25 @@ def _parser() -> ArgumentParser:
     common.add_argument("--catalog", help="catalog of the tables (default: the session's)")
     common.add_argument("--root", help="folder for new namespaces of the session catalog")
     common.add_argument("--provider", default="iceberg", help="table format of another catalog")
-    common.add_argument("--run-date", type=date.fromisoformat, help="date for bronze rows")
     common.add_argument("--log-level", default=os.environ.get("LOG_LEVEL", "INFO"))
 
+    parser = ArgumentParser(prog="smeltery", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, purpose: str, *parents: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, help=purpose, parents=[common, *parents])
+        added.set_defaults(run=run)
+        return added
+
+    dated = ArgumentParser(add_help=False)
+    dated.add_argument("--run-date", type=date.fromisoformat, help="date for bronze rows")
+    _add_refresh_commands(command, dated)
+    _add_job_commands(command, dated)
+    _add_table_commands(command)
+    return parser
+
+
+def _add_refresh_commands(command: Callable[..., ArgumentParser], dated: ArgumentParser) -> None:
     dataset = ArgumentParser(add_help=False)
     dataset.add_argument("--dataset", choices=BUILT_IN, default=MUNICIPIOS.name)
     dataset.add_argument("--input", help="file or folder that bronze loads")
@@ -125,40 +191,58 @@ def _parser() -> ArgumentParser:
     dataset.add_argument("--option", action="append", default=[], help="reader option, KEY=VALUE")
     dataset.add_argument("--strict", action="store_true", help="fail on values of the wrong type")
     for layer in LAYERS:
-        dataset.add_argument(f"--{layer}-table", metavar="NAMESPACE.TABLE")
-
+        dataset.add_argument(f"--{layer}-table", metavar=_TABLE)
     chosen = ArgumentParser(add_help=False)
     chosen.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
 
-    parser = ArgumentParser(prog="smeltery", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(name: str, run, purpose: str, *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, help=purpose, parents=[common, *parents])
-        added.set_defaults(run=run)
-        return added
-
     for layer in LAYERS:
-        command(layer, _refresh, f"replace the {layer} table", dataset).set_defaults(layers=[layer])
-    command("refresh", _refresh, "replace several layers in order", dataset, chosen)
+        alone = command(layer, _refresh, f"replace the {layer} table", dataset, dated)
+        alone.set_defaults(layers=[layer])
+    command("refresh", _refresh, "replace several layers in order", dataset, chosen, dated)
+    several = command("refresh-all", _refresh_all, "refresh a list of datasets", chosen, dated)
+    several.add_argument("definitions", type=Path, help="JSON file of dataset definitions")
     command("status", _status, "show each layer's size and date", dataset)
-    command("jobs", None, "list the jobs that `run` knows")
 
-    several = command("refresh-all", _refresh_all, "refresh a list of datasets", chosen)
-    several.add_argument("definitions", type=Path, help="JSON file of dataset definitions")
 
-    job = command("run", _run_job, "run a job over a folder of input tables")
+def _add_job_commands(command: Callable[..., ArgumentParser], dated: ArgumentParser) -> None:
+    command("jobs", _list_jobs, "list the jobs that `run` knows")
+
+    job = command("run", _run_job, "run a job over a folder of input tables", dated)
     job.add_argument("job", choices=JOBS, metavar="JOB")
     job.add_argument("--data", required=True, help="folder of the input tables")
-    job.add_argument("--output", metavar="NAMESPACE.TABLE", help="publish the result here")
+    job.add_argument("--output", metavar=_TABLE, help="publish the result here")
     job.add_argument("--folder", help="where an export job puts its files")
 
-    stream = command("stream", _stream, "run a streaming job over a landing folder")
+    stream = command("stream", _stream, "run a streaming job over a landing folder", dated)
     stream.add_argument("stream", choices=["bronze", *_ROW_STREAMS])
     stream.add_argument("--landing", required=True, help="folder in which files appear")
     stream.add_argument("--progress", required=True, help="shared folder for the checkpoints")
     stream.add_argument("--interval", help="keep running, and look for new files this often")
     stream.add_argument("--files-per-batch", type=int, default=Landing.files_per_batch)
     stream.add_argument("--bundles", action="store_true", help="feed files land in bundles")
-    stream.add_argument("--manifest", metavar="NAMESPACE.TABLE", help="dates the feed files")
-    return parser
+    stream.add_argument("--manifest", metavar=_TABLE, help="dates the feed files")
+
+
+def _add_table_commands(command: Callable[..., ArgumentParser]) -> None:
+    table = ArgumentParser(add_help=False)
+    table.add_argument("table", metavar=_TABLE)
+
+    gate = command("gate", _gate, "publish the new loads of a bronze table if they pass", table)
+    gate.add_argument("--most-faults", type=Fraction, default=QualityGate.most_faults)
+    gate.add_argument("--least-volume", type=Fraction, default=QualityGate.least_volume)
+
+    merge = command("merge", _merge, "merge a change log into a table of current records", table)
+    merge.add_argument("--changes", required=True, help="Parquet file or folder with the changes")
+
+    reload = command("reload", _reload, "replace one date of a silver history table", table)
+    reload.add_argument("--date", required=True, type=date.fromisoformat)
+    reload.add_argument("--input", required=True, help="file or folder of the corrected delivery")
+
+    maintain = command("maintain", _maintain, "expire old loads and merge small files", table)
+    maintain.add_argument("--retention-days", required=True, type=int)
+    maintain.add_argument("--file-mb", type=int, default=256, help="size of the merged files")
+
+    versions = command("versions", _versions, "list a table's versions, or restore one", table)
+    versions.add_argument("--roll-back-to", type=int, metavar="NUMBER")
+
+    command("leftovers", _leftovers, "list the folders that a table no longer needs", table)

@@ -9,6 +9,7 @@ from smeltery.plans import (
     history,
     maintenance,
     matching,
+    monitoring,
     names,
     predictions,
     quality,
@@ -41,6 +42,7 @@ JOBS = {
         gates.quality_gate_publish,
         deliveries.quarantine_malformed_lines,
         deliveries.feed_schema_check,
+        deliveries.detect_feed_delimiters,
         deliveries.delivery_reconciliation,
         deliveries.resent_files,
         quality.silver_quarantine,
@@ -49,6 +51,8 @@ JOBS = {
         quality.conflicting_ids,
         quality.layer_reconciliation,
         quality.audit_sample_by_state,
+        monitoring.distribution_drift_by_load,
+        monitoring.export_agreement_by_sender,
         changes.cdc_merge_silver,
         changes.cdc_update_gold,
         changes.cdc_version_history,
@@ -61,7 +65,9 @@ JOBS = {
         schemas.infer_column_types,
         districts.gold_districts_by_state,
         districts.orphan_districts,
+        districts.reparent_districts,
         names.repair_names,
+        names.repair_states,
         names.shared_names,
         names.recover_missing_ids,
         names.near_duplicate_names,

@@ -32,6 +32,9 @@ QUARANTINED_LINES = "quarantine.municipios_lines"
 # What senders call the first column when they add a header against the agreement.
 HEADER_WORDS = ("id", "codigo", "municipio_id")
 
+# The delimiters that senders use, by name. The agreed one comes first, so that it wins a tie.
+USUAL_DELIMITERS = {"semicolon": DELIMITER, "comma": ",", "bar": "|", "tab": "\t"}
+
 _DECLARED_FIELDS = len(MUNICIPIOS.columns)
 
 
@@ -93,6 +96,29 @@ def check_layouts(lines: DataFrame) -> DataFrame:
     return files.withColumn("verdict", first_label(faults, "ok"))
 
 
+def guess_delimiters(lines: DataFrame) -> DataFrame:
+    """For each file, the delimiter that gives the most records the declared number of fields.
+
+    The delimiter is null if none fits any record: then the file has other columns, or no records.
+    """
+    text = F.col("text")
+    fits = {
+        name: F.count_if(~is_blank(text) & (count_fields(text, delimiter) == _DECLARED_FIELDS))
+        for name, delimiter in USUAL_DELIMITERS.items()
+    }
+    most = F.greatest(*fits.values())
+    best = first_label({name: (count == most) & (most > 0) for name, count in fits.items()})
+    return (
+        with_line_text(lines)
+        .groupBy("file_id")
+        .agg(
+            best.alias("delimiter"),
+            most.alias("fitting_records"),
+            F.count_if(~is_blank(text)).alias("record_count"),
+        )
+    )
+
+
 def reconcile_manifest(lines: DataFrame, manifest: DataFrame, run_date: date) -> DataFrame:
     """Compare each file's lines with its sender's claim. It is late once `run_date` has begun."""
     arrived = lines.groupBy("file_id").count()
@@ -185,6 +211,11 @@ def feed_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_layouts(read_input(spark, data_dir, "feed_lines"))
 
 
+def detect_feed_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each file's real delimiter, so that one of the wrong layout can be read after all."""
+    return guess_delimiters(read_input(spark, data_dir, "feed_lines"))
+
+
 def delivery_reconciliation(
     spark: SparkSession, data_dir: str, run_date: date = DELIVERY_DATE
 ) -> DataFrame:

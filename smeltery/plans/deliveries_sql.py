@@ -35,6 +35,18 @@ SELECT file_id, record_count, usual_fields,
             WHEN has_header THEN 'header' ELSE 'ok' END AS verdict
 FROM files LEFT JOIN usual USING (file_id)"""
 
+DETECT_FEED_DELIMITERS_SQL = f"""
+WITH tried AS (
+    SELECT file_id, name, place, count(*) FILTER (is_record) AS record_count,
+           count(*) FILTER (is_record AND 3 = len(regexp_extract_all(
+               text || mark, format('("(?:[^"]|"")*"|[^{{0}}]*)[{{0}}]', mark)))) AS fitting_records
+    FROM {SPLIT_LINES},
+         (VALUES (1, 'semicolon', ';'), (2, 'comma', ','), (3, 'bar', '|'), (4, 'tab', chr(9)))
+         AS usual(place, name, mark)
+    GROUP BY file_id, name, place)
+SELECT file_id, if(fitting_records > 0, name, NULL) AS delimiter, fitting_records, record_count
+FROM tried QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY -fitting_records, place) = 1"""
+
 DELIVERY_RECONCILIATION_SQL = """
 SELECT file_id, declared_lines, coalesce(n, 0) AS received_lines,
        CASE WHEN delivered_at IS NULL THEN 'unlisted'

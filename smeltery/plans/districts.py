@@ -8,6 +8,7 @@ from smeltery.functions.labels import first_label
 from smeltery.operators.cleaning import trim_columns
 from smeltery.operators.grouping import largest_per_key
 from smeltery.operators.skew import lookup
+from smeltery.plans.changes import resolve_successors
 from smeltery.plans.layers import to_silver
 from smeltery.plans.register import PLACEHOLDER_ID, has_usable_id, records, silver_rows
 from smeltery.sources.inputs import read_input
@@ -77,6 +78,21 @@ def find_orphans(districts: DataFrame, delivery: DataFrame, loads: DataFrame) ->
     )
 
 
+def find_new_parents(districts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The districts whose parent the change log has retired, with the id that took its place.
+
+    `new_municipio_id` is null where the chain of successors ended or loops, as `outcome` tells.
+    """
+    successors = resolve_successors(changes).withColumnRenamed("current_id", "new_municipio_id")
+    links = identified_districts(districts).select("distrito_id", "municipio_id")
+    return (
+        lookup(links.where(has_usable_id()), successors, ["municipio_id"])
+        .where(F.isnotnull("outcome"))
+        .select("distrito_id", "municipio_id", "outcome", "new_municipio_id")
+        .distinct()
+    )
+
+
 def gold_districts_by_state(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -92,3 +108,9 @@ def orphan_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the districts whose municipality isn't in the current delivery, and say why."""
     tables = ("distritos_raw", "municipios_raw", "municipios_loads")
     return find_orphans(*[read_input(spark, data_dir, name) for name in tables])
+
+
+def reparent_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the districts of merged municipalities their new parent, before they become orphans."""
+    districts = read_input(spark, data_dir, "distritos_raw")
+    return find_new_parents(districts, read_input(spark, data_dir, "municipio_changes"))

@@ -1,5 +1,6 @@
 """The results of the jobs in `districts`, in DuckDB SQL."""
 
+from smeltery.plans.changes_sql import RESOLVE_SUCCESSOR_IDS_SQL
 from smeltery.plans.register_sql import SILVER_DISTRICTS, records, silver
 
 GOLD_DISTRICTS_BY_STATE_SQL = f"""
@@ -25,3 +26,8 @@ FROM {SILVER_DISTRICTS} LEFT JOIN archived USING (municipio_id)
 WHERE distrito_id IS NOT NULL
   AND (municipio_id IS NULL OR municipio_id = 9999999
        OR municipio_id NOT IN (SELECT municipio_id FROM {records("municipios_raw")}))"""
+
+REPARENT_DISTRICTS_SQL = f"""
+SELECT DISTINCT distrito_id, municipio_id, outcome, current_id AS new_municipio_id
+FROM {SILVER_DISTRICTS} JOIN ({RESOLVE_SUCCESSOR_IDS_SQL}) USING (municipio_id)
+WHERE distrito_id IS NOT NULL AND municipio_id <> 9999999"""

@@ -1,15 +1,23 @@
-"""Names as evidence: repairing them, and using them to find lost ids and double registrations."""
+"""Names and states as evidence: repairing them, and finding lost ids and double registrations."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.datasets import MUNICIPIOS
 from smeltery.functions.labels import first_label
 from smeltery.functions.text import REPLACEMENT_CHARACTER, letters_and_digits, repair
 from smeltery.operators.graphs import connected_components
 from smeltery.operators.grouping import summarize
 from smeltery.operators.skew import find_hot_keys, lookup
 from smeltery.operators.typos import one_edit_pairs
-from smeltery.plans.register import cleaned_rows, has_known_state, has_name, has_usable_id
+from smeltery.plans.register import (
+    KNOWN_STATES,
+    cleaned_rows,
+    has_known_state,
+    has_name,
+    has_usable_id,
+    silver_rows,
+)
 from smeltery.sources.inputs import read_input
 from smeltery.sources.scratch import materialize
 
@@ -37,6 +45,35 @@ def repaired_names(raw: DataFrame) -> DataFrame:
     )
 
 
+def repaired_states(raw: DataFrame) -> DataFrame:
+    """Each distinct silver record of an unknown state, with the state that the evidence gives it.
+
+    `repair` names the first evidence that applies: the code is there behind dots or odd padding,
+    it stands in the name's field, or all other rows of the id that have a known state agree.
+    """
+    silver = silver_rows(raw)
+    unplaced = materialize(summarize(silver.where(~has_known_state()), MUNICIPIOS.columns, "rows"))
+    agreed = (
+        silver.where(has_known_state() & has_usable_id())
+        .groupBy("municipio_id")
+        .agg(F.when(F.min("state") == F.max("state"), F.min("state")).alias("state_of_id"))
+    )
+    evidence = {
+        "respelled": letters_and_digits(F.col("state")),
+        "swapped": letters_and_digits(F.col("municipio_name")),
+        "same_id": F.col("state_of_id"),
+    }
+    holds = {name: state.isin(*KNOWN_STATES) for name, state in evidence.items()}
+    found = F.coalesce(*[F.when(holds[name], state) for name, state in evidence.items()])
+    hot = find_hot_keys(unplaced.rows, ["municipio_id"], unplaced.count)
+    return lookup(unplaced.rows, agreed, ["municipio_id"], hot=hot).select(
+        *MUNICIPIOS.columns,
+        F.col("rows").alias("row_count"),
+        first_label(holds, "none").alias("repair"),
+        found.alias("repaired_state"),
+    )
+
+
 def names_in_several_states(raw: DataFrame) -> DataFrame:
     """The names that identified municipalities bear in at least two of the 27 known states."""
     states = F.collect_set("state")
@@ -132,6 +169,11 @@ def repair_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired_names(read_input(spark, data_dir, "municipios_raw"))
 
 
+def repair_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the state of records that fall under no region, where the delivery itself tells."""
+    return repaired_states(read_input(spark, data_dir, "municipios_raw"))
+
+
 def shared_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names for which a lookup without the state is ambiguous."""
     return names_in_several_states(read_input(spark, data_dir, "municipios_raw"))

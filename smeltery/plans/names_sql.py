@@ -1,6 +1,6 @@
 """The results of those jobs in `names` that DuckDB SQL can state."""
 
-from smeltery.plans.register_sql import cleaned
+from smeltery.plans.register_sql import cleaned, region, silver
 
 _NAMED = f"""(
     SELECT * FROM {cleaned("municipios_raw")} WHERE municipio_name <> '' AND region <> 'UNKNOWN')"""
@@ -55,3 +55,22 @@ reached(municipio_id, origin) AS (
 SELECT municipio_id, min(origin) AS cluster_id,
        count(*) OVER (PARTITION BY min(origin)) AS cluster_size
 FROM reached GROUP BY municipio_id"""
+
+REPAIR_STATES_SQL = f"""
+WITH delivered AS {silver("municipios_raw")},
+agreed AS (
+    SELECT municipio_id, min(state) AS same_id FROM delivered
+    WHERE region <> 'UNKNOWN' AND municipio_id <> 9999999
+    GROUP BY municipio_id HAVING count(DISTINCT state) = 1),
+unplaced AS (
+    SELECT municipio_id, municipio_name, state, count(*) AS row_count,
+           regexp_replace(strip_accents(state), '[^A-Z0-9]', '', 'g') AS respelled,
+           regexp_replace(strip_accents(municipio_name), '[^A-Z0-9]', '', 'g') AS swapped
+    FROM delivered WHERE region = 'UNKNOWN' GROUP BY municipio_id, municipio_name, state)
+SELECT municipio_id, municipio_name, state, row_count,
+       CASE WHEN {region("respelled")} <> 'UNKNOWN' THEN 'respelled'
+            WHEN {region("swapped")} <> 'UNKNOWN' THEN 'swapped'
+            WHEN same_id IS NOT NULL THEN 'same_id' ELSE 'none' END AS repair,
+       CASE repair WHEN 'respelled' THEN respelled WHEN 'swapped' THEN swapped
+                   ELSE same_id END AS repaired_state
+FROM unplaced LEFT JOIN agreed USING (municipio_id)"""

@@ -120,6 +120,26 @@ class LoadCalendar:
         """The date of the load before that of `day`; null for the first."""
         return _translate(day, self.dates[1:], self.dates[:-1])
 
+    def beside_load_before(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add `count_before` to a `count` per load and key: that of the load before, if any.
+
+        A key that only one of the two loads has counts 0 in the other, so a key that has vanished
+        gets one more row.
+        """
+        day, count, none = F.col("ingestion_date"), F.col("count"), F.lit(0).cast("bigint")
+        own_load = F.struct(day, count.alias("now"), none.alias("before"))
+        next_day = self.after(day).alias("ingestion_date")
+        next_load = F.struct(next_day, none.alias("now"), count.alias("before"))
+        return (
+            counts.select(*keys, F.inline(F.array(own_load, next_load)))
+            .where(day.isNotNull())
+            .groupBy(day, *keys)
+            .agg(
+                F.sum("now").alias("count"),
+                F.when(self.before(day).isNotNull(), F.sum("before")).alias("count_before"),
+            )
+        )
+
 
 def _translate(day: Column, sources: Sequence[date], targets: Sequence[date]) -> Column:
     pairs = ", ".join(f"DATE'{one}', DATE'{other}'" for one, other in zip(sources, targets))

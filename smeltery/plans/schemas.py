@@ -35,17 +35,19 @@ _TYPES_HELD = {
 }
 
 
+def export_records(files: DataFrame) -> DataFrame:
+    """The files' records with the municipality columns, matched by name and trimmed."""
+    values = {name: F.trim(field(F.lit(name))) for name in MUNICIPIOS.columns}
+    return read_records(files).where(F.col("record_no") > 0).withColumns(values)
+
+
 def exports_to_bronze(files: DataFrame) -> DataFrame:
-    """The files' records in the bronze layout, matched by column name and dated by their export."""
-    return (
-        read_records(files)
-        .where(F.col("record_no") > 0)
-        .select(
-            "export_id",
-            F.col("record_no").cast("bigint"),
-            *[F.trim(field(F.lit(name))).alias(name) for name in MUNICIPIOS.columns],
-            F.col("exported_at").cast("date").alias("ingestion_date"),
-        )
+    """The files' records in the bronze layout, numbered within and dated by their export."""
+    return export_records(files).select(
+        "export_id",
+        F.col("record_no").cast("bigint"),
+        *MUNICIPIOS.columns,
+        F.col("exported_at").cast("date").alias("ingestion_date"),
     )
 
 

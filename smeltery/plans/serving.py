@@ -60,31 +60,23 @@ def counts_by_load(bronze: DataFrame) -> DataFrame:
 
     A state that has vanished since the load before gets one more row, with a count of 0.
     """
-    calendar = LoadCalendar.of(bronze)
-    counts = summarize(silver_rows(bronze), ["ingestion_date", "state"], "rows")
-    day, rows, none = F.col("ingestion_date"), F.col("rows"), F.lit(0).cast("bigint")
-    own_load = F.struct(day, rows.alias("now"), none.alias("before"))
-    next_load = F.struct(
-        calendar.after(day).alias("ingestion_date"), none.alias("now"), rows.alias("before")
-    )
-    paired = materialize(
-        counts.select("state", F.inline(F.array(own_load, next_load)))
-        .where(day.isNotNull())
-        .groupBy("ingestion_date", "state")
-        .agg(
-            F.sum("now").alias("municipality_count"),
-            F.when(calendar.before(day).isNotNull(), F.sum("before")).alias("previous_count"),
-        )
-    )
+    counts = summarize(silver_rows(bronze), ["ingestion_date", "state"], "count")
+    paired = materialize(LoadCalendar.of(bronze).beside_load_before(counts, ["state"]))
+    # Dirty states are not limited in number, so even this ranking must not gather a load.
     ranked = scan_in_order(
-        paired.rows.withColumn("shortfall", -F.col("municipality_count")),
+        paired.rows.withColumn("shortfall", -F.col("count")),
         ["ingestion_date"],
         ["shortfall", "state"],
         {"states_ahead": sum_before(F.lit(1))},
         hot=find_hot_keys(paired.rows, ["ingestion_date"], paired.count),
     )
-    rank = (F.col("states_ahead") + 1).cast("int")
-    return ranked.select(*paired.rows.columns, rank.alias("state_rank"))
+    return ranked.select(
+        "ingestion_date",
+        "state",
+        F.col("count").alias("municipality_count"),
+        F.col("count_before").alias("previous_count"),
+        (F.col("states_ahead") + 1).cast("int").alias("state_rank"),
+    )
 
 
 def classify_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:

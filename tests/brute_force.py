@@ -9,6 +9,16 @@ from datetime import date, datetime
 from string import whitespace
 
 
+def standardize(text: str | None) -> str | None:
+    return text and text.strip(" ").upper()
+
+
+def lenient_integer(text: str | None) -> int | None:
+    number = re.fullmatch(r"([+-]?)(?=.)([0-9]*)(\.[0-9]*)?", (text or "").strip(whitespace))
+    value = number and int(f"{number[1]}0{number[2]}")
+    return value if number and -(2**31) <= value < 2**31 else None
+
+
 def repair_name(name: str) -> str:
     with suppress(UnicodeError):
         name = name.encode("latin-1").decode("utf-8")

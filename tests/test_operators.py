@@ -5,12 +5,13 @@ from itertools import combinations, groupby, product
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from smeltery import settings
 from smeltery.operators import ordering
 from smeltery.operators.graphs import connected_components, follow_links
-from smeltery.operators.grouping import largest_per_key, smallest_per_key
+from smeltery.operators.grouping import largest_per_key, smallest_per_key, smallest_per_period
 from smeltery.operators.skew import find_hot_keys, is_hot, lookup
 from smeltery.operators.typos import one_edit_pairs
 from tests.brute_force import one_edit_apart
@@ -93,6 +94,36 @@ def test_scan_in_order_equals_a_loop_over_each_key(spark, either_scale):
     assert bag(ordering.scan_in_order(table, ["key"], ["place"], measures)) == bag(expected)
 
 
+def test_an_as_of_join_equals_a_search_through_all_events(spark, either_scale):
+    random = Random(4)
+    keys = ["hot"] * 5 + ["warm", "other"]
+    events = [(random.choice(keys), random.choice([None, *range(5, 30)]), n) for n in range(40)]
+    rows = [(random.choice([*keys, "eventless"]), random.randrange(35)) for _ in range(200)]
+
+    def last_event(key, time):
+        past = [event for event in events if event[0] == key and (event[1] or 0) <= time]
+        return max(past, key=lambda event: (event[1] or 0, event[2]), default=None)
+
+    joined = ordering.join_as_of(
+        frame(spark, "key string, time int", rows),
+        frame(spark, "key string, time int, number int", events),
+        keys=["key"],
+        time="time",
+        tie_break="number",
+    )
+    assert bag(joined) == bag((*row, last_event(*row)) for row in rows)
+
+
+def test_a_hot_key_is_reduced_before_its_periods_meet_in_one_task(skewed):
+    rows = skewed.withColumn("period", F.col("id") % 2)
+    smallest = smallest_per_period(rows, ["key"], "period", ["id"])
+    assert bag(smallest) == bag(rows.groupBy("key", "period").agg(F.min("id")))
+    assert "Union" in plan_of(smallest)
+    even = smallest_per_period(rows.where("key > 0"), ["key"], "period", ["id"])
+    windowed = even.select(F.lag("id").over(Window.partitionBy("key").orderBy("period")))
+    assert plan_of(windowed).count(") Exchange") == 1
+
+
 def test_scan_in_order_gives_no_task_a_whole_hot_key(skewed):
     measures = {"before": ordering.sum_before(F.lit(1))}
     assert largest_partition(ordering.scan_in_order(skewed, ["key"], ["id"], measures)) < 4000

@@ -15,8 +15,12 @@ SIZE_AWARE = [
     "conflicting_ids",
     "duplicate_clusters",
     "gold_backfill_by_load",
+    "load_diff",
+    "load_version_history",
     "orphan_districts",
     "recover_missing_ids",
+    "repair_states",
+    "reparent_districts",
     "resent_files",
     "resolve_successor_ids",
     "silver_quarantine",
