@@ -26,6 +26,7 @@ from smeltery.plans.refresh import LAYERS, describe_layers, refresh, refresh_dat
 from smeltery.reporting import reported
 from smeltery.sources.feeds import Feed
 from smeltery.sources.inputs import INPUT_SCHEMAS
+from smeltery.sources.scratch import scratch_cleanup
 from smeltery.streaming.changes import start_change_log, start_daily_counts, start_upserts
 from smeltery.streaming.landing import Landing
 from smeltery.streaming.layers import start_bronze, start_silver_and_gold
@@ -88,11 +89,14 @@ def _run_job(warehouse: Warehouse, args: Namespace) -> None:
     offered = {"warehouse": warehouse, "run_date": args.run_date, "folder": args.folder}
     accepted = inspect.signature(job).parameters
     options = {name: value for name, value in offered.items() if value and name in accepted}
-    result = job(warehouse.spark, args.data, **options)
-    if args.output:
-        warehouse.publish(result, args.output)
-    else:
-        result.show()
+    if "folder" in accepted and not args.folder:
+        raise ValueError(f"{args.job} needs --folder for its files")
+    with scratch_cleanup(warehouse.spark):
+        result = job(warehouse.spark, args.data, **options)
+        if args.output:
+            warehouse.publish(result, args.output)
+        else:
+            result.show()
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:

@@ -16,7 +16,7 @@ def is_blank(line: Column) -> Column:
 
 
 def starts_with_field(line: Column, words: Iterable[str], delimiter: str) -> Column:
-    """Whether a line's first field, unquoted and trimmed, is one of some ASCII words, in any case."""
+    """Whether the first field, unquoted and trimmed, is one of some ASCII words, in any case."""
     choices = "|".join(map(re.escape, words))
     return line.rlike(rf'(?i)\A("?) *+(?:{choices}) *+\1(?:{re.escape(delimiter)}|\z)')
 

@@ -137,7 +137,8 @@ def versions_from_changes(changes: DataFrame) -> DataFrame:
     A change that sets what the one before it set opens no version. A delete closes the open one.
     """
     record = F.when(~is_delete(), F.struct("municipio_name", "state")).alias("record")
-    effects = valid_changes(changes).select(*_BY_ID, *CHANGE_ORDER, F.struct(record).alias("effect"))
+    effect = F.struct(record).alias("effect")
+    effects = valid_changes(changes).select(*_BY_ID, *CHANGE_ORDER, effect)
     opens_version = F.isnotnull("effect.record")
     return (
         OrderedRows.of(effects, _BY_ID, CHANGE_ORDER)

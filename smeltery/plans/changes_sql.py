@@ -50,19 +50,21 @@ standing AS (
     SELECT * FROM months JOIN events ON changed_at::DATE <= month_end
     QUALIFY row_number() OVER (
         PARTITION BY month_end, municipio_id ORDER BY changed_at DESC, change_id DESC) = 1)
-SELECT month_end, state, count(*) AS municipality_count FROM standing WHERE op <> 'D' GROUP BY ALL"""
+SELECT month_end, state, count(*) AS municipality_count
+FROM standing WHERE op <> 'D' GROUP BY ALL"""
 
 CDC_SEQUENCE_AUDIT_SQL = f"""
-WITH judged AS (
-    SELECT *, coalesce(lag(op) OVER id <> 'D',
-                       municipio_id IN (SELECT municipio_id FROM {records("municipios_raw")})) AS held,
+WITH delivered AS (SELECT municipio_id FROM {records("municipios_raw")}),
+judged AS (
+    SELECT *, coalesce(lag(op) OVER id <> 'D', municipio_id IN (FROM delivered)) AS held,
            min(published_at) OVER (id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_sent
     FROM {VALID_CHANGES}
     WINDOW id AS (PARTITION BY municipio_id ORDER BY changed_at, change_id))
-SELECT change_id, 'insert_of_existing' AS finding, municipio_id FROM judged WHERE op = 'I' AND held
-UNION ALL SELECT change_id, 'update_of_missing', municipio_id FROM judged WHERE op = 'U' AND NOT held
-UNION ALL SELECT change_id, 'delete_of_missing', municipio_id FROM judged WHERE op = 'D' AND NOT held
-UNION ALL SELECT change_id, 'out_of_order', municipio_id FROM judged WHERE next_sent < published_at"""
+SELECT change_id, finding, municipio_id FROM (
+    SELECT *, 'insert_of_existing' AS finding FROM judged WHERE op = 'I' AND held
+    UNION ALL SELECT *, 'update_of_missing' FROM judged WHERE op = 'U' AND NOT held
+    UNION ALL SELECT *, 'delete_of_missing' FROM judged WHERE op = 'D' AND NOT held
+    UNION ALL SELECT *, 'out_of_order' FROM judged WHERE next_sent < published_at)"""
 
 RESOLVE_SUCCESSOR_IDS_SQL = f"""
 WITH RECURSIVE retired AS (SELECT municipio_id, successor_id FROM {LAST_CHANGES} WHERE op = 'D'),

@@ -59,7 +59,8 @@ FROM feed_files
 FULL JOIN (SELECT file_id, count(*) AS n FROM feed_lines GROUP BY file_id) USING (file_id)"""
 
 RESENT_FILES_SQL = """
-WITH files AS (SELECT file_id, list(line ORDER BY line_no) AS lines FROM feed_lines GROUP BY file_id)
+WITH files AS (
+    SELECT file_id, list(line ORDER BY line_no) AS lines FROM feed_lines GROUP BY file_id)
 SELECT file_id,
        first(file_id) OVER (
            PARTITION BY lines ORDER BY delivered_at NULLS LAST, file_id) AS original_file_id,

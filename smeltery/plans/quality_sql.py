@@ -15,7 +15,8 @@ SELECT raw_id AS municipio_id, raw_name AS municipio_name, raw_state AS state,
            CASE WHEN c.municipio_id = 9999999 THEN 'placeholder_id' END,
            CASE WHEN coalesce(c.municipio_name, '') = '' THEN 'missing_name' END,
            CASE WHEN region = 'UNKNOWN' THEN 'unknown_state' END,
-           CASE WHEN c.municipio_id <> 9999999 AND variants > 1 THEN 'conflicting_id' END) AS reasons
+           CASE WHEN c.municipio_id <> 9999999 AND variants > 1 THEN 'conflicting_id' END
+       ) AS reasons
 FROM checked c WHERE reasons <> ''"""
 
 QUALITY_REPORT_BY_LOAD_SQL = f"""
@@ -43,7 +44,8 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (municipio_id, municipio_name, state)))
 SELECT ingestion_date, column_name, count(*) AS row_count,
        count(*) FILTER (cell IS NULL) AS null_rows,
-       count(*) FILTER (trim(cell, ' ') = '') AS blank_rows, count(DISTINCT cell) AS distinct_values,
+       count(*) FILTER (trim(cell, ' ') = '') AS blank_rows,
+       count(DISTINCT cell) AS distinct_values,
        min(length(cell))::INTEGER AS min_length, max(length(cell))::INTEGER AS max_length,
        first(cell ORDER BY copies DESC, cell) AS top_value, max(copies) AS top_rows
 FROM cells GROUP BY ingestion_date, column_name"""

@@ -1,17 +1,36 @@
 """Scratch space that every executor can reach, and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery import settings
 from smeltery.sources.folders import Folder, OwnFolder
 
+_RUN_FOLDER = "spark.smeltery.runFolder"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    return Folder(spark, _shared_folder(spark)).fresh(label)
+    return Folder(spark, spark.conf.get(_RUN_FOLDER, None) or _shared_folder(spark)).fresh(label)
+
+
+@contextmanager
+def scratch_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the enclosed work makes, when it ends.
+
+    A job's result may still read from them, so use or publish it before then.
+    """
+    folder = scratch_folder(spark, "run")
+    try:
+        with settings.configured(spark, {_RUN_FOLDER: folder.path}):
+            yield
+    finally:
+        folder.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -13,7 +13,7 @@ from smeltery.datasets import MUNICIPIOS
 from smeltery.operators.grouping import largest_per_key
 from smeltery.plans.register import CHANGE_ORDER, is_delete, is_valid_change, valid_changes
 from smeltery.sources.inputs import read_input
-from smeltery.streaming.landing import replay_rows
+from smeltery.streaming.backfill import backfill_rows
 from smeltery.streaming.runs import StreamRun
 from smeltery.warehouse import MergeRule, Warehouse, scratch_warehouse
 
@@ -98,7 +98,8 @@ def stream_change_log(
 ) -> DataFrame:
     """Stream the change log into a clean, typed table that holds each valid change exactly once."""
     warehouse = warehouse or scratch_warehouse(spark)
-    replay_rows(read_input(spark, data_dir, "municipio_changes"), start_change_log, warehouse)
+    changes = read_input(spark, data_dir, "municipio_changes")
+    backfill_rows(changes, start_change_log, warehouse, state_key="change_id")
     return warehouse.read(CHANGE_LOG)
 
 
@@ -107,7 +108,8 @@ def stream_cdc_upsert(
 ) -> DataFrame:
     """Stream the change log into a table of current records that late changes never set back."""
     warehouse = warehouse or scratch_warehouse(spark)
-    replay_rows(read_input(spark, data_dir, "municipio_changes"), start_upserts, warehouse)
+    changes = read_input(spark, data_dir, "municipio_changes")
+    backfill_rows(changes, start_upserts, warehouse, state_key="municipio_id")
     return live_records(warehouse)
 
 
@@ -116,5 +118,6 @@ def stream_daily_change_counts(
 ) -> DataFrame:
     """Stream the change log into counts by day and region, with those published over a day late."""
     warehouse = warehouse or scratch_warehouse(spark)
-    replay_rows(read_input(spark, data_dir, "municipio_changes"), start_daily_counts, warehouse)
+    changes = read_input(spark, data_dir, "municipio_changes")
+    backfill_rows(changes, start_daily_counts, warehouse, state_key="change_id")
     return warehouse.read(DAILY_CHANGES)

@@ -1,27 +1,14 @@
-"""Landing folders as stream sources, and the replay of stored rows through one."""
+"""Landing folders as stream sources."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
 
-from smeltery import settings
-from smeltery.functions.delimited import is_blank
-from smeltery.sources.feeds import DELIMITER, DIALECT, text_schema, with_line_text
-from smeltery.sources.folders import OwnFolder
-from smeltery.sources.scratch import observe, scratch_folder
-from smeltery.streaming.runs import StreamRun, wait_for
-from smeltery.warehouse import Warehouse
-
-StreamJob = Callable[[DataFrame, StreamRun], Sequence[StreamingQuery]]
-"""Starts the queries of a streaming job over an input stream."""
-
-_WAVES = 3
-_ROWS_PER_PARTITION = 50_000
+from smeltery.sources.feeds import DIALECT, text_schema
 
 
 @dataclass(frozen=True)
@@ -62,65 +49,3 @@ class Landing:
         return spark.readStream.options(
             recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"
         )
-
-
-def replay_rows(rows: DataFrame, job: StreamJob, warehouse: Warehouse) -> None:
-    """Backfill a streaming job's tables from stored rows, which arrive in waves and in no order."""
-    spark = rows.sparkSession
-    waiting = scratch_folder(spark, "waiting")
-    wave = F.pmod(F.monotonically_increasing_id(), F.lit(_WAVES))
-    observed, observation = observe(rows.withColumn("wave", wave))
-    observed.write.parquet(waiting.path, partitionBy="wave")
-
-    def read(landing: Landing) -> DataFrame:
-        return landing.read_rows(spark, rows.schema)
-
-    _replay(waiting, observation.get["count"], read, job, warehouse)
-
-
-def replay_feed(
-    lines: DataFrame, columns: Sequence[str], job: StreamJob, warehouse: Warehouse
-) -> None:
-    """Backfill a streaming job's tables from stored feed lines. Each file comes whole, in one wave.
-
-    The files land as delimited bundles, which need no shuffle to write, whatever their sizes.
-    """
-    spark = lines.sparkSession
-    waiting = scratch_folder(spark, "waiting")
-    bundled = (
-        with_line_text(lines)
-        .where(~is_blank(F.col("text")))
-        .select(
-            F.pmod(F.hash("file_id"), F.lit(_WAVES)).alias("wave"),
-            F.concat_ws(DELIMITER, "file_id", "text").alias("line"),
-        )
-    )
-    observed, observation = observe(bundled)
-    observed.write.partitionBy("wave").text(waiting.path)
-
-    def read(landing: Landing) -> DataFrame:
-        return landing.read_bundles(spark, columns)
-
-    _replay(waiting, observation.get["count"], read, job, warehouse)
-
-
-def _replay(
-    waiting: OwnFolder,
-    row_count: int,
-    read: Callable[[Landing], DataFrame],
-    job: StreamJob,
-    warehouse: Warehouse,
-) -> None:
-    """Run the job as a schedule would: over the first waves, and again when the last has landed."""
-    spark = warehouse.spark
-    folder = scratch_folder(spark, "landing")
-    folder.create()
-    waves = waiting.names()
-    largest_wave = max((len(waiting.child(wave).names()) for wave in waves), default=1)
-    stream = read(Landing(folder.path, min(largest_wave, Landing.files_per_batch)))
-    partitions = min(math.ceil(row_count / _ROWS_PER_PARTITION), settings.shuffle_partitions(spark))
-    run = StreamRun(warehouse, scratch_folder(spark, "progress").path, partitions=partitions)
-    for arriving in (waves[:-1], waves[-1:]):
-        for wave in arriving:
-            waiting.child(wave).move_to(folder.child(wave))
-        wait_for(job(stream, run))

@@ -14,7 +14,7 @@ from smeltery.plans.layers import to_gold, to_silver
 from smeltery.plans.refresh import read_gold
 from smeltery.plans.register import DELIVERY_DATE
 from smeltery.sources.inputs import read_input
-from smeltery.streaming.landing import replay_feed, replay_rows
+from smeltery.streaming.backfill import backfill_feed, backfill_rows
 from smeltery.streaming.runs import StreamRun
 from smeltery.warehouse import Warehouse, scratch_warehouse
 
@@ -76,7 +76,7 @@ def stream_bronze_ingest(
     warehouse = warehouse or scratch_warehouse(spark)
     manifest = read_input(spark, data_dir, "feed_files")
     job = partial(start_bronze, manifest=manifest, run_date=run_date)
-    replay_feed(read_input(spark, data_dir, "feed_lines"), MUNICIPIOS.columns, job, warehouse)
+    backfill_feed(read_input(spark, data_dir, "feed_lines"), MUNICIPIOS.columns, job, warehouse)
     return warehouse.read(MUNICIPIOS.bronze_table)
 
 
@@ -85,5 +85,6 @@ def stream_layers_to_gold(
 ) -> DataFrame:
     """Stream the archived loads through silver, and return the gold table that was kept current."""
     warehouse = warehouse or scratch_warehouse(spark)
-    replay_rows(read_input(spark, data_dir, "municipios_loads"), start_silver_and_gold, warehouse)
+    bronze = read_input(spark, data_dir, "municipios_loads")
+    backfill_rows(bronze, start_silver_and_gold, warehouse, state_key="state")
     return read_gold(warehouse, MUNICIPIOS)

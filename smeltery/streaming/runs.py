@@ -1,13 +1,15 @@
 """How a stream is run: where it keeps its progress, when it fires, and where its rows go."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from smeltery.warehouse import Warehouse
+from smeltery import settings
+from smeltery.sources.folders import Folder
+from smeltery.warehouse import FolderWarehouse, Warehouse
 
 # State lives on disk rather than on the heap, and each batch saves only what it changed.
 _STATE_SETTINGS = {
@@ -38,7 +40,13 @@ class StreamRun:
     partitions: int | None = None
 
     def append_to(self, table: str, rows: DataFrame) -> StreamingQuery:
-        """Append a stream to a table. Spark's sink commits each batch exactly once."""
+        """Append a stream to a table. Spark's sink commits each batch exactly once.
+
+        A plain Parquet table belongs to one stream. Spark would hide rows that it held before, and
+        skip a new stream's batches as ones that it already has, so such a table is refused.
+        """
+        if not self._progress_of(table).exists() and self._has_plain_files(table):
+            raise ValueError(f"{table} was not written by the stream saved in {self.progress}")
         self.warehouse.create_if_missing(table, rows.schema)
         with self._writer(rows, table) as writer:
             return writer.toTable(self.warehouse.qualified(table))
@@ -71,9 +79,17 @@ class StreamRun:
     def _writer(self, rows: DataFrame, table: str) -> Iterator[DataStreamWriter]:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.trigger(**trigger)
-        sizing = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
-        with _while_starting(rows.sparkSession, {**_STATE_SETTINGS, **sizing}):
-            yield writer.option("checkpointLocation", f"{self.progress}/{table}")
+        sizing = {"spark.sql.shuffle.partitions": self.partitions} if self.partitions else {}
+        # A query copies the session's settings when it starts, so they are needed only until then.
+        with settings.configured(rows.sparkSession, {**_STATE_SETTINGS, **sizing}):
+            yield writer.option("checkpointLocation", self._progress_of(table).path)
+
+    def _has_plain_files(self, table: str) -> bool:
+        is_plain = isinstance(self.warehouse, FolderWarehouse) and self.warehouse.exists(table)
+        return is_plain and bool(self.warehouse.read(table).inputFiles())
+
+    def _progress_of(self, table: str) -> Folder:
+        return Folder(self.warehouse.spark, self.progress).child(table)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
@@ -85,19 +101,3 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-@contextmanager
-def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend settings to the session. A query copies them when it starts, so they can be put back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

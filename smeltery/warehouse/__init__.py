@@ -42,10 +42,11 @@ def open_warehouse(
 ) -> Warehouse:
     """The warehouse for a catalog, by default the session's current one.
 
-    `root` applies to the session catalog, and `provider` to any other.
+    `root` applies to Spark's built-in session catalog, and `provider` to any plug-in.
     """
     catalog = catalog or spark.catalog.currentCatalog()
-    if catalog != SESSION_CATALOG:
+    plug_in = spark.conf.get(f"spark.sql.catalog.{catalog}", "builtin")
+    if catalog != SESSION_CATALOG or plug_in != "builtin":
         return CatalogWarehouse(spark, catalog, provider)
     root = root and Folder(spark, root).absolute_path()
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":

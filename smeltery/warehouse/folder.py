@@ -190,7 +190,7 @@ class FolderWarehouse(Warehouse):
         self._after_commit(table)
 
     def _after_commit(self, table: str) -> None:
-        """Called when the catalog's definition of a table has changed. Here that is all it takes."""
+        """Called when a table's definition has changed. With a metastore, nothing is left."""
 
     def _details(self, name: str, partition: str = "") -> dict:
         described = self.spark.sql(f"DESCRIBE EXTENDED {name} {partition} AS JSON")

@@ -30,7 +30,8 @@ def edit_distance(one: str, other: str) -> int:
     for done, letter in enumerate(one, start=1):
         above, row = row, [done]
         for place, counterpart in enumerate(other):
-            row.append(min(above[place] + (letter != counterpart), above[place + 1] + 1, row[-1] + 1))
+            replaced = above[place] + (letter != counterpart)
+            row.append(min(replaced, above[place + 1] + 1, row[-1] + 1))
     return row[-1]
 
 
@@ -87,4 +88,5 @@ def narrowest_type(values: list[str]) -> str:
         "double": lambda value: re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", value),
         "date": is_day,
     }
-    return next((name for name, fits in tests.items() if values and all(map(fits, values))), "string")
+    fitting = (name for name, fits in tests.items() if values and all(map(fits, values)))
+    return next(fitting, "string")

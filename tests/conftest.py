@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from smeltery import settings
 from smeltery.warehouse import open_warehouse, scratch_warehouse
 from tests.awkward import awkward_tables
-from tests.support import configured, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -85,7 +85,7 @@ def as_if_huge(spark):
         settings.BROADCAST_ROWS: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
-    with configured(spark, tight):
+    with settings.configured(spark, tight):
         yield
 
 
@@ -98,5 +98,5 @@ def either_scale(request):
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
 def either_ansi_mode(spark, request):
-    with configured(spark, {"spark.sql.ansi.enabled": request.param}):
+    with settings.configured(spark, {"spark.sql.ansi.enabled": request.param}):
         yield

@@ -1,7 +1,7 @@
 """Helpers for building input and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from importlib import import_module
 from importlib.util import find_spec
 from io import StringIO
@@ -116,19 +116,3 @@ def table_names(warehouse, namespace: str) -> set[str]:
     """The names of the tables in a namespace."""
     listed = warehouse.spark.sql(f"SHOW TABLES IN {warehouse.qualified(namespace)}")
     return {row.tableName for row in listed.collect() if not row.isTemporary}
-
-
-@contextmanager
-def configured(spark, values: dict):
-    """Give the session other settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -71,7 +71,8 @@ def test_frequent_names_keep_their_bounds_when_the_sketches_overflow(spark):
 
 def test_delay_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     sql = f"""
-    SELECT DISTINCT change_id, region, changed_at, published_at FROM {cleaned("municipio_changes")}"""
+    SELECT DISTINCT change_id, region, changed_at, published_at
+    FROM {cleaned("municipio_changes")}"""
     delays = defaultdict(list)
     for _, region, changed_at, published_at in run_sql(sql, data_dir)[1]:
         delays[region].append((published_at - changed_at).total_seconds())

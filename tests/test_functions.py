@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from smeltery.datasets import REGIONS
 from smeltery.functions import casts, delimited, text
 from smeltery.functions.labels import all_labels, first_label, group_label
+from smeltery.settings import configured
 from tests.awkward import NAMES, NBSP
 from tests.brute_force import repair_name
-from tests.support import configured, evaluate
+from tests.support import evaluate
+
+# Text that is drawn from these is made up for the tests, and often looks doubly encoded.
+TROUBLESOME_CHARACTERS = "aoAÃÂ£©ãçß \t" + NBSP + chr(0x303) + chr(0x327) + chr(0x212B)
 
 
 def check(spark, expression, cases: dict) -> None:
@@ -32,12 +36,13 @@ def test_lenient_integer_cuts_fractions_and_nulls_the_rest(spark, either_ansi_mo
 
 @pytest.mark.parametrize("integer_type", ["int", "bigint"])
 def test_integers_equal_sparks_own_casts_on_every_short_text(spark, integer_type):
-    texts = ["".join(letters) for n in range(5) for letters in product("+-.07 \n\x7f\x85e", repeat=n)]
+    alphabet = "+-.07 \n\x7f\x85e"
+    texts = ["".join(letters) for n in range(5) for letters in product(alphabet, repeat=n)]
     with configured(spark, {"spark.sql.ansi.enabled": "false"}):
         legacy = evaluate(spark, lambda value: value.cast(integer_type), texts)
     exact = evaluate(spark, lambda value: value.try_cast(integer_type), texts)
-    assert evaluate(spark, lambda value: casts.lenient_integer(value, integer_type), texts) == legacy
-    assert evaluate(spark, lambda value: casts.exact_integer(value, integer_type), texts) == exact
+    assert evaluate(spark, lambda each: casts.lenient_integer(each, integer_type), texts) == legacy
+    assert evaluate(spark, lambda each: casts.exact_integer(each, integer_type), texts) == exact
 
 
 @pytest.mark.parametrize("bad", ["12.7", "", "2147483648"])
@@ -69,7 +74,7 @@ def test_standard_text_loses_only_spaces_and_follows_full_unicode_case(spark):
 
 
 @settings(max_examples=8, deadline=None, derandomize=True)
-@given(st.lists(st.text("aoAÃÂ£©ãçß \t" + NBSP + chr(0x303) + chr(0x327) + chr(0x212B)), min_size=30))
+@given(st.lists(st.text(TROUBLESOME_CHARACTERS), min_size=30))
 def test_repair_equals_its_definition(spark, texts):
     texts = [*texts, *filter(None, NAMES)]
     assert evaluate(spark, text.repair, texts) == list(map(repair_name, texts))

@@ -15,7 +15,7 @@ from smeltery.operators.grouping import largest_per_key, smallest_per_key, small
 from smeltery.operators.skew import find_hot_keys, is_hot, lookup
 from smeltery.operators.typos import one_edit_pairs
 from tests.brute_force import one_edit_apart
-from tests.support import bag, configured, frame, plan_of
+from tests.support import bag, frame, plan_of
 
 
 @pytest.fixture
@@ -27,7 +27,7 @@ def skewed(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": 16,
     }
-    with configured(spark, shuffled):
+    with settings.configured(spark, shuffled):
         yield spark.range(30_000).select("id", F.expr("if(id % 3 = 0, 0, id)").alias("key"))
 
 
@@ -36,9 +36,9 @@ def largest_partition(rows) -> int:
 
 
 def test_best_row_per_key_takes_its_values_from_one_row(spark):
-    values = [(1, None, 1), (1, "b", None), (1, "b", 7), (1, "c", 0), (2, None, None), (None, "a", 1)]
-    rows = frame(spark, "key int, x string, y int", values)
     alone = [(2, None, None), (None, "a", 1)]
+    rivals = [(1, None, 1), (1, "b", None), (1, "b", 7), (1, "c", 0)]
+    rows = frame(spark, "key int, x string, y int", rivals + alone)
     assert bag(smallest_per_key(rows, ["key"], ["x", "y"])) == bag([(1, "b", 7), *alone])
     assert bag(largest_per_key(rows, ["key"], ["x"])) == bag([(1, "c", 0), *alone])
 
@@ -52,7 +52,7 @@ def test_only_keys_above_the_threshold_are_hot(skewed):
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_lookup_spreads_a_hot_key_and_keeps_every_row(spark, skewed, hot_key):
     rows = skewed.replace(0, hot_key, "key")
-    table = spark.range(0, 30_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    table = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
     joined = lookup(rows, table, ["key"])
     assert bag(joined) == bag(rows.join(table, "key", "left"))
     assert largest_partition(joined) < 4000

@@ -3,7 +3,8 @@
 import pytest
 
 from smeltery.jobs import JOBS
-from tests.support import assert_matches_sql, configured, plan_of, stated_result
+from smeltery.settings import configured
+from tests.support import assert_matches_sql, plan_of, stated_result
 
 STATED = [name for name in JOBS if stated_result(name)]
 

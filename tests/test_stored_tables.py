@@ -1,7 +1,7 @@
 """What jobs leave in their tables and files, beyond the rows that they return."""
 
 import csv
-from datetime import date, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from smeltery.plans.gates_sql import QUALITY_GATE_PUBLISH_SQL
 from smeltery.plans.names import repair_names
 from smeltery.plans.refresh import bronze_ingest, districts_refresh
 from smeltery.plans.register import records
+from smeltery.settings import configured
 from smeltery.sources.extracts import read_extract, write_extract
 from smeltery.sources.inputs import read_input
 from smeltery.warehouse import MergeCounts
@@ -23,7 +24,6 @@ from tests.support import (
     assert_matches_sql,
     bag,
     breaking,
-    configured,
     data_files,
     frame,
     read_rows,
@@ -132,7 +132,8 @@ def test_the_districts_gold_table_counts_silver_by_parent(spark, warehouse, awkw
 def test_every_raw_name_is_listed_with_its_repair(spark, data_dir):
     names = bag(row[1:2] for row in read_rows(data_dir, "municipios_raw") if row[1] is not None)
     assert bag(repair_names(spark, data_dir)) == bag(
-        (name, repair_name(name), LOST in repair_name(name), rows) for (name,), rows in names.items()
+        (name, repair_name(name), LOST in repair_name(name), rows)
+        for (name,), rows in names.items()
     )
 
 

@@ -105,7 +105,8 @@ def test_only_a_newer_change_brings_a_deleted_id_back(warehouse, deliver, tmp_pa
 
 
 def test_an_upsert_rewrites_only_the_buckets_that_it_touches(warehouse, deliver):
-    deliver(changes.start_upserts, "municipio_changes", [change(n, "I", str(n), 1) for n in range(9)])
+    inserts = [change(n, "I", str(n), 1) for n in range(9)]
+    deliver(changes.start_upserts, "municipio_changes", inserts)
     before = data_files(warehouse, changes.LAST_CHANGES)
     deliver(changes.start_upserts, "municipio_changes", [change(9, "U", "1", 2)])
     added = data_files(warehouse, changes.LAST_CHANGES) - before
@@ -131,6 +132,13 @@ def test_files_that_land_during_a_stop_are_ingested_once(spark, warehouse, landi
     )
 
 
+def test_a_new_stream_refuses_a_table_whose_rows_it_would_hide(spark, warehouse, deliver):
+    warehouse.publish(spark.range(3), MUNICIPIOS.silver_table)
+    with pytest.raises(ValueError, match="not written by the stream"):
+        deliver(start_silver_and_gold, "municipios_loads", [("1", "a", "SP", date(2024, 1, 1))])
+    assert warehouse.read(MUNICIPIOS.silver_table).count() == 3
+
+
 def test_a_failed_query_stops_the_others_and_leaves_the_session_as_it_was(
     spark, warehouse, landing, tmp_path
 ):

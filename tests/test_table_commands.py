@@ -4,7 +4,7 @@ import pytest
 
 from smeltery import cli
 from smeltery.datasets import MUNICIPIOS
-from smeltery.plans import changes, gates, maintenance
+from smeltery.plans import changes, gates
 from smeltery.plans.changes_sql import CDC_MERGE_SILVER_SQL
 from smeltery.plans.register import silver_rows
 from smeltery.sources.inputs import input_path, read_input

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.sources.scratch import scratch_folder
+from smeltery.sources.scratch import materialize, scratch_cleanup, scratch_folder
 from smeltery.warehouse import (
     CatalogWarehouse,
     FolderWarehouse,
@@ -214,6 +214,17 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "step").path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cleanup_removes_only_the_scratch_space_of_its_own_work(spark):
+    earlier = materialize(spark.range(2))
+    with pytest.raises(KeyError), scratch_cleanup(spark):
+        own = materialize(spark.range(3))
+        assert own.folder.exists()
+        raise KeyError
+    later = materialize(spark.range(4))
+    assert [each.folder.exists() for each in (earlier, own, later)] == [True, False, True]
+    assert local_path(later.folder.path).parent == local_path(earlier.folder.path).parent
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
