@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.plans.register import cleaned_rows, has_name, silver_rows
+from smeltery.plans.register import LoadCalendar, cleaned_rows, has_name, silver_rows
 from smeltery.sources.inputs import read_input
 from smeltery.warehouse import Warehouse, scratch_warehouse
 
@@ -23,16 +23,22 @@ _QUANTILE_ACCURACY = 2_000
 
 
 def sketch_ids(silver: DataFrame) -> DataFrame:
-    """A row count and a HyperLogLog sketch of the ids, for each state and load.
-
-    To take in a further load, append its sketches to the stored ones.
-    """
+    """A row count and a HyperLogLog sketch of the ids, for each state and load."""
     return silver.groupBy("state", "ingestion_date").agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg("municipio_id", _SKETCH_PRECISION).alias("sketch"),
     )
 
 
+def add_sketches(warehouse: Warehouse, silver: DataFrame, table: str = ID_SKETCHES) -> DataFrame:
+    """Sketch the loads that the table lacks, store them with the others, and return them all."""
+    if not warehouse.exists(table):
+        return warehouse.publish_and_read(sketch_ids(silver), table)
+    stored = warehouse.read(table)
+    is_new = ~F.col("ingestion_date").isin(list(LoadCalendar.of(stored).dates))
+    return warehouse.publish_and_read(stored.unionByName(sketch_ids(silver.where(is_new))), table)
+
+
 def estimate_ids(sketches: DataFrame) -> DataFrame:
     """Distinct ids per state and load, and per state over all loads, where the date is null."""
     groups = [["state", "ingestion_date"], ["state"]]
@@ -88,9 +94,8 @@ def approx_distinct_ids(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store sketches of each load's ids, and estimate distinct municipalities from them alone."""
-    warehouse = warehouse or scratch_warehouse(spark)
-    sketches = sketch_ids(silver_rows(read_input(spark, data_dir, "municipios_loads")))
-    return estimate_ids(warehouse.publish_and_read(sketches, ID_SKETCHES))
+    silver = silver_rows(read_input(spark, data_dir, "municipios_loads"))
+    return estimate_ids(add_sketches(warehouse or scratch_warehouse(spark), silver))
 
 
 def approx_frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ Each model is itself a table, trained by aggregation and applied by a join.
 import json
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.datasets import MUNICIPIOS
@@ -32,80 +34,101 @@ from smeltery.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def predict_states(train: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add `predicted_state` and `confidence` to cleaned rows, from their id and name alone.
+@dataclass(frozen=True)
+class StateModel:
+    """Naive Bayes for a record's state, on the first two digits of its id and on its name.
+
+    The digits mostly follow the state, and the name decides where the id is missing. A value that
+    training never saw leaves the states' overall shares as they are.
 
-    The model is naive Bayes on two features: the first two digits of the id, which mostly follow
-    the state, and the name, which decides where the id is missing. A value that training never saw
-    falls back to the states' overall shares. Without a known state to learn from, both columns are
-    null.
+    Attributes:
+        shares: each state's share of the training rows. Their order is that of all lists here.
+        chances: for each prefix of an id, the chance of each state.
+        lifts: for each name, a list of the states that have it, by their `place` in that order. The
+            name multiplies such a state's chance by one plus its `lift`.
     """
-    prefix = F.coalesce(F.col("municipio_id").cast("string").substr(1, 2), F.lit(""))
-    train = train.where(has_known_state())
-    # About a hundred prefixes, in 27 states at most.
-    counts = train.groupBy(prefix, "state").count().collect()
-    if not counts:
-        nothing = F.lit(None)
-        return rows.withColumns(
-            {"predicted_state": nothing.cast("string"), "confidence": nothing.cast("double")}
+
+    shares: Mapping[str, float]
+    chances: Mapping[str, Sequence[float]]
+    lifts: DataFrame
+
+    @classmethod
+    def fit(cls, rows: DataFrame) -> Self | None:
+        """Learn from the cleaned rows of a known state. Without any there is no model."""
+        train = rows.where(has_known_state())
+        overall, by_prefix = Counter(), defaultdict(Counter)
+        # About a hundred prefixes, in 27 states at most.
+        for prefix, state, count in train.groupBy(_id_prefix(), "state").count().collect():
+            overall[state] += count
+            by_prefix[prefix][state] = count
+        if not overall:
+            return None
+        shares = {state: overall[state] / overall.total() for state in sorted(overall)}
+        # A prefix's counts are smoothed with one imaginary row, divided by the overall shares.
+        chances = {
+            prefix: [(seen[state] + share) / (seen.total() + 1) for state, share in shares.items()]
+            for prefix, seen in by_prefix.items()
+        }
+        place = F.array_position(_constant(list(shares), "array<string>"), F.col("state")) - 1
+        lift = F.col("count") / _constant(shares, "map<string, double>")[F.col("state")]
+        entries = F.collect_list(F.struct(place.cast("int").alias("place"), lift.alias("lift")))
+        names = train.groupBy("municipio_name", "state").count().groupBy("municipio_name")
+        return cls(shares, chances, names.agg(F.sort_array(entries).alias("lifts")))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add `predicted_state` to cleaned rows, and its probability as `confidence`."""
+        by_prefix = _constant(self.chances, "map<string, array<double>>")
+        overall = _constant(list(self.shares.values()), "array<double>")
+        chances = F.coalesce(F.try_element_at(by_prefix, _id_prefix()), overall)
+        total = F.aggregate("lifts", F.lit(1.0), lambda so_far, entry: so_far + _gain(entry))
+        confidence = F.least(-F.col("best.shortfall") / F.coalesce(total, F.lit(1.0)), F.lit(1.0))
+        state = _constant(list(self.shares), "array<string>")[F.col("best.place")]
+        return (
+            lookup(rows, self.lifts, ["municipio_name"])
+            .withColumn("chances", chances)
+            .withColumn("best", _heaviest_state())
+            .select(*rows.columns, state.alias("predicted_state"), confidence.alias("confidence"))
         )
-    shares, chances = _chances_by_prefix(counts)
-    states = _constant(list(shares), "array<string>")
 
-    # A name multiplies a state's chance by one plus its lift, which is 0 for most states.
-    lift = F.struct(
-        (F.array_position(states, F.col("state")).cast("int") - 1).alias("place"),
-        (F.col("count") / _constant(shares, "map<string, double>")[F.col("state")]).alias("lift"),
-    )
-    names = train.groupBy("municipio_name", "state").count()
-    lifts = names.groupBy("municipio_name").agg(F.sort_array(F.collect_list(lift)).alias("lifts"))
-    by_prefix = _constant(chances, "map<string, array<double>>")
-    overall = _constant(list(shares.values()), "array<double>")
-    featured = lookup(rows, lifts, ["municipio_name"]).withColumn(
-        "chances", F.coalesce(F.try_element_at(by_prefix, prefix), overall)
+
+def predict_states(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Fit a `StateModel` and apply it. With nothing to learn from, its two columns are null."""
+    if model := StateModel.fit(train):
+        return model.predict(rows)
+    nothing = F.lit(None)
+    return rows.withColumns(
+        {"predicted_state": nothing.cast("string"), "confidence": nothing.cast("double")}
     )
 
-    def gain(entry: Column) -> Column:
-        return F.col("chances")[entry["place"]] * entry["lift"]
+
+def _id_prefix() -> Column:
+    return F.coalesce(F.col("municipio_id").cast("string").substr(1, 2), F.lit(""))
+
+
+def _gain(entry: Column) -> Column:
+    """The weight that a row's name adds to the state of one of its `lifts`."""
+    return F.col("chances")[entry["place"]] * entry["lift"]
+
+
+def _heaviest_state() -> Column:
+    """The `place` of a row's likeliest state, and its negated weight as `shortfall`.
+
+    That state is either the prefix's favourite or one that the name lifts.
+    """
 
     def candidate(weight: Column, place: Column) -> Column:
         return F.struct((-weight).alias("shortfall"), place.cast("int").alias("place"))
 
     def lifted(entry: Column) -> Column:
-        return candidate(F.col("chances")[entry["place"]] + gain(entry), entry["place"])
+        return candidate(F.col("chances")[entry["place"]] + _gain(entry), entry["place"])
 
-    likeliest = F.array_max("chances")
-    best = F.least(
-        candidate(likeliest, F.array_position("chances", likeliest) - 1),
-        F.array_min(F.transform("lifts", lifted)),
-    )
-    total = F.aggregate("lifts", F.lit(1.0), lambda so_far, entry: so_far + gain(entry))
-    confidence = F.least(-F.col("best.shortfall") / F.coalesce(total, F.lit(1.0)), F.lit(1.0))
-    return featured.withColumn("best", best).select(
-        *rows.columns,
-        states[F.col("best.place")].alias("predicted_state"),
-        confidence.alias("confidence"),
-    )
+    highest = F.array_max("chances")
+    favourite = candidate(highest, F.array_position("chances", highest) - 1)
+    return F.least(favourite, F.array_min(F.transform("lifts", lifted)))
 
 
-def _chances_by_prefix(counts: Sequence[Row]) -> tuple[dict[str, float], dict[str, list[float]]]:
-    """The states' overall shares, by name, and each prefix's chances of them, in that order.
-
-    A prefix's counts are smoothed with one imaginary row that is divided by the overall shares.
-    """
-    overall, by_prefix = Counter(), defaultdict(Counter)
-    for prefix, state, count in counts:
-        overall[state] += count
-        by_prefix[prefix][state] = count
-    shares = {state: overall[state] / overall.total() for state in sorted(overall)}
-    chances = {
-        prefix: [(seen[state] + share) / (seen.total() + 1) for state, share in shares.items()]
-        for prefix, seen in by_prefix.items()
-    }
-    return shares, chances
-
-
-def _constant(value: list | dict, data_type: str) -> Column:
+def _constant(value: Sequence | Mapping, data_type: str) -> Column:
+    """A nested literal, passed to Spark in one piece rather than value by value."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 

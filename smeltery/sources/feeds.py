@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from smeltery.functions.delimited import drop_carriage_return, is_blank
 from smeltery.functions.text import BYTE_ORDER_MARK, NONCHARACTER
+from smeltery.operators.skew import lookup
 from smeltery.sources.scratch import scratch_folder
 
 DELIMITER = ";"
@@ -61,23 +62,33 @@ def with_line_text(lines: DataFrame) -> DataFrame:
     line means the same wherever it stands, so a file of any size can be processed in pieces.
     """
     line = F.col("line")
-    marked = line.startswith(BYTE_ORDER_MARK)
-    openings = lines.groupBy("file_id").agg(
-        F.min("line_no").alias("line_no"), F.lit(True).alias("_opens_file")
-    )
-    unmarked = F.when(F.col("_opens_file"), F.substr(line, F.lit(2))).otherwise(line)
+    opens_with_mark = (F.col("line_no") == F.col("_first")) & line.startswith(BYTE_ORDER_MARK)
+    unmarked = F.when(opens_with_mark, F.substr(line, F.lit(2))).otherwise(line)
+    text = F.col("text")
     # Any other mark is data. Quoted, it is safe from parsers that find it at the start of a piece.
-    protected = F.regexp_replace(unmarked, _MARKED_FIRST_FIELD, '"$0"')
-    # Only the few marked lines take part in the join; the rest is never shuffled.
-    with_mark = lines.where(marked).join(openings, ["file_id", "line_no"], "left")
+    quoted = F.regexp_replace(text, _MARKED_FIRST_FIELD, '"$0"')
     return (
-        lines.where(~marked)
-        .withColumn("text", line)
-        .unionByName(with_mark.withColumn("text", protected).drop("_opens_file"))
-        .withColumn("text", drop_carriage_return(F.col("text")))
+        _with_first_line_no(lines)
+        .withColumn("text", unmarked)
+        .withColumn("text", F.when(text.startswith(BYTE_ORDER_MARK), quoted).otherwise(text))
+        .withColumn("text", drop_carriage_return(text))
+        .drop("_first")
     )
 
 
+def _with_first_line_no(lines: DataFrame) -> DataFrame:
+    """Add `_first`, the lowest line number of each line's file.
+
+    As a rule it is 1. A pass over the numbers alone finds the exceptions, and only if there are any
+    do the lines take part in a join.
+    """
+    firsts = lines.groupBy("file_id").agg(F.min("line_no").alias("_first"))
+    exceptions = firsts.where(F.col("_first") != 1)
+    if count := exceptions.count():
+        return lookup(lines, exceptions, ["file_id"], table_rows=count).fillna({"_first": 1})
+    return lines.withColumn("_first", F.lit(1))
+
+
 def land_lines(lines: DataFrame) -> Feed:
     """Write stored feed lines to scratch space as delimited files, one or more for each task."""
     folder = scratch_folder(lines.sparkSession, "landing")

@@ -47,6 +47,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in files.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def count_files(self) -> int:
+        """The number of files in the folder, at any depth."""
+        files, path = self._open()
+        return files.getContentSummary(path).getFileCount()
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder. The target must not exist yet."""
         files, path = self._open()

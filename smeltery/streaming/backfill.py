@@ -65,7 +65,7 @@ def _land_in_waves(
     folder = scratch_folder(waiting.spark, "landing")
     folder.create()
     waves = waiting.names()
-    largest_wave = max((len(waiting.child(wave).names()) for wave in waves), default=1)
+    largest_wave = max((waiting.child(wave).count_files() for wave in waves), default=1)
     landing = Landing(folder.path, min(largest_wave, Landing.files_per_batch))
     for arriving in (waves[:-1], waves[-1:]):
         for wave in arriving:

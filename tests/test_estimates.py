@@ -29,11 +29,11 @@ def test_a_later_load_is_added_to_sketches_of_bounded_size(spark, warehouse):
     def load(first_id: int, day: date):
         ids = spark.range(first_id, first_id + 300_000).select(F.col("id").cast("int"))
         dated = {"state": F.lit("SP"), "ingestion_date": F.lit(day)}
-        return estimates.sketch_ids(ids.toDF("municipio_id").withColumns(dated))
+        return ids.toDF("municipio_id").withColumns(dated)
 
-    warehouse.publish(load(0, date(2024, 1, 1)), estimates.ID_SKETCHES)
-    warehouse.append(load(200_000, date(2024, 2, 1)), estimates.ID_SKETCHES)
-    sketches = warehouse.read(estimates.ID_SKETCHES)
+    first, second = load(0, date(2024, 1, 1)), load(200_000, date(2024, 2, 1))
+    for offered in (first, second, first.union(second)):
+        sketches = estimates.add_sketches(warehouse, offered)
     overall = estimates.estimate_ids(sketches).where("ingestion_date IS NULL").first()
     assert overall.row_count == 600_000
     assert abs(overall.approx_ids - 500_000) < 25_000

@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import pairwise
-from statistics import mean
+from statistics import geometric_mean, mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +34,14 @@ def test_the_match_model_beats_the_rule_of_thumb_on_held_out_pairs(spark, sample
     assert accuracy >= max(0.9, mean(rule_of_thumb(*pair[1:5]) == pair[5] for pair in held_out))
 
 
+def test_match_probabilities_are_calibrated_on_held_out_pairs(spark, large_dir):
+    pairs = read_input(spark, large_dir, "reviewed_pairs")
+    held_out = score_pairs(pairs)[0].where("split = 'test'").join(pairs, "pair_id").collect()
+    given_to_truth = [abs(row.match_probability - (not row.same_place)) for row in held_out]
+    assert min(given_to_truth) > 0
+    assert geometric_mean(given_to_truth) > 0.8
+
+
 def test_every_odd_pair_is_scored_and_neither_test_labels_nor_order_matter(spark, awkward_dir):
     pairs = read_input(spark, awkward_dir, "reviewed_pairs")
     scored = score_pairs(pairs)[0].collect()

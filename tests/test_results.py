@@ -10,6 +10,7 @@ STATED = [name for name in JOBS if stated_result(name)]
 
 # The jobs that take another path when a key is hot or a table is too large to broadcast.
 SIZE_AWARE = [
+    "bronze_ingest",
     "cdc_sequence_audit",
     "cdc_version_history",
     "classify_by_rules",
