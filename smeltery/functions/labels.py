@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 def first_label(rules: Mapping[str, Column], default: str | None = None) -> Column:
     """The label of the first rule that holds, else `default`."""
-    chain = F
-    for label, holds in rules.items():
-        chain = chain.when(holds, label)
-    return chain.otherwise(default) if rules else F.lit(default).cast("string")
+    if not rules:
+        return F.lit(default).cast("string")
+    first, *others = rules
+    chain = F.when(rules[first], first)
+    for label in others:
+        chain = chain.when(rules[label], label)
+    return chain.otherwise(default)
 
 
 def all_labels(rules: Mapping[str, Column]) -> Column:

@@ -22,9 +22,15 @@ def standardize(text: Column) -> Column:
     return F.upper(F.trim(text))
 
 
+def is_ascii(text: Column) -> Column:
+    """Whether text has only ASCII characters. Far cheaper to find out than any repair."""
+    return F.length(text) == F.octet_length(text)
+
+
 def undo_double_encoding(text: Column) -> Column:
     """Decode text that is really UTF-8 bytes read as Latin-1 ('SÃ£o'); leave other text alone."""
-    as_bytes = F.when(text.rlike(r"\A[\x00-\xff]*+\z"), F.encode(text, "ISO-8859-1"))
+    is_latin_1 = ~is_ascii(text) & text.rlike(r"\A[\x00-\xff]*+\z")
+    as_bytes = F.when(is_latin_1, F.encode(text, "ISO-8859-1"))
     return F.coalesce(F.try_validate_utf8(as_bytes.cast("string")), text)
 
 
@@ -52,7 +58,8 @@ def repair(text: Column) -> Column:
 
 def strip_accents(capitals: Column) -> Column:
     """Upper-case text with each accented Latin letter replaced by its plain letter."""
-    return F.translate(capitals, *_accented_and_plain_capitals())
+    stripped = F.translate(capitals, *_accented_and_plain_capitals())
+    return F.when(is_ascii(capitals), capitals).otherwise(stripped)
 
 
 def letters_and_digits(capitals: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.labels import first_label
-from smeltery.functions.text import standardize
+from smeltery.functions.text import is_ascii, standardize
 from smeltery.operators.ordering import join_as_of
 from smeltery.plans.register import (
     KNOWN_STATES,
@@ -97,7 +97,7 @@ def _municipio_traits() -> dict[str, Column]:
         "id_length": F.when(id_length < 16, id_length),
         # The number of binary digits gives one bin for each doubling.
         "name_length": F.length(F.bin(F.length(name))),
-        "name_is_ascii": F.length(name) == F.octet_length(name),
+        "name_is_ascii": is_ascii(name),
         "name_is_padded": name != F.trim(name),
     }
 

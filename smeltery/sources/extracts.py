@@ -22,6 +22,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A hidden file that names the columns, and by which a rerun knows a folder for an extract.
+_MARKER = "_COLUMNS"
+
 # Spark pads file numbers to five digits, so names sort like numbers only up to here.
 _MOST_FILES = 100_000
 
@@ -33,24 +36,38 @@ def write_extract(rows: DataFrame, order: Sequence[Column], path: str) -> int:
     are separated by ';' and quoted as in RFC 4180; null is an empty field and '' is ``""``.
 
     The files are written next to `path` and moved there when complete. An earlier extract is moved
-    aside, to a sibling folder whose name starts with ``_replaced``. Returns the rows written.
+    aside, to a sibling folder whose name starts with ``_replaced``; a path that holds anything else
+    is refused. Returns the rows written.
     """
     spark = rows.sparkSession
     target = Folder(spark, path)
+    if target.names() and not target.child(_MARKER).exists():
+        raise FileExistsError(f"{path} holds something other than an earlier extract")
     parent = Folder(spark, target.absolute_path().rpartition("/")[0])
     draft = parent.fresh("_draft")
     files = _MOST_FILES if settings.shuffle_partitions(spark) > _MOST_FILES else None
     observed, observation = observe(number_rows(rows, order, "row_no", files))
     with draft.removed_on_failure():
         observed.write.options(**_DIALECT, maxRecordsPerFile=0).csv(draft.path)
-    if target.exists():
-        target.move_to(parent.fresh("_replaced"))
-    draft.move_to(target)
+        draft.write_text(_MARKER, _DIALECT["sep"].join(observed.columns) + "\n")
+        _put_in_place(draft, target, aside=parent.fresh("_replaced"))
     count = observation.get["count"]
     log.info("extract=%s rows_written=%d", path, count)
     return count
 
 
+def _put_in_place(draft: Folder, target: Folder, aside: Folder) -> None:
+    """Give `draft` the name of `target`. If that fails, an earlier extract gets its name back."""
+    if target.exists():
+        target.move_to(aside)
+    try:
+        draft.move_to(target)
+    except BaseException:
+        if aside.exists():
+            aside.move_to(target)
+        raise
+
+
 def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """An extract's rows, after their `row_no`. `schema` is that of the rows that were written."""
     numbered = StructType([StructField("row_no", LongType()), *schema])

@@ -68,14 +68,21 @@ def materialize(rows: DataFrame, **figures: Column) -> Stored:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    observed, observation = observe(rows, **figures)
-    with folder.removed_on_failure():
-        observed.write.parquet(folder.path)
-    results = observation.get
+    results = write_parquet(rows, folder, **figures)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     return Stored(stored, results.pop("count"), results, folder)
 
 
+def write_parquet(
+    rows: DataFrame, folder: OwnFolder, partition_by: str | None = None, **figures: Column
+) -> dict:
+    """Write rows to a new folder, whole or not at all. Returns their ``count`` and `figures`."""
+    observed, observation = observe(rows, **figures)
+    with folder.removed_on_failure():
+        observed.write.parquet(folder.path, partitionBy=partition_by)
+    return observation.get
+
+
 def observe(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
     """Attach a row ``count`` and further aggregates to rows that are about to be written.
 

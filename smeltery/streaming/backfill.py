@@ -15,7 +15,7 @@ from smeltery import settings
 from smeltery.functions.delimited import is_blank
 from smeltery.sources.feeds import DELIMITER, with_line_text
 from smeltery.sources.folders import OwnFolder
-from smeltery.sources.scratch import observe, scratch_folder
+from smeltery.sources.scratch import scratch_folder, write_parquet
 from smeltery.streaming.landing import Landing
 from smeltery.streaming.runs import StreamRun, wait_for
 from smeltery.warehouse import Warehouse
@@ -34,9 +34,8 @@ def backfill_rows(rows: DataFrame, job: StreamJob, warehouse: Warehouse, state_k
     spark = rows.sparkSession
     waiting = scratch_folder(spark, "waiting")
     dealt = rows.withColumn("wave", F.pmod(F.monotonically_increasing_id(), F.lit(_WAVES)))
-    observed, observation = observe(dealt, keys=F.approx_count_distinct(state_key))
-    observed.write.parquet(waiting.path, partitionBy="wave")
-    needed = math.ceil(observation.get["keys"] / _LEAST_KEYS_PER_PARTITION)
+    keys = write_parquet(dealt, waiting, "wave", keys=F.approx_count_distinct(state_key))["keys"]
+    needed = math.ceil(keys / _LEAST_KEYS_PER_PARTITION)
     partitions = min(max(needed, 1), settings.shuffle_partitions(spark))
     run = StreamRun(warehouse, scratch_folder(spark, "progress").path, partitions=partitions)
     _land_in_waves(waiting, lambda landing: job(landing.read_rows(spark, rows.schema), run))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from smeltery.sources.folders import Folder, OwnFolder
-from smeltery.sources.scratch import observe
+from smeltery.sources.scratch import observe, write_parquet
 from smeltery.warehouse import ddl
 from smeltery.warehouse.base import TABLE_PROPERTIES, Partition, Warehouse, split_name
 from smeltery.warehouse.merging import EFFECT, MergeCounts, MergeRule
@@ -116,10 +116,7 @@ class FolderWarehouse(Warehouse):
     ) -> tuple[OwnFolder, int]:
         """Write rows to a new folder that no reader sees yet, and return it with their count."""
         folder = self.home(table).fresh(_DATA)
-        observed, observation = observe(rows)
-        with folder.removed_on_failure():
-            observed.write.parquet(folder.path, partitionBy=partition_by)
-        return folder, observation.get["count"]
+        return folder, write_parquet(rows, folder, partition_by)["count"]
 
     def stage_each(
         self, rows: DataFrame, table: str, column: str, values: Sequence[Partition]

@@ -14,12 +14,16 @@ from smeltery.warehouse import open_warehouse, scratch_warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        # The tests run many plans once each, on few rows, so deeper compilation never pays off.
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -15,6 +15,7 @@ from smeltery.plans.refresh import bronze_ingest, districts_refresh
 from smeltery.plans.register import records
 from smeltery.settings import configured
 from smeltery.sources.extracts import read_extract, write_extract
+from smeltery.sources.folders import Folder
 from smeltery.sources.inputs import read_input
 from smeltery.warehouse import MergeCounts
 from tests.awkward import LOAD_DATES, LOST, NAMES
@@ -72,6 +73,31 @@ def test_an_extract_is_replaced_by_a_rerun_but_not_by_a_failed_one(spark, tmp_pa
     assert bag(read_extract(spark, path, spark.range(0).schema)) == bag([(1, 0), (2, 1)])
 
 
+def test_an_extract_never_takes_the_place_of_other_files(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_extract(spark.range(2), [F.asc("id")], str(path))
+    assert list(tmp_path.iterdir()) == [notes]
+
+
+def test_an_extract_is_put_back_if_the_new_one_cannot_be_moved_in(spark, tmp_path, monkeypatch):
+    path, order, move_to = str(tmp_path / "out"), [F.asc("id")], Folder.move_to
+    write_extract(spark.range(1), order, path)
+
+    def move_all_but_drafts(folder, target):
+        if "/_draft" in folder.path and target.path == path:
+            raise OSError(BROKEN)
+        move_to(folder, target)
+
+    monkeypatch.setattr(Folder, "move_to", move_all_but_drafts)
+    with pytest.raises(OSError, match=BROKEN):
+        write_extract(spark.range(5), order, path)
+    assert bag(read_extract(spark, path, spark.range(0).schema)) == bag([(1, 0)])
+    assert [entry.name for entry in tmp_path.iterdir()] == ["out"]
+
+
 def test_every_record_is_either_in_bronze_or_in_quarantine(spark, warehouse, data_dir):
     quarantined = deliveries.quarantine_malformed_lines(spark, data_dir, warehouse)
     accepted, everything = warehouse.read(MUNICIPIOS.bronze_table), bronze_ingest(spark, data_dir)
