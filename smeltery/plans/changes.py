@@ -31,6 +31,7 @@ CURRENT_RECORDS = "silver.municipios_current"
 _BY_ID = ["municipio_id"]
 
 _SET_OR_DELETE = MergeRule("municipio_id", delete_if="is_deleted")
+_KEEP_NEWER = MergeRule("municipio_id", newer_by=CHANGE_ORDER)
 
 # The table property that says how many updates of the state counts a table reflects.
 _UPDATE = "smeltery.update"
@@ -41,13 +42,44 @@ def starting_records(delivery: DataFrame) -> DataFrame:
     return with_region(records(delivery)).withColumn("change_id", F.lit(None).cast("bigint"))
 
 
+def start_records(warehouse: Warehouse, table: str, delivery: DataFrame) -> None:
+    """Replace a table of records with a full delivery, and forget the changes merged so far."""
+    warehouse.publish(starting_records(delivery), table)
+    if warehouse.exists(ledger := _ledger_of(table)):
+        warehouse.publish(warehouse.read(ledger).where("false"), ledger)
+
+
 def merge_changes(warehouse: Warehouse, table: str, changes: DataFrame) -> MergeCounts:
     """Apply each id's last change to a stored table of records, in one commit.
 
     A delete removes the record; an insert or update sets it, whether or not it existed.
+
+    The log may be merged in pieces, in any order. A ledger beside the table keeps each id's newest
+    merged change, so that an older one that comes later neither sets a record back nor revives it.
+    A merge that stops before the ledger is written is simply repeated.
     """
-    decisions = with_region(last_changes(valid_changes(changes), "municipio_name", "state"))
-    return warehouse.merge(decisions.withColumn("is_deleted", is_delete()), table, _SET_OR_DELETE)
+    valid, ledger = valid_changes(changes), _ledger_of(table)
+    decisions = with_region(last_changes(valid, "municipio_name", "state"))
+    if is_sequel := warehouse.exists(ledger):
+        decisions = _newer_than(warehouse.read(ledger).drop("op"), decisions)
+    counts = warehouse.merge(decisions.withColumn("is_deleted", is_delete()), table, _SET_OR_DELETE)
+    if is_sequel:
+        warehouse.merge(last_changes(valid), ledger, _KEEP_NEWER)
+    else:
+        warehouse.publish(last_changes(valid), ledger)
+    return counts
+
+
+def _ledger_of(table: str) -> str:
+    return f"{table}_ledger"
+
+
+def _newer_than(known: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The `decisions` that follow the change `known` for their id, with its further columns."""
+    moment = F.struct(*CHANGE_ORDER)
+    earlier = known.withColumn("_known", moment).drop(*CHANGE_ORDER)
+    is_newer = F.isnull("_known") | (moment > F.col("_known"))
+    return decisions.join(earlier, _BY_ID, "left").where(is_newer).drop("_known")
 
 
 @dataclass(frozen=True)
@@ -56,8 +88,9 @@ class StateCounts:
 
     Attributes:
         gold: the counts.
-        members: the state under which each id is counted, which tells where it departs from.
-        moves: the ids that the latest update moved, with where from and where to.
+        members: each id's `place`, the state under which it is counted or null once it is
+            deleted, and the change that put it there, which no older one can undo.
+        moves: the ids that the latest update changed, with where from and where to.
 
     An update takes effect when its moves are stored. They carry its number, and so does gold once
     it has taken them in; an update that stops in between is finished by the next.
@@ -70,15 +103,22 @@ class StateCounts:
 
     def start(self, current: DataFrame) -> None:
         """Count `current`, which has one record per id, from scratch."""
-        members = self.warehouse.publish_and_read(current.select(*_BY_ID, "state"), self.members)
-        counts = summarize(members, ["state"], "municipality_count")
+        placed = current.select(
+            *_BY_ID,
+            # Inside a struct, the null state can be told from being in no state at all.
+            F.struct("state").alias("place"),
+            F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+            F.lit(None).cast("bigint").alias("change_id"),
+        )
+        members = self.warehouse.publish_and_read(placed, self.members)
+        counts = summarize(members.select("place.state"), ["state"], "municipality_count")
         self._publish(counts, self.gold, self._update_of(self.moves))
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Move the changed ids between states, and return each state's arrivals and departures.
 
-        An id that is already where its last change puts it doesn't move, so applying the same
-        changes again alters nothing.
+        Only a change newer than the last one applied to its id has an effect, so the log may be
+        applied again, or in pieces in any order.
         """
         update = self._update_of(self.moves)
         if self._update_of(self.gold) < update:
@@ -91,17 +131,14 @@ class StateCounts:
         )
 
     def _find_moves(self, changes: DataFrame) -> DataFrame:
-        # Inside a struct, the null state can be told from being in no state at all.
-        place = F.struct("state")
-        was = self.warehouse.read(self.members).select(*_BY_ID, place.alias("origin"))
+        was = self.warehouse.read(self.members).withColumnRenamed("place", "origin")
+        target = F.when(~is_delete(), F.struct("state")).alias("target")
         decisions = last_changes(valid_changes(changes), "state")
-        now = decisions.select(*_BY_ID, F.when(~is_delete(), place).alias("target"))
-        return now.join(was, _BY_ID, "left").where(~F.equal_null("origin", "target"))
+        return _newer_than(was, decisions.select(*_BY_ID, *CHANGE_ORDER, target))
 
     def _finish(self, update: int) -> None:
-        moves = self.warehouse.read(self.moves)
-        placed = moves.select(*_BY_ID, "target.state", F.isnull("target").alias("is_deleted"))
-        self.warehouse.merge(placed, self.members, _SET_OR_DELETE)
+        placed = self.warehouse.read(self.moves).withColumnRenamed("target", "place")
+        self.warehouse.merge(placed, self.members, _KEEP_NEWER)
         after = F.col("municipality_count") + F.col("arrivals") - F.col("departures")
         counts = self._gold_with_traffic().where(after > 0)
         self._publish(counts.select("state", after.alias("municipality_count")), self.gold, update)
@@ -110,6 +147,7 @@ class StateCounts:
         """Each state's stored count, beside its arrivals and departures among the stored moves."""
         ends = (
             self.warehouse.read(self.moves)
+            .where(~F.equal_null("origin", "target"))
             .unpivot([], ["origin", "target"], "end", "place")
             .where(F.isnotnull("place"))
             .select("place.state", "end")
@@ -247,8 +285,7 @@ def cdc_merge_silver(
 ) -> DataFrame:
     """Store a full delivery's records, and bring them up to date by merging in the change log."""
     warehouse = warehouse or scratch_warehouse(spark)
-    delivery = read_input(spark, data_dir, "municipios_raw")
-    warehouse.publish(starting_records(delivery), CURRENT_RECORDS)
+    start_records(warehouse, CURRENT_RECORDS, read_input(spark, data_dir, "municipios_raw"))
     merge_changes(warehouse, CURRENT_RECORDS, read_input(spark, data_dir, "municipio_changes"))
     return warehouse.read(CURRENT_RECORDS)
 

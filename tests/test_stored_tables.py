@@ -256,3 +256,26 @@ def test_state_counts_take_changes_once_wherever_an_update_stopped(
     sql = f"""
     SELECT state, municipality_count FROM ({CDC_UPDATE_GOLD_SQL}) WHERE municipality_count > 0"""
     assert_matches_sql(warehouse.read(counts.gold), sql, awkward_dir)
+
+
+def test_a_log_may_be_taken_in_pieces_with_the_newest_first(
+    warehouse, awkward_dir, raw, change_log
+):
+    table, counts = changes.CURRENT_RECORDS, changes.StateCounts(warehouse)
+    changes.start_records(warehouse, table, raw)
+    counts.start(records(raw))
+    for month in (4, 1, 2):
+        piece = change_log.where(F.month("changed_at") == month)
+        changes.merge_changes(warehouse, table, piece)
+        counts.apply(piece)
+    assert_matches_sql(warehouse.read(table), CDC_MERGE_SILVER_SQL, awkward_dir)
+    assert bag(warehouse.read(counts.gold)) == bag(warehouse.read(table).groupBy("state").count())
+
+
+def test_records_that_start_afresh_take_older_changes_again(warehouse, raw, change_log):
+    table, oldest = changes.CURRENT_RECORDS, change_log.where(F.month("changed_at") == 1)
+    effects = []
+    for piece in (oldest, change_log, oldest):
+        changes.start_records(warehouse, table, raw)
+        effects.append(changes.merge_changes(warehouse, table, piece))
+    assert effects[0] == effects[2] != MergeCounts()
