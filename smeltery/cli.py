@@ -21,6 +21,7 @@ from smeltery.datasets import BUILT_IN, MUNICIPIOS, Dataset, parse_datasets
 from smeltery.jobs import JOBS
 from smeltery.plans.changes import merge_changes
 from smeltery.plans.gates import QualityGate, publish_through_gate
+from smeltery.plans.incremental import catch_up
 from smeltery.plans.maintenance import maintain_archive, reload_date
 from smeltery.plans.refresh import LAYERS, describe_layers, refresh, refresh_datasets, runs_frame
 from smeltery.reporting import reported
@@ -75,6 +76,10 @@ def _refresh_all(warehouse: Warehouse, args: Namespace) -> None:
         raise ExceptionGroup("not every dataset was refreshed", errors)
 
 
+def _catch_up(warehouse: Warehouse, args: Namespace) -> None:
+    catch_up(warehouse, _dataset(args), args.redo)
+
+
 def _status(warehouse: Warehouse, args: Namespace) -> None:
     describe_layers(warehouse, _dataset(args)).show()
 
@@ -205,6 +210,8 @@ def _add_refresh_commands(command: Callable[..., ArgumentParser], dated: Argumen
     command("refresh", _refresh, "replace several layers in order", dataset, chosen, dated)
     several = command("refresh-all", _refresh_all, "refresh a list of datasets", chosen, dated)
     several.add_argument("definitions", type=Path, help="JSON file of dataset definitions")
+    partial = command("catch-up", _catch_up, "take only new bronze loads through to gold", dataset)
+    partial.add_argument("--redo", nargs="+", type=date.fromisoformat, default=(), metavar="DATE")
     command("status", _status, "show each layer's size and date", dataset)
 
 

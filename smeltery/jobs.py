@@ -7,6 +7,7 @@ from smeltery.plans import (
     estimates,
     gates,
     history,
+    incremental,
     maintenance,
     matching,
     monitoring,
@@ -14,6 +15,8 @@ from smeltery.plans import (
     predictions,
     quality,
     refresh,
+    renames,
+    salvage,
     schemas,
     serving,
     steps,
@@ -29,6 +32,7 @@ JOBS = {
         refresh.gold_by_state,
         refresh.refresh_feed_to_gold,
         refresh.districts_refresh,
+        incremental.refresh_new_loads,
         serving.classify_by_rules,
         serving.export_sorted_silver,
         serving.gold_region_rollup,
@@ -41,6 +45,7 @@ JOBS = {
         gates.silver_strict,
         gates.quality_gate_publish,
         deliveries.quarantine_malformed_lines,
+        salvage.salvage_malformed_lines,
         deliveries.feed_schema_check,
         deliveries.detect_feed_delimiters,
         deliveries.delivery_reconciliation,
@@ -48,10 +53,12 @@ JOBS = {
         quality.silver_quarantine,
         quality.quality_report_by_load,
         quality.column_profile,
+        quality.conversion_losses,
         quality.conflicting_ids,
         quality.layer_reconciliation,
         quality.audit_sample_by_state,
         monitoring.distribution_drift_by_load,
+        monitoring.change_log_reconciliation,
         monitoring.export_agreement_by_sender,
         changes.cdc_merge_silver,
         changes.cdc_update_gold,
@@ -63,6 +70,8 @@ JOBS = {
         schemas.evolve_bronze_schema,
         schemas.schema_drift_report,
         schemas.infer_column_types,
+        renames.match_renamed_columns,
+        renames.ingest_renamed_exports,
         districts.gold_districts_by_state,
         districts.orphan_districts,
         districts.reparent_districts,

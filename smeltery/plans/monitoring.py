@@ -1,22 +1,28 @@
 """Watching the sources for slow decay that no rule on a single row can see."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smeltery.datasets import MUNICIPIOS
 from smeltery.functions.labels import first_label
-from smeltery.functions.text import is_ascii, standardize
+from smeltery.functions.text import is_ascii, letters_and_digits, standardize
 from smeltery.operators.ordering import join_as_of
 from smeltery.plans.register import (
+    DELIVERY_DATE,
     KNOWN_STATES,
     LoadCalendar,
     cleaned_rows,
     has_usable_id,
+    is_delete,
+    last_changes,
     records,
     valid_changes,
 )
 from smeltery.plans.schemas import export_records
+from smeltery.sources.feeds import parse_lines
 from smeltery.sources.inputs import read_input
 from smeltery.sources.scratch import materialize
 
@@ -56,6 +62,43 @@ def compare_with_register(files: DataFrame, delivery: DataFrame, changes: DataFr
     )
 
 
+def compare_log_with_delivery(
+    earlier: DataFrame, changes: DataFrame, later: DataFrame, day: date
+) -> DataFrame:
+    """The usable ids on which a `later` delivery, made on `day`, and the change log disagree.
+
+    The log's view is the `earlier` delivery with all `changes` made before that day. If no change
+    was lost, the two are equal. Names are compared without accents and punctuation.
+    """
+    record = ["municipio_name", "state"]
+    logged = valid_changes(changes).where(F.col("changed_at").cast("date") < F.lit(day))
+    # A starting record has no time, so any change takes its place.
+    register = last_changes(logged.unionByName(records(earlier), allowMissingColumns=True), *record)
+    expected = register.select("municipio_id", "op", F.struct(*record).alias("logged"))
+    delivered = records(later).select("municipio_id", F.struct(*record).alias("delivered"))
+    names = [letters_and_digits(F.col(side)["municipio_name"]) for side in ("logged", "delivered")]
+    findings = {
+        "never_logged": F.isnull("logged"),
+        "not_delivered": F.isnull("delivered"),
+        "delivered_after_delete": is_delete(),
+        "other_state": ~F.equal_null("logged.state", "delivered.state"),
+        "other_name": ~F.equal_null(*names),
+    }
+    return (
+        expected.join(delivered, "municipio_id", "full")
+        .where(has_usable_id() & (F.isnotnull("delivered") | ~is_delete()))
+        .select(
+            "municipio_id",
+            first_label(findings).alias("finding"),
+            F.col("logged.municipio_name").alias("logged_name"),
+            F.col("logged.state").alias("logged_state"),
+            F.col("delivered.municipio_name").alias("delivered_name"),
+            F.col("delivered.state").alias("delivered_state"),
+        )
+        .where(F.isnotnull("finding"))
+    )
+
+
 def measure_drift(
     bronze: DataFrame, traits: Mapping[str, Column], drifted_from: float = 0.1
 ) -> DataFrame:
@@ -108,6 +151,16 @@ def export_agreement_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_register(*[read_input(spark, data_dir, name) for name in tables])
 
 
+def change_log_reconciliation(
+    spark: SparkSession, data_dir: str, run_date: date = DELIVERY_DATE
+) -> DataFrame:
+    """Find lost changes, by checking the newest delivery against the last one and the log since."""
+    earlier = read_input(spark, data_dir, "municipios_raw")
+    changes = read_input(spark, data_dir, "municipio_changes")
+    later = parse_lines(read_input(spark, data_dir, "feed_lines"), MUNICIPIOS.columns)
+    return compare_log_with_delivery(earlier, changes, later, run_date)
+
+
 def distribution_drift_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the loads whose states, ids or names are distributed unlike those of the one before."""
     return measure_drift(read_input(spark, data_dir, "municipios_loads"), _municipio_traits())

@@ -12,6 +12,7 @@ from smeltery.operators.skew import find_hot_keys, lookup
 from smeltery.operators.typos import one_edit_pairs
 from smeltery.plans.register import (
     KNOWN_STATES,
+    agreed_states,
     cleaned_rows,
     has_known_state,
     has_name,
@@ -53,11 +54,6 @@ def repaired_states(raw: DataFrame) -> DataFrame:
     """
     silver = silver_rows(raw)
     unplaced = materialize(summarize(silver.where(~has_known_state()), MUNICIPIOS.columns, "rows"))
-    agreed = (
-        silver.where(has_known_state() & has_usable_id())
-        .groupBy("municipio_id")
-        .agg(F.when(F.min("state") == F.max("state"), F.min("state")).alias("state_of_id"))
-    )
     evidence = {
         "respelled": letters_and_digits(F.col("state")),
         "swapped": letters_and_digits(F.col("municipio_name")),
@@ -66,7 +62,7 @@ def repaired_states(raw: DataFrame) -> DataFrame:
     holds = {name: state.isin(*KNOWN_STATES) for name, state in evidence.items()}
     found = F.coalesce(*[F.when(holds[name], state) for name, state in evidence.items()])
     hot = find_hot_keys(unplaced.rows, ["municipio_id"], unplaced.count)
-    return lookup(unplaced.rows, agreed, ["municipio_id"], hot=hot).select(
+    return lookup(unplaced.rows, agreed_states(silver), ["municipio_id"], hot=hot).select(
         *MUNICIPIOS.columns,
         F.col("rows").alias("row_count"),
         first_label(holds, "none").alias("repair"),

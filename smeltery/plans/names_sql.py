@@ -1,11 +1,11 @@
 """The results of those jobs in `names` that DuckDB SQL can state."""
 
-from smeltery.plans.register_sql import cleaned, region, silver
+from smeltery.plans.register_sql import cleaned, plain, region, silver
 
 _NAMED = f"""(
     SELECT * FROM {cleaned("municipios_raw")} WHERE municipio_name <> '' AND region <> 'UNKNOWN')"""
 
-_PLAIN_NAME = "nullif(regexp_replace(strip_accents(municipio_name), '[^A-Z0-9]', '', 'g'), '')"
+_PLAIN_NAME = f"nullif({plain('municipio_name')}, '')"
 
 SHARED_NAMES_SQL = f"""
 SELECT municipio_name, count(DISTINCT state)::INTEGER AS state_count,

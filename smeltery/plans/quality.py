@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.datasets import MUNICIPIOS
+from smeltery.datasets import DISTRITOS, MUNICIPIOS, Dataset
+from smeltery.functions.casts import convert
 from smeltery.functions.labels import all_labels
 from smeltery.functions.text import standardize
-from smeltery.operators.cleaning import UNKNOWN
+from smeltery.operators.cleaning import UNKNOWN, require_not_null, trim_columns
 from smeltery.operators.skew import lookup
 from smeltery.plans.refresh import adopt_archive, refresh
 from smeltery.plans.register import (
@@ -103,6 +104,27 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
     )
 
 
+def find_conversion_losses(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """The values that silver turns into null, counted by column and `shape`, with an example.
+
+    A shape has 9 for each run of digits and a for each run of letters, so that the formats that a
+    conversion should learn next stand out: '1.200,5 km' has the shape '9.9,9 a'.
+    """
+    bronze = require_not_null(trim_columns(raw, dataset.columns), dataset.required)
+    lost = [
+        F.when(convert(F.col(name), data_type).isNull(), F.col(name)).alias(name)
+        for name, data_type in dataset.types.items()
+    ]
+    shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}++", "a"), r"\d++", "9")
+    return (
+        bronze.select(F.lit(dataset.name).alias("dataset"), *lost)
+        .unpivot("dataset", None, "column_name", "value")
+        .where(F.isnotnull("value"))
+        .groupBy("dataset", "column_name", shape.alias("shape"))
+        .agg(F.count("*").alias("row_count"), F.min("value").alias("example"))
+    )
+
+
 def find_conflicts(bronze: DataFrame) -> DataFrame:
     """The ids that one load gives to several records, with how many names and states they have.
 
@@ -186,6 +208,13 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(loads, MUNICIPIOS.columns, by=["ingestion_date"])
 
 
+def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which kinds of value silver fails to convert in either dataset, and how many."""
+    municipios = find_conversion_losses(read_input(spark, data_dir, "municipios_raw"), MUNICIPIOS)
+    districts = find_conversion_losses(read_input(spark, data_dir, "distritos_raw"), DISTRITOS)
+    return municipios.union(districts)
+
+
 def conflicting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List ids that a load gives to different places, which inflate gold and break lookups."""
     return find_conflicts(read_input(spark, data_dir, "municipios_loads"))

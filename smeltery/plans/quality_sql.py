@@ -1,6 +1,6 @@
 """The results of the jobs in `quality`, in DuckDB SQL."""
 
-from smeltery.plans.register_sql import cleaned, silver
+from smeltery.plans.register_sql import area, cleaned, day, integer, silver
 
 _WITH_RAW_TEXT = "(SELECT *, municipio_name AS raw_name, state AS raw_state FROM municipios_raw)"
 
@@ -50,6 +50,26 @@ SELECT ingestion_date, column_name, count(*) AS row_count,
        first(cell ORDER BY copies DESC, cell) AS top_value, max(copies) AS top_rows
 FROM cells GROUP BY ingestion_date, column_name"""
 
+CONVERSION_LOSSES_SQL = rf"""
+WITH districts AS (FROM distritos_raw WHERE distrito_id IS NOT NULL),
+lost(dataset, column_name, cell) AS (
+    SELECT 'municipios', 'municipio_id', municipio_id
+    FROM municipios_raw WHERE {integer("municipio_id")} IS NULL
+    UNION ALL SELECT 'distritos', 'distrito_id', distrito_id
+    FROM districts WHERE {integer("distrito_id", "BIGINT")} IS NULL
+    UNION ALL SELECT 'distritos', 'municipio_id', municipio_id
+    FROM districts WHERE {integer("municipio_id")} IS NULL
+    UNION ALL SELECT 'distritos', 'population', population
+    FROM districts WHERE {integer("population")} IS NULL
+    UNION ALL SELECT 'distritos', 'area_km2', area_km2
+    FROM districts WHERE {area("area_km2")} IS NULL
+    UNION ALL SELECT 'distritos', 'created_on', created_on
+    FROM districts WHERE {day("created_on")} IS NULL)
+SELECT dataset, column_name,
+       regexp_replace(regexp_replace(trim(cell, ' '), '\pL+', 'a', 'g'), '\d+', '9', 'g') AS shape,
+       count(*) AS row_count, min(trim(cell, ' ')) AS example
+FROM lost WHERE cell IS NOT NULL GROUP BY ALL"""
+
 CONFLICTING_IDS_SQL = f"""
 SELECT ingestion_date, municipio_id, count(*) AS row_count,
        count(DISTINCT [municipio_name, state]) AS record_variants,

@@ -77,6 +77,15 @@ def records_by_load(bronze: DataFrame) -> DataFrame:
     return smallest_per_period(rows, ["municipio_id"], "ingestion_date", RECORD_ORDER)
 
 
+def agreed_states(silver: DataFrame) -> DataFrame:
+    """Each usable id's `state_of_id`: the known state that its rows have, or null for several."""
+    return (
+        silver.where(has_known_state() & has_usable_id())
+        .groupBy("municipio_id")
+        .agg(F.when(F.min("state") == F.max("state"), F.min("state")).alias("state_of_id"))
+    )
+
+
 def is_valid_change() -> Column:
     """Whether a raw change is an insert, update or delete of an integer id. Never null."""
     has_id = lenient_integer(F.col("municipio_id")).isNotNull()

@@ -13,6 +13,25 @@ def integer(text: str, integer_type: str = "INTEGER") -> str:
                        || regexp_extract({text}, '^[^\d.]*(\d*)', 1) AS {integer_type}) END"""
 
 
+def area(text: str) -> str:
+    """The conversion of a number with a decimal comma or point."""
+    return rf"""
+    CASE WHEN regexp_full_match({text}, ' *\d+([.,]\d+)? *')
+         THEN TRY_CAST(replace({text}, ',', '.') AS DECIMAL(12, 2)) END"""
+
+
+def day(text: str) -> str:
+    """The conversion of a day written dd/mm/yyyy."""
+    return rf"""
+    CASE WHEN regexp_full_match({text}, ' *\d\d/\d\d/\d\d\d\d *') AND {text} NOT LIKE '%/0000%'
+         THEN try_strptime(trim({text}), '%d/%m/%Y')::DATE END"""
+
+
+def plain(capitals: str) -> str:
+    """Upper-case text without its accents, cut down to A-Z and 0-9."""
+    return f"regexp_replace(strip_accents({capitals}), '[^A-Z0-9]', '', 'g')"
+
+
 def standard(text: str) -> str:
     """Trimmed, upper-case text. DuckDB maps case one letter at a time, so 'ß' needs help."""
     return f"upper(replace(trim({text}, ' '), 'ß', 'SS'))"
@@ -87,15 +106,11 @@ FEED_BRONZE = f"""(
            trim(fields[3], ' ') AS state, DATE '2024-01-15' AS ingestion_date
     FROM {SPLIT_LINES} WHERE is_record)"""
 
-SILVER_DISTRICTS = rf"""(
+SILVER_DISTRICTS = f"""(
     SELECT {integer("d.distrito_id", "BIGINT")} AS distrito_id,
            {standard("d.distrito_name")} AS distrito_name,
            {integer("d.municipio_id")} AS municipio_id,
            {integer("d.population")} AS population,
-           CASE WHEN regexp_full_match(d.area_km2, ' *\d+([.,]\d+)? *')
-                THEN TRY_CAST(replace(d.area_km2, ',', '.') AS DECIMAL(12, 2)) END AS area_km2,
-           CASE WHEN regexp_full_match(d.created_on, ' *\d\d/\d\d/\d\d\d\d *')
-                 AND d.created_on NOT LIKE '%/0000%'
-                THEN try_strptime(trim(d.created_on), '%d/%m/%Y')::DATE END AS created_on,
+           {area("d.area_km2")} AS area_km2, {day("d.created_on")} AS created_on,
            DATE '2024-01-15' AS ingestion_date
     FROM distritos_raw d WHERE d.distrito_id IS NOT NULL)"""

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from smeltery.sources.feeds import text_schema
 from smeltery.sources.inputs import read_input
 from smeltery.warehouse import Warehouse, scratch_warehouse
 
+EXPORTS_BRONZE = "bronze.municipios_exports"
 EVOLVING_BRONZE = "bronze.exports"
 
 EXPORT_ORDER = ("exported_at", "export_id")
@@ -35,15 +36,19 @@ _TYPES_HELD = {
 }
 
 
-def export_records(files: DataFrame) -> DataFrame:
-    """The files' records with the municipality columns, matched by name and trimmed."""
-    values = {name: F.trim(field(F.lit(name))) for name in MUNICIPIOS.columns}
+def export_records(files: DataFrame, sources: Mapping[str, Column] | None = None) -> DataFrame:
+    """The files' records with the municipality columns, matched by name and trimmed.
+
+    `sources` gives the header name to look for, file by file, where it isn't the column's own.
+    """
+    names = {name: F.lit(name) for name in MUNICIPIOS.columns} | dict(sources or {})
+    values = {name: F.trim(field(source)) for name, source in names.items()}
     return read_records(files).where(F.col("record_no") > 0).withColumns(values)
 
 
-def exports_to_bronze(files: DataFrame) -> DataFrame:
+def exports_to_bronze(files: DataFrame, sources: Mapping[str, Column] | None = None) -> DataFrame:
     """The files' records in the bronze layout, numbered within and dated by their export."""
-    return export_records(files).select(
+    return export_records(files, sources).select(
         "export_id",
         F.col("record_no").cast("bigint"),
         *MUNICIPIOS.columns,
@@ -194,7 +199,7 @@ def ingest_headed_exports(
     """Load files with headers, whatever their separator, encoding and column order, into bronze."""
     warehouse = warehouse or scratch_warehouse(spark)
     bronze = exports_to_bronze(read_input(spark, data_dir, "export_files"))
-    return warehouse.publish_and_read(bronze, "bronze.municipios_exports")
+    return warehouse.publish_and_read(bronze, EXPORTS_BRONZE)
 
 
 def evolve_bronze_schema(

@@ -55,6 +55,12 @@ def parse_line(text: Column, columns: Sequence[str]) -> Column:
     return F.from_csv(text, text_schema(columns).simpleString(), DIALECT)
 
 
+def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of stored feed lines, for a job that has no need to land them as files first."""
+    filled = with_line_text(lines).where(~is_blank(F.col("text")))
+    return filled.select(F.inline(F.array(parse_line(F.col("text"), columns))))
+
+
 def with_line_text(lines: DataFrame) -> DataFrame:
     """Add `text` to stored feed lines (`file_id`, `line_no`, `line`): the record that each holds.
 

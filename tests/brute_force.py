@@ -55,7 +55,7 @@ def parse_exports(files: list[tuple]) -> list[Export]:
     for export_id, sender, exported_at, charset, delimiter, content in files:
         text = content.decode("latin-1" if charset == "ISO-8859-1" else "utf-8-sig", "replace")
         filled = [line.removesuffix("\r") for line in text.split("\n") if line.strip(whitespace)]
-        lines = [_split(line, delimiter or ";") for line in filled]
+        lines = [split_line(line, delimiter or ";") for line in filled]
         header = [name.strip(" ").lower() for name in lines[0]] if lines else []
         columns = [name for name in dict.fromkeys(header) if name]
         records = [
@@ -66,7 +66,7 @@ def parse_exports(files: list[tuple]) -> list[Export]:
     return sorted(exports, key=lambda export: (export.exported_at, export.export_id))
 
 
-def _split(line: str, delimiter: str) -> list[str]:
+def split_line(line: str, delimiter: str) -> list[str]:
     fields = next(csv.reader([line.replace(delimiter, "\x1f")], delimiter="\x1f"))
     return [field.replace("\x1f", delimiter) for field in fields]
 

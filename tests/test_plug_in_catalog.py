@@ -12,6 +12,7 @@ from tests.support import assert_matches_sql, bag, stated_result
 STORING_JOBS = [
     "refresh_feed_to_gold",
     "silver_clean",
+    "refresh_new_loads",
     "quality_gate_publish",
     "reload_one_date",
     "cdc_merge_silver",
