@@ -1,11 +1,13 @@
 """Keeping tasks even: finding keys with too many rows for one, and joining in spite of them."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery import settings
+from smeltery.sources.folders import Folder
 
 HotKeys = tuple[int, ...]
 """The 64-bit hashes of the hot keys. They decide where rows go, never what a job returns."""
@@ -15,11 +17,18 @@ _MOST_HOT_KEYS = 10_000
 _PROBES_PER_HOT_KEY = 1_000
 _MOST_SALTS = 4_096
 
+# The usual size of a Parquet row group, which no scan divides further.
+_BYTES_PER_SCAN_TASK = 128 << 20
+
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out scanned rows ahead of costly work, if their files are too few to busy every core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    """Deal out scanned rows ahead of costly work, if their files can't keep every core busy."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    size = sum(Folder(spark, unquote(path)).count_bytes() for path in files)
+    return rows.repartition(cores) if size < cores * _BYTES_PER_SCAN_TASK else rows
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:

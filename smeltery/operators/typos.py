@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from smeltery.sources.scratch import materialize
 
+# The number of code points that are hashed together.
+_BLOCK = 64
+
 
 def one_edit_pairs(rows: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
     """All pairs of rows, as structs `a` and `b`, that agree `within` and are one edit apart.
@@ -35,7 +38,8 @@ def one_edit_pairs(rows: DataFrame, text: str, within: Sequence[str]) -> DataFra
     )
 
     def side(entries: DataFrame, edits: Column, name: str) -> DataFrame:
-        keys = ["group", _remainder().alias("remainder"), F.explode(edits).alias("edit")]
+        remainder = _without(F.col("word"), cut).alias("remainder")
+        keys = ["group", remainder, F.explode(edits).alias("edit")]
         return entries.select(*keys, F.col("row").alias(name))
 
     one, other = F.col("one"), F.col("other")
@@ -62,8 +66,7 @@ def _cuts_with_shared_remainder(entries: DataFrame) -> DataFrame:
     stored = materialize(entries.withColumn("id", F.xxhash64("group", "word"))).rows
     sharing = Window.partitionBy("remainder")
     return (
-        stored.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("word"))))
-        .select("id", "cut", F.xxhash64("group", _remainder()).alias("remainder"))
+        _hash_remainders(stored)
         .withColumn("is_shared", F.min("id").over(sharing) != F.max("id").over(sharing))
         .where("is_shared")
         .hint("merge")
@@ -72,9 +75,45 @@ def _cuts_with_shared_remainder(entries: DataFrame) -> DataFrame:
     )
 
 
-def _remainder() -> Column:
-    """The `word` without the code point at place `cut`, from 1; the whole word for place 0."""
-    return F.concat(F.left("word", F.col("cut") - 1), F.substr("word", F.col("cut") + 1))
+def _hash_remainders(entries: DataFrame) -> DataFrame:
+    """Each entry's `id` with every `cut`, 0 included, and the hash of the `remainder`.
+
+    Hashing each remainder whole would take time in the square of a word's length. So a text's hash
+    combines those of its blocks. A cut leaves the blocks before its own as they are and shifts
+    those after it by one, wherever in the block it falls; only that block is hashed for each cut.
+    """
+    word, block, piece, place = map(F.col, ["word", "block", "piece", "place"])
+    before, after = F.slice("own", 1, block), F.slice("shifted", block + 2, F.size("own"))
+    around = F.aggregate(F.concat(before, after), F.xxhash64("group"), lambda a, b: a.bitwiseXOR(b))
+    hashes = {"own": _hash_blocks(word), "shifted": _hash_blocks(F.substr(word, F.lit(2)))}
+    # One more block, behind the end, has nothing to cut and so stands for the whole word.
+    blocks = (
+        entries.withColumns(hashes)
+        .withColumn("block", F.explode_outer(F.sequence(F.lit(0), F.size("own"))))
+        .withColumn("piece", F.substr(word, block * _BLOCK + 1, F.lit(_BLOCK + 1)))
+        .select("id", block, piece, around.alias("around"))
+    )
+    places = F.sequence(*[F.least(F.length(piece), F.lit(end)) for end in (1, _BLOCK)])
+    return blocks.withColumn("place", F.explode_outer(places)).select(
+        "id",
+        F.when(place > 0, block * _BLOCK + place).otherwise(0).alias("cut"),
+        F.col("around").bitwiseXOR(_hash_block(_without(piece, place), block)).alias("remainder"),
+    )
+
+
+def _hash_blocks(text: Column) -> Column:
+    cut_up = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+    blocks = F.when(F.octet_length(text) <= _BLOCK, F.array(text)).otherwise(cut_up)
+    return F.transform(F.array_remove(blocks, ""), _hash_block)
+
+
+def _hash_block(text: Column, number: Column) -> Column:
+    return F.when(text != "", F.xxhash64(number, text)).otherwise(0)
+
+
+def _without(text: Column, place: Column) -> Column:
+    """The text without the code point at a place, from 1; the whole text for place 0."""
+    return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
 
 
 def _edit(kind: str, *details: Column) -> Column:

@@ -52,6 +52,11 @@ class Folder:
         files, path = self._open()
         return files.getContentSummary(path).getFileCount()
 
+    def count_bytes(self) -> int:
+        """The size of all that is stored at this path."""
+        files, path = self._open()
+        return files.getContentSummary(path).getLength()
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder. The target must not exist yet."""
         files, path = self._open()

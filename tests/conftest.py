@@ -22,8 +22,9 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        # The tests run many plans once each, on few rows, so deeper compilation never pays off.
+        # The tests run many plans on few rows, so their time goes into compiling code.
         .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -9,10 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from smeltery import settings
-from smeltery.operators import ordering
+from smeltery.operators import ordering, typos
 from smeltery.operators.graphs import connected_components, follow_links
 from smeltery.operators.grouping import largest_per_key, smallest_per_key, smallest_per_period
-from smeltery.operators.skew import find_hot_keys, is_hot, lookup
+from smeltery.operators.skew import find_hot_keys, is_hot, lookup, use_all_cores
 from smeltery.operators.typos import one_edit_pairs
 from tests.brute_force import one_edit_apart
 from tests.support import bag, frame, plan_of
@@ -43,6 +43,14 @@ def test_best_row_per_key_takes_its_values_from_one_row(spark):
     assert bag(largest_per_key(rows, ["key"], ["x"])) == bag([(1, "c", 0), *alone])
 
 
+def test_a_scan_is_dealt_out_only_if_its_files_would_leave_cores_idle(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files in {1, cores}:
+        path = str(tmp_path / f"{files} files")
+        spark.range(cores, numPartitions=files).write.parquet(path)
+        assert ("Exchange" in plan_of(use_all_cores(spark.read.parquet(path)))) == (files < cores)
+
+
 def test_only_keys_above_the_threshold_are_hot(skewed):
     hot = find_hot_keys(skewed, ["key"])
     assert bag(skewed.where(is_hot(["key"], hot)).select("key").distinct()) == bag([(0,)])
@@ -172,7 +180,9 @@ def test_components_equal_those_found_by_merging_sets(spark, either_scale):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(sets.values())))
 
 
-def test_one_edit_pairs_equal_those_among_all_pairs(spark):
+@pytest.mark.parametrize("block", [1, 2, 3, typos._BLOCK])
+def test_one_edit_pairs_equal_those_among_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(typos, "_BLOCK", block)
     words = ["".join(letters) for size in range(5) for letters in product("aã😀", repeat=size)]
     long = "xy" * 40
     rows = [("dense", word) for word in words]
@@ -186,8 +196,9 @@ def test_one_edit_pairs_equal_those_among_all_pairs(spark):
     assert bag(pairs) == bag(expected)
 
 
-def test_an_edit_at_the_end_of_a_very_long_text_is_found(spark):
-    text = "".join(Random(9).choices("abcdé ", k=6000))
+@pytest.mark.parametrize("length", [6000, 100_000])
+def test_an_edit_at_the_end_of_a_very_long_text_is_found(spark, length):
+    text = "".join(Random(9).choices("abcdé ", k=length))
     rows = frame(spark, "kind int, word string", [(1, text + end) for end in ("xy", "yx", "zz")])
     pairs = one_edit_pairs(rows, "word", ["kind"]).collect()
     assert [(pair.a.word[-2:], pair.b.word[-2:]) for pair in pairs] == [("xy", "yx")]
