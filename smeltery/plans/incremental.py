@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from smeltery.datasets import MUNICIPIOS, Dataset
 from smeltery.operators.grouping import summarize
-from smeltery.plans.layers import to_silver
+from smeltery.plans.layers import gold_order, to_silver
 from smeltery.plans.refresh import adopt_archive, read_gold
 from smeltery.plans.register import LoadCalendar
 from smeltery.warehouse import Warehouse, scratch_warehouse
@@ -35,7 +35,7 @@ def catch_up(warehouse: Warehouse, dataset: Dataset, redo: Collection[date] = ()
     removed. Other loads stay counted when they expire from bronze.
 
     A load is done once its counts are stored, and every step replaces what an earlier attempt left,
-    so a run that stops anywhere is finished by the next. Returns the dates that were taken.
+    so a run that stops anywhere is simply repeated. Returns the dates that were taken.
     """
     bronze = warehouse.read(dataset.bronze_table)
     silver_table, counts_table = by_load(dataset.silver_table), by_load(dataset.gold_table)
@@ -60,10 +60,11 @@ def catch_up(warehouse: Warehouse, dataset: Dataset, redo: Collection[date] = ()
 
 
 def _add_up(counts: DataFrame, dataset: Dataset) -> DataFrame:
-    return counts.groupBy(*dataset.summary_keys).agg(
+    totals = counts.groupBy(*dataset.summary_keys).agg(
         F.sum(dataset.count_column).alias(dataset.count_column),
         F.max(_LOAD).alias("reference_ingestion_date"),
     )
+    return totals.sortWithinPartitions(gold_order(dataset))
 
 
 def refresh_new_loads(
