@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.datasets import MUNICIPIOS
-from smeltery.functions.delimited import literal_pattern, split_fields
+from smeltery.functions.delimited import count_fields, literal_pattern, split_fields
 from smeltery.operators.grouping import smallest_per_key
 from smeltery.operators.skew import find_hot_keys, lookup
-from smeltery.plans.deliveries import USUAL_DELIMITERS, inspect_lines
+from smeltery.plans.deliveries import USUAL_DELIMITERS
 from smeltery.plans.register import (
     agreed_states,
     has_known_state,
@@ -19,7 +19,7 @@ from smeltery.plans.register import (
     identified_rows,
     silver_rows,
 )
-from smeltery.sources.feeds import DELIMITER
+from smeltery.sources.feeds import DELIMITER, filled_lines
 from smeltery.sources.inputs import read_input
 from smeltery.sources.scratch import materialize
 
@@ -37,8 +37,7 @@ def salvage_lines(lines: DataFrame, delivery: DataFrame) -> DataFrame:
     * ``split_name``: the name holds a delimiter and lacks its quotes.
     * ``missing_state``: there are two fields, and an earlier `delivery` has one state for the id.
     """
-    is_misfit = F.col("is_record") & (F.col("field_count") != _WIDTH)
-    misfits = inspect_lines(lines).where(is_misfit).select(*_LINE, "text")
+    misfits = filled_lines(lines).where(count_fields(F.col("text"), DELIMITER) != _WIDTH)
     readings = materialize(_plausible_readings(misfits))
     hot = find_hot_keys(readings.rows, ["municipio_id"], readings.count)
     believed = (

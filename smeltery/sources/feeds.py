@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from smeltery.functions.delimited import drop_carriage_return, is_blank
 from smeltery.functions.text import BYTE_ORDER_MARK, NONCHARACTER
+from smeltery.operators.cleaning import with_column_once
 from smeltery.operators.skew import lookup
 from smeltery.sources.scratch import scratch_folder
 
@@ -57,8 +58,13 @@ def parse_line(text: Column, columns: Sequence[str]) -> Column:
 
 def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of stored feed lines, for a job that has no need to land them as files first."""
-    filled = with_line_text(lines).where(~is_blank(F.col("text")))
-    return filled.select(F.inline(F.array(parse_line(F.col("text"), columns))))
+    return filled_lines(lines).select(F.inline(F.array(parse_line(F.col("text"), columns))))
+
+
+def filled_lines(lines: DataFrame) -> DataFrame:
+    """The stored feed lines that aren't blank, with their `text` as `with_line_text` gives it."""
+    text = F.col("text")
+    return with_column_once(with_line_text(lines), "text", text).where(~is_blank(text))
 
 
 def with_line_text(lines: DataFrame) -> DataFrame:

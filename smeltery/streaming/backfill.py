@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery import settings
-from smeltery.functions.delimited import is_blank
-from smeltery.sources.feeds import DELIMITER, with_line_text
+from smeltery.sources.feeds import DELIMITER, filled_lines
 from smeltery.sources.folders import OwnFolder
 from smeltery.sources.scratch import scratch_folder, write_parquet
 from smeltery.streaming.landing import Landing
@@ -51,9 +50,8 @@ def backfill_feed(
     spark = lines.sparkSession
     waiting = scratch_folder(spark, "waiting")
     wave = F.pmod(F.hash("file_id"), F.lit(_WAVES)).alias("wave")
-    records = with_line_text(lines).where(~is_blank(F.col("text")))
-    bundled = records.select(wave, F.concat_ws(DELIMITER, "file_id", "text").alias("line"))
-    bundled.write.partitionBy("wave").text(waiting.path)
+    bundled = F.concat_ws(DELIMITER, "file_id", "text").alias("line")
+    filled_lines(lines).select(wave, bundled).write.partitionBy("wave").text(waiting.path)
     run = StreamRun(warehouse, scratch_folder(spark, "progress").path)
     _land_in_waves(waiting, lambda landing: job(landing.read_bundles(spark, columns), run))
 
