@@ -92,13 +92,27 @@ class FolderWarehouse(Warehouse):
     def leftovers(self, table: str, keep: Iterable[str] = ()) -> list[str]:
         """The table's data folders that hold neither its current rows nor a path in `keep`.
 
-        They are safe to delete once no reader and no writer of the table is running.
+        A dropped or replaced partition is listed even while others of the same write are in use.
+        The folders are safe to delete once no reader and no writer of the table is running.
         """
-        name, home = self.qualified(table), self.home(table)
-        needed = [*keep, self._details(name)["location"], *self._partition_paths(table).values()]
-        used = {step for path in needed for step in path.split("/")}
-        written = (each for each in home.names() if each.startswith(_DATA))
-        return [home.child(each).path for each in written if each not in used]
+        home, details = self.home(table), self._details(self.qualified(table))
+        holding_rows = [*keep, *self._partition_paths(table).values()]
+        if not details.get("partition_columns"):
+            holding_rows.append(details["location"])
+        # Each write has a unique name, so paths are compared by their ends, whatever their roots.
+        endings = {tuple(path.rstrip("/").split("/")[-2:]) for path in holding_rows}
+        used_whole = {ending[-1] for ending in endings}
+        used = {step for path in (*holding_rows, details["location"]) for step in path.split("/")}
+
+        unused = []
+        for name in (each for each in home.names() if each.startswith(_DATA)):
+            folder = home.child(name)
+            if name not in used:
+                unused.append(folder)
+            elif name not in used_whole:
+                parts = (part for part in folder.names() if (name, part) not in endings)
+                unused += map(folder.child, parts)
+        return [folder.path for folder in unused]
 
     def home(self, table: str) -> Folder:
         """The folder that holds all that is written for a table. Creates a missing namespace."""

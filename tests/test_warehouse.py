@@ -197,11 +197,32 @@ def test_leftovers_are_the_folders_that_no_partition_uses(spark, warehouse):
     (replaced,) = folders()
     assert warehouse.leftovers(TABLE) == []
     warehouse.publish(numbers(spark, 6), TABLE, partition_by="part")
-    warehouse.replace_partitions(numbers(spark, 1), TABLE, "part", [0])
-    assert len(folders()) == 3
+    (partitioned,) = folders() - {replaced}
     assert list(map(local_path, warehouse.leftovers(TABLE))) == [replaced]
     assert warehouse.leftovers(TABLE, keep=[str(replaced)]) == []
 
+    warehouse.replace_partitions(numbers(spark, 1), TABLE, "part", [0])
+    warehouse.drop_partitions(TABLE, "part", [1])
+    assert len(folders()) == 3
+    unused = [replaced, partitioned / "part=0", partitioned / "part=1"]
+    assert sorted(map(local_path, warehouse.leftovers(TABLE))) == sorted(unused)
+    assert warehouse.leftovers(TABLE, keep=[str(replaced), f"{partitioned}/"]) == []
+
+
+@pytest.mark.parametrize("written", ["in_turn", "by_appends", "by_partitioned_appends"])
+def test_every_file_is_either_in_use_or_left_over(spark, warehouse, written):
+    rows = numbers(spark, 6)
+    if written == "in_turn":
+        list(warehouse.publish_in_turn(rows, TABLE, "part", [0, 1, 2]))
+    else:
+        warehouse.create_if_missing(TABLE, rows.schema, None if written == "by_appends" else "part")
+        warehouse.append(rows, TABLE)
+    listed = map(local_path, warehouse.leftovers(TABLE))
+    left_over = {path for folder in listed for path in folder.rglob("*.parquet")}
+    in_use = set(map(local_path, warehouse.read(TABLE).inputFiles()))
+    assert in_use and left_over == data_files(warehouse, TABLE) - in_use
+    assert bool(warehouse.leftovers(TABLE)) == (written == "in_turn")
+
 
 def test_another_catalog_gets_its_own_table_format(spark):
     assert isinstance(open_warehouse(spark), FolderWarehouse)
