@@ -4,13 +4,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.llm.corpus import read_corpus, read_documents
+from smeltery.llm.decontamination import mark_contamination
+from smeltery.llm.embedding_dedup import find_similar_vectors
 from smeltery.llm.language_id import fit_language_tagger, identify_languages
+from smeltery.llm.minhash import Similarity
 from smeltery.llm.mixing import count_words, mix_sources
+from smeltery.llm.near_dedup import find_near_duplicates
 from smeltery.llm.secrets import KNOWN_FORMS, scan_secrets
 from smeltery.llm.token_files import read_token_files, write_token_files
+from smeltery.llm.toxicity import fit_toxicity_model, score_toxicity
 from smeltery.sources.scratch import materialize, scratch_folder
 
 END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.7
+
+
+def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings of equal label and a cosine of 0.93 or more, and keep one of each group."""
+    return find_similar_vectors(read_corpus(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds a benchmark item, verbatim or with other values."""
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    return mark_contamination(read_documents(spark, data_dir), benchmark)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents that share 80% of their pairs of words, and keep one of each group."""
+    similarity = Similarity(shingle_words=2, threshold=0.8)
+    return find_near_duplicates(read_documents(spark, data_dir), similarity)
 
 
 def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +94,15 @@ def draw_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity with a model that has not seen a held-out third's labels."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, folds=3)
+    model = fit_toxicity_model(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
