@@ -7,6 +7,7 @@ from smeltery.llm.corpus import read_corpus, read_documents
 from smeltery.llm.decontamination import mark_contamination
 from smeltery.llm.embedding_dedup import find_similar_vectors
 from smeltery.llm.language_id import fit_language_tagger, identify_languages
+from smeltery.llm.language_model import train_and_score
 from smeltery.llm.minhash import Similarity
 from smeltery.llm.mixing import count_words, mix_sources
 from smeltery.llm.near_dedup import find_near_duplicates
@@ -48,6 +49,16 @@ def pack_and_verify(docs: DataFrame, path: str | None = None) -> DataFrame:
     return read_token_files(docs.sparkSession, path, with_ids=False)
 
 
+def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model of all but a held-out seventh of them."""
+    held_out, path = _in_fold(2, folds=7), scratch_folder(spark, "trigrams").path
+    model, scores = train_and_score(read_documents(spark, data_dir), ~held_out, path)
+    learned = F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", learned, "base_score", "score"
+    )
+
+
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that has not seen a held-out fifth of them."""
     held_out = _in_fold(0, folds=5)
