@@ -132,17 +132,18 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Stored:
 def _consistency(replaced: Column) -> Column:
     """The share of the distinct replacements that contradict no other; 1 if there are none.
 
-    One name or unit must not turn into two, nor two into one. Numbers can be equal by chance, so
-    they may merge, and a split counts half.
+    One name or unit must not turn into two, nor two into one, however many numbers stand around
+    them. Numbers can be equal by chance, so they may merge, and a split counts half.
     """
 
-    def repeats(pairs: Column, side: str) -> Column:
-        return F.size(pairs) - F.size(F.array_distinct(pairs[side]))
+    def repeated_share(pairs: Column, side: str, among: Column) -> Column:
+        repeats = F.size(pairs) - F.size(F.array_distinct(pairs[side]))
+        return repeats / F.greatest(F.size(among), F.lit(1))
 
     numbers = F.filter(replaced, lambda pair: pair["old"] < 0)
-    others = F.filter(replaced, lambda pair: pair["old"] >= 0)
-    conflicts = repeats(others, "old") + repeats(others, "new") + repeats(numbers, "old") / 2
-    return F.greatest(1 - conflicts / F.greatest(F.size(replaced), F.lit(1)), F.lit(0.0))
+    words = F.filter(replaced, lambda pair: pair["old"] >= 0)
+    conflicts = repeated_share(words, "old", words) + repeated_share(words, "new", words)
+    return F.greatest(1 - conflicts - repeated_share(numbers, "old", replaced) / 2, F.lit(0.0))
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:

@@ -26,7 +26,7 @@ from smeltery.llm.arrays import (
     text_slices,
 )
 from smeltery.llm.corpus import ids_and_texts, lot, with_verdicts
-from smeltery.llm.words import Words, find_words, hash_words
+from smeltery.llm.words import Words, find_words
 from smeltery.sources.scratch import materialize
 
 UNDETERMINED = "und"
