@@ -15,7 +15,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.arrays import matrix_column, row_numbers, run_offsets, text_slices
+from smeltery.llm.arrays import matrix_column, row_numbers, text_slices
 from smeltery.llm.corpus import ids_and_texts, lookup_stored, lot
 from smeltery.llm.groups import Batches
 from smeltery.llm.minhash import shingle_sets
@@ -141,19 +141,25 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, size: int, seed: int) -
 
 
 def _learn_lexicons(examples: DataFrame, size: int) -> list[Lexicon]:
-    """A lexicon without each fold, and last the one from all folds."""
+    """A lexicon without each fold, and last the one from all folds.
+
+    A term's weight is the toxic share of its uses. Each different word of a text is one use, so a
+    stem gains by its inflections, but no word by being repeated.
+    """
     cells = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(_FOLDS)]
 
-    def count_texts(batches: Batches) -> Batches:
+    def count_uses(batches: Batches) -> Batches:
         for rows in text_slices(batches, 1 << 20):
             words, plain = read_words(rows["text"])
             terms, codes = np.unique(terms_of(plain), return_inverse=True)
-            keys = codes[words.codes] * len(rows) + row_numbers(words.offsets)[:, None]
-            keys = np.sort(keys, axis=None)
-            term, text = np.divmod(keys[run_offsets(keys)[:-1]], len(rows))
-            cell = rows["label"].to_numpy() * _FOLDS + rows["fold"].to_numpy()
+            uses = pa.array(row_numbers(words.offsets) * len(plain) + words.codes).unique()
+            text, word = np.divmod(uses.to_numpy(), max(len(plain), 1))
+            cell = (rows["label"].to_numpy() * _FOLDS + rows["fold"].to_numpy())[text]
             counts = np.zeros((len(cells), len(terms)), np.int32)
-            np.add.at(counts.ravel(), cell[text] * len(terms) + term, np.int32(1))
+            for place, used in enumerate(codes[word].T):
+                # A word stands in for the stems that it is too short to have.
+                is_own = (used != codes[word, 0]) | (place == 0)
+                np.add.at(counts.ravel(), (cell * len(terms) + used)[is_own], np.int32(1))
             yield pa.record_batch([terms, *counts], ["term", *cells])
 
     def weight(left_out: int) -> str:
@@ -164,7 +170,7 @@ def _learn_lexicons(examples: DataFrame, size: int) -> list[Lexicon]:
         return f"({toxic}) / ({toxic} + {clean} + {_CLEAN_PRIOR}) AS without_{left_out}"
 
     weighed = (
-        examples.mapInArrow(count_texts, "term bigint, " + ", ".join(f"{c} int" for c in cells))
+        examples.mapInArrow(count_uses, "term bigint, " + ", ".join(f"{c} int" for c in cells))
         .groupBy("term")
         .agg(*[F.sum(cell).alias(cell) for cell in cells])
         .selectExpr("term", *map(weight, range(_FOLDS + 1)))
