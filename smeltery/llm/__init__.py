@@ -1,7 +1,7 @@
 """Operators that turn a crawl into training data for language models.
 
-They work on documents with an integer ``doc_id`` and a ``text``. Nothing else in the library imports
-this subpackage.
+They work on documents with an integer ``doc_id`` and a ``text``. Nothing else in the library
+imports this subpackage.
 """
 
 import sys

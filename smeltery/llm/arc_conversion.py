@@ -86,9 +86,13 @@ def _find_revisits(archives: DataFrame, least_bytes: int, precedence: Column) ->
                     "digest": hashlib.sha256(payload).digest(),
                 }
 
-    schema = "path string, offset bigint, url string, date string, http_headers string, digest binary"
+    scanned = scan_archives(
+        archives,
+        captures_of,
+        "path string, offset bigint, url string, date string, http_headers string, digest binary",
+    )
     capture = F.struct(precedence.alias("rank"), "path", "offset", "url", "date").alias("capture")
-    captures = materialize(scan_archives(archives, captures_of, schema).select("digest", capture)).rows
+    captures = materialize(scanned.select("digest", capture)).rows
     originals = materialize(
         captures.groupBy("digest")
         .agg(F.min("capture").dropFields("rank").alias("original"), F.count("*").alias("copies"))

@@ -91,7 +91,7 @@ def text_slices(
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Recut batches sorted by integer `keys` so that no group spans two; gives group offsets too."""
+    """Recut batches sorted by integer `keys` so that no group spans two, with group offsets."""
     unfinished = []
     for batch in filter(len, batches):
         batch = pa.concat_batches([*unfinished, batch])

@@ -48,7 +48,9 @@ class LeakRule:
             raise ValueError("least_words must lie between 1 and the window")
 
 
-def find_occurrences(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def find_occurrences(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """A row for each place where a document shares windows with an item (``item_id``, ``text``).
 
     It has ``doc_id``, ``item_id``, the ``first_token`` in the document, the item's ``coverage``,
@@ -126,7 +128,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Stored:
     leaks = find_occurrences(docs, benchmark, rule).where(F.isnotnull("leak"))
     best = F.min(F.struct(-F.col("coverage"), "item_id", "leak", "coverage")).alias("best")
     items = F.count_distinct(F.struct("item_id")).alias("n_items")
-    return materialize(leaks.groupBy("doc_id").agg(items, best).select("doc_id", "n_items", "best.*"))
+    per_document = leaks.groupBy("doc_id").agg(items, best)
+    return materialize(per_document.select("doc_id", "n_items", "best.*"))
 
 
 def _consistency(replaced: Column) -> Column:
@@ -152,13 +155,12 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     def cut(batches: Batches) -> Batches:
         for rows in text_slices(batches):
             for reading in (*readings(rows["text"]), *readings(pc.utf8_lower(rows["text"]))):
-                sized = pc.make_struct(
-                    rows["item_id"], np.diff(reading.offsets), field_names=["item_id", "item_tokens"]
-                )
+                fields = [rows["item_id"], np.diff(reading.offsets)]
+                sized = pa.StructArray.from_arrays(fields, ["item_id", "item_tokens"])
                 for width in range(rule.least_words, rule.window + 1):
                     hashes = reading.hashes(width)
-                    everywhere = width == rule.window
-                    starts = np.arange(len(hashes)) if everywhere else reading.texts_of_length(width)
+                    is_short = width < rule.window
+                    starts = reading.texts_of_length(width) if is_short else np.arange(len(hashes))
                     yield reading.describe(sized, starts, hashes, width, rule.least_words)
 
     schema = _WINDOWS.format("struct<item_id: bigint, item_tokens: bigint>")
@@ -191,7 +193,7 @@ def _matching_windows(texts: DataFrame, items: Stored, rule: LeakRule) -> DataFr
 
 
 def _bloom_filter(items: Stored) -> np.ndarray:
-    """A filter of 16 MB at most. A huge benchmark makes it let more through, but never too little."""
+    """A filter of 16 MB at most. A huge benchmark makes it let more through, never too little."""
     size = min(1 << (8 * items.count).bit_length(), _MOST_FILTER_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(window, {n}) & 63))" for n in _FILTER_SHIFTS)
     words = items.rows.groupBy(F.col("window").bitwiseAND(size - 1)).agg(F.bit_or(F.expr(bits)))

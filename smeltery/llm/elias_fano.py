@@ -12,7 +12,7 @@ _WIDEST_LOW = 56
 
 
 def encode(values: np.ndarray) -> np.ndarray:
-    """The 64-bit words of a sequence: its length, the width of the low bits, and both bit arrays."""
+    """The 64-bit words of a sequence: its length, the width of the low bits and both bit arrays."""
     values, count = values.astype(np.uint64), len(values)
     largest = int(values[-1]) if count else 0
     width = min(max((largest // max(count, 1)).bit_length() - 1, 0), _WIDEST_LOW)

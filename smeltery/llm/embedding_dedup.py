@@ -1,6 +1,6 @@
 """Groups of near-duplicate embeddings, by multi-probe hashing to the E8 lattice.
 
-1. Equal vectors go on as one, which is hashed to its own cell and a few neighbouring ones per table.
+1. Equal vectors go on as one, which is hashed to its own cell and a few next to it in each table.
 2. Only keys and ids are shuffled to find the cells in which vectors meet. The first resident of a
    cell is its leader, and the cells of one leader are one group, so a vector travels once per
    leader, and not at all if it meets no other.
@@ -56,7 +56,8 @@ def find_similar_vectors(
     [largest] = distinct.rows.groupBy("label").count().agg(F.max("count")).first()
     hashing = LatticeHash.tuned(threshold, miss_probability, largest or 0, probes)
     hashed = materialize(_hash(distinct.rows, hashing))
-    members = lookup_stored(hashed.rows, _find_groups(hashed.rows, probes, stripe_vectors), "member")
+    groups = _find_groups(hashed.rows, probes, stripe_vectors)
+    members = lookup_stored(hashed.rows, groups, "member")
     tiles = deal_to_tiles(
         members.select("*", F.inline("groups")).drop("groups"),
         "member",
@@ -134,7 +135,7 @@ def _hash(distinct: DataFrame, hashing: LatticeHash) -> DataFrame:
 
 
 def _find_groups(hashed: DataFrame, probes: int, stripe_vectors: int) -> Stored:
-    """Each vector that meets another, with its ``groups`` and the tables in which it resides there."""
+    """Each vector that meets another, with its ``groups`` and in which tables it resides there."""
     slot = F.col("slot")
     visits = hashed.select("member", F.posexplode("cells").alias("slot", "cell")).withColumn(
         "home_table", F.when(slot % (probes + 1) == 0, (slot / (probes + 1)).cast("int"))
@@ -167,7 +168,7 @@ def _find_groups(hashed: DataFrame, probes: int, stripe_vectors: int) -> Stored:
 
 
 def _verify(tiles: DataFrame, tables: int, threshold: float) -> DataFrame:
-    """For each linked ``member`` of a tile, its ``links`` there and an edge that stands for them."""
+    """For each linked ``member`` of a tile, its ``links`` there and one edge to stand for them."""
 
     def verify(batches: Batches) -> Batches:
         for batch, offsets in whole_groups(batches, ["leader", "tile"]):

@@ -72,7 +72,7 @@ def deal_to_tiles(members: DataFrame, member: str, asks: Column, answers: Column
 
 
 def smallest_reachable(edges: DataFrame) -> Stored:
-    """Each ``node`` of undirected edges (`a`, `b`) with the smallest it reaches: ``component_id``."""
+    """Each ``node`` of undirected edges (`a`, `b`), and the least it reaches: ``component_id``."""
     labels = connected_components(edges)
     smallest = materialize(labels.groupBy("component").agg(F.min("node").alias("component_id")))
     return materialize(lookup_stored(labels, smallest, "component").select("node", "component_id"))

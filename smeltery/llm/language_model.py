@@ -207,7 +207,7 @@ def _score(chunks: Chunks, model: TrigramModel) -> DataFrame:
 
 
 class _Questions:
-    """What a chunk asks of the shards, and in which order. It is worked out again for the answers."""
+    """What a chunk asks of the shards, in order. It is worked out again for the answers."""
 
     def __init__(self, arrays: dict, shards: int) -> None:
         ids = from_varints(arrays["ids"])
@@ -220,12 +220,16 @@ class _Questions:
         self.word_order = np.argsort(self.keepers, kind="stable")
 
 
-def _add_log_probabilities(arrays: dict, answers: np.ndarray, model: TrigramModel) -> pa.RecordBatch:
+def _add_log_probabilities(
+    arrays: dict, answers: np.ndarray, model: TrigramModel
+) -> pa.RecordBatch:
     """The scores of a chunk's texts, given the codes for its trigrams and then for its words."""
     asked, vocabulary = _Questions(arrays, model.shards), model.vocabulary
     offsets, size = offsets_of(arrays["lengths"]), asked.trigrams.size
-    codes, word_codes = np.empty(asked.trigrams.shape, np.uint8), np.empty(len(asked.words), np.uint8)
-    codes[asked.order], word_codes[asked.word_order] = answers[:size].reshape(-1, 3), answers[size:]
+    codes = np.empty(asked.trigrams.shape, np.uint8)
+    codes[asked.order] = answers[:size].reshape(-1, 3)
+    word_codes = np.empty(len(asked.words), np.uint8)
+    word_codes[asked.word_order] = answers[size:]
 
     counts = vocabulary.count_of(asked.words)
     unigram = (counts + 1) / (vocabulary.tokens + vocabulary.size + 1)
@@ -258,7 +262,7 @@ def _context_hashes(trigrams: np.ndarray) -> np.ndarray:
 
 
 def _add_up(counted: np.ndarray) -> np.ndarray:
-    """Rows of a trigram and a count, with those of one trigram added, in the order of the shards."""
+    """Rows of a trigram and a count, with those of one trigram added up, sorted by shard."""
     keys = _context_hashes(counted) >> 32 << 32 | counted[:, 2].astype(np.uint32)
     counted = np.take(counted, np.argsort(keys), axis=0)
     runs = run_offsets(*counted.T[:3])

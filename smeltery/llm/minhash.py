@@ -142,6 +142,6 @@ def chances_of_similarity(seen: int, threshold: float) -> list[float]:
 
     The tail of that beta distribution is a sum of binomial terms.
     """
-    trials = seen + 1
-    terms = (comb(trials, k) * threshold**k * (1 - threshold) ** (trials - k) for k in range(trials))
+    trials, apart = seen + 1, 1 - threshold
+    terms = (comb(trials, k) * threshold**k * apart ** (trials - k) for k in range(trials))
     return list(accumulate(terms))

@@ -146,7 +146,7 @@ def _set_quotas(totals: DataFrame, target: MixTarget) -> tuple[float, DataFrame]
     budget = min(total if target.budget is None else target.budget, target.max_epochs * total)
     exponent = choose_exponent(tokens, sources, budget, target)
     weight = F.col("tokens") ** exponent / float(sources @ tokens**exponent)
-    # With about sqrt(n) blocks of sqrt(n) documents, neither a source's blocks nor a block is large.
+    # About sqrt(n) blocks of sqrt(n) documents keep both running sums short.
     blocks = F.pow(2.0, F.ceil(F.log2("documents") / 2)).cast("bigint")
     return exponent, (
         totals.withColumns({"weight": weight, "blocks": blocks})

@@ -109,7 +109,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _find_groups(originals: DataFrame, stripe_texts: int) -> Stored:
-    """Each text that shares a bucket, its ``load`` in stripes, and its ``groups``, one per leader."""
+    """Each text that shares a bucket, its ``load`` in stripes, and its ``groups`` by leader."""
     entries = originals.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = materialize(
         entries.groupBy("bucket")

@@ -76,12 +76,13 @@ class Trie:
         ]
 
     def look_up(self, trigrams: np.ndarray) -> np.ndarray:
-        """For each row (u, v, w) the codes of v after u, of backing off from u v, and of w after it."""
+        """For each row (u, v, w), the codes of bigram(u v), backoff(u v) and trigram(u v w)."""
         codes = np.tile(np.array([IMPOSSIBLE, CERTAIN, IMPOSSIBLE], np.uint8), (len(trigrams), 1))
         rows = np.arange(len(trigrams))
         rows, nodes = self._descend(0, trigrams, rows, np.zeros(1, np.int64))
         rows, nodes = self._descend(1, trigrams, rows, nodes)
-        codes[rows, 0], codes[rows, 1] = self._arrays["bigram"][nodes], self._arrays["backoff"][nodes]
+        codes[rows, 0] = self._arrays["bigram"][nodes]
+        codes[rows, 1] = self._arrays["backoff"][nodes]
         rows, nodes = self._descend(2, trigrams, rows, nodes)
         codes[rows, 2] = self._arrays["trigram"][nodes]
         return codes

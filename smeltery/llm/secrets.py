@@ -37,7 +37,7 @@ KNOWN_FORMS = (
 _CANDIDATE = Form("random", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}", least_length=20)
 _FORMS = (*KNOWN_FORMS, _CANDIDATE)
 
-# The alphabets in which keys are written, smallest first. A string is taken for the first that fits.
+# The alphabets in which keys are written, smallest first. The first that fits a string counts.
 ENCODINGS = {
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",

@@ -1,9 +1,9 @@
 """Simple-8b coding of unsigned 32-bit ids (Anh and Moffat, 2010).
 
 A 64-bit word holds a 4-bit selector and as many ids of equal width as fit in its other 60 bits. No
-word spans two blocks of `BLOCK` ids, so all blocks are packed in step, and any can be decoded alone.
-An id of more than 20 bits would crowd out its neighbours: its slot holds `ESCAPE`, and the id itself
-stands in a list of escapes.
+word spans two blocks of `BLOCK` ids, so all blocks are packed in step, and any one can be decoded
+alone. An id of more than 20 bits would crowd out its neighbours: its slot holds `ESCAPE`, and the
+id itself stands in a list of escapes.
 """
 
 from dataclasses import dataclass

@@ -121,8 +121,8 @@ def readings(texts: pa.Array) -> Iterator[Reading]:
     begins[words.offsets] = True
     tokens = np.flatnonzero(begins)
     heads = tokens[:-1]
-    symbols = np.where(kinds_of_words == LITERAL, hashes, mix(kinds_of_words, 1))[words.codes[heads]]
-    yield Reading(symbols, kinds[heads], values[heads], tokens, words.offsets, True)
+    symbols = np.where(kinds_of_words == LITERAL, hashes, mix(kinds_of_words, 1))[words.codes]
+    yield Reading(symbols[heads], kinds[heads], values[heads], tokens, words.offsets, True)
 
 
 def classify(words: pa.Array) -> np.ndarray:

@@ -108,7 +108,8 @@ def write_token_files(
         with create_file(f"{folder}/{name}") as stream:
             for rows in chain([first], slices):
                 ids, offsets = encoder.encode(rows["text"])
-                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+                ids = np.insert(ids, offsets[1:], end_id)
+                offsets += np.arange(len(offsets))
                 stream.write(Segment(rows["doc_id"], offsets, pack(ids)).to_bytes())
                 written += len(ids)
         yield pa.record_batch({"name": [name], "ids": [written]})

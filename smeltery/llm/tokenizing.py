@@ -120,7 +120,8 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
 def _safe_cuts() -> np.ndarray:
     """For each pair of bytes, whether a byte-level tokenizer always starts a token between them."""
     table = np.zeros((256, 256), bool)
-    for before, after in ((ascii_letters + digits + punctuation, " \n"), (ascii_letters, punctuation)):
+    visible = ascii_letters + digits + punctuation
+    for before, after in ((visible, " \n"), (ascii_letters, punctuation)):
         table[np.ix_(list(before.encode()), list(after.encode()))] = True
     # These end letters with accents, and none of the kinds of white space beyond ASCII.
     accents = [*range(0x8B, 0x9F), *range(0xA1, 0xA8), *range(0xAA, 0xAF), *range(0xB0, 0xC0)]

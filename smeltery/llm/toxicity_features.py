@@ -17,7 +17,7 @@ INSULTS = """
 """.split()
 # Words that address the reader, in English, French, German and Spanish.
 SECOND_PERSON = """
-    you your yours yourself u ur toi tu vous votre dein deine dich dir euch tú usted ustedes vosotros
+    you your yours yourself u ur toi tu vous votre dein deine dich dir euch tú usted ustedes
 """.split()
 # Digits and signs, and the letters that they are written for.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi", "._-")

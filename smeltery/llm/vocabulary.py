@@ -107,7 +107,7 @@ def run_step(rows: DataFrame, **figures: Column) -> Stored:
 
 
 def cut_into_chunks(docs: DataFrame, training: Column) -> Chunks:
-    """Split texts into words at ASCII white space, with A-Z lower-cased, and append an end to each."""
+    """Split texts at ASCII white space, with A-Z lower-cased, and append an end to each."""
     folder = _new_folder(docs, "words")
     root = folder.absolute_path()
 
@@ -174,7 +174,8 @@ def build_vocabulary(chunks: Chunks, folder: str, shard_entries: int) -> Vocabul
 def _number_words(classes: DataFrame, vocabulary: Vocabulary) -> None:
     """Store each shard's hashes with their ids. Words of one count are numbered shard by shard."""
     earlier = F.sum("words").over(Window.partitionBy("count").orderBy("shard")) - F.col("words")
-    placed = classes.join(classes.select("shard", "count", earlier.alias("earlier")), ["shard", "count"])
+    shifts = classes.select("shard", "count", earlier.alias("earlier"))
+    placed = classes.join(shifts, ["shard", "count"])
     every_shard = classes.sparkSession.range(vocabulary.shards, numPartitions=1).toDF("shard")
     rows = placed.unionByName(every_shard, allowMissingColumns=True)
 
@@ -206,7 +207,8 @@ def encode_chunks(chunks: Chunks, vocabulary: Vocabulary) -> Chunks:
         for questions in batches:
             asked, offsets = unpack_messages(questions)
             places = np.searchsorted(known["hashes"], asked[:, 0])
-            content, starts = to_varints(np.where(hashes[places] == asked[:, 0], ids[places], UNKNOWN))
+            found = np.where(hashes[places] == asked[:, 0], ids[places], UNKNOWN)
+            content, starts = to_varints(found)
             yield address(shard, questions["chunk"], binary_column(content, starts[offsets]))
 
     def rewrite(chunk: int, answers: Batches) -> Batches:

@@ -67,7 +67,8 @@ def scan_archives(
                     yield pa.RecordBatch.from_pylist(some, layout)
 
     paths = archives.select("path").dropna().distinct()
-    return paths.repartition(settings.shuffle_partitions(paths.sparkSession)).mapInArrow(scan, schema)
+    tasks = settings.shuffle_partitions(paths.sparkSession)
+    return paths.repartition(tasks).mapInArrow(scan, schema)
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -155,9 +156,9 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def _matches(content: bytes, labelled: str) -> bool:
-    """Whether content has a digest, in hex or base 32. An unknown algorithm proves nothing wrong."""
+    """Whether content has a digest, in hex or base 32. An unknown algorithm can't say it hasn't."""
     algorithm, _, value = labelled.lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, content).digest()
-    return value == digest.hex() or value.rstrip("=") == b32encode(digest).decode().lower().rstrip("=")
+    return value.rstrip("=") in (digest.hex(), b32encode(digest).decode().lower().rstrip("="))
