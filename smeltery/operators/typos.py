@@ -24,59 +24,66 @@ def one_edit_pairs(rows: DataFrame, text: str, within: Sequence[str]) -> DataFra
     * both were cut at the same place (a replacement), or
     * the same code point was cut at neighbouring places (an exchange).
 
-    These conditions are the join key, so only true pairs ever meet. However alike the texts are,
-    the shuffles carry one small row per code point, and the result.
+    These conditions are the join key, so only true pairs ever meet. Until the pairs are distinct,
+    the shuffles carry ids and hashes, one small row per code point. Only then are the two texts
+    fetched, and their remainders compared.
     """
-    entries = rows.select(
-        F.struct(*within).alias("group"), F.col(text).alias("word"), F.struct("*").alias("row")
-    )
+    group, word = F.struct(*within).alias("group"), F.col(text).alias("word")
+    entries = rows.select(group, word, F.struct("*").alias("row"))
+    entries = materialize(entries.withColumn("id", F.xxhash64("group", "word"))).rows
     cuts = materialize(_cuts_with_shared_remainder(entries)).rows
-    cut, letter = F.col("cut"), F.col("word").substr(F.col("cut"), F.lit(1))
+    cut, letter = F.col("cut"), F.col("letter")
     seeks = F.array(_edit("insert"), _edit("replace", cut), _edit("exchange", cut + 1, letter))
     offers = F.when(cut == 0, F.array(_edit("insert"))).otherwise(
         F.array(_edit("replace", cut), _edit("exchange", cut, letter))
     )
 
-    def side(entries: DataFrame, edits: Column, name: str) -> DataFrame:
-        remainder = _without(F.col("word"), cut).alias("remainder")
-        keys = ["group", remainder, F.explode(edits).alias("edit")]
-        return entries.select(*keys, F.col("row").alias(name))
+    def side(cuts: DataFrame, edits: Column, name: str) -> DataFrame:
+        ends = [F.col("id").alias(f"{name}_id"), cut.alias(f"{name}_cut")]
+        return cuts.select("remainder", F.explode(edits).alias("edit"), *ends)
 
-    one, other = F.col("one"), F.col("other")
-    in_order = one[text] < other[text]
-    return (
+    def fetched(name: str) -> DataFrame:
+        whole = F.struct("group", "word", "row").alias(name)
+        return entries.select(F.col("id").alias(f"{name}_id"), whole)
+
+    pairs = (
         side(cuts.where(cut > 0), seeks, "one")
         .hint("merge")
-        .join(side(cuts, offers, "other"), ["group", "remainder", "edit"])
-        .where(one[text] != other[text])
+        .join(side(cuts, offers, "other"), ["remainder", "edit"])
+        # A replacement is found from both of its ends.
+        .where((F.col("one_id") < F.col("other_id")) | ~F.col("edit").startswith("replace"))
+        .where(F.col("one_id") != F.col("other_id"))
+        .groupBy(F.sort_array(F.array("one_id", "other_id")))
+        .agg(F.min(F.struct("one_id", "one_cut", "other_id", "other_cut")).alias("witness"))
+        .select("witness.*")
+    )
+    one, other = F.col("one"), F.col("other")
+    remainders = [_without(F.col(f"{end}.word"), F.col(f"{end}_cut")) for end in ("one", "other")]
+    in_order = one["word"] < other["word"]
+    return (
+        pairs.join(fetched("one"), "one_id")
+        .join(fetched("other"), "other_id")
+        .where((one["group"] == other["group"]) & F.equal_null(*remainders))
         .select(
-            F.when(in_order, one).otherwise(other).alias("a"),
-            F.when(in_order, other).otherwise(one).alias("b"),
+            F.when(in_order, one).otherwise(other)["row"].alias("a"),
+            F.when(in_order, other).otherwise(one)["row"].alias("b"),
         )
-        .distinct()
     )
 
 
 def _cuts_with_shared_remainder(entries: DataFrame) -> DataFrame:
-    """The entries with each `cut` whose remainder another entry may have too.
-
-    This is the one large shuffle, so it carries hashes instead of texts; equal hashes only add
-    candidates. A remainder has at most one entry per place and letter of the alphabet.
-    """
-    stored = materialize(entries.withColumn("id", F.xxhash64("group", "word"))).rows
+    """The cuts whose remainder another entry may have too. Equal hashes only add candidates."""
     sharing = Window.partitionBy("remainder")
     return (
-        _hash_remainders(stored)
+        _hash_remainders(entries)
         .withColumn("is_shared", F.min("id").over(sharing) != F.max("id").over(sharing))
         .where("is_shared")
-        .hint("merge")
-        .join(stored, "id")
-        .select(*entries.columns, "cut")
+        .drop("is_shared")
     )
 
 
 def _hash_remainders(entries: DataFrame) -> DataFrame:
-    """Each entry's `id` with every `cut`, 0 included, and the hash of the `remainder`.
+    """Each entry's `id` with every `cut`, 0 included, its `letter` and the `remainder`'s hash.
 
     Hashing each remainder whole would take time in the square of a word's length. So a text's hash
     combines those of its blocks. A cut leaves the blocks before its own as they are and shifts
@@ -97,6 +104,7 @@ def _hash_remainders(entries: DataFrame) -> DataFrame:
     return blocks.withColumn("place", F.explode_outer(places)).select(
         "id",
         F.when(place > 0, block * _BLOCK + place).otherwise(0).alias("cut"),
+        piece.substr(place, F.lit(1)).alias("letter"),
         F.col("around").bitwiseXOR(_hash_block(_without(piece, place), block)).alias("remainder"),
     )
 

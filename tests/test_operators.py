@@ -3,6 +3,7 @@
 from collections import defaultdict
 from itertools import combinations, groupby, product
 from random import Random
+from time import perf_counter
 
 import pytest
 from pyspark.sql import Window
@@ -202,3 +203,11 @@ def test_an_edit_at_the_end_of_a_very_long_text_is_found(spark, length):
     rows = frame(spark, "kind int, word string", [(1, text + end) for end in ("xy", "yx", "zz")])
     pairs = one_edit_pairs(rows, "word", ["kind"]).collect()
     assert [(pair.a.word[-2:], pair.b.word[-2:]) for pair in pairs] == [("xy", "yx")]
+
+
+def test_a_very_long_run_of_one_letter_costs_no_more_than_its_length(spark):
+    rows = frame(spark, "kind int, word string", [(1, "A" * 100_000), (1, "A" * 100_001)])
+    started = perf_counter()
+    [pair] = one_edit_pairs(rows, "word", ["kind"]).collect()
+    assert (len(pair.a.word), len(pair.b.word)) == (100_000, 100_001)
+    assert perf_counter() - started < 60
