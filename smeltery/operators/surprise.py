@@ -1,8 +1,9 @@
-"""A character-level language model that scores each text against all the others."""
+"""Scoring each text against all the others, by its characters and by its words."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions.text import strip_accents
 from smeltery.operators.skew import lookup
 from smeltery.sources.scratch import materialize
 
@@ -14,6 +15,9 @@ _PRIOR_WEIGHT = 5.0
 # The probability given to a character before any has been seen.
 _UNSEEN = 1e-3
 
+# Shorter words are initials and links. In longer ones, this many last letters are the ending.
+_WORD, _ENDING_LETTERS = "[A-Z]{3,}", 4
+
 
 def with_surprise(rows: DataFrame, text: str, learn_from: Column) -> DataFrame:
     """Add `surprise` to rows of distinct texts: their bits per character under a trigram model.
@@ -38,6 +42,30 @@ def with_surprise(rows: DataFrame, text: str, learn_from: Column) -> DataFrame:
     return texts.join(scores, "_id").drop("_id")
 
 
+def with_word_support(rows: DataFrame, text: str) -> DataFrame:
+    """Add `word_support` to rows of distinct upper-case texts: how usual their oddest word is.
+
+    A word is supported by each other text that has it, and by each other word with its ending,
+    since names are built from a stock of both. It is null for a text without words.
+    """
+    words = F.array_distinct(F.regexp_extract_all(strip_accents(F.col(text)), F.lit(_WORD), 0))
+    uses = rows.select(text, F.explode(words).alias("word"))
+    ending = F.right("word", F.lit(_ENDING_LETTERS))
+    counted = materialize(uses.groupBy("word").count().withColumn("ending", ending)).rows
+    endings = materialize(counted.groupBy("ending").agg(F.count("*").alias("words")))
+    supported = materialize(
+        lookup(counted, endings.rows, ["ending"], table_rows=endings.count).select(
+            "word", (F.col("count") + F.col("words") - 2).alias("support")
+        )
+    )
+    weakest = (
+        lookup(uses, supported.rows, ["word"], table_rows=supported.count)
+        .groupBy(text)
+        .agg(F.min("support").alias("word_support"))
+    )
+    return rows.join(weakest, text, "left")
+
+
 def _learn_costs(occurrences: DataFrame) -> DataFrame:
     """What each trigram's last character costs, smoothed with its bigram and the character itself.
 

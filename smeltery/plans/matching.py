@@ -19,8 +19,9 @@ from smeltery.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Names further apart than this are simply different; measuring how different would only cost time.
-_FAR_APART = 8
+# The evidence asks whether names are within these many edits, and within one for so many letters.
+_EDIT_LIMITS = (0, 1, 2, 3, 5)
+_LETTERS_PER_EDIT = 6
 
 _REGULARIZATION = 0.002
 
@@ -50,25 +51,26 @@ def describe_pairs(pairs: DataFrame) -> DataFrame:
     """
     sides = pairs.withColumns({side: _describe_side(side) for side in ("left", "right")})
     left, right = F.col("left"), F.col("right")
+    shorter = F.least(F.length(left["letters"]), F.length(right["letters"]))
+    reach = F.greatest(F.lit(max(_EDIT_LIMITS)), F.floor(shorter / _LETTERS_PER_EDIT)).cast("int")
     measured = sides.withColumns(
         {
-            "written_edits": _edits(left["written"], right["written"]),
+            "written_edits": _edits(left["written"], right["written"], reach),
             "edits": F.least(
-                _edits(left["letters"], right["letters"]),
-                _edits_after_initial(left, right),
-                _edits_after_initial(right, left),
+                _edits(left["letters"], right["letters"], reach),
+                _edits_after_initial(left, right, reach),
+                _edits_after_initial(right, left, reach),
             ),
         }
     )
     edits, same_state = F.col("edits"), left["state"] == right["state"]
     both_known = left["state"].isin(*KNOWN_STATES) & right["state"].isin(*KNOWN_STATES)
-    shorter = F.least(F.length(left["letters"]), F.length(right["letters"]))
     facts = {
         "same_state": same_state,
         "other_state": both_known & ~same_state,
         "same_state_and_alike_as_written": same_state & (F.col("written_edits") <= 3),
-        **{f"within_{limit}_edits": edits <= limit for limit in (0, 1, 2, 3, 5)},
-        "few_edits_for_length": edits * 6 <= shorter,
+        **{f"within_{limit}_edits": edits <= limit for limit in _EDIT_LIMITS},
+        "few_edits_for_length": edits * _LETTERS_PER_EDIT <= shorter,
         "lengths_differ": F.abs(F.length(left["letters"]) - F.length(right["letters"])) > 2,
         "abbreviated": left["has_initial"] | right["has_initial"],
         "name_missing": left["written"].isNull() | right["written"].isNull() | (shorter == 0),
@@ -88,16 +90,16 @@ def _describe_side(side: str) -> Column:
     )
 
 
-def _edits(one: Column, other: Column) -> Column:
-    """The edit distance of two texts; null if they are far apart."""
-    return F.nullif(F.levenshtein(one, other, _FAR_APART), F.lit(-1))
+def _edits(one: Column, other: Column, reach: Column) -> Column:
+    """The edit distance of two texts; null beyond the `reach` of all that the evidence asks."""
+    return F.nullif(F.call_function("levenshtein", one, other, reach), F.lit(-1))
 
 
-def _edits_after_initial(short: Column, full: Column) -> Column:
+def _edits_after_initial(short: Column, full: Column, reach: Column) -> Column:
     """The edit distance of 'S. Paulo' from the end of 'São Paulo'; null without such an initial."""
     rest = F.substr(short["letters"], F.lit(2))
     applies = short["has_initial"] & (short["letters"].substr(1, 1) == full["letters"].substr(1, 1))
-    return F.when(applies, _edits(rest, F.right(full["letters"], F.length(rest))))
+    return F.when(applies, _edits(rest, F.right(full["letters"], F.length(rest)), reach))
 
 
 def fit_match_model(described: DataFrame) -> MatchModel:

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from smeltery.datasets import MUNICIPIOS
 from smeltery.functions.labels import first_label
-from smeltery.functions.text import is_garbled
+from smeltery.functions.text import is_garbled, strip_accents
 from smeltery.operators.grouping import summarize
 from smeltery.operators.ordering import number_rows
 from smeltery.operators.skew import lookup
-from smeltery.operators.surprise import with_surprise
+from smeltery.operators.surprise import with_surprise, with_word_support
 from smeltery.plans.register import (
     LoadCalendar,
     cleaned_rows,
@@ -33,6 +33,9 @@ from smeltery.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Words that people type into a name field to try a form out.
+FILLER_WORDS = ("DUMMY", "EXAMPLE", "EXEMPLO", "TEST", "TESTE")
+
 
 @dataclass(frozen=True)
 class StateModel:
@@ -151,32 +154,47 @@ def propose_states(raw: DataFrame) -> tuple[DataFrame, float | None]:
 
 
 def rank_suspect_names(raw: DataFrame, suspect_from: float = 4.0) -> DataFrame:
-    """Rank the distinct cleaned names by how unlike the others they are, in spelling or in length.
+    """Rank the distinct cleaned names by how odd they are in spelling, length or words.
 
-    `surprise` rates the spelling, in bits per character. `suspicion` is the number of standard
-    deviations by which that, or the logarithm of the length, exceeds its mean; a name `is_suspect`
-    from `suspect_from`. Broken encodings are common enough to pass for spelling, so a name that
+    `surprise` rates the spelling, in bits per character, and `word_support` says how usual the
+    words are. `suspicion` is the most standard deviations by which either, or the length, is off;
+    a name `is_suspect` from `suspect_from`. An odd word under one id is likely a typing error, but
+    under several it is a filler, and counts up to twice. A name with a well-known filler word is
+    suspect in any case. Broken encodings are common enough to pass for spelling, so a name that
     `is_garbled` is scored but not learned from.
     """
     named = raw.where(has_name()).withColumn("is_garbled", is_garbled(F.col("municipio_name")))
     names = (
         cleaned_rows(named)
         .groupBy("municipio_name")
-        .agg(F.count("*").alias("row_count"), F.max("is_garbled").alias("is_garbled"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("municipio_id").alias("id_count"),
+            F.max("is_garbled").alias("is_garbled"),
+        )
     )
     is_sound = ~F.col("is_garbled")
-    signals = {"spelling": F.col("surprise"), "length": F.log(F.length("municipio_name"))}
+    signals = {
+        "spelling": F.col("surprise"),
+        "length": F.log(F.length("municipio_name")),
+        "wording": -F.log1p("word_support"),
+    }
     figures = {}
     for name, signal in signals.items():
         figures[f"{name}_mean"] = F.avg(F.when(is_sound, signal))
         figures[f"{name}_spread"] = F.stddev_pop(F.when(is_sound, signal))
-    scored = materialize(with_surprise(names, "municipio_name", learn_from=is_sound), **figures)
+    worded = with_word_support(materialize(names).rows, "municipio_name")
+    scored = materialize(with_surprise(worded, "municipio_name", learn_from=is_sound), **figures)
 
-    excesses = [
-        (signal - (scored.figures[f"{name}_mean"] or 0)) / (scored.figures[f"{name}_spread"] or 1)
+    excesses = {
+        name: (signal - (scored.figures[f"{name}_mean"] or 0))
+        / (scored.figures[f"{name}_spread"] or 1)
         for name, signal in signals.items()
-    ]
-    rated = scored.rows.withColumn("suspicion", F.round(F.greatest(*excesses), 4))
+    }
+    excesses["wording"] *= F.least(F.sqrt(F.greatest("id_count", F.lit(1))), F.lit(2))
+    has_filler = strip_accents(F.col("municipio_name")).rlike(rf"\b(?:{'|'.join(FILLER_WORDS)})\b")
+    suspicion = F.greatest(*excesses.values(), F.when(has_filler, 2 * suspect_from))
+    rated = scored.rows.withColumn("suspicion", F.round(suspicion, 4))
     ranked = number_rows(rated, [F.desc("suspicion"), F.asc("municipio_name")], "suspect_rank")
     return ranked.withColumn("is_suspect", F.col("suspicion") >= suspect_from)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.plans import predictions
-from smeltery.plans.matching import score_pairs
+from smeltery.plans.matching import describe_pairs, score_pairs
 from smeltery.plans.register import KNOWN_STATES
 from smeltery.plans.register_sql import cleaned
 from smeltery.sources.inputs import read_input
@@ -42,6 +42,14 @@ def test_match_probabilities_are_calibrated_on_held_out_pairs(spark, large_dir):
     assert geometric_mean(given_to_truth) > 0.8
 
 
+def test_the_edits_that_count_as_few_grow_with_the_length(spark):
+    pairs = [(n, "A" * 120, "SP", ("B" * n).ljust(120, "A"), "SP", None) for n in (20, 21)]
+    described = describe_pairs(frame(spark, "reviewed_pairs", pairs))
+    assert bag(described.select("pair_id", "evidence.few_edits_for_length")) == bag(
+        [(20, True), (21, False)]
+    )
+
+
 def test_every_odd_pair_is_scored_and_neither_test_labels_nor_order_matter(spark, awkward_dir):
     pairs = read_input(spark, awkward_dir, "reviewed_pairs")
     scored = score_pairs(pairs)[0].collect()
@@ -112,6 +120,17 @@ def test_junk_names_rank_first_however_often_they_are_repeated(spark, sample_dir
     assert len(suspects) < 0.03 * len(ranked)
 
 
+def test_fillers_that_are_spelled_like_names_are_suspect_too(spark, sample_dir):
+    unlisted = ["PROVISORIO", "CADASTRO NOVO", "SEM NOME", "CIDADE MODELO", "PENDENTE", "A DEFINIR"]
+    assert not set(predictions.FILLER_WORDS) & set(" ".join(unlisted).split())
+    rows = [(str(number), name, "SP") for name in unlisted for number in range(4)]
+    added = frame(spark, "municipios_raw", [*rows, ("1", "Serra de Teste", "SP")])
+    raw = read_input(spark, sample_dir, "municipios_raw").union(added)
+    ranked = predictions.rank_suspect_names(raw).collect()
+    assert {row.municipio_name for row in ranked if row.is_suspect} > {*unlisted, "SERRA DE TESTE"}
+    assert not any(row.is_suspect for row in sorted(ranked, key=lambda row: -row.id_count)[:5])
+
+
 def test_every_odd_name_gets_a_suspicion(spark, awkward_dir, either_scale):
     sql = f"""
     SELECT municipio_name, count(*) FROM {cleaned("municipios_raw")}
