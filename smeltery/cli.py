@@ -20,28 +20,35 @@ from pyspark.sql import SparkSession
 from smeltery.datasets import BUILT_IN, MUNICIPIOS, Dataset, parse_datasets
 from smeltery.jobs import JOBS
 from smeltery.plans.changes import merge_changes
+from smeltery.plans.exports import append_new_files
 from smeltery.plans.gates import QualityGate, publish_through_gate
-from smeltery.plans.incremental import catch_up
+from smeltery.plans.incremental import catch_up, store_load
 from smeltery.plans.maintenance import maintain_archive, reload_date
-from smeltery.plans.refresh import LAYERS, describe_layers, refresh, refresh_datasets, runs_frame
+from smeltery.plans.refresh import (
+    LAYERS,
+    describe_layers,
+    refresh,
+    refresh_datasets,
+    runs_frame,
+    undo_last_refresh,
+)
 from smeltery.reporting import reported
-from smeltery.sources.feeds import Feed
+from smeltery.sources.feeds import Feed, text_schema
 from smeltery.sources.inputs import INPUT_SCHEMAS
 from smeltery.sources.scratch import scratch_cleanup
 from smeltery.streaming.changes import start_change_log, start_daily_counts, start_upserts
 from smeltery.streaming.landing import Landing
-from smeltery.streaming.layers import start_bronze, start_silver_and_gold
+from smeltery.streaming.layers import start_bronze, start_silver_and_gold, stream_load
 from smeltery.streaming.runs import StreamRun, wait_for
 from smeltery.warehouse import FolderWarehouse, VersionedTable, Warehouse, open_warehouse
 
 _TABLE = "NAMESPACE.TABLE"
+_Adder = Callable[..., ArgumentParser]
 
-# The streams over landed Parquet files, with the input table whose schema those files have.
-_ROW_STREAMS = {
-    "layers": (start_silver_and_gold, "municipios_loads"),
-    "change-log": (start_change_log, "municipio_changes"),
-    "upserts": (start_upserts, "municipio_changes"),
-    "daily-counts": (start_daily_counts, "municipio_changes"),
+_CHANGE_STREAMS = {
+    "change-log": start_change_log,
+    "upserts": start_upserts,
+    "daily-counts": start_daily_counts,
 }
 
 
@@ -76,6 +83,10 @@ def _refresh_all(warehouse: Warehouse, args: Namespace) -> None:
         raise ExceptionGroup("not every dataset was refreshed", errors)
 
 
+def _undo(warehouse: Warehouse, args: Namespace) -> None:
+    undo_last_refresh(_of_folders(warehouse), _dataset(args))
+
+
 def _catch_up(warehouse: Warehouse, args: Namespace) -> None:
     catch_up(warehouse, _dataset(args), args.redo)
 
@@ -106,35 +117,53 @@ def _run_job(warehouse: Warehouse, args: Namespace) -> None:
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     spark, landing = warehouse.spark, Landing(args.landing, args.files_per_batch)
-    run = StreamRun(warehouse, args.progress, args.interval)
-    if args.stream == "bronze":
+    run, dataset = StreamRun(warehouse, args.progress, args.interval), _dataset(args)
+    if args.stream == "load":
+        records = landing.read_records(spark, dataset.columns, args.format, _options(args))
+        stream_load(records, run, dataset, args.run_date or date.today())
+    elif args.stream == "bronze":
         read = landing.read_bundles if args.bundles else landing.read_feed
         manifest = warehouse.read(args.manifest) if args.manifest else None
-        records = read(spark, MUNICIPIOS.columns)
-        wait_for(start_bronze(records, run, manifest, run_date=args.run_date))
+        wait_for(start_bronze(read(spark, dataset.columns), run, manifest, dataset, args.run_date))
+    elif args.stream == "layers":
+        schema = text_schema(dataset.columns).add("ingestion_date", "date")
+        wait_for(start_silver_and_gold(landing.read_rows(spark, schema), run, dataset))
     else:
-        start, like_table = _ROW_STREAMS[args.stream]
-        wait_for(start(landing.read_rows(spark, INPUT_SCHEMAS[like_table]), run))
+        changes = landing.read_rows(spark, INPUT_SCHEMAS["municipio_changes"])
+        wait_for(_CHANGE_STREAMS[args.stream](changes, run))
 
 
 def _gate(warehouse: Warehouse, args: Namespace) -> None:
-    gate = QualityGate(args.most_faults, args.least_volume)
-    verdicts = publish_through_gate(warehouse, warehouse.read(args.table), gate)
+    gate, dataset = QualityGate(args.most_faults, args.least_volume), _dataset(args)
+    verdicts = publish_through_gate(warehouse, warehouse.read(args.table), gate, dataset)
     verdicts.orderBy("ingestion_date", ascending=False).show()
 
 
+def _append_exports(warehouse: Warehouse, args: Namespace) -> None:
+    landed = warehouse.spark.read.schema(INPUT_SCHEMAS["export_files"]).parquet(args.files)
+    append_new_files(warehouse, args.table, landed)
+
+
 def _merge(warehouse: Warehouse, args: Namespace) -> None:
     changes = warehouse.spark.read.schema(INPUT_SCHEMAS["municipio_changes"]).parquet(args.changes)
     merge_changes(warehouse, args.table, changes)
 
 
 def _reload(warehouse: Warehouse, args: Namespace) -> None:
-    delivery = Feed(args.input).read(warehouse.spark, MUNICIPIOS.columns)
-    reload_date(warehouse, args.table, delivery, args.date)
+    dataset = _dataset(args)
+    if dataset.feed is None:
+        raise ValueError("reload needs --input, or a dataset that has a feed")
+    delivery = dataset.feed.read(warehouse.spark, dataset.columns)
+    if args.table:
+        reload_date(warehouse, args.table, delivery, args.date, dataset)
+    else:
+        store_load(warehouse, dataset, delivery, args.date)
+        catch_up(warehouse, dataset, redo=[args.date])
 
 
 def _maintain(warehouse: Warehouse, args: Namespace) -> None:
     maintain_archive(_of_folders(warehouse), args.table, args.retention_days, args.file_mb << 20)
+    _leftovers(warehouse, args)
 
 
 def _versions(warehouse: Warehouse, args: Namespace) -> None:
@@ -147,7 +176,8 @@ def _versions(warehouse: Warehouse, args: Namespace) -> None:
 
 def _leftovers(warehouse: Warehouse, args: Namespace) -> None:
     table = VersionedTable(_of_folders(warehouse), args.table)
-    for path in table.warehouse.leftovers(args.table, keep=[each.path for each in table.versions]):
+    kept = table.versions[::-1][: args.keep_versions]
+    for path in table.warehouse.leftovers(args.table, keep=[each.path for each in kept]):
         print(path)
 
 
@@ -157,16 +187,26 @@ def _of_folders(warehouse: Warehouse) -> FolderWarehouse:
     return warehouse
 
 
+def _options(args: Namespace) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in args.option)
+
+
 def _dataset(args: Namespace) -> Dataset:
-    options = dict(option.split("=", 1) for option in args.option)
+    """The dataset that is named, or else the first that is defined, with the given overrides."""
+    text = args.definitions.read_text(encoding="utf-8") if args.definitions else "[]"
+    defined = parse_datasets(text)
+    known = BUILT_IN | {dataset.name: dataset for dataset in defined}
+    name = args.dataset or (defined or [MUNICIPIOS])[0].name
+    if name not in known:
+        raise ValueError(f"unknown dataset {name}; choose from {sorted(known)}")
     given = {
-        "feed": args.input and Feed(args.input, args.format, options),
+        "feed": args.input and Feed(args.input, args.format, _options(args)),
         "strict": args.strict,
         "bronze_table": args.bronze_table,
         "silver_table": args.silver_table,
         "gold_table": args.gold_table,
     }
-    return replace(BUILT_IN[args.dataset], **{name: each for name, each in given.items() if each})
+    return replace(known[name], **{setting: each for setting, each in given.items() if each})
 
 
 def _parser() -> ArgumentParser:
@@ -186,21 +226,27 @@ def _parser() -> ArgumentParser:
 
     dated = ArgumentParser(add_help=False)
     dated.add_argument("--run-date", type=date.fromisoformat, help="date for bronze rows")
-    _add_refresh_commands(command, dated)
-    _add_job_commands(command, dated)
-    _add_table_commands(command)
+    dataset = _dataset_options()
+    _add_refresh_commands(command, dataset, dated)
+    _add_job_commands(command, dataset, dated)
+    _add_table_commands(command, dataset)
     return parser
 
 
-def _add_refresh_commands(command: Callable[..., ArgumentParser], dated: ArgumentParser) -> None:
+def _dataset_options() -> ArgumentParser:
     dataset = ArgumentParser(add_help=False)
-    dataset.add_argument("--dataset", choices=BUILT_IN, default=MUNICIPIOS.name)
+    dataset.add_argument("--definitions", type=Path, help="JSON file of dataset definitions")
+    dataset.add_argument("--dataset", help=f"one of those, or of {', '.join(BUILT_IN)}")
     dataset.add_argument("--input", help="file or folder that bronze loads")
     dataset.add_argument("--format", default="csv", help="format of the input")
     dataset.add_argument("--option", action="append", default=[], help="reader option, KEY=VALUE")
     dataset.add_argument("--strict", action="store_true", help="fail on values of the wrong type")
     for layer in LAYERS:
         dataset.add_argument(f"--{layer}-table", metavar=_TABLE)
+    return dataset
+
+
+def _add_refresh_commands(command: _Adder, dataset: ArgumentParser, dated: ArgumentParser) -> None:
     chosen = ArgumentParser(add_help=False)
     chosen.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
 
@@ -210,12 +256,13 @@ def _add_refresh_commands(command: Callable[..., ArgumentParser], dated: Argumen
     command("refresh", _refresh, "replace several layers in order", dataset, chosen, dated)
     several = command("refresh-all", _refresh_all, "refresh a list of datasets", chosen, dated)
     several.add_argument("definitions", type=Path, help="JSON file of dataset definitions")
-    partial = command("catch-up", _catch_up, "take only new bronze loads through to gold", dataset)
+    command("undo", _undo, "put back the tables that the latest refresh replaced", dataset)
+    partial = command("catch-up", _catch_up, "take new and changed bronze loads to gold", dataset)
     partial.add_argument("--redo", nargs="+", type=date.fromisoformat, default=(), metavar="DATE")
     command("status", _status, "show each layer's size and date", dataset)
 
 
-def _add_job_commands(command: Callable[..., ArgumentParser], dated: ArgumentParser) -> None:
+def _add_job_commands(command: _Adder, dataset: ArgumentParser, dated: ArgumentParser) -> None:
     command("jobs", _list_jobs, "list the jobs that `run` knows")
 
     job = command("run", _run_job, "run a job over a folder of input tables", dated)
@@ -224,8 +271,8 @@ def _add_job_commands(command: Callable[..., ArgumentParser], dated: ArgumentPar
     job.add_argument("--output", metavar=_TABLE, help="publish the result here")
     job.add_argument("--folder", help="where an export job puts its files")
 
-    stream = command("stream", _stream, "run a streaming job over a landing folder", dated)
-    stream.add_argument("stream", choices=["bronze", *_ROW_STREAMS])
+    stream = command("stream", _stream, "run a streaming job over a landing folder", dataset, dated)
+    stream.add_argument("stream", choices=["load", "bronze", "layers", *_CHANGE_STREAMS])
     stream.add_argument("--landing", required=True, help="folder in which files appear")
     stream.add_argument("--progress", required=True, help="shared folder for the checkpoints")
     stream.add_argument("--interval", help="keep running, and look for new files this often")
@@ -234,26 +281,31 @@ def _add_job_commands(command: Callable[..., ArgumentParser], dated: ArgumentPar
     stream.add_argument("--manifest", metavar=_TABLE, help="dates the feed files")
 
 
-def _add_table_commands(command: Callable[..., ArgumentParser]) -> None:
+def _add_table_commands(command: _Adder, dataset: ArgumentParser) -> None:
     table = ArgumentParser(add_help=False)
     table.add_argument("table", metavar=_TABLE)
 
-    gate = command("gate", _gate, "publish the new loads of a bronze table if they pass", table)
+    gate = command("gate", _gate, "publish a bronze table's new loads if they pass", table, dataset)
     gate.add_argument("--most-faults", type=Fraction, default=QualityGate.most_faults)
     gate.add_argument("--least-volume", type=Fraction, default=QualityGate.least_volume)
 
     merge = command("merge", _merge, "merge a change log into a table of current records", table)
     merge.add_argument("--changes", required=True, help="Parquet file or folder with the changes")
 
-    reload = command("reload", _reload, "replace one date of a silver history table", table)
+    append = command("append-exports", _append_exports, "append newly landed export files", table)
+    append.add_argument("--files", required=True, help="Parquet file or folder with the exports")
+
+    reload = command("reload", _reload, "add or replace the load of one date", dataset)
+    reload.add_argument("table", nargs="?", metavar=_TABLE, help="only in this silver history")
     reload.add_argument("--date", required=True, type=date.fromisoformat)
-    reload.add_argument("--input", required=True, help="file or folder of the corrected delivery")
 
-    maintain = command("maintain", _maintain, "expire old loads and merge small files", table)
+    kept = ArgumentParser(add_help=False)
+    kept.add_argument("--keep-versions", type=int, metavar="COUNT", help="default: all")
+    maintain = command("maintain", _maintain, "expire old loads and merge small files", table, kept)
     maintain.add_argument("--retention-days", required=True, type=int)
     maintain.add_argument("--file-mb", type=int, default=256, help="size of the merged files")
 
     versions = command("versions", _versions, "list a table's versions, or restore one", table)
     versions.add_argument("--roll-back-to", type=int, metavar="NUMBER")
 
-    command("leftovers", _leftovers, "list the folders that a table no longer needs", table)
+    command("leftovers", _leftovers, "list the folders that a table no longer needs", table, kept)

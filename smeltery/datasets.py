@@ -40,6 +40,8 @@ class Dataset:
         strict: whether a value that doesn't convert fails silver, instead of becoming null.
         text_columns: the columns that silver trims and upper-cases.
         classifications: the columns that silver derives.
+        fault_rule: an SQL condition on a cleaned row that the quality gate counts as a fault; by
+            default, that a required column is null.
         summary_keys: the columns by which gold groups.
         count_column: what gold calls its row count.
     """
@@ -52,12 +54,18 @@ class Dataset:
     strict: bool = False
     text_columns: Sequence[str] = ()
     classifications: Sequence[Classification] = ()
+    fault_rule: str | None = None
     summary_keys: Sequence[str]
     count_column: str = "row_count"
     bronze_table: str
     silver_table: str
     gold_table: str
 
+    @property
+    def verdicts_table(self) -> str:
+        """Where the quality gate records its verdicts."""
+        return f"audit.{self.name}_verdicts"
+
     def fed_by(self, feed: Feed) -> "Dataset":
         """The same dataset, with its raw rows taken from `feed`."""
         return replace(self, feed=feed)
@@ -70,6 +78,7 @@ MUNICIPIOS = Dataset(
     types={"municipio_id": "int"},
     text_columns=("municipio_name", "state"),
     classifications=(Classification("state", "region", REGIONS),),
+    fault_rule=f"municipio_id IS NULL OR region = '{UNKNOWN}'",
     summary_keys=("state",),
     count_column="municipality_count",
     bronze_table="bronze.municipios",
@@ -96,6 +105,7 @@ DISTRITOS = Dataset(
         "created_on": "date",
     },
     text_columns=("distrito_name",),
+    fault_rule="distrito_id IS NULL OR municipio_id IS NULL",
     summary_keys=("municipio_id",),
     count_column="district_count",
     bronze_table="bronze.distritos",

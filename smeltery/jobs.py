@@ -5,6 +5,7 @@ from smeltery.plans import (
     deliveries,
     districts,
     estimates,
+    exports,
     gates,
     history,
     incremental,
@@ -70,6 +71,7 @@ JOBS = {
         schemas.evolve_bronze_schema,
         schemas.schema_drift_report,
         schemas.infer_column_types,
+        exports.consolidate_exports,
         renames.match_renamed_columns,
         renames.ingest_renamed_exports,
         districts.gold_districts_by_state,

@@ -30,7 +30,7 @@ CURRENT_RECORDS = "silver.municipios_current"
 
 _BY_ID = ["municipio_id"]
 
-_SET_OR_DELETE = MergeRule("municipio_id", delete_if="is_deleted")
+_NEWER_CHANGE_WINS = MergeRule("municipio_id", "is_deleted", CHANGE_ORDER, tombstones=True)
 _KEEP_NEWER = MergeRule("municipio_id", newer_by=CHANGE_ORDER)
 
 # The table property that says how many updates of the state counts a table reflects.
@@ -39,39 +39,35 @@ _UPDATE = "smeltery.update"
 
 def starting_records(delivery: DataFrame) -> DataFrame:
     """A full delivery as the table that changes are merged into: one untouched record per id."""
-    return with_region(records(delivery)).withColumn("change_id", F.lit(None).cast("bigint"))
+    untouched = {
+        "change_id": F.lit(None).cast("bigint"),
+        "changed_at": F.lit(None).cast("timestamp_ntz"),
+        "is_deleted": F.lit(False),
+    }
+    return with_region(records(delivery)).withColumns(untouched)
 
 
 def start_records(warehouse: Warehouse, table: str, delivery: DataFrame) -> None:
     """Replace a table of records with a full delivery, and forget the changes merged so far."""
     warehouse.publish(starting_records(delivery), table)
-    if warehouse.exists(ledger := _ledger_of(table)):
-        warehouse.publish(warehouse.read(ledger).where("false"), ledger)
 
 
 def merge_changes(warehouse: Warehouse, table: str, changes: DataFrame) -> MergeCounts:
-    """Apply each id's last change to a stored table of records, in one commit.
+    """Apply each id's last change to a stored table of records, in one pass and one commit.
 
     A delete removes the record; an insert or update sets it, whether or not it existed.
 
-    The log may be merged in pieces, in any order. A ledger beside the table keeps each id's newest
-    merged change, so that an older one that comes later neither sets a record back nor revives it.
-    A merge that stops before the ledger is written is simply repeated.
+    The log may be merged in pieces, in any order. Each row keeps the change that set it, and a
+    deleted id keeps a tombstone, so an older change that comes later has no effect.
     """
-    valid, ledger = valid_changes(changes), _ledger_of(table)
-    decisions = with_region(last_changes(valid, "municipio_name", "state"))
-    if is_sequel := warehouse.exists(ledger):
-        decisions = _newer_than(warehouse.read(ledger).drop("op"), decisions)
-    counts = warehouse.merge(decisions.withColumn("is_deleted", is_delete()), table, _SET_OR_DELETE)
-    if is_sequel:
-        warehouse.merge(last_changes(valid), ledger, _KEEP_NEWER)
-    else:
-        warehouse.publish(last_changes(valid), ledger)
-    return counts
+    decisions = with_region(last_changes(valid_changes(changes), "municipio_name", "state"))
+    marked = decisions.withColumn("is_deleted", is_delete())
+    return warehouse.merge(marked, table, _NEWER_CHANGE_WINS)
 
 
-def _ledger_of(table: str) -> str:
-    return f"{table}_ledger"
+def current_records(warehouse: Warehouse, table: str) -> DataFrame:
+    """The records of a table that changes are merged into, without its tombstones."""
+    return warehouse.read(table).where(~F.col("is_deleted")).drop("changed_at", "is_deleted")
 
 
 def _newer_than(known: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -287,7 +283,7 @@ def cdc_merge_silver(
     warehouse = warehouse or scratch_warehouse(spark)
     start_records(warehouse, CURRENT_RECORDS, read_input(spark, data_dir, "municipios_raw"))
     merge_changes(warehouse, CURRENT_RECORDS, read_input(spark, data_dir, "municipio_changes"))
-    return warehouse.read(CURRENT_RECORDS)
+    return current_records(warehouse, CURRENT_RECORDS)
 
 
 def cdc_update_gold(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.plans.register import LoadCalendar, cleaned_rows, has_name, silver_rows
+from smeltery.plans.register import cleaned_rows, has_name, silver_rows
+from smeltery.plans.stamps import row_stamp, stamp_loads
 from smeltery.sources.inputs import read_input
 from smeltery.warehouse import Warehouse, scratch_warehouse
 
@@ -23,20 +24,24 @@ _QUANTILE_ACCURACY = 2_000
 
 
 def sketch_ids(silver: DataFrame) -> DataFrame:
-    """A row count and a HyperLogLog sketch of the ids, for each state and load."""
+    """A row count, a HyperLogLog sketch of the ids and a stamp, for each state and load."""
     return silver.groupBy("state", "ingestion_date").agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg("municipio_id", _SKETCH_PRECISION).alias("sketch"),
+        F.sum(row_stamp(silver)).alias("stamp"),
     )
 
 
 def add_sketches(warehouse: Warehouse, silver: DataFrame, table: str = ID_SKETCHES) -> DataFrame:
-    """Sketch the loads that the table lacks, store them with the others, and return them all."""
+    """Sketch the loads that are new or changed, store them with the others, and return them all."""
     if not warehouse.exists(table):
         return warehouse.publish_and_read(sketch_ids(silver), table)
     stored = warehouse.read(table)
-    is_new = ~F.col("ingestion_date").isin(list(LoadCalendar.of(stored).dates))
-    return warehouse.publish_and_read(stored.unionByName(sketch_ids(silver.where(is_new))), table)
+    known = dict(stored.groupBy("ingestion_date").agg(F.sum("stamp").cast("string")).collect())
+    due = [day for day, stamp in stamp_loads(silver).items() if known.get(day) != stamp]
+    is_due = F.col("ingestion_date").isin(due)
+    sketches = stored.where(~is_due).unionByName(sketch_ids(silver.where(is_due)))
+    return warehouse.publish_and_read(sketches, table)
 
 
 def estimate_ids(sketches: DataFrame) -> DataFrame:

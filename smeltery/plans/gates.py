@@ -5,31 +5,31 @@ that pass are read again and written.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from smeltery.datasets import MUNICIPIOS
+from smeltery.datasets import MUNICIPIOS, Dataset
 from smeltery.functions.casts import exact_integer
-from smeltery.plans.layers import to_silver
-from smeltery.plans.refresh import refresh
-from smeltery.plans.register import cleaned_rows, has_known_state, silver_rows
+from smeltery.plans.layers import clean_values, to_silver
+from smeltery.plans.refresh import gold_rows
+from smeltery.plans.stamps import row_stamp, stamp_loads
 from smeltery.reporting import report_frame
 from smeltery.sources.inputs import read_input
 from smeltery.warehouse import Warehouse, scratch_warehouse
 
 log = logging.getLogger(__name__)
 
-VERDICTS_TABLE = "audit.load_verdicts"
-
 _VERDICTS_SCHEMA = (
-    "ingestion_date date, row_count bigint, faulty_rows bigint, verdict string, published_date date"
+    "ingestion_date date, row_count bigint, faulty_rows bigint, verdict string, "
+    "published_date date, stamp string"
 )
 
 
@@ -39,6 +39,7 @@ class _Verdict(NamedTuple):
     faulty_rows: int
     verdict: str
     published_date: date | None
+    stamp: str
 
 
 def publish_strictly_typed(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
@@ -96,42 +97,63 @@ class QualityGate:
         return "accepted"
 
 
-def publish_through_gate(warehouse: Warehouse, bronze: DataFrame, gate: QualityGate) -> DataFrame:
-    """Offer each new load to silver and gold, and return the audit table with all verdicts so far.
+def publish_through_gate(
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    gate: QualityGate,
+    dataset: Dataset = MUNICIPIOS,
+    expected: Collection[date] = (),
+) -> DataFrame:
+    """Offer each new or changed load to silver and gold, and return the verdicts on all loads.
 
-    The gate goes on where that table ends, so it can be run whenever a load has arrived. Verdicts
-    are recorded last; a run that stops before that is simply repeated.
+    It can be run whenever a load has arrived or been corrected. A late load is judged against the
+    accepted one before it, but never replaces a newer one. An `expected` load that has no rows is
+    judged as an empty one. Verdicts are recorded last; a run that stops before is simply repeated.
     """
-    warehouse.create_if_missing(VERDICTS_TABLE, StructType.fromDDL(_VERDICTS_SCHEMA))
-    earlier = sorted(_Verdict(*row) for row in warehouse.read(VERDICTS_TABLE).collect())
-    if earlier:
-        bronze = bronze.where(F.col("ingestion_date") > F.lit(earlier[-1].ingestion_date))
-    served = max((each for each in earlier if each.verdict == "accepted"), default=None)
-    verdicts = list(_judge_loads(bronze, gate, served))
-
-    silver = silver_rows(bronze)
-    accepted = [each.ingestion_date for each in verdicts if each.verdict == "accepted"]
-    for _ in warehouse.publish_in_turn(silver, MUNICIPIOS.silver_table, "ingestion_date", accepted):
-        refresh(warehouse, MUNICIPIOS, ["gold"])
+    table = dataset.verdicts_table
+    recorded = warehouse.read(table).collect() if warehouse.exists(table) else []
+    verdicts = {row.ingestion_date: _Verdict(*row) for row in recorded}
+    sizes = dict.fromkeys(expected, (0, 0, ""))
     if verdicts:
-        recorded = report_frame(warehouse.spark, verdicts, _VERDICTS_SCHEMA)
-        warehouse.append(recorded.hint("rebalance"), VERDICTS_TABLE)
-    return warehouse.read(VERDICTS_TABLE)
-
-
-def _judge_loads(
-    bronze: DataFrame, gate: QualityGate, served: _Verdict | None
-) -> Iterator[_Verdict]:
-    """The verdicts on the loads, oldest first. `served` is that on the last accepted load."""
-    is_faulty = F.isnull("municipio_id") | ~has_known_state()
-    loads = cleaned_rows(bronze).groupBy("ingestion_date").agg(F.count("*"), F.count_if(is_faulty))
-    served_date, served_rows = (served.ingestion_date, served.row_count) if served else (None, 0)
-    for day, rows, faulty_rows in sorted(loads.collect()):
-        verdict = gate.verdict(rows, faulty_rows, served_rows)
+        stamps = dict.fromkeys(expected, "") | stamp_loads(bronze)
+        judged = [day for day, each in verdicts.items() if stamps.get(day) == each.stamp]
+        bronze = bronze.where(~F.col("ingestion_date").isin(judged))
+        sizes = {day: size for day, size in sizes.items() if day not in judged}
+
+    served = max((each.published_date for each in recorded if each.published_date), default=None)
+    to_publish = []
+    sizes |= _measure_loads(bronze, dataset)
+    for day, (rows, faulty_rows, stamp) in sorted(sizes.items()):
+        verdict = gate.verdict(rows, faulty_rows, _accepted_rows_before(day, verdicts.values()))
         log.info("load=%s rows=%d faulty_rows=%d verdict=%s", day, rows, faulty_rows, verdict)
-        if verdict == "accepted":
-            served_date, served_rows = day, rows
-        yield _Verdict(day, rows, faulty_rows, verdict, served_date)
+        if verdict == "accepted" and day >= (served or day):
+            served = day
+            to_publish.append(day)
+        verdicts[day] = _Verdict(day, rows, faulty_rows, verdict, served, stamp)
+
+    silver = to_silver(bronze, dataset)
+    for _ in warehouse.publish_in_turn(silver, dataset.silver_table, "ingestion_date", to_publish):
+        warehouse.publish(gold_rows(warehouse, dataset), dataset.gold_table)
+    audit = report_frame(warehouse.spark, sorted(verdicts.values()), _VERDICTS_SCHEMA)
+    return warehouse.publish_and_read(audit.coalesce(1), table).drop("stamp")
+
+
+def _measure_loads(bronze: DataFrame, dataset: Dataset) -> dict[date, tuple[int, int, str]]:
+    """Each load's rows, faulty rows and stamp."""
+    missing = (F.isnull(name) for name in dataset.required)
+    is_faulty = F.expr(rule) if (rule := dataset.fault_rule) else reduce(or_, missing, F.lit(False))
+    loads = (
+        clean_values(bronze.withColumn("_stamp", row_stamp(bronze)), dataset)
+        .groupBy("ingestion_date")
+        .agg(F.count("*"), F.count_if(is_faulty), F.sum("_stamp").cast("string"))
+    )
+    return {day: tuple(figures) for day, *figures in loads.collect()}
+
+
+def _accepted_rows_before(day: date, verdicts: Iterable[_Verdict]) -> int:
+    accepted = (each for each in verdicts if each.verdict == "accepted")
+    earlier = [each for each in accepted if each.ingestion_date < day]
+    return max(earlier).row_count if earlier else 0
 
 
 def silver_strict(

@@ -1,7 +1,8 @@
-"""Incremental refreshes, whose work depends on the new loads and not on the size of the archive.
+"""Incremental refreshes, whose work depends on the loads that changed and not on the archive.
 
-Silver is kept divided by load, and so are gold's counts. Gold itself is the sum of those counts,
-so the rows of earlier loads are never read again.
+Bronze and silver are kept divided by load, and so are gold's counts. Gold itself is the sum of
+those counts, so the rows of other loads are never cleaned or counted again. A ledger has the stamps
+that each load had in bronze and in silver when it was last taken.
 """
 
 import logging
@@ -13,14 +14,17 @@ from pyspark.sql import functions as F
 
 from smeltery.datasets import MUNICIPIOS, Dataset
 from smeltery.operators.grouping import summarize
-from smeltery.plans.layers import gold_order, to_silver
-from smeltery.plans.refresh import adopt_archive, read_gold
-from smeltery.plans.register import LoadCalendar
+from smeltery.plans.layers import gold_order, to_bronze, to_silver
+from smeltery.plans.refresh import read_gold
+from smeltery.plans.stamps import stamp_loads
+from smeltery.reporting import report_frame
+from smeltery.sources.inputs import read_input
 from smeltery.warehouse import Warehouse, scratch_warehouse
 
 log = logging.getLogger(__name__)
 
 _LOAD = "ingestion_date"
+_LEDGER_SCHEMA = "ingestion_date date, bronze_stamp string, silver_stamp string"
 
 
 def by_load(table: str) -> str:
@@ -28,50 +32,85 @@ def by_load(table: str) -> str:
     return f"{table}_by_load"
 
 
-def catch_up(warehouse: Warehouse, dataset: Dataset, redo: Collection[date] = ()) -> list[date]:
-    """Take the bronze loads that gold hasn't counted yet through silver and into gold.
+def store_load(warehouse: Warehouse, dataset: Dataset, raw: DataFrame, day: date) -> int:
+    """Make raw rows the whole bronze load of a day, whether it is new or corrects an earlier one.
 
-    The dates in `redo` are taken again, as after a correction; one that bronze no longer has is
-    removed. Other loads stay counted when they expire from bronze.
+    The stored rows of other days stay where they are. Returns the rows written.
+    """
+    bronze = to_bronze(raw, dataset, day)
+    _divide_by_load(warehouse, dataset.bronze_table, bronze)
+    return warehouse.replace_partitions(bronze, dataset.bronze_table, _LOAD, [day])
+
+
+def catch_up(
+    warehouse: Warehouse,
+    dataset: Dataset,
+    redo: Collection[date] = (),
+    bronze: DataFrame | None = None,
+) -> list[date]:
+    """Take the loads of `bronze`, by default the dataset's table, through silver and into gold.
+
+    A load is taken if it is new, has grown or was corrected, or if another job has since replaced
+    it in silver. Loads that bronze no longer has stay counted, unless they are named in `redo`.
 
-    A load is done once its counts are stored, and every step replaces what an earlier attempt left,
-    so a run that stops anywhere is simply repeated. Returns the dates that were taken.
+    The ledger is written last, and every step replaces what an earlier attempt left, so a run that
+    stops anywhere is simply repeated. Returns the dates that were taken.
     """
-    bronze = warehouse.read(dataset.bronze_table)
-    silver_table, counts_table = by_load(dataset.silver_table), by_load(dataset.gold_table)
-
-    def counted(silver: DataFrame) -> DataFrame:
-        return summarize(silver, [*dataset.summary_keys, _LOAD], dataset.count_column)
-
-    silver = to_silver(bronze, dataset)
-    warehouse.create_if_missing(silver_table, silver.schema, _LOAD)
-    warehouse.create_if_missing(counts_table, counted(silver).schema, _LOAD)
-    done = LoadCalendar.of(warehouse.read(counts_table)).dates
-    due = sorted(set(LoadCalendar.of(bronze).dates).difference(done).union(redo))
-    if due:
-        is_due = F.col(_LOAD).isin(due)
-        warehouse.replace_partitions(silver.where(is_due), silver_table, _LOAD, due)
-        committed = warehouse.read(silver_table).where(is_due)
-        warehouse.replace_partitions(counted(committed), counts_table, _LOAD, due)
-
-    warehouse.publish(_add_up(warehouse.read(counts_table), dataset), dataset.gold_table)
-    log.info("dataset=%s loads_taken=%d loads_done_before=%d", dataset.name, len(due), len(done))
+    bronze = warehouse.read(dataset.bronze_table) if bronze is None else bronze
+    silver, ledger = to_silver(bronze, dataset), f"{dataset.gold_table}_ledger"
+    _divide_by_load(warehouse, dataset.silver_table, silver)
+    recorded = warehouse.read(ledger).collect() if warehouse.exists(ledger) else []
+    taken = {day: tuple(stamps) for day, *stamps in recorded}
+
+    offered, stored = stamp_loads(bronze), stamp_loads(warehouse.read(dataset.silver_table))
+    changed = {day for day, stamp in offered.items() if taken.get(day) != (stamp, stored.get(day))}
+    if due := sorted(changed.union(redo)):
+        warehouse.replace_partitions(_of_loads(silver, due), dataset.silver_table, _LOAD, due)
+        stored = stamp_loads(warehouse.read(dataset.silver_table))
+
+    counted = {day: stamp for day, (_, stamp) in taken.items()}
+    stale = {day for day in counted | stored if counted.get(day) != stored.get(day)}
+    _recount(warehouse, dataset, sorted(stale.union(due)))
+    entries = [(day, offered.get(day), stored.get(day)) for day in offered | stored]
+    warehouse.publish(report_frame(warehouse.spark, entries, _LEDGER_SCHEMA).coalesce(1), ledger)
+    log.info("dataset=%s loads_taken=%d loads_offered=%d", dataset.name, len(due), len(offered))
     return due
 
 
-def _add_up(counts: DataFrame, dataset: Dataset) -> DataFrame:
-    totals = counts.groupBy(*dataset.summary_keys).agg(
-        F.sum(dataset.count_column).alias(dataset.count_column),
-        F.max(_LOAD).alias("reference_ingestion_date"),
+def _divide_by_load(warehouse: Warehouse, table: str, like: DataFrame) -> None:
+    """See to it that a table is partitioned by load. One that was written whole is copied once."""
+    warehouse.create_if_missing(table, like.schema, _LOAD)
+    if warehouse.partition_column(table) != _LOAD:
+        warehouse.publish(warehouse.read(table), table, _LOAD)
+
+
+def _of_loads(rows: DataFrame, days: list[date]) -> DataFrame:
+    return rows.where(F.col(_LOAD).isin(days))
+
+
+def _recount(warehouse: Warehouse, dataset: Dataset, days: list[date]) -> None:
+    """Count these loads of silver anew, and add gold up from the counts of all loads."""
+    silver, table = warehouse.read(dataset.silver_table), by_load(dataset.gold_table)
+    keys = [*dataset.summary_keys, _LOAD]
+    counts = summarize(_of_loads(silver, days), keys, dataset.count_column)
+    warehouse.create_if_missing(table, counts.schema, _LOAD)
+    if days:
+        warehouse.replace_partitions(counts, table, _LOAD, days)
+    totals = (
+        warehouse.read(table)
+        .groupBy(*dataset.summary_keys)
+        .agg(
+            F.sum(dataset.count_column).alias(dataset.count_column),
+            F.max(_LOAD).alias("reference_ingestion_date"),
+        )
     )
-    return totals.sortWithinPartitions(gold_order(dataset))
+    warehouse.publish(totals.sortWithinPartitions(gold_order(dataset)), dataset.gold_table)
 
 
 def refresh_new_loads(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Bring gold up to date with the archive, cleaning only the loads that it hasn't counted."""
+    """Bring gold up to date with the archive, cleaning only the loads that are new or changed."""
     warehouse = warehouse or scratch_warehouse(spark)
-    adopt_archive(warehouse, data_dir)
-    catch_up(warehouse, MUNICIPIOS)
+    catch_up(warehouse, MUNICIPIOS, bronze=read_input(spark, data_dir, "municipios_loads"))
     return read_gold(warehouse, MUNICIPIOS)

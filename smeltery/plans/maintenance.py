@@ -9,9 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.datasets import MUNICIPIOS
+from smeltery.datasets import MUNICIPIOS, Dataset
+from smeltery.functions.casts import iso_date
 from smeltery.operators.cleaning import UNKNOWN
-from smeltery.plans.layers import to_bronze
+from smeltery.plans.layers import to_bronze, to_silver
 from smeltery.plans.register import LoadCalendar, silver_rows
 from smeltery.reporting import report_frame
 from smeltery.sources.inputs import read_input
@@ -32,12 +33,14 @@ def redefine_as_places(warehouse: Warehouse, table: str) -> int:
     return warehouse.publish(places, table)
 
 
-def reload_date(warehouse: Warehouse, table: str, delivery: DataFrame, day: date) -> int:
+def reload_date(
+    warehouse: Warehouse, table: str, delivery: DataFrame, day: date, dataset: Dataset = MUNICIPIOS
+) -> int:
     """Replace one date of a silver table that is partitioned by date with a corrected delivery.
 
     The stored data of other dates is neither read nor rewritten. Returns the rows written.
     """
-    silver = silver_rows(to_bronze(delivery, MUNICIPIOS, day))
+    silver = to_silver(to_bronze(delivery, dataset, day), dataset)
     return warehouse.replace_partitions(silver, table, "ingestion_date", [day])
 
 
@@ -45,9 +48,9 @@ def describe_versions(table: VersionedTable) -> DataFrame:
     """The size of every version of a silver table that is labelled by load date, from its data."""
     listed = report_frame(
         table.warehouse.spark,
-        [(each.number, each.operation, date.fromisoformat(each.label)) for each in table.versions],
-        "version_no int, operation string, ingestion_date date",
-    )
+        [(each.number, each.operation, each.label) for each in table.versions],
+        "version_no int, operation string, ingestion_date string",
+    ).withColumn("ingestion_date", iso_date(F.col("ingestion_date")))
     # A row without a region for every version keeps the empty ones in the result.
     every_version = listed.select("version_no", F.lit(None).cast("string").alias("region"))
     stored = [table.read(one.number).select(F.lit(one.number), "region") for one in table.versions]

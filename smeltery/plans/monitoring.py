@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.datasets import MUNICIPIOS
+from smeltery.functions.delimited import count_fields
 from smeltery.functions.labels import first_label
-from smeltery.functions.text import is_ascii, letters_and_digits, standardize
+from smeltery.functions.text import REPLACEMENT_CHARACTER, is_ascii, letters_and_digits, standardize
+from smeltery.operators.cleaning import UNKNOWN
+from smeltery.operators.grouping import smallest_per_key
 from smeltery.operators.ordering import join_as_of
 from smeltery.plans.register import (
     DELIVERY_DATE,
@@ -16,29 +19,48 @@ from smeltery.plans.register import (
     LoadCalendar,
     cleaned_rows,
     has_usable_id,
+    identified_rows,
     is_delete,
     last_changes,
     records,
     valid_changes,
 )
+from smeltery.plans.renames import find_stand_ins, match_columns
+from smeltery.plans.salvage import salvage_lines
 from smeltery.plans.schemas import export_records
-from smeltery.sources.feeds import parse_lines
+from smeltery.sources.feeds import DELIMITER, filled_lines, parse_line
 from smeltery.sources.inputs import read_input
 from smeltery.sources.scratch import materialize
 
 # Each bin gets this many rows on top of its own, so that an empty one has a finite logarithm.
 _SMOOTHING = 0.5
 
+_RECORD = ("municipio_name", "state")
+
+# How much of a record a feed line gives away, best first.
+_WHOLE, _WITHOUT_STATE, _ONLY_THE_ID = range(3)
+
 
 def compare_with_register(files: DataFrame, delivery: DataFrame, changes: DataFrame) -> DataFrame:
     """Count each sender's records by how they compare with the register as it stood at the export.
 
     The register is the full `delivery` with the `changes` up to that moment. Records without a
-    usable id can't be compared, and are left out.
+    usable id can't be compared, and are left out. A column that a sender renamed is recognised by
+    its values, and one that a file lacks is not compared.
     """
-    record = F.struct("municipio_name", "state").alias("record")
-    exported = cleaned_rows(export_records(files)).select(
-        "sender", "municipio_id", F.col("exported_at").alias("moment"), record
+    record = F.struct(*_RECORD).alias("record")
+    marked, sources = find_stand_ins(files, match_columns(files, delivery))
+    delivered = [F.array_contains("columns", sources[name]).alias(name) for name in _RECORD]
+    exported = cleaned_rows(export_records(marked, sources)).select(
+        "sender",
+        "municipio_id",
+        F.col("exported_at").alias("moment"),
+        record,
+        F.struct(*delivered).alias("delivered"),
+    )
+    name_differs, state_differs = (
+        F.col(f"delivered.{name}") & ~F.equal_null(f"event.record.{name}", f"record.{name}")
+        for name in _RECORD
     )
     logged = valid_changes(changes).select(
         "municipio_id", F.col("changed_at").alias("moment"), "change_id", "op", record
@@ -49,7 +71,7 @@ def compare_with_register(files: DataFrame, delivery: DataFrame, changes: DataFr
     findings = {
         "unknown": F.isnull("event"),
         "retired": F.col("event.op") == "D",
-        "differing": F.col("event.record") != F.col("record"),
+        "differing": name_differs | state_differs,
         "agreeing": F.lit(True),
     }
     counts = [F.count_if(F.col("finding") == name).alias(f"{name}_records") for name in findings]
@@ -62,27 +84,54 @@ def compare_with_register(files: DataFrame, delivery: DataFrame, changes: DataFr
     )
 
 
+def delivered_records(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each id's record in a delivery's lines, from those of which most is `legible`.
+
+    Lines of the wrong width are salvaged with the help of an `earlier` delivery. If that fails, all
+    that is known is that the id at the start of the line was delivered.
+    """
+    text, filled = F.col("text"), filled_lines(lines)
+    fits = count_fields(text, DELIMITER) == len(MUNICIPIOS.columns)
+    leading_id = F.regexp_extract(text, r'\A[ "]*+([+-]?\d++)', 1)
+    parsed = filled.select(
+        F.when(fits, _WHOLE).otherwise(_ONLY_THE_ID).alias("legible"),
+        F.inline(F.array(parse_line(F.when(fits, text).otherwise(leading_id), MUNICIPIOS.columns))),
+    )
+    salvaged = salvage_lines(lines, earlier).select(
+        F.when(F.col("remedy") == "missing_state", _WITHOUT_STATE).otherwise(_WHOLE),
+        *MUNICIPIOS.columns,
+    )
+    readings = identified_rows(parsed).drop("region").union(salvaged)
+    return smallest_per_key(readings, ["municipio_id"], ["legible", *_RECORD])
+
+
 def compare_log_with_delivery(
-    earlier: DataFrame, changes: DataFrame, later: DataFrame, day: date
+    earlier: DataFrame, changes: DataFrame, lines: DataFrame, day: date
 ) -> DataFrame:
-    """The usable ids on which a `later` delivery, made on `day`, and the change log disagree.
+    """The usable ids on which the `lines` of a delivery made on `day` and the change log disagree.
 
     The log's view is the `earlier` delivery with all `changes` made before that day. If no change
-    was lost, the two are equal. Names are compared without accents and punctuation.
+    was lost, the two are equal. Names are compared without accents and punctuation. A record that
+    arrived too damaged to tell is ``unreadable``, which is no fault of the log.
     """
-    record = ["municipio_name", "state"]
     logged = valid_changes(changes).where(F.col("changed_at").cast("date") < F.lit(day))
     # A starting record has no time, so any change takes its place.
-    register = last_changes(logged.unionByName(records(earlier), allowMissingColumns=True), *record)
-    expected = register.select("municipio_id", "op", F.struct(*record).alias("logged"))
-    delivered = records(later).select("municipio_id", F.struct(*record).alias("delivered"))
+    history = logged.unionByName(records(earlier), allowMissingColumns=True)
+    register = last_changes(history, *_RECORD)
+    expected = register.select("municipio_id", "op", F.struct(*_RECORD).alias("logged"))
+    delivered = delivered_records(lines, earlier).select(
+        "municipio_id", "legible", F.struct(*_RECORD).alias("delivered")
+    )
     names = [letters_and_digits(F.col(side)["municipio_name"]) for side in ("logged", "delivered")]
+    legible, other_name = F.col("legible"), ~F.equal_null(*names)
+    lost_letters = F.col("delivered.municipio_name").contains(REPLACEMENT_CHARACTER)
     findings = {
-        "never_logged": F.isnull("logged"),
+        "never_logged": F.isnull("logged") & (legible != _ONLY_THE_ID),
         "not_delivered": F.isnull("delivered"),
         "delivered_after_delete": is_delete(),
-        "other_state": ~F.equal_null("logged.state", "delivered.state"),
-        "other_name": ~F.equal_null(*names),
+        "other_state": (legible == _WHOLE) & ~F.equal_null("logged.state", "delivered.state"),
+        "unreadable": (legible == _ONLY_THE_ID) | (other_name & lost_letters),
+        "other_name": other_name,
     }
     return (
         expected.join(delivered, "municipio_id", "full")
@@ -134,12 +183,15 @@ def measure_drift(
 def _municipio_traits() -> dict[str, Column]:
     """What tends to change in raw municipality rows when a sender changes or breaks its export."""
     name, state = F.col("municipio_name"), standardize(F.col("state"))
-    id_length = F.length("municipio_id")
+    digits = F.length("municipio_id")
+
+    def doubling(length: Column) -> Column:
+        return F.concat(F.lit("below 2^"), F.length(F.bin(length)))
+
     return {
-        "known_state": F.when(state.isin(*KNOWN_STATES), state),
-        "id_length": F.when(id_length < 16, id_length),
-        # The number of binary digits gives one bin for each doubling.
-        "name_length": F.length(F.bin(F.length(name))),
+        "known_state": F.when(~state.isin(*KNOWN_STATES), UNKNOWN).otherwise(state),
+        "id_length": F.when(digits < 16, digits.cast("string")).otherwise(doubling(digits)),
+        "name_length": doubling(F.length(name)),
         "name_is_ascii": is_ascii(name),
         "name_is_padded": name != F.trim(name),
     }
@@ -157,8 +209,8 @@ def change_log_reconciliation(
     """Find lost changes, by checking the newest delivery against the last one and the log since."""
     earlier = read_input(spark, data_dir, "municipios_raw")
     changes = read_input(spark, data_dir, "municipio_changes")
-    later = parse_lines(read_input(spark, data_dir, "feed_lines"), MUNICIPIOS.columns)
-    return compare_log_with_delivery(earlier, changes, later, run_date)
+    lines = read_input(spark, data_dir, "feed_lines")
+    return compare_log_with_delivery(earlier, changes, lines, run_date)
 
 
 def distribution_drift_by_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,38 +1,14 @@
 """The results of the jobs in `monitoring`, in DuckDB SQL."""
 
-from smeltery.plans.register_sql import (
-    FEED_BRONZE,
-    LOADS,
-    VALID_CHANGES,
-    plain,
-    records,
-    region,
-    standard,
-)
-
-CHANGE_LOG_RECONCILIATION_SQL = f"""
-WITH logged AS (
-    FROM (FROM {VALID_CHANGES} WHERE changed_at < TIMESTAMP '2024-01-15'
-          UNION ALL BY NAME SELECT *, 'I' AS op FROM {records("municipios_raw")})
-    QUALIFY row_number() OVER (
-        PARTITION BY municipio_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1)
-SELECT municipio_id,
-       CASE WHEN op IS NULL THEN 'never_logged'
-            WHEN d.region IS NULL THEN if(op = 'D', NULL, 'not_delivered')
-            WHEN op = 'D' THEN 'delivered_after_delete'
-            WHEN l.state IS DISTINCT FROM d.state THEN 'other_state'
-            WHEN {plain("l.municipio_name")} IS DISTINCT FROM {plain("d.municipio_name")}
-            THEN 'other_name' END AS finding,
-       l.municipio_name AS logged_name, l.state AS logged_state,
-       d.municipio_name AS delivered_name, d.state AS delivered_state
-FROM logged l FULL JOIN {records(FEED_BRONZE)} d USING (municipio_id)
-WHERE municipio_id <> 9999999 AND finding IS NOT NULL"""
+from smeltery.plans.register_sql import LOADS, region, standard
 
 DISTRIBUTION_DRIFT_BY_LOAD_SQL = f"""
 WITH traits AS (
     SELECT load_no,
-           if({region(standard("state"))} = 'UNKNOWN', NULL, {standard("state")}) AS known_state,
-           if(length(municipio_id) < 16, length(municipio_id), NULL)::VARCHAR AS id_length,
+           if({region(standard("state"))} = 'UNKNOWN' AND state IS NOT NULL,
+              'UNKNOWN', {standard("state")}) AS known_state,
+           if(length(municipio_id) < 16, length(municipio_id),
+              -length(bin(length(municipio_id))))::VARCHAR AS id_length,
            length(bin(length(municipio_name)))::VARCHAR AS name_length,
            (length(municipio_name) = strlen(municipio_name))::VARCHAR AS name_is_ascii,
            (municipio_name <> trim(municipio_name, ' '))::VARCHAR AS name_is_padded

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,10 +12,16 @@ from smeltery.datasets import DISTRITOS, MUNICIPIOS, Dataset
 from smeltery.functions.casts import convert
 from smeltery.functions.labels import all_labels
 from smeltery.functions.text import standardize
-from smeltery.operators.cleaning import UNKNOWN, require_not_null, trim_columns
+from smeltery.operators.cleaning import (
+    UNKNOWN,
+    require_not_null,
+    stamp_ingestion_date,
+    trim_columns,
+)
 from smeltery.operators.skew import lookup
 from smeltery.plans.refresh import adopt_archive, refresh
 from smeltery.plans.register import (
+    EARLIER_DELIVERY_DATE,
     PLACEHOLDER_ID,
     cleaned_rows,
     has_known_state,
@@ -22,6 +29,7 @@ from smeltery.plans.register import (
     has_usable_id,
     identified_rows,
     silver_rows,
+    with_region,
 )
 from smeltery.sources.inputs import read_input
 from smeltery.sources.scratch import materialize
@@ -186,13 +194,17 @@ def sample_states(silver: DataFrame, size: int, seed: int) -> DataFrame:
 
 
 def silver_quarantine(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_date: date = EARLIER_DELIVERY_DATE,
 ) -> DataFrame:
     """Publish only valid rows to silver, and return the quarantine table with the others."""
     warehouse = warehouse or scratch_warehouse(spark)
     valid, invalid = validate_rows(read_input(spark, data_dir, "municipios_raw"))
     rejected = warehouse.publish(invalid, QUARANTINED_ROWS)
-    accepted = warehouse.publish(valid, MUNICIPIOS.silver_table)
+    silver = stamp_ingestion_date(valid.drop("region"), run_date)
+    accepted = warehouse.publish(with_region(silver), MUNICIPIOS.silver_table)
     log.info("rows_accepted=%d rows_rejected=%d", accepted, rejected)
     return warehouse.read(QUARANTINED_ROWS)
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import reduce
 from time import perf_counter
 
@@ -18,7 +18,7 @@ from smeltery.plans.register import DELIVERY_DATE
 from smeltery.reporting import report_frame
 from smeltery.sources.feeds import Feed, land_lines
 from smeltery.sources.inputs import input_path, read_input
-from smeltery.warehouse import Warehouse, scratch_warehouse
+from smeltery.warehouse import FolderWarehouse, VersionedTable, Warehouse, scratch_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +50,8 @@ def refresh(
     Each layer commits on its own. If one fails, its table and the later ones stay as they were and
     its error is raised; a refresh of the remaining layers then resumes the work. Only bronze uses
     `run_date`, so later layers carry the date of the data rather than that of their own run.
+
+    The replaced rows stay as a version, so `undo_last_refresh` can bring them back.
     """
     runs = _try_refresh(warehouse, dataset, layers, run_date)
     for run in runs:
@@ -58,6 +60,23 @@ def refresh(
     return runs
 
 
+def undo_last_refresh(warehouse: FolderWarehouse, dataset: Dataset) -> list[str]:
+    """Put back the tables that the latest refresh replaced, and return their names.
+
+    Called again, it undoes the refresh before. No row is read or copied, and an undo that stops
+    midway is finished by the next. Raises LookupError if no refresh is left.
+    """
+    tables = [VersionedTable(warehouse, _source_and_target(dataset, each)[1]) for each in LAYERS]
+    runs = {table: table.runs() for table in tables}
+    latest = max((run for made in runs.values() for run in made), default=None)
+    if latest is None:
+        raise LookupError(f"dataset {dataset.name} has no refresh to undo")
+    replaced = [table for table in tables if latest in runs[table]]
+    for table in replaced:
+        table.undo(latest)
+    return [table.table for table in replaced]
+
+
 def refresh_datasets(
     warehouse: Warehouse,
     datasets: Iterable[Dataset],
@@ -97,6 +116,7 @@ def _try_refresh(
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers {sorted(unknown)}; choose from {LAYERS}")
     runs: list[LayerRun] = []
+    started_at = datetime.now(UTC).isoformat(timespec="microseconds")
     for layer in (each for each in LAYERS if each in layers):
         step = (dataset.name, layer, *_source_and_target(dataset, layer))
         start = perf_counter()
@@ -104,7 +124,8 @@ def _try_refresh(
             run = LayerRun(*step, "skipped")
         else:
             try:
-                count = _publish_layer(warehouse, dataset, layer, run_date)
+                rows = _layer_rows(warehouse, dataset, layer, run_date)
+                count = _replace_table(warehouse, rows, step[-1], started_at)
                 run = LayerRun(*step, "succeeded", count, perf_counter() - start)
             except Exception as error:
                 run = LayerRun(*step, "failed", None, perf_counter() - start, error)
@@ -121,20 +142,30 @@ def _source_and_target(dataset: Dataset, layer: str) -> tuple[str | None, str]:
     }[layer]
 
 
-def _publish_layer(
+def _layer_rows(
     warehouse: Warehouse, dataset: Dataset, layer: str, run_date: date | None
-) -> int:
-    source, target = _source_and_target(dataset, layer)
-    if source is None:
+) -> DataFrame:
+    if layer == "gold":
+        return gold_rows(warehouse, dataset)
+    if layer == "silver":
+        return to_silver(warehouse.read(dataset.bronze_table), dataset)
+    if dataset.feed is None:
         raise ValueError(f"dataset {dataset.name} has no feed to load")
-    if layer == "bronze":
-        rows = to_bronze(dataset.feed.read(warehouse.spark, dataset.columns), dataset, run_date)
-    elif layer == "silver":
-        rows = to_silver(warehouse.read(source), dataset)
-    else:
-        # A scan keeps the order within a file only, so a sort across files would be wasted.
-        rows = to_gold(warehouse.read(source), dataset).sortWithinPartitions(gold_order(dataset))
-    return warehouse.publish(rows, target)
+    return to_bronze(dataset.feed.read(warehouse.spark, dataset.columns), dataset, run_date)
+
+
+def gold_rows(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
+    """The gold rows of what silver holds now, as they are stored."""
+    # A scan keeps the order within a file only, so a sort across files would be wasted.
+    gold = to_gold(warehouse.read(dataset.silver_table), dataset)
+    return gold.sortWithinPartitions(gold_order(dataset))
+
+
+def _replace_table(warehouse: Warehouse, rows: DataFrame, table: str, run: str) -> int:
+    """Replace a table and keep its earlier rows, which a table format does by itself."""
+    if isinstance(warehouse, FolderWarehouse):
+        return VersionedTable(warehouse, table).commit(rows, f"refresh of {run}", run).rows_written
+    return warehouse.publish(rows, table)
 
 
 def _report(run: LayerRun) -> None:
@@ -148,17 +179,20 @@ def _report(run: LayerRun) -> None:
 def describe_layers(
     warehouse: Warehouse, dataset: Dataset, layers: Collection[str] = LAYERS
 ) -> DataFrame:
-    """Each layer's `row_count` and `data_date`, the latest ingestion date that its table holds.
+    """Each layer's `row_count`, its latest ingestion date as `data_date`, and its `total`.
 
+    The total is the number of records that the rows stand for: in gold, the sum of its counts.
     A layer whose date is behind that of the one before is where a stopped refresh must resume.
     """
 
     def describe(layer: str) -> DataFrame:
         dated_by = "reference_ingestion_date" if layer == "gold" else "ingestion_date"
+        records = F.col(dataset.count_column) if layer == "gold" else F.lit(1)
         return warehouse.read(_source_and_target(dataset, layer)[1]).agg(
             F.lit(layer).alias("layer"),
             F.count("*").alias("row_count"),
             F.max(dated_by).alias("data_date"),
+            F.zeroifnull(F.sum(records)).alias("total"),
         )
 
     return reduce(DataFrame.union, map(describe, layers))

@@ -13,8 +13,9 @@ from smeltery.operators.cleaning import classify
 from smeltery.operators.grouping import largest_per_key, smallest_per_key, smallest_per_period
 from smeltery.plans.layers import clean_values, to_silver
 
-# The run date of the newest delivery among the input tables.
+# The run dates of the newest delivery among the input tables, and of the one before.
 DELIVERY_DATE = date(2024, 1, 15)
+EARLIER_DELIVERY_DATE = date(2024, 1, 1)
 
 # The id that senders give to places that have none yet.
 PLACEHOLDER_ID = 9999999

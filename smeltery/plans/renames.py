@@ -4,7 +4,7 @@ When a sender starts calling its states ``uf``, matching columns by name loads n
 alarm. The values give the column away: they are those that the register has under ``state``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.datasets import MUNICIPIOS
@@ -63,8 +63,8 @@ def _homes(delivery: DataFrame) -> DataFrame:
     return cells.groupBy(standardize(F.col("value")).alias("value")).agg(home.alias("home"))
 
 
-def renamed_exports_to_bronze(files: DataFrame, matches: DataFrame) -> DataFrame:
-    """Like `exports_to_bronze`, but a column that a file lacks is taken from its first stand-in.
+def find_stand_ins(files: DataFrame, matches: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """The files, and the header name under which each has each column or its first stand-in.
 
     `matches` says what each `sender`'s `column_name` `stands_for`, as `match_columns` does.
     """
@@ -81,7 +81,7 @@ def renamed_exports_to_bronze(files: DataFrame, matches: DataFrame) -> DataFrame
     # Each export is one row, so none can be a hot key.
     marked = lookup(files, stand_ins.rows, ["export_id"], table_rows=stand_ins.count, hot=())
     sources = {name: F.coalesce(F.col("stand_in")[name], F.lit(name)) for name in _KNOWN}
-    return exports_to_bronze(marked, sources)
+    return marked, sources
 
 
 def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +96,5 @@ def ingest_renamed_exports(
     """Load files with headers into bronze, keeping the values of columns that senders renamed."""
     warehouse = warehouse or scratch_warehouse(spark)
     files = read_input(spark, data_dir, "export_files")
-    bronze = renamed_exports_to_bronze(files, match_renamed_columns(spark, data_dir))
+    bronze = exports_to_bronze(*find_stand_ins(files, match_renamed_columns(spark, data_dir)))
     return warehouse.publish_and_read(bronze, EXPORTS_BRONZE)

@@ -1,8 +1,8 @@
 """Loading exports whose columns differ by sender and change over time, and reporting on them."""
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +16,15 @@ from smeltery.reporting import report_frame
 from smeltery.sources.exports import field, read_headers, read_records
 from smeltery.sources.feeds import text_schema
 from smeltery.sources.inputs import read_input
-from smeltery.warehouse import Warehouse, scratch_warehouse
+from smeltery.warehouse import Warehouse, ddl, scratch_warehouse
 
 EXPORTS_BRONZE = "bronze.municipios_exports"
 EVOLVING_BRONZE = "bronze.exports"
 
 EXPORT_ORDER = ("exported_at", "export_id")
 
-# More column names than this mean that records were taken for headers; no table could hold them.
-MOST_COLUMNS = 10_000
+# The columns in which a table of appended files says where each row came from.
+ORIGIN_COLUMNS = ("source_export_id", "source_record_no", "load_run_no")
 
 # The types that a column may get short of text, narrowest first, with the values that each holds.
 _TYPES_HELD = {
@@ -57,28 +57,38 @@ def exports_to_bronze(files: DataFrame, sources: Mapping[str, Column] | None = N
 
 
 def storage_name(name: str) -> str:
-    """A header name as a column name that every catalog accepts: 'área' is stored as '_xe1_rea'.
+    """The column in which a header name is stored, which as a rule has just that name.
 
-    Different names never become the same.
+    A name that a catalog would alter or confuse with another is percent-encoded behind a space,
+    with which no trimmed name begins. So the table alone tells each column's `header_name`.
     """
-    return re.sub(r"[^a-z0-9_]|_(?=x)", lambda odd: f"_x{ord(odd[0]):x}_", name)
+    keeps_its_case = all(len(each.upper()) > 1 or each.upper().lower() == each for each in name)
+    is_safe = name.isprintable() and keeps_its_case and "${" not in name
+    return name if is_safe and name not in ORIGIN_COLUMNS else f" {quote(name, safe='').lower()}"
+
+
+def header_name(column: str) -> str:
+    """The header name that is stored in a column."""
+    return unquote(column[1:]) if column.startswith(" ") else column
+
+
+def stored_fields(columns: Iterable[Row]) -> list[Column]:
+    """A record's value in each of the listed columns, under the name that it is stored by."""
+    return [field(F.lit(name)).alias(storage_name(name)) for name, *_ in columns]
 
 
 def list_columns(files: DataFrame) -> list[Row]:
     """Each name in the headers, in order of appearance, with its first export and file count."""
     first = F.min(F.struct(*EXPORT_ORDER, "place"))
-    found = (
+    return (
         read_headers(files)
         .select(*EXPORT_ORDER, F.posexplode("columns").alias("place", "column_name"))
         .groupBy("column_name")
         .agg(first.alias("first"), F.count("*").alias("file_count"))
         .orderBy("first")
         .select("column_name", "first.export_id", "file_count")
-        .take(MOST_COLUMNS + 1)
+        .collect()
     )
-    if len(found) > MOST_COLUMNS:
-        raise ValueError(f"the headers name more than {MOST_COLUMNS} columns")
-    return found
 
 
 def append_exports(warehouse: Warehouse, table: str, files: DataFrame) -> list[Row]:
@@ -88,8 +98,8 @@ def append_exports(warehouse: Warehouse, table: str, files: DataFrame) -> list[R
     """
     warehouse.create_if_missing(table, text_schema(MUNICIPIOS.columns))
     columns = list_columns(files)
-    values = [field(F.lit(name)).alias(storage_name(name)) for name, *_ in columns]
-    warehouse.append(read_records(files).where(F.col("record_no") > 0).select(*values), table)
+    records = read_records(files).where(F.col("record_no") > 0)
+    warehouse.append(records.select(*stored_fields(columns)), table)
     return columns
 
 
@@ -108,9 +118,9 @@ def load_evolving_table(
 
     warehouse.create_if_missing(table, text_schema(MUNICIPIOS.columns))
     stored = warehouse.read(table)
-    total, *filled = stored.agg(F.count("*"), *map(F.count, stored.columns)).first()
-    header_names = {storage_name(name): name for name in added_by}
-    names = [header_names[column] for column in stored.columns]
+    counts = [F.count(ddl.identifier(column)) for column in stored.columns]
+    total, *filled = stored.agg(F.count("*"), *counts).first()
+    names = map(header_name, stored.columns)
     report = [
         (name, number, added_by[name], file_counts[name], rows, total - rows)
         for number, (name, rows) in enumerate(zip(names, filled), start=1)

@@ -56,11 +56,6 @@ def parse_line(text: Column, columns: Sequence[str]) -> Column:
     return F.from_csv(text, text_schema(columns).simpleString(), DIALECT)
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records of stored feed lines, for a job that has no need to land them as files first."""
-    return filled_lines(lines).select(F.inline(F.array(parse_line(F.col("text"), columns))))
-
-
 def filled_lines(lines: DataFrame) -> DataFrame:
     """The stored feed lines that aren't blank, with their `text` as `with_line_text` gives it."""
     text = F.col("text")

@@ -8,24 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery import settings
 from smeltery.datasets import MUNICIPIOS
 from smeltery.operators.grouping import largest_per_key
 from smeltery.plans.register import CHANGE_ORDER, is_delete, is_valid_change, valid_changes
 from smeltery.sources.inputs import read_input
 from smeltery.streaming.backfill import backfill_rows
 from smeltery.streaming.runs import StreamRun
-from smeltery.warehouse import MergeRule, Warehouse, scratch_warehouse
+from smeltery.warehouse import FolderWarehouse, MergeRule, Warehouse, scratch_warehouse
 
 CHANGE_LOG = "silver.municipio_changes"
 QUARANTINED_CHANGES = "quarantine.municipio_changes"
 LAST_CHANGES = "silver.municipios_last_change"
 DAILY_CHANGES = "gold.changes_by_day"
 
-# The table property that fixes the number of id buckets for the life of the table.
-_BUCKETS = "smeltery.buckets"
+_NEWER_CHANGE_WINS = MergeRule("municipio_id", newer_by=CHANGE_ORDER)
 
-_NEWER_CHANGE_WINS = MergeRule("municipio_id", newer_by=CHANGE_ORDER, partition_by="bucket")
+# A Parquet table is compacted once this many rows were appended for each that it had afterwards.
+_APPENDED_PER_SETTLED_ROW = 2
 
 
 def start_change_log(changes: DataFrame, run: StreamRun) -> list[StreamingQuery]:
@@ -41,31 +40,47 @@ def start_change_log(changes: DataFrame, run: StreamRun) -> list[StreamingQuery]
 def start_upserts(changes: DataFrame, run: StreamRun) -> list[StreamingQuery]:
     """Keep a table with each id's deciding change. `live_records` reads the places that exist.
 
-    A deleted id keeps a tombstone, so that an older update can't bring it back. Each batch is one
-    merge: a table format with row-level writes changes just those rows, and a plain Parquet table
-    rewrites just the buckets of ids that the batch touches.
+    A deleted id keeps a tombstone, so that an older update can't bring it back. A batch writes in
+    proportion to its own size. In a table format with row-level writes it is one merge. To a plain
+    Parquet table its deciding changes are appended, which does no harm if it happens twice.
     """
     warehouse = run.warehouse
-    for_new_table = run.partitions or settings.shuffle_partitions(warehouse.spark)
-    buckets = int(warehouse.properties(LAST_CHANGES).get(_BUCKETS, for_new_table))
-    # Buckets use the hash of Spark's shuffle, so each task of a merge writes whole ones.
-    bucket = F.pmod(F.hash("municipio_id"), F.lit(buckets))
     upserts = valid_changes(changes).select(
         *MUNICIPIOS.columns, "region", "change_id", "changed_at", is_delete().alias("is_deleted")
     )
-    layout = upserts.withColumn("bucket", bucket).schema
-    warehouse.create_if_missing(LAST_CHANGES, layout, "bucket", {_BUCKETS: str(buckets)})
+    warehouse.create_if_missing(LAST_CHANGES, _settled(upserts).schema)
 
     def upsert(batch: DataFrame) -> None:
-        deciding = largest_per_key(batch, ["municipio_id"], CHANGE_ORDER)
-        warehouse.merge(deciding.withColumn("bucket", bucket), LAST_CHANGES, _NEWER_CHANGE_WINS)
+        if isinstance(warehouse, FolderWarehouse):
+            _append_or_compact(warehouse, batch)
+        else:
+            warehouse.merge(_settled(batch), LAST_CHANGES, _NEWER_CHANGE_WINS)
 
     return [run.update(LAST_CHANGES, upserts, upsert)]
 
 
+def _settled(changes: DataFrame) -> DataFrame:
+    """Each id's deciding change, marked as being the only one of its id when it was written."""
+    deciding = largest_per_key(changes.drop("is_settled"), ["municipio_id"], CHANGE_ORDER)
+    return deciding.withColumn("is_settled", F.lit(True))
+
+
+def _append_or_compact(warehouse: Warehouse, batch: DataFrame) -> None:
+    """A compaction waits until the table has grown by a factor, so a row's share in it is fixed."""
+    stored = warehouse.read(LAST_CHANGES)
+    settled, total = stored.agg(F.count_if("is_settled"), F.count("*")).first()
+    deciding = _settled(batch)
+    if total - settled >= _APPENDED_PER_SETTLED_ROW * settled:
+        warehouse.publish(_settled(deciding.unionByName(stored)), LAST_CHANGES)
+    else:
+        warehouse.append(deciding.withColumn("is_settled", F.lit(False)), LAST_CHANGES)
+
+
 def live_records(warehouse: Warehouse) -> DataFrame:
     """The current record of every id that isn't deleted, with the change that set it."""
-    return warehouse.read(LAST_CHANGES).where(~F.col("is_deleted")).drop("is_deleted", "bucket")
+    stored = warehouse.read(LAST_CHANGES)
+    deciding = _settled(stored) if isinstance(warehouse, FolderWarehouse) else stored
+    return deciding.where(~F.col("is_deleted")).drop("is_deleted", "is_settled")
 
 
 def start_daily_counts(changes: DataFrame, run: StreamRun) -> list[StreamingQuery]:

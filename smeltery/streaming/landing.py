@@ -1,6 +1,6 @@
 """Landing folders as stream sources."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from smeltery.sources.feeds import DIALECT, text_schema
 
+# By default a stream ignores files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -27,12 +30,24 @@ class Landing:
         """The rows of the Parquet files that land, as a stream."""
         return self._reader(spark).schema(schema).parquet(self.path)
 
+    def read_records(
+        self,
+        spark: SparkSession,
+        columns: Sequence[str],
+        file_format: str = "csv",
+        options: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """The records of the files that land, as a stream of text columns, read as a `Feed` is."""
+        settings = {**(DIALECT if file_format == "csv" else {}), **(options or {})}
+        reader = self._reader(spark).schema(text_schema(columns)).options(**settings)
+        return reader.format(file_format).load(self.path)
+
     def read_feed(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
         """The records of the delimited files that land, as a stream, after their `file_id`.
 
         Each file lands, whole or in pieces, in a folder named ``file_id=<number>``.
         """
-        records = self._reader(spark).schema(text_schema(columns)).options(**DIALECT).csv(self.path)
+        records = self.read_records(spark, columns)
         number = F.regexp_extract("_metadata.file_path", r"/file_id=(-?\d+)/[^/]*$", 1)
         return records.select(number.try_cast("bigint").alias("file_id"), *columns)
 
@@ -45,7 +60,8 @@ class Landing:
         return self._reader(spark).schema(schema).options(**DIALECT).csv(self.path)
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
-        # By default Spark ignores files that are a week older than the newest it has seen.
         return spark.readStream.options(
-            recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"
+            recursiveFileLookup=True,
+            maxFilesPerTrigger=self.files_per_batch,
+            maxFileAge=ANY_FILE_AGE,
         )

@@ -1,5 +1,6 @@
 """The three layers as streams, under the same rules as a full refresh."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -10,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltery import settings
 from smeltery.datasets import MUNICIPIOS, Dataset
 from smeltery.operators.cleaning import stamp_ingestion_date, trim_columns
-from smeltery.plans.layers import to_gold, to_silver
+from smeltery.plans.incremental import catch_up, store_load
+from smeltery.plans.layers import to_bronze, to_gold, to_silver
 from smeltery.plans.refresh import read_gold
 from smeltery.plans.register import DELIVERY_DATE
 from smeltery.sources.inputs import read_input
 from smeltery.streaming.backfill import backfill_feed, backfill_rows
-from smeltery.streaming.runs import StreamRun
+from smeltery.streaming.runs import StreamRun, wait_for
 from smeltery.warehouse import Warehouse, scratch_warehouse
 
 # How many tasks share one file's records when the manifest is too large to broadcast.
@@ -57,13 +59,25 @@ def start_silver_and_gold(
 ) -> list[StreamingQuery]:
     """Append a stream of bronze rows to silver, and keep gold's totals current.
 
-    Gold's state is one row per key and has no watermark, so a row counts however late it comes.
+    Gold counts the rows that silver has committed, so bronze is read and cleaned once. Its state is
+    one row per key and has no watermark, so a row counts however late it comes.
     """
-    silver = to_silver(bronze, dataset)
-    return [
-        run.append_to(dataset.silver_table, silver),
-        run.publish_to(dataset.gold_table, to_gold(silver, dataset)),
-    ]
+    silver = run.append_to(dataset.silver_table, to_silver(bronze, dataset))
+    committed = run.follow(dataset.silver_table, silver)
+    return [silver, run.publish_to(dataset.gold_table, to_gold(committed, dataset))]
+
+
+def stream_load(records: DataFrame, run: StreamRun, dataset: Dataset, day: date) -> None:
+    """Read the raw records that have landed as the load of a day, and take it through all layers.
+
+    Batches go to an inbox table that only this stream writes, each exactly once. The load then
+    enters the layers whole, so they stay free for refreshes, corrections and the gate. Run again,
+    it adds the files that have landed since to the load of the day that it is given.
+    """
+    warehouse, inbox = run.warehouse, f"{dataset.bronze_table}_inbox"
+    wait_for([replace(run, interval=None).append_to(inbox, to_bronze(records, dataset, day))])
+    store_load(warehouse, dataset, warehouse.read(inbox).where(F.col("ingestion_date") == day), day)
+    catch_up(warehouse, dataset)
 
 
 def stream_bronze_ingest(

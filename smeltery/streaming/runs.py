@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from smeltery import settings
 from smeltery.sources.folders import Folder
+from smeltery.streaming.landing import ANY_FILE_AGE
 from smeltery.warehouse import FolderWarehouse, Warehouse
 
 # State lives on disk rather than on the heap, and each batch saves only what it changed.
@@ -20,6 +21,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_TARGET = "target"
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -43,14 +46,25 @@ class StreamRun:
         """Append a stream to a table. Spark's sink commits each batch exactly once.
 
         A plain Parquet table belongs to one stream. Spark would hide rows that it held before, and
-        skip a new stream's batches as ones that it already has, so such a table is refused.
+        skip a new stream's batches as ones that it already has, so such a table is refused. So is
+        one that another job has replaced since, which a resumed stream would make unreadable.
         """
-        if not self._progress_of(table).exists() and self._has_plain_files(table):
-            raise ValueError(f"{table} was not written by the stream saved in {self.progress}")
         self.warehouse.create_if_missing(table, rows.schema)
+        if isinstance(self.warehouse, FolderWarehouse):
+            self._claim(table, self.warehouse.location(table))
         with self._writer(rows, table) as writer:
             return writer.toTable(self.warehouse.qualified(table))
 
+    def follow(self, table: str, writer: StreamingQuery) -> DataFrame:
+        """The rows that `writer` commits to a table, as a stream that never runs ahead of it.
+
+        Without an interval a query takes only what is there when it starts, so this waits first.
+        """
+        if not self.interval:
+            wait_for([writer])
+        reader = self.warehouse.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+        return reader.table(self.warehouse.qualified(table))
+
     def publish_to(self, table: str, totals: DataFrame) -> StreamingQuery:
         """Replace a table with the whole result of a streaming aggregation after each batch."""
         self.warehouse.create_if_missing(table, totals.schema)
@@ -84,9 +98,13 @@ class StreamRun:
         with settings.configured(rows.sparkSession, {**_STATE_SETTINGS, **sizing}):
             yield writer.option("checkpointLocation", self._progress_of(table).path)
 
-    def _has_plain_files(self, table: str) -> bool:
-        is_plain = isinstance(self.warehouse, FolderWarehouse) and self.warehouse.exists(table)
-        return is_plain and bool(self.warehouse.read(table).inputFiles())
+    def _claim(self, table: str, location: str) -> None:
+        """Note beside the checkpoint which folder the stream writes to, and hold it to that one."""
+        progress = self._progress_of(table)
+        if not progress.child(_TARGET).exists() and not self.warehouse.read(table).inputFiles():
+            progress.write_text(_TARGET, location)
+        if not progress.child(_TARGET).exists() or progress.read_text(_TARGET) != location:
+            raise ValueError(f"{table} was not written by the stream saved in {self.progress}")
 
     def _progress_of(self, table: str) -> Folder:
         return Folder(self.warehouse.spark, self.progress).child(table)

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import astuple
 from datetime import date
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,12 @@ class Warehouse(ABC):
             return {}
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
 
+    def partition_column(self, table: str) -> str | None:
+        """The column by which the table is partitioned, if any."""
+        described = self.spark.sql(f"DESCRIBE {self.qualified(table)}").collect()
+        names = dropwhile(lambda name: name != "# Partition Information", (r[0] for r in described))
+        return next((name for name in names if not name.startswith("#")), None)
+
     @abstractmethod
     def publish(
         self,
@@ -114,25 +121,30 @@ class Warehouse(ABC):
             self._create_empty(table, ddl.layout(schema, self.provider, partition_by, wanted))
 
     def append(self, rows: DataFrame, table: str) -> int:
-        """Add rows to a table, matching columns by name. Returns the number of rows written.
+        """Add rows to a table, which is widened for them. Returns the number of rows written."""
+        observed, observation = observe(self.widen(table, rows))
+        observed.write.insertInto(self.qualified(table))
+        return self._report_written(table, observation.get["count"])
+
+    def widen(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make a table fit for these rows, and return them with its columns, matched by name.
 
         Columns that the table lacks are added at its end, and read as null in older rows. Columns
         that the rows lack are filled with null.
         """
         stored = self.read(table).schema
-        added = [column for column in rows.schema if column.name not in stored.names]
-        if added:
+        known, present = set(stored.names), set(rows.columns)
+        if added := [column for column in rows.schema if column.name not in known]:
             self._add_columns(table, added)
-        present = set(rows.columns)
-        aligned = [
-            F.col(ddl.identifier(column.name))
-            if column.name in present
-            else F.lit(None).cast(column.dataType).alias(column.name)
-            for column in [*stored, *added]
-        ]
-        observed, observation = observe(rows.select(*aligned))
-        observed.write.insertInto(self.qualified(table))
-        return self._report_written(table, observation.get["count"])
+            stored = self.read(table).schema
+        return rows.select(
+            *[
+                F.col(ddl.identifier(column.name))
+                if column.name in present
+                else F.lit(None).cast(column.dataType).alias(column.name)
+                for column in stored
+            ]
+        )
 
     def merge(self, rows: DataFrame, table: str, rule: MergeRule) -> MergeCounts:
         """Insert, update and delete rows of a table by key. Merging them again changes nothing."""

@@ -55,7 +55,7 @@ class CatalogWarehouse(Warehouse):
                 (
                     effective.rows.alias("incoming")
                     .mergeInto(name, F.expr(f"{name}.{key} = incoming.{key}"))
-                    .whenMatched(F.col(EFFECT) == "deleted")
+                    .whenMatched(rule.removes())
                     .delete()
                     .whenMatched()
                     .updateAll()

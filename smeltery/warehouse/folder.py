@@ -89,6 +89,14 @@ class FolderWarehouse(Warehouse):
         for folder in self._replaced.pop(table, []):
             folder.remove()
 
+    def spare(self, table: str) -> None:
+        """Keep `reclaim` from ever removing the table's current folders."""
+        self._in_use.pop(table, None)
+
+    def location(self, table: str) -> str:
+        """The folder that the table's name stands for."""
+        return unquote(self._details(self.qualified(table))["location"])
+
     def leftovers(self, table: str, keep: Iterable[str] = ()) -> list[str]:
         """The table's data folders that hold neither its current rows nor a path in `keep`.
 
@@ -174,19 +182,13 @@ class FolderWarehouse(Warehouse):
         self._after_commit(table)
 
     def _merge(self, rows: DataFrame, table: str, rule: MergeRule) -> MergeCounts:
-        """Write the table anew, or those of its partitions for which there are incoming rows."""
-        stored, column = self.read(table), rule.partition_by
-        if column:
-            touched = [row[0] for row in rows.select(column).distinct().collect()]
-            stored = stored.where(F.col(column).isin(touched))
+        """Write the table anew."""
+        stored = self.read(table)
         paired, observation = observe(rule.pair(stored, rows, "full"), **MergeCounts.aggregates())
         effect = F.col(EFFECT)
-        survivor = F.when(effect.isNull(), F.col("old")).when(effect != "deleted", F.col("new"))
+        survivor = F.when(effect.isNull(), F.col("old")).when(~rule.removes(), F.col("new"))
         merged = paired.select(survivor.alias("row")).where(F.isnotnull("row")).select("row.*")
-        if column:
-            self.replace_partitions(merged, table, column, touched)
-        else:
-            self.publish(merged, table)
+        self.publish(merged, table)
         figures = observation.get
         return MergeCounts(figures["inserted"], figures["updated"], figures["deleted"])
 

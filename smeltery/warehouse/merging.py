@@ -33,14 +33,18 @@ class MergeRule:
         key: the column that identifies a row. On both sides it is unique and never null.
         delete_if: a further, boolean column of the incoming rows that asks for a delete.
         newer_by: if given, a stored row gives way only to one that is larger in these columns.
-        partition_by: the table's partition column, if it follows from the key. Partitions without
-            an incoming row are then left alone.
+        tombstones: whether a delete is stored like any other row, so that an older row that comes
+            later can't undo it. The table then has the `delete_if` column too.
     """
 
     key: str
     delete_if: str | None = None
     newer_by: Sequence[str] = ()
-    partition_by: str | None = None
+    tombstones: bool = False
+
+    def removes(self) -> Column:
+        """Whether a paired row's effect takes the stored row out of the table."""
+        return (F.col(EFFECT) == "deleted") & F.lit(not self.tombstones)
 
     def pair(self, stored: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
         """Join both sides by key, as structs `old` and `new`, and name the `EFFECT`, if any."""
@@ -53,10 +57,13 @@ class MergeRule:
         gives_way = old.isNotNull()
         if self.newer_by:
             gives_way &= self._age(new) > self._age(old)
+        was_live = old.isNotNull() & ~old[self.delete_if] if self.tombstones else old.isNotNull()
+        applies = old.isNull() | gives_way
         effects = {
-            "inserted": old.isNull() & ~is_delete,
-            "deleted": gives_way & is_delete,
-            "updated": gives_way & (old != new),
+            "inserted": applies & ~was_live & ~is_delete,
+            "deleted": applies & was_live & is_delete,
+            "updated": applies & was_live & (old != new),
+            "noted": applies & ~was_live & F.lit(self.tombstones),
         }
         return paired.select(old, new, first_label(effects).alias(EFFECT))
 

@@ -16,13 +16,22 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `operation` is replace or rollback; `label` says what it holds."""
+    """One state of a table.
+
+    Attributes:
+        operation: replace or rollback; found for rows that were stored without a version.
+        label: what it holds.
+        rows_written: by a replacement.
+        run: the run that a replacement belongs to, or that a rollback undid.
+    """
 
     number: int
     operation: str
     label: str
     path: str
     schema: dict
+    rows_written: int | None = None
+    run: str | None = None
 
 
 class VersionedTable:
@@ -37,24 +46,47 @@ class VersionedTable:
         self.warehouse = warehouse
         self.table = table
         self._list = warehouse.home(table).child("versions")
-        entries = map(self._list.read_text, self._list.names())
-        self.versions = [Version(**json.loads(entry)) for entry in entries]
+        self._count = len(self._list.names())
+
+    @property
+    def versions(self) -> list[Version]:
+        """All versions, oldest first."""
+        return [self._version(number) for number in range(1, self._count + 1)]
+
+    def commit(self, rows: DataFrame, label: str = "", run: str | None = None) -> Version:
+        """Replace the table with `rows`, as its next version.
 
-    def commit(self, rows: DataFrame, label: str = "") -> Version:
-        """Replace the table with `rows`, as its next version."""
-        folder, _ = self.warehouse.stage(rows, self.table)
-        return self._add_replacement(folder.path, rows.schema, label)
+        If that is part of a `run`, what the table held is kept too, so that the run can be undone.
+        """
+        folder, count = self.warehouse.stage(rows, self.table)
+        if run:
+            self._keep_current_rows()
+        return self._add("replace", label, folder.path, rows.schema, count, run)
 
     def commit_each(self, rows: DataFrame, column: str, values: Sequence[Partition]) -> None:
         """Commit the rows of each value of `column` as a version, labelled with that value."""
         staged = self.warehouse.stage_each(rows, self.table, column, values)
-        for value, (folder, _) in zip(values, staged):
-            self._add_replacement(folder.path, rows.schema, str(value))
+        for value, (folder, count) in zip(values, staged):
+            self._add("replace", str(value), folder.path, rows.schema, count)
 
-    def roll_back_to(self, number: int) -> Version:
+    def roll_back_to(self, number: int, run: str | None = None) -> Version:
         """Make an earlier version's rows current again, as the next version. No row is copied."""
-        restored = self._version(number)
-        return self._add(replace(restored, number=len(self.versions) + 1, operation="rollback"))
+        old = self._version(number)
+        return self._add("rollback", old.label, old.path, StructType.fromJson(old.schema), run=run)
+
+    def runs(self) -> dict[str, Version]:
+        """The replacement made by each run that hasn't been undone."""
+        latest = {version.run: version for version in self.versions if version.run}
+        return {run: version for run, version in latest.items() if version.operation == "replace"}
+
+    def undo(self, run: str) -> Version:
+        """Give the table the rows that it had before a run; none if the run created it."""
+        made = self.runs()[run].number
+        if made > 1:
+            return self.roll_back_to(made - 1, run)
+        nothing = self.read(made).where("false")
+        folder, _ = self.warehouse.stage(nothing, self.table)
+        return self._add("rollback", "", folder.path, nothing.schema, run=run)
 
     def read(self, number: int) -> DataFrame:
         """The rows of a version, as they were committed."""
@@ -62,18 +94,42 @@ class VersionedTable:
         schema = StructType.fromJson(version.schema)
         return self.warehouse.spark.read.schema(schema).parquet(version.path)
 
+    def _keep_current_rows(self) -> None:
+        """List what another job stored. Partitions may lie anywhere, so they are gathered first."""
+        if not self.warehouse.exists(self.table):
+            return
+        path = self.warehouse.location(self.table)
+        if self._count and path == self._version(self._count).path:
+            return
+        rows = self.warehouse.read(self.table)
+        if self.warehouse.partition_column(self.table):
+            path = self.warehouse.stage(rows, self.table)[0].path
+        self.warehouse.spare(self.table)
+        self._record(Version(0, "found", "", path, rows.schema.jsonValue()))
+
     def _version(self, number: int) -> Version:
-        if not 1 <= number <= len(self.versions):
+        if not 1 <= number <= self._count:
             raise LookupError(f"{self.table} has no version {number}")
-        return self.versions[number - 1]
-
-    def _add_replacement(self, path: str, schema: StructType, label: str) -> Version:
-        number = len(self.versions) + 1
-        return self._add(Version(number, "replace", label, path, schema.jsonValue()))
+        return Version(**json.loads(self._list.read_text(f"{number:08d}.json")))
+
+    def _add(
+        self,
+        operation: str,
+        label: str,
+        path: str,
+        schema: StructType,
+        rows_written: int | None = None,
+        run: str | None = None,
+    ) -> Version:
+        entry = Version(0, operation, label, path, schema.jsonValue(), rows_written, run)
+        version = self._record(entry)
+        self.warehouse.attach(self.table, path, schema)
+        log.info("table=%s version=%d operation=%s", self.table, version.number, operation)
+        return version
 
-    def _add(self, version: Version) -> Version:
+    def _record(self, entry: Version) -> Version:
+        """Give an entry the next number. If another writer has taken that, it fails."""
+        version = replace(entry, number=self._count + 1)
         self._list.write_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
-        self.versions.append(version)
-        self.warehouse.attach(self.table, version.path, StructType.fromJson(version.schema))
-        log.info("table=%s version=%d operation=%s", self.table, version.number, version.operation)
+        self._count = version.number
         return version

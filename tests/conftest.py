@@ -7,12 +7,12 @@ from pathlib import Path
 
 import pyspark
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from smeltery import settings
 from smeltery.warehouse import open_warehouse, scratch_warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -88,6 +88,23 @@ def catalog(spark, tmp_path_factory):
     return open_warehouse(spark, "plugged")
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Collects the plan of every DataFrame that is written during the test."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments, **options):
+            plans.append(plan_of(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for name in ("parquet", "text", "csv", "insertInto"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Makes jobs take the paths meant for large data: keys are hot, and nothing is broadcast."""

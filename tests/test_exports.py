@@ -2,13 +2,13 @@
 
 from collections import defaultdict
 from datetime import datetime
-from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 
 from smeltery.datasets import MUNICIPIOS
 from smeltery.plans import schemas
+from smeltery.warehouse import ddl
 from tests.brute_force import narrowest_type, parse_exports
 from tests.support import bag, data_files, frame, read_rows
 
@@ -66,18 +66,25 @@ def test_rebuilding_the_evolving_table_starts_it_afresh(spark, warehouse):
     assert bag(warehouse.read(table)) == bag([(None, None, None)])
 
 
-def test_storage_names_are_plain_and_never_collide():
-    names = ["".join(letters) for letters in product("_x2e.", repeat=5)] + [".", "_x2e_x", ".x"]
-    stored = set(map(schemas.storage_name, names))
-    assert len(stored) == len(set(names))
-    assert not [name for name in stored if "." in name]
-    assert schemas.storage_name("area_km2") == "area_km2"
+def test_columns_can_be_selected_under_the_names_that_are_reported(spark, warehouse):
+    names = ["pos_x", "área", "data de criação", "a.b", "it's (`x`), 100%", "straße"]
+    content = f"{';'.join(names)}\n{';'.join(names)}".encode()
+    report = schemas.load_evolving_table(warehouse, "bronze.odd", [one_file(spark, content)])
+    assert [row.column_name for row in report.orderBy("column_no").collect()][3:] == names
+    assert list(warehouse.read("bronze.odd").select(*map(ddl.identifier, names)).first()) == names
 
 
-def test_too_many_columns_are_refused_rather_than_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(schemas, "MOST_COLUMNS", 2)
-    with pytest.raises(ValueError, match="more than 2 columns"):
-        schemas.list_columns(one_file(spark, b"a;b;c"))
+def test_names_that_a_catalog_would_confuse_get_columns_of_their_own(spark, warehouse):
+    names = ["i", "ı", "µ", "μ", "${x}", "a\tb", "%c4%b1", "load_run_no"]
+    content = f"{';'.join(names)}\n{';'.join(names)}".encode()
+    schemas.load_evolving_table(warehouse, "bronze.odd", [one_file(spark, content)])
+    stored = warehouse.read("bronze.odd")
+    assert list(map(schemas.header_name, stored.columns[3:])) == list(stored.first()[3:]) == names
+
+
+def test_any_number_of_columns_is_listed(spark):
+    header = ";".join(f"c{number}" for number in range(10_500))
+    assert len(schemas.list_columns(one_file(spark, header.encode()))) == 10_500
 
 
 def test_drift_is_reported_between_a_senders_consecutive_files(

@@ -11,7 +11,7 @@ from smeltery.sources.inputs import read_input
 from tests.awkward import LOAD_DATES
 from tests.support import BROKEN, bag, breaking
 
-SILVER, COUNTS = by_load(MUNICIPIOS.silver_table), by_load(MUNICIPIOS.gold_table)
+SILVER, COUNTS = MUNICIPIOS.silver_table, by_load(MUNICIPIOS.gold_table)
 
 
 @pytest.fixture

@@ -1,8 +1,8 @@
-"""Agreement of exports with the register, and drift between loads."""
+"""Exports against the register, deliveries against the log, and drift between loads."""
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from smeltery.plans import monitoring
 from smeltery.plans.register import PLACEHOLDER_ID
 from smeltery.plans.register_sql import VALID_CHANGES, records
+from smeltery.plans.renames import match_renamed_columns
+from smeltery.plans.salvage import salvage_malformed_lines
 from tests.brute_force import lenient_integer, parse_exports, standardize
-from tests.support import bag, frame, read_rows, run_sql
+from tests.support import bag, frame, read_rows, run_sql, write_tables
 
 FINDINGS = ("unknown", "retired", "differing", "agreeing")
 
@@ -32,12 +34,16 @@ def test_each_exported_record_is_judged_at_its_own_moment(spark, data_dir, eithe
         past = [event for moment, event in timelines[municipio_id] if moment <= exported_at]
         if not past or past[-1][0] == "D":
             return "retired" if past else "unknown"
-        values = [standardize(record.get(name)) for name in ("municipio_name", "state")]
-        return "agreeing" if past[-1][1:] == values else "differing"
+        known = zip(("municipio_name", "state"), past[-1][1:])
+        same = all(standardize(record[name]) == value for name, value in known if name in record)
+        return "agreeing" if same else "differing"
 
+    renamed = {row[:2]: row.stands_for for row in match_renamed_columns(spark, data_dir).collect()}
     found = defaultdict(Counter)
     for export in parse_exports(read_rows(data_dir, "export_files")):
         for record in export.records:
+            for name in export.columns:
+                record.setdefault(renamed.get((export.sender, name)), record[name])
             municipio_id = lenient_integer(record.get("municipio_id"))
             if municipio_id not in (None, PLACEHOLDER_ID):
                 found[export.sender][judge(municipio_id, export.exported_at, record)] += 1
@@ -57,3 +63,55 @@ def test_only_a_load_with_other_shares_has_drifted(spark):
         (date(2024, 1, 2), "letter", 0, False),
         (date(2024, 1, 3), "letter", pytest.approx(0.45 * math.log(0.95 / 0.05)), True),
     ]
+
+
+def test_a_current_sender_agrees_whatever_it_calls_or_leaves_out(spark):
+    contents = {"renames": b"municipio_id;uf\n1;SP", "stale": b"municipio_id;uf\n1;RS"}
+    files = [
+        (number, sender, datetime(2024, 2, 1), None, None, content)
+        for number, (sender, content) in enumerate(contents.items())
+    ]
+    delivery = frame(spark, "municipios_raw", [("1", "Itu", "SP"), ("2", "Ita", "RS")])
+    result = monitoring.compare_with_register(
+        frame(spark, "export_files", files), delivery, frame(spark, "municipio_changes", [])
+    )
+    assert dict(result["sender", "agreeing_share"].collect()) == {"renames": 1.0, "stale": 0.0}
+
+
+def test_the_log_is_blamed_for_lost_changes_but_not_for_malformed_lines(spark):
+    earlier = frame(spark, "municipios_raw", [(str(n), "São Ju", "SP") for n in range(1, 12)])
+    changes = [(1, "U", "3", "São Ju", "MG", 2), (2, "D", "9", None, None, 2)]
+    changes += [(3, "D", "10", None, None, 2), (4, "D", "1", None, None, 15)]
+    logged = [(*row, None, datetime(2024, 1, day), datetime(2024, 1, day)) for *row, day in changes]
+    # Made-up lines: sound, comma-separated, without a state, cut off, and with a lost letter.
+    texts = ["1;sao-ju;sp", "2,São Ju,SP", "3;São Ju", "4", "5;S\ufffdo Ju;SP", "6;São Ju;RS"]
+    texts += ["7;Outra;SP", "9;São Ju;SP", "11;São Ju;SP;extra", "12;Nova;SP", "Total;12"]
+    findings = monitoring.compare_log_with_delivery(
+        earlier,
+        frame(spark, "municipio_changes", logged),
+        frame(spark, "feed_lines", [(1, *line) for line in enumerate(texts, start=1)]),
+        date(2024, 1, 15),
+    )
+    assert dict(findings["municipio_id", "finding"].collect()) == {
+        4: "unreadable",
+        5: "unreadable",
+        6: "other_state",
+        7: "other_name",
+        8: "not_delivered",
+        9: "delivered_after_delete",
+        12: "never_logged",
+    }
+
+
+def test_no_salvaged_record_is_reported_as_not_delivered(spark, sample_dir):
+    findings = monitoring.change_log_reconciliation(spark, sample_dir)
+    missing = bag(findings.where("finding = 'not_delivered'").select("municipio_id"))
+    salvaged = bag(salvage_malformed_lines(spark, sample_dir).select("municipio_id"))
+    assert salvaged and not missing & salvaged
+
+
+def test_long_ids_and_unknown_states_are_not_taken_for_missing_ones(spark, tmp_path):
+    loads = [(None, "a", None, date(2024, 1, 1)), ("1" * 20, "a", "ZZ", date(2024, 2, 1))] * 9
+    data_dir = write_tables(tmp_path, municipios_loads=loads)
+    drift = monitoring.distribution_drift_by_load(spark, data_dir)
+    assert {row.trait for row in drift.collect() if row.has_drifted} == {"id_length", "known_state"}

@@ -40,6 +40,15 @@ def test_tables_are_widened_there(spark, catalog, awkward_dir):
     assert bag(job(spark, awkward_dir, catalog)) == bag(job(spark, awkward_dir))
 
 
+def test_an_incremental_refresh_copies_no_earlier_load_there(spark, catalog, awkward_dir, caplog):
+    JOBS["refresh_new_loads"](spark, awkward_dir, catalog)
+    caplog.clear()
+    with caplog.at_level("INFO", "smeltery"):
+        JOBS["refresh_new_loads"](spark, awkward_dir, catalog)
+    written = [line for line in caplog.messages if "rows_written" in line]
+    assert written and all(line.startswith("table=gold.") for line in written)
+
+
 def test_loads_expire_there(spark, catalog, awkward_dir):
     table = MUNICIPIOS.bronze_table
     catalog.publish(read_input(spark, awkward_dir, "municipios_loads"), table, "ingestion_date")

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from smeltery.datasets import MUNICIPIOS
 from smeltery.plans import renames
+from smeltery.plans.schemas import exports_to_bronze
 from tests.brute_force import parse_exports, standardize
 from tests.support import bag, frame, read_rows
 
@@ -69,7 +70,8 @@ def test_a_stand_in_serves_only_its_sender_and_only_where_the_column_is_missing(
     files = frame(spark, "export_files", rows)
     register = [("1", "Itu", "SP"), ("2", "SP", "MG"), ("3", None, "SP"), (None, None, None)]
     matches = renames.match_columns(files, frame(spark, "municipios_raw", register))
-    assert bag(renames.renamed_exports_to_bronze(files, matches).drop("ingestion_date")) == bag(
+    bronze = exports_to_bronze(*renames.find_stand_ins(files, matches))
+    assert bag(bronze.drop("ingestion_date")) == bag(
         [
             (1, 1, "1", None, "mg"),
             (1, 2, "2", None, None),

@@ -224,14 +224,14 @@ def test_merging_counts_its_effects_and_has_none_the_second_time(
 
     effects = changes.merge_changes(warehouse, table, change_log)
     before = {row.municipio_id for row in starting}
-    after = {row.municipio_id: row.change_id for row in warehouse.read(table).collect()}
+    after = dict(changes.current_records(warehouse, table)["municipio_id", "change_id"].collect())
     assert effects == MergeCounts(
         inserted=len(after.keys() - before),
         updated=sum(after.get(each) is not None for each in before),
         deleted=len(before - after.keys()),
     )
     assert changes.merge_changes(warehouse, table, change_log) == MergeCounts(0, 0, 0)
-    assert_matches_sql(warehouse.read(table), CDC_MERGE_SILVER_SQL, awkward_dir)
+    assert_matches_sql(changes.current_records(warehouse, table), CDC_MERGE_SILVER_SQL, awkward_dir)
 
 
 @pytest.mark.parametrize("stops_at", [None, "moves", "members", "gold"])
@@ -268,8 +268,9 @@ def test_a_log_may_be_taken_in_pieces_with_the_newest_first(
         piece = change_log.where(F.month("changed_at") == month)
         changes.merge_changes(warehouse, table, piece)
         counts.apply(piece)
-    assert_matches_sql(warehouse.read(table), CDC_MERGE_SILVER_SQL, awkward_dir)
-    assert bag(warehouse.read(counts.gold)) == bag(warehouse.read(table).groupBy("state").count())
+    assert_matches_sql(changes.current_records(warehouse, table), CDC_MERGE_SILVER_SQL, awkward_dir)
+    by_state = changes.current_records(warehouse, table).groupBy("state").count()
+    assert bag(warehouse.read(counts.gold)) == bag(by_state)
 
 
 def test_records_that_start_afresh_take_older_changes_again(warehouse, raw, change_log):
@@ -279,3 +280,12 @@ def test_records_that_start_afresh_take_older_changes_again(warehouse, raw, chan
         changes.start_records(warehouse, table, raw)
         effects.append(changes.merge_changes(warehouse, table, piece))
     assert effects[0] == effects[2] != MergeCounts()
+
+
+def test_a_merge_reads_the_log_once_and_commits_once(warehouse, raw, change_log, written_plans):
+    changes.start_records(warehouse, changes.CURRENT_RECORDS, raw)
+    for _ in range(2):
+        written_plans.clear()
+        changes.merge_changes(warehouse, changes.CURRENT_RECORDS, change_log)
+        [plan] = written_plans
+        assert plan.count("municipio_changes.parquet") == 1

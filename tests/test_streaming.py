@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from smeltery.cli import main
@@ -14,7 +15,7 @@ from smeltery.streaming import changes, changes_sql
 from smeltery.streaming.landing import Landing
 from smeltery.streaming.layers import start_bronze, start_silver_and_gold
 from smeltery.streaming.runs import StreamRun, wait_for
-from tests.support import assert_matches_sql, bag, data_files, frame, read_rows, write_parquet
+from tests.support import assert_matches_sql, bag, frame, local_path, read_rows, write_parquet
 
 INVALID_CHANGES_SQL = (
     f"SELECT DISTINCT * FROM municipio_changes ANTI JOIN {VALID_CHANGES} USING (change_id)"
@@ -104,14 +105,20 @@ def test_only_a_newer_change_brings_a_deleted_id_back(warehouse, deliver, tmp_pa
     assert live_after(change(5, "U", "7", 3, "back")) == [(7, "BACK"), (8, "X")]
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_touches(warehouse, deliver):
-    inserts = [change(n, "I", str(n), 1) for n in range(9)]
-    deliver(changes.start_upserts, "municipio_changes", inserts)
-    before = data_files(warehouse, changes.LAST_CHANGES)
-    deliver(changes.start_upserts, "municipio_changes", [change(9, "U", "1", 2)])
-    added = data_files(warehouse, changes.LAST_CHANGES) - before
-    assert len({path.parent.name for path in before}) == 2
-    assert len({path.parent.name for path in added}) == 1
+def test_an_upsert_writes_as_much_as_its_batch_until_the_table_is_compacted(warehouse, deliver):
+    def rows_written_by(changed_ids: range, day: int) -> int:
+        before = set(warehouse.read(changes.LAST_CHANGES).inputFiles()) if day > 1 else set()
+        batch = [change(100 * day + n, "U", str(n), day) for n in changed_ids]
+        deliver(changes.start_upserts, "municipio_changes", batch)
+        added = set(warehouse.read(changes.LAST_CHANGES).inputFiles()) - before
+        return sum(pq.read_metadata(local_path(path)).num_rows for path in added)
+
+    batches = [range(40), range(3), range(40), range(40), range(1)]
+    written = [rows_written_by(ids, day) for day, ids in enumerate(batches, start=1)]
+    assert written == [40, 3, 40, 40, 40]
+    assert warehouse.read(changes.LAST_CHANGES).count() == 40
+    days = [row.changed_at.day for row in changes.live_records(warehouse).collect()]
+    assert sorted(days) == [4] * 39 + [5]
 
 
 def test_files_that_land_during_a_stop_are_ingested_once(spark, warehouse, landing, run, tmp_path):
@@ -139,6 +146,21 @@ def test_a_new_stream_refuses_a_table_whose_rows_it_would_hide(spark, warehouse,
     assert warehouse.read(MUNICIPIOS.silver_table).count() == 3
 
 
+@pytest.mark.parametrize("table", [MUNICIPIOS.bronze_table, MUNICIPIOS.silver_table])
+def test_a_stream_does_not_resume_into_a_table_that_was_replaced(spark, warehouse, deliver, table):
+    def job(rows, run):
+        if table == MUNICIPIOS.silver_table:
+            return start_silver_and_gold(rows, run)
+        return start_bronze(rows.selectExpr("1L AS file_id", "*"), run)
+
+    row = ("1", "a", "SP", date(2024, 1, 1))
+    deliver(job, "municipios_loads", [row])
+    warehouse.publish(warehouse.read(table).union(warehouse.read(table)), table)
+    with pytest.raises(ValueError, match="not written by the stream"):
+        deliver(job, "municipios_loads", [row])
+    assert warehouse.read(table).count() == 2
+
+
 def test_a_failed_query_stops_the_others_and_leaves_the_session_as_it_was(
     spark, warehouse, landing, tmp_path
 ):

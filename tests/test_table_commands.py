@@ -4,7 +4,7 @@ import pytest
 
 from smeltery import cli
 from smeltery.datasets import MUNICIPIOS
-from smeltery.plans import changes, gates
+from smeltery.plans import changes
 from smeltery.plans.changes_sql import CDC_MERGE_SILVER_SQL
 from smeltery.plans.register import silver_rows
 from smeltery.sources.inputs import input_path, read_input
@@ -30,7 +30,7 @@ def loads(spark, awkward_dir):
 def test_the_gate_takes_its_limits_from_the_command_line(warehouse, command, loads):
     warehouse.publish(loads, TABLE)
     command("gate", "--least-volume=0.85")
-    accepted = warehouse.read(gates.VERDICTS_TABLE).where("verdict = 'accepted'")
+    accepted = warehouse.read(MUNICIPIOS.verdicts_table).where("verdict = 'accepted'")
     assert sorted(row.ingestion_date for row in accepted.collect()) == LOAD_DATES[3:5]
     assert bag(warehouse.read(MUNICIPIOS.gold_table)) == bag([("MG", 17, LOAD_DATES[4])])
 
@@ -39,7 +39,7 @@ def test_a_change_log_is_merged(spark, warehouse, command, awkward_dir):
     delivery = read_input(spark, awkward_dir, "municipios_raw")
     warehouse.publish(changes.starting_records(delivery), TABLE)
     command("merge", f"--changes={input_path(awkward_dir, 'municipio_changes')}")
-    assert_matches_sql(warehouse.read(TABLE), CDC_MERGE_SILVER_SQL, awkward_dir)
+    assert_matches_sql(changes.current_records(warehouse, TABLE), CDC_MERGE_SILVER_SQL, awkward_dir)
 
 
 def test_a_date_is_reloaded_and_the_older_ones_expire(warehouse, command, loads, tmp_path):
