@@ -47,9 +47,11 @@ def test_paths_for_large_data_give_the_same_result(spark, awkward_dir, as_if_hug
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_accepts_empty_tables_and_plans_no_python_or_cross_join(spark, empty_dir, name):
+def test_job_accepts_empty_tables_and_plans_no_python_or_cross_join(
+    spark, empty_dir, written_plans, name
+):
     result = JOBS[name](spark, empty_dir)
-    plan = plan_of(result)
+    plan = "".join([*written_plans, plan_of(result)])
     assert not [step for step in ("Python", "Cartesian", "NestedLoop") if step in plan]
     if name in STATED:
         assert_matches_sql(result, stated_result(name), empty_dir)
