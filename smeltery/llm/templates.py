@@ -24,7 +24,7 @@ UNITS = """
     milligram gram kilogram ounce pound ton tonne milliliter millilitre liter litre cup pint gallon
     second minute hour day week month year cent dollar euro peso rupee degree
 """.split()
-UNIT_SIGNS = "mm cm km inch inches foot feet ft mg kg oz lb lbs ml mph kph yen percent".split()
+OTHER_UNITS = "mm cm km inch inches foot feet ft mg kg oz lb lbs ml mph kph yen percent".split()
 # Pronouns that change along with a name.
 PRONOUNS = "he she they him her them his hers their".split()
 # Words that often open an English sentence, and are no names though they then have a capital.
@@ -34,7 +34,7 @@ OPENERS = """
     which while who why with you
 """.split()
 
-_TOKEN = rf"{LETTERS}|\p{{N}}+(?:[.,/:]\p{{N}}+)*|[\p{{Sc}}%°]"
+_TOKEN = rf"{LETTERS}|\p{{N}}+(?:[.,/:]\p{{N}}+)*"
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -102,7 +102,7 @@ class Reading:
 
 
 def readings(texts: pa.Array) -> Iterator[Reading]:
-    """The texts word for word, and then as templates. Both ignore punctuation and spacing.
+    """The texts word for word, and then as templates. Both ignore spacing and all signs.
 
     A name is a capitalised word, so only the template depends on case. Consecutive names, and
     consecutive numbers, share one placeholder.
@@ -134,7 +134,7 @@ def classify(words: pa.Array) -> np.ndarray:
 
     lists = {
         NUMBER: NUMBER_WORDS,
-        UNIT: [*UNITS, *(f"{unit}s" for unit in UNITS), *UNIT_SIGNS],
+        UNIT: [*UNITS, *(f"{unit}s" for unit in UNITS), *OTHER_UNITS],
         PRONOUN: PRONOUNS,
         LITERAL: OPENERS,
     }
@@ -143,8 +143,7 @@ def classify(words: pa.Array) -> np.ndarray:
     conditions = [
         places >= 0,
         flags(pc.match_substring_regex(words, r"^\pN")),
-        flags(pc.match_substring_regex(words, r"^[\p{Sc}%°]")),
         flags(pc.and_not(pc.not_equal(words, lowered), pc.utf8_is_upper(words))),
     ]
-    kinds = [np.array(list(listed.values()))[places], NUMBER, UNIT, NAME]
+    kinds = [np.array(list(listed.values()))[places], NUMBER, NAME]
     return np.select(conditions, kinds, LITERAL).astype(np.uint8)

@@ -34,6 +34,7 @@ def test_items_are_found_however_they_are_written_and_clean_texts_left_alone(
     cases = [
         (planted(QUESTION), 1, "verbatim"),
         (planted(QUESTION.upper().replace(" ", "!!\n")), 1, "verbatim"),
+        (planted(QUESTION.replace(" ", "$$% | ")), 1, "verbatim"),
         (planted(QUESTION.title()), 1, "verbatim"),
         (planted(QUESTION[:110]), 1, "verbatim"),
         (planted(QUESTION.replace("On the", "On, well, the")), 1, "verbatim"),
