@@ -71,7 +71,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     `KNOWN_FORMS` cover the whole match and are always reported. Spans of kind ``random`` also have
     an `encoding` and the `p_value` of `randomness_tests`. They are chosen by the weighted
     Benjamini-Hochberg procedure over their document's candidates, in which a string weighs as much
-    as it is long, and are left out where a known form covers them.
+    as it is long. One that overlaps a known form confirms that its value is no placeholder.
 
     A null or empty text has no spans. Every row gets its own result, also if its id is null or
     repeated. Texts are scanned to their end, and other columns are ignored.
@@ -87,11 +87,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
         F.length(F.regexp_extract("match", form.pattern, form.group)) >= form.least_length
         for form in KNOWN_FORMS
     ]
-    so_far = Window.partitionBy(*_DOCUMENT).orderBy("start", "form")
-    judged = judged.withColumn("known", F.get(F.array(*long_enough), "form")).withColumn(
-        "covered_to", F.max(F.when(F.col("known"), F.col("end")).otherwise(0)).over(so_far)
-    )
-    reported = F.col("known") | (F.col("discovered") & (F.col("end") > F.col("covered_to")))
+    reported = F.get(F.array(*long_enough), "form") | F.col("discovered")
     found = F.when(reported, F.struct("start", "form", "end", "encoding", "p_value"))
     kinds = F.lit([form.kind for form in _FORMS])
 

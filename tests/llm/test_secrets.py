@@ -75,14 +75,14 @@ def test_the_scores_are_the_textbook_statistics_and_standard_for_random_strings(
 
 
 def test_random_keys_are_found_in_every_encoding(spark):
-    cases = [(name, seed) for name in ENCODINGS if name != "hex" for seed in range(100)]
+    cases = [(name, seed) for name in ENCODINGS for seed in range(100)]
     found = spans_of(spark, [f"é {random_key(name, 40, seed)}== end" for name, seed in cases])
     hits = Counter(
         name
         for (name, _), spans in zip(cases, found)
-        if [span[:3] for span in spans] == [("random", 2, 42)]
+        if ("random", 2, 42) in [span[:3] for span in spans]
     )
-    assert len(hits) == 7 and min(hits.values()) >= 95
+    assert hits.keys() == ENCODINGS.keys() and min(hits.values()) >= 95
     assert {span.encoding for spans in found for span in spans} >= hits.keys()
 
 
