@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 
 from smeltery import settings
 from smeltery.llm.arc import ArcRecord, read_arc
-from smeltery.llm.corpus import lookup_stored
+from smeltery.llm.corpus import lookup_stored, run_step
 from smeltery.llm.files import create_file, new_output_folder
 from smeltery.llm.groups import Batches, stream_groups
 from smeltery.llm.warc import compressed_record, digest_of, open_archive, scan_archives, split_http
-from smeltery.sources.scratch import materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -67,7 +66,7 @@ def convert_arc_to_warc(
     work = archives.select("path").dropna().unionByName(revisits, allowMissingColumns=True)
     schema = "source string, path string, " + ", ".join(f"{name} bigint" for name in _FIGURES)
     tasks = settings.shuffle_partitions(spark)
-    return materialize(stream_groups(work, ["path"], rewrite, schema, ["offset"], tasks)).rows
+    return run_step(stream_groups(work, ["path"], rewrite, schema, ["offset"], tasks)).rows
 
 
 def _find_revisits(archives: DataFrame, least_bytes: int, precedence: Column) -> DataFrame:
@@ -92,8 +91,8 @@ def _find_revisits(archives: DataFrame, least_bytes: int, precedence: Column) ->
         "path string, offset bigint, url string, date string, http_headers string, digest binary",
     )
     capture = F.struct(precedence.alias("rank"), "path", "offset", "url", "date").alias("capture")
-    captures = materialize(scanned.select("digest", capture)).rows
-    originals = materialize(
+    captures = run_step(scanned.select("digest", capture)).rows
+    originals = run_step(
         captures.groupBy("digest")
         .agg(F.min("capture").dropFields("rank").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")

@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 3 << 20
-"""The amount of text that a task works on at once. Its arrays take some twenty times as much."""
+SLICE_BYTES = 3 << 19
+"""The amount of text that a task works on at once. Its arrays take some forty times as much."""
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
@@ -83,6 +83,8 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of whole rows with about `size` bytes in the column ``text``."""
     for batch in batches:
+        # Workers are reused, and Arrow would keep all that it ever needed for an earlier batch.
+        pa.default_memory_pool().release_unused()
         offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
         for first, end in spans_of_size(offsets, size):
             yield batch.slice(first, end - first)

@@ -1,11 +1,12 @@
-"""The corpus tables, and the few ways in which all operators select from documents."""
+"""The corpus tables, and the few ways in which all operators select, store and join rows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery import settings
 from smeltery.operators.skew import lookup, use_all_cores
 from smeltery.sources.inputs import input_path
-from smeltery.sources.scratch import Stored
+from smeltery.sources.scratch import Stored, materialize
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -15,6 +16,13 @@ CORPUS_SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
+# A batch for a Python task is held twice outside the JVM's heap and once in Python, so it is kept
+# small. A step's shuffle files are of no use once its result is stored.
+_STEP_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables. Its schema is declared, so no job runs to infer it."""
@@ -36,6 +44,12 @@ def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text(), *more)
 
 
+def run_step(rows: DataFrame, **figures: Column) -> Stored:
+    """Compute rows into shared scratch space, with little executor memory and no disk left over."""
+    with settings.configured(rows.sparkSession, _STEP_SETTINGS):
+        return materialize(rows, **figures)
+
+
 def with_verdicts(docs: DataFrame, verdicts: Stored) -> DataFrame:
     """Each document as the struct ``row``, beside the columns that `verdicts` has for its id."""
     packed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.struct("*").alias("row"))

@@ -4,8 +4,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from smeltery.llm.arrays import offsets_of, ranges, reduce_rows, row_numbers, take_rows
-
+from smeltery.llm.arrays import (
+    offsets_of,
+    ranges,
+    reduce_rows,
+    row_numbers,
+    spans_of_size,
+    take_rows,
+)
+
+_FEATURES_AT_ONCE = 1 << 15
 _CHAINS_PER_STEP = 48
 _LEARNING_RATE = 0.15
 _REGULARISATION = 0.1
@@ -19,8 +27,13 @@ class Features:
     offsets: np.ndarray
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        """Each word's score for each label."""
-        return reduce_rows(np.add, np.take(weights, self.numbers, axis=0), self.offsets)
+        """Each word's score for each label. Weights are gathered for a few words at a time."""
+        scores = np.zeros((len(self.offsets) - 1, weights.shape[1]))
+        for first, end in spans_of_size(self.offsets, _FEATURES_AT_ONCE):
+            offsets = self.offsets[first : end + 1]
+            gathered = np.take(weights, self.numbers[offsets[0] : offsets[-1]], axis=0)
+            scores[first:end] = reduce_rows(np.add, gathered, offsets - offsets[0])
+        return scores
 
 
 def potentials(scores: np.ndarray) -> np.ndarray:

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import text_slices
-from smeltery.llm.corpus import ids_and_texts, lookup_stored, whole_text, with_verdicts
+from smeltery.llm.corpus import ids_and_texts, lookup_stored, run_step, whole_text, with_verdicts
 from smeltery.llm.groups import Batches
 from smeltery.llm.templates import readings
-from smeltery.sources.scratch import Stored, materialize
+from smeltery.sources.scratch import Stored
 
 _WINDOWS = "window bigint, id {}, first bigint, last bigint, width bigint, slots array<bigint>"
 _MOST_FILTER_WORDS = 1 << 21
@@ -58,10 +58,10 @@ def find_occurrences(
     the slots' ``consistency`` and the ``leak``: ``verbatim``, ``reparameterised``, or null if too
     little matches or the slots contradict each other.
     """
-    items = materialize(_item_windows(benchmark, rule), widths=F.collect_set("width"))
+    items = run_step(_item_windows(benchmark, rule), widths=F.collect_set("width"))
     windows = _matching_windows(ids_and_texts(docs), items, rule)
     hits = (
-        lookup_stored(materialize(windows).rows, items, "window")
+        lookup_stored(run_step(windows).rows, items, "window")
         .where(F.isnotnull("item_tokens"))
         .withColumn("shift", F.col("position") - F.col("first"))
     )
@@ -130,7 +130,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Stored:
     best = F.min(F.struct(-F.col("coverage"), "item_id", "leak", "coverage")).alias("best")
     items = F.count_distinct(F.struct("item_id")).alias("n_items")
     per_document = leaks.groupBy("doc_id").agg(items, best)
-    return materialize(per_document.select("doc_id", "n_items", "best.*"))
+    return run_step(per_document.select("doc_id", "n_items", "best.*"))
 
 
 def _consistency(replaced: Column) -> Column:

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import matrix_column, matrix_of, mix, spans_of_size, whole_groups
-from smeltery.llm.corpus import lookup_stored
+from smeltery.llm.corpus import lookup_stored, run_step
 from smeltery.llm.groups import Batches, deal_to_tiles, smallest_reachable
 from smeltery.llm.lattice import LatticeHash
-from smeltery.sources.scratch import Stored, materialize
+from smeltery.sources.scratch import Stored
 
 _LATTICE_POINTS_AT_ONCE = 16_000
 _TILE_ROWS_AT_ONCE = 1024
@@ -47,7 +47,7 @@ def find_similar_vectors(
     if not (0 < threshold <= 1 and 0 < miss_probability < 1):
         raise ValueError("threshold must lie in (0, 1] and miss_probability in (0, 1)")
     rows = _with_digests(vectors)
-    distinct = materialize(
+    distinct = run_step(
         rows.where(F.isnotnull("digest"))
         .groupBy("digest", "label", "vector")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
@@ -55,7 +55,7 @@ def find_similar_vectors(
     )
     [largest] = distinct.rows.groupBy("label").count().agg(F.max("count")).first()
     hashing = LatticeHash.tuned(threshold, miss_probability, largest or 0, probes)
-    hashed = materialize(_hash(distinct.rows, hashing))
+    hashed = run_step(_hash(distinct.rows, hashing))
     groups = _find_groups(hashed.rows, probes, stripe_vectors)
     members = lookup_stored(hashed.rows, groups, "member")
     tiles = deal_to_tiles(
@@ -64,18 +64,18 @@ def find_similar_vectors(
         asks=F.lit(True),
         answers=F.size("home_tables") > 0,
     )
-    links = materialize(_verify(tiles, hashing.tables, threshold)).rows
+    links = run_step(_verify(tiles, hashing.tables, threshold)).rows
     hashed.folder.remove()
 
-    totals = materialize(links.groupBy("member").agg(F.sum("links").alias("links")))
+    totals = run_step(links.groupBy("member").agg(F.sum("links").alias("links")))
     n_links = (F.nvl("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    linked = materialize(
+    linked = run_step(
         lookup_stored(distinct.rows, totals, "member")
         .select("digest", F.col("node").alias("original"), n_links)
         .where("n_links > 0")
     )
     distinct.folder.remove()
-    counted = materialize(
+    counted = run_step(
         lookup_stored(rows.select(F.col("vec_id").alias("node"), "digest"), linked, "digest")
     ).rows
     edges = links.select("a", "b").union(counted.select("node", "original")).where("a != b")
@@ -141,20 +141,20 @@ def _find_groups(hashed: DataFrame, probes: int, stripe_vectors: int) -> Stored:
         "home_table", F.when(slot % (probes + 1) == 0, (slot / (probes + 1)).cast("int"))
     )
     resident = F.when(F.isnotnull("home_table"), F.col("member"))
-    meetings = materialize(
+    meetings = run_step(
         visits.groupBy("cell")
         .agg(F.min(resident).alias("leader"), F.count("*").alias("visits"))
         .where("leader IS NOT NULL AND visits > 1")
         .drop("visits")
     )
-    members = materialize(
+    members = run_step(
         lookup_stored(visits, meetings, "cell")
         .where(F.isnotnull("leader"))
         .groupBy("leader", "member")
         .agg(F.collect_list("home_table").alias("home_tables"))
     ).rows
     residents = F.count_if(F.size("home_tables") > 0)
-    large = materialize(
+    large = run_step(
         members.groupBy("leader")
         .agg(
             F.ceil(F.count("*") / stripe_vectors).alias("ask_stripes"),
@@ -164,7 +164,7 @@ def _find_groups(hashed: DataFrame, probes: int, stripe_vectors: int) -> Stored:
     )
     stripes = [F.nvl(name, F.lit(1)).alias(name) for name in ("ask_stripes", "answer_stripes")]
     groups = F.collect_list(F.struct("leader", "home_tables", *stripes)).alias("groups")
-    return materialize(lookup_stored(members, large, "leader").groupBy("member").agg(groups))
+    return run_step(lookup_stored(members, large, "leader").groupBy("member").agg(groups))
 
 
 def _verify(tiles: DataFrame, tables: int, threshold: float) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import run_offsets
-from smeltery.llm.corpus import lookup_stored
+from smeltery.llm.corpus import lookup_stored, run_step
 from smeltery.operators.graphs import connected_components
-from smeltery.sources.scratch import Stored, materialize
+from smeltery.sources.scratch import Stored
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -74,5 +74,5 @@ def deal_to_tiles(members: DataFrame, member: str, asks: Column, answers: Column
 def smallest_reachable(edges: DataFrame) -> Stored:
     """Each ``node`` of undirected edges (`a`, `b`), and the least it reaches: ``component_id``."""
     labels = connected_components(edges)
-    smallest = materialize(labels.groupBy("component").agg(F.min("node").alias("component_id")))
-    return materialize(lookup_stored(labels, smallest, "component").select("node", "component_id"))
+    smallest = run_step(labels.groupBy("component").agg(F.min("node").alias("component_id")))
+    return run_step(lookup_stored(labels, smallest, "component").select("node", "component_id"))

@@ -25,9 +25,8 @@ from smeltery.llm.arrays import (
     take_rows,
     text_slices,
 )
-from smeltery.llm.corpus import ids_and_texts, lot, with_verdicts
+from smeltery.llm.corpus import ids_and_texts, lot, run_step, with_verdicts
 from smeltery.llm.words import Words, find_words
-from smeltery.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 500
@@ -161,7 +160,7 @@ def keep_identified(docs: DataFrame, tagger: LanguageTagger, least_share: float
     """
     verdicts = identify_languages(docs, tagger)
     failed = verdicts.where((F.col("score") < least_share) | (F.col("n_words") == 0))
-    rejected = materialize(failed.select("doc_id", F.lit(True).alias("rejected")).distinct())
+    rejected = run_step(failed.select("doc_id", F.lit(True).alias("rejected")).distinct())
     return with_verdicts(docs, rejected).where(F.isnull("rejected")).select("row.*")
 
 

@@ -30,6 +30,7 @@ from smeltery.llm.arrays import (
     run_offsets,
     spans_of_size,
 )
+from smeltery.llm.corpus import run_step
 from smeltery.llm.files import map_arrays, new_output_folder, save_arrays
 from smeltery.llm.groups import Batches, stream_groups
 from smeltery.llm.messages import (
@@ -49,7 +50,6 @@ from smeltery.llm.vocabulary import (
     build_vocabulary,
     cut_into_chunks,
     encode_chunks,
-    run_step,
 )
 from smeltery.sources.folders import Folder
 

@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.llm.corpus import lookup_stored, lot
-from smeltery.sources.scratch import Stored, materialize
+from smeltery.llm.corpus import lookup_stored, lot, run_step
+from smeltery.sources.scratch import Stored
 
 _BISECTIONS = 50
 
@@ -78,14 +78,14 @@ def mix_sources(
     size = F.greatest((count_words("text") if tokens is None else tokens).cast("bigint"), F.lit(0))
     # Unlike a null, a struct that holds one is equal to itself in a join.
     keyed = [F.struct("source").alias("key"), lot(F.lit(seed), "doc_id").alias("lot")]
-    sizes = materialize(docs.select(*keyed, size.alias("size")))
-    totals = materialize(
+    sizes = run_step(docs.select(*keyed, size.alias("size")))
+    totals = run_step(
         sizes.rows.groupBy("key")
         .agg(F.sum("size").alias("tokens"), F.count("*").alias("documents"))
         .where("tokens > 0")
     )
     exponent, quotas = _set_quotas(totals.rows, target)
-    plan = _find_cut_offs(sizes.rows, materialize(quotas))
+    plan = _find_cut_offs(sizes.rows, run_step(quotas))
     sizes.folder.remove()
 
     whole_epochs, cut_off = F.col("whole_epochs"), F.col("cut_off")
@@ -185,10 +185,10 @@ def _find_cut_offs(sizes: DataFrame, quotas: Stored) -> Stored:
         spent = F.sum("size").over(Window.partitionBy("key").orderBy(step)) - F.col("size")
         return steps.withColumn("left", F.col("left") - spent)
 
-    last_blocks = materialize(
+    last_blocks = run_step(
         spend(placed, "turn").where("left >= 0 AND left < size").select("key", "turn", "left")
     )
     inside = lookup_stored(placed.drop("left"), last_blocks, "key", "turn").where("left >= 0")
     reach = F.when(2 * F.col("left") >= F.col("size"), F.col("place")).otherwise(F.floor("place"))
     cut_offs = spend(inside, "place").groupBy("key").agg(F.max(reach).alias("cut_off"))
-    return materialize(quotas.rows.join(cut_offs, "key", "left"))
+    return run_step(quotas.rows.join(cut_offs, "key", "left"))

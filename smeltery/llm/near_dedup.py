@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import matrix_column, matrix_of, text_slices, whole_groups
-from smeltery.llm.corpus import ids_and_texts, lookup_stored, with_verdicts
+from smeltery.llm.corpus import ids_and_texts, lookup_stored, run_step, with_verdicts
 from smeltery.llm.groups import Batches, deal_to_tiles, smallest_reachable
 from smeltery.llm.minhash import PairTest, Similarity, band_keys, shingle_sets, signatures
-from smeltery.sources.scratch import Stored, materialize
+from smeltery.sources.scratch import Stored
 
 # In a stripe, a longer text counts as several.
 _SHINGLES_PER_TEXT = 4096
@@ -42,9 +42,9 @@ def find_near_duplicates(
     length are used whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = ids_and_texts(docs)
-    sketches = materialize(_sketch(texts, similarity)).rows
+    sketches = run_step(_sketch(texts, similarity)).rows
     comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copied = materialize(
+    copied = run_step(
         comparable.groupBy("digest")
         .agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
         .where("original < last")
@@ -56,12 +56,12 @@ def find_near_duplicates(
 
     groups = _find_groups(marked.where(~is_copy), stripe_texts)
     wanted = lookup_stored(texts, groups, "doc_id").where(F.isnotnull("groups"))
-    profiles = materialize(_profile(wanted, similarity))
+    profiles = run_step(_profile(wanted, similarity))
     members = profiles.rows.select("doc_id", "load", *_PROFILE, F.inline("groups"))
     components = smallest_reachable(_link_stripes(members, similarity).union(copies))
     labelled = _relabel(sketches.select("doc_id", "n_shingles"), "doc_id", components)
     if groups.figures["striped"]:
-        bridges = materialize(_link_strays(members, components, similarity))
+        bridges = run_step(_link_strays(members, components, similarity))
         if bridges.count:
             labelled = _relabel(labelled, "label", smallest_reachable(bridges.rows))
     profiles.folder.remove()
@@ -74,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that repeat a kept id, one stays, which their content decides. Rows without an id stay.
     """
-    exceptions = materialize(
+    exceptions = run_step(
         find_near_duplicates(docs, similarity)
         .groupBy("doc_id", "kept")
         .count()
@@ -111,24 +111,24 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _find_groups(originals: DataFrame, stripe_texts: int) -> Stored:
     """Each text that shares a bucket, its ``load`` in stripes, and its ``groups`` by leader."""
     entries = originals.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = materialize(
+    shared = run_step(
         entries.groupBy("bucket")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("texts"))
         .where("texts > 1")
         .drop("texts")
     )
     load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_TEXT, F.lit(1)) / stripe_texts
-    members = materialize(
+    members = run_step(
         lookup_stored(entries, shared, "bucket")
         .where(F.isnotnull("leader"))
         .groupBy("leader", "doc_id")
         .agg(F.max(load).alias("load"))
     ).rows
-    large = materialize(
+    large = run_step(
         members.groupBy("leader").agg(F.ceil(F.sum("load")).alias("stripes")).where("stripes > 1")
     )
     group = F.struct("leader", F.nvl("stripes", F.lit(1)).alias("stripes"))
-    return materialize(
+    return run_step(
         lookup_stored(members, large, "leader")
         .groupBy("doc_id")
         .agg(F.max("load").alias("load"), F.collect_list(group).alias("groups")),
@@ -178,7 +178,7 @@ def _link_strays(members: DataFrame, components: Stored, similarity: Similarity)
     """The links between components that the stripes of a large group kept apart."""
     labelled = _relabel(members.where("stripes > 1"), "doc_id", components)
     parts = labelled.groupBy("leader", "label").agg(F.sum("load").alias("load"))
-    divided = materialize(
+    divided = run_step(
         parts.groupBy("leader")
         .agg(
             F.max_by("label", "load").alias("main"),

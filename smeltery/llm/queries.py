@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm.corpus import read_corpus, read_documents
+from smeltery.llm.corpus import read_corpus, read_documents, run_step
 from smeltery.llm.decontamination import mark_contamination
 from smeltery.llm.embedding_dedup import find_similar_vectors
 from smeltery.llm.language_id import fit_language_tagger, identify_languages
@@ -14,7 +14,7 @@ from smeltery.llm.near_dedup import find_near_duplicates
 from smeltery.llm.secrets import KNOWN_FORMS, scan_secrets
 from smeltery.llm.token_files import read_token_files, write_token_files
 from smeltery.llm.toxicity import fit_toxicity_model, score_toxicity
-from smeltery.sources.scratch import materialize, scratch_folder
+from smeltery.sources.scratch import scratch_folder
 
 END_OF_DOCUMENT = 2
 TOXIC_FROM = 0.7
@@ -99,7 +99,7 @@ def draw_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = read_documents(spark, data_dir).select(
         "doc_id", "source", F.nvl(count_words("text"), F.lit(0)).cast("bigint").alias("n_tokens")
     )
-    mixture = mix_sources(materialize(sized).rows, tokens=F.col("n_tokens"))
+    mixture = mix_sources(run_step(sized).rows, tokens=F.col("n_tokens"))
     return mixture.draws.select(
         "row.*", "epoch", "position", "weight", F.lit(mixture.exponent).alias("exponent")
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from smeltery import settings
 from smeltery.llm.arrays import text_slices
-from smeltery.llm.corpus import ids_and_texts
+from smeltery.llm.corpus import ids_and_texts, run_step
 from smeltery.llm.files import create_file, new_output_folder, open_file
 from smeltery.llm.simple8b import PackedIds, pack
 from smeltery.llm.tokenizing import TextEncoder, load_tokenizer
@@ -122,7 +122,7 @@ def write_token_files(
         .mapInArrow(write_range, "name string, ids bigint")
     )
     listed, start = [], 0
-    for name, count in sorted(files.collect()):
+    for name, count in sorted(run_step(files).rows.collect()):
         listed.append({"name": name, "start": start, "ids": count})
         start += count
     Folder(spark, folder).write_text(MANIFEST, json.dumps({"end_id": end_id, "files": listed}))

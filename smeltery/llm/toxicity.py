@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import matrix_column, row_numbers, text_slices
-from smeltery.llm.corpus import ids_and_texts, lookup_stored, lot
+from smeltery.llm.corpus import ids_and_texts, lookup_stored, lot, run_step
 from smeltery.llm.groups import Batches
 from smeltery.llm.minhash import shingle_sets
 from smeltery.llm.toxicity_features import (
@@ -28,7 +28,6 @@ from smeltery.llm.toxicity_features import (
     terms_of,
 )
 from smeltery.reporting import report_frame
-from smeltery.sources.scratch import materialize
 
 _FOLDS = 5
 _CALIBRATION_FOLD = 0
@@ -61,7 +60,7 @@ def fit_toxicity_model(
     without any labels all texts score about 0.
     """
     spark = docs.sparkSession
-    examples = materialize(_sample_examples(docs, labels, sample_size, seed))
+    examples = run_step(_sample_examples(docs, labels, sample_size, seed))
     *without_fold, lexicon = _learn_lexicons(examples.rows, lexicon_size)
 
     def describe(batches: Batches) -> Batches:
@@ -75,7 +74,7 @@ def fit_toxicity_model(
     empty_text = report_frame(spark, [(_FOLDS, 0, [0.0] * len(FEATURE_NAMES))], schema)
     # The sample's features are small, and boosting makes many passes: fewer tasks finish sooner.
     table = examples.rows.mapInArrow(describe, schema).union(empty_text).repartition(2)
-    described = materialize(table).rows.withColumn("features", array_to_vector("features"))
+    described = run_step(table).rows.withColumn("features", array_to_vector("features"))
     examples.folder.remove()
 
     booster = GBTClassifier(
@@ -116,14 +115,14 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, size: int, seed: int) -
 
     Copies would lend their label to every rare word that they share.
     """
-    known = materialize(
+    known = run_step(
         labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int"))
         .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("label"))
     )
     luck = lot(F.lit(seed), "doc_id")
-    drawn = materialize(known.rows.where(luck * known.count < size).orderBy(luck).limit(size))
+    drawn = run_step(known.rows.where(luck * known.count < size).orderBy(luck).limit(size))
     labelled = lookup_stored(ids_and_texts(docs), drawn, "doc_id").where(F.isnotnull("label"))
 
     def add_family(batches: Batches) -> Batches:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from smeltery import settings
 from smeltery.llm.arrays import binary_column, bytes_of, offsets_of, ranges, text_slices
-from smeltery.llm.corpus import ids_and_texts
+from smeltery.llm.corpus import ids_and_texts, run_step
 from smeltery.llm.files import map_arrays, save_arrays
 from smeltery.llm.groups import Batches, stream_groups
 from smeltery.llm.messages import (
@@ -33,15 +33,14 @@ from smeltery.llm.messages import (
 )
 from smeltery.llm.words import hash_words, split_words
 from smeltery.sources.folders import OwnFolder
-from smeltery.sources.scratch import Stored, materialize, scratch_folder
+from smeltery.sources.scratch import Stored, scratch_folder
 
 UNKNOWN = 0
 """The id of every word that the training texts lack."""
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 5 << 20
 # The end of a text is counted like a word, under a hash that sorts before all others.
 _END_HASH = 0
-_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -100,12 +99,6 @@ class Chunks:
         return max(min(self.listing.count, settings.shuffle_partitions(self.folder.spark)), 1)
 
 
-def run_step(rows: DataFrame, **figures: Column) -> Stored:
-    """Store a step's result, and have Spark free the step's shuffle files right away."""
-    with settings.configured(rows.sparkSession, _DROP_SHUFFLES):
-        return materialize(rows, **figures)
-
-
 def cut_into_chunks(docs: DataFrame, training: Column) -> Chunks:
     """Split texts at ASCII white space, with A-Z lower-cased, and append an end to each."""
     folder = _new_folder(docs, "words")
@@ -135,7 +128,7 @@ def cut_into_chunks(docs: DataFrame, training: Column) -> Chunks:
 
     texts = ids_and_texts(docs, F.nvl(training, F.lit(False)).alias("training"))
     listed = texts.mapInArrow(cut, "chunk bigint, words bigint")
-    return Chunks(materialize(listed, words=F.nvl(F.sum("words"), F.lit(0))), folder)
+    return Chunks(run_step(listed, words=F.nvl(F.sum("words"), F.lit(0))), folder)
 
 
 def build_vocabulary(chunks: Chunks, folder: str, shard_entries: int) -> Vocabulary:

@@ -18,10 +18,10 @@ from pyspark.sql.types import StructType
 
 from smeltery import settings
 from smeltery.llm.arc import read_up_to
+from smeltery.llm.corpus import run_step
 from smeltery.llm.files import open_file
 from smeltery.llm.groups import Batches
 from smeltery.operators.skew import lookup
-from smeltery.sources.scratch import materialize
 
 RECORDS = (
     "path string, record_id string, record_type string, url string, date string, "
@@ -145,7 +145,7 @@ def read_warc(archives: DataFrame, with_payload: bool = True) -> DataFrame:
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Add the struct ``original``: these `columns` of the record that each row ``refers_to``."""
-    records = materialize(records).rows
+    records = run_step(records).rows
     wanted = records.select(F.col("refers_to").alias("record_id")).dropna().distinct()
     originals = records.join(wanted, "record_id").select(
         F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original")
