@@ -21,15 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm.arrays import (
-    binary_column,
-    bytes_of,
-    mix,
-    offsets_of,
-    reduce_rows,
-    run_offsets,
-    spans_of_size,
-)
+from smeltery.llm.arrays import binary_column, mix, offsets_of, reduce_rows, run_offsets
 from smeltery.llm.corpus import run_step
 from smeltery.llm.files import map_arrays, new_output_folder, save_arrays
 from smeltery.llm.groups import Batches, stream_groups
@@ -37,6 +29,8 @@ from smeltery.llm.messages import (
     MESSAGES,
     address,
     from_varints,
+    gather_counts,
+    in_portions,
     joined_payloads,
     pack_messages,
     shard_of,
@@ -132,12 +126,7 @@ def _train(
         yield pack_messages(chunk, shard_of(_context_hashes(counted), model.shards), counted)
 
     def build_trie(shard: int, batches: Batches) -> Batches:
-        counted, limit = np.empty((0, 4), np.int64), 2 * shard_tokens
-        for batch in _in_portions(batches, 8 * shard_tokens):
-            counted = np.concatenate([counted, unpack_messages(batch, 4)[0]])
-            if len(counted) > limit:
-                counted = _add_up(counted)
-                limit = max(limit, 2 * len(counted))
+        counted = gather_counts(batches, 4, _add_up, shard_tokens)
         trie = model.file("trie", shard)
         firsts, followers = write_trie(
             trie, counted[:, :3], counted[:, 3], vocabulary.count_of, DISCOUNTS
@@ -182,7 +171,7 @@ def _score(chunks: Chunks, model: TrigramModel) -> DataFrame:
 
     def answer(shard: int, _salt: int, batches: Batches) -> Batches:
         trie, backoffs = Trie(model.file("trie", shard)), map_arrays(model.file("backoff", shard))
-        for batch in _in_portions(batches, _QUESTION_BYTES_AT_ONCE):
+        for batch in in_portions(batches, _QUESTION_BYTES_AT_ONCE):
             for of_words, width in ((False, 3), (True, 1)):
                 questions = batch.filter(pc.equal(batch["of_words"], of_words))
                 asked, offsets = unpack_messages(questions, width)
@@ -271,12 +260,6 @@ def _add_up(counted: np.ndarray) -> np.ndarray:
     return distinct
 
 
-def _in_portions(batches: Batches, size: int) -> Batches:
-    for batch in batches:
-        for first, end in spans_of_size(bytes_of(batch["payload"])[1], size):
-            yield batch.slice(first, end - first)
-
-
 def _tagged(messages: pa.RecordBatch, of_words: bool) -> pa.RecordBatch:
     return messages.append_column("of_words", pa.repeat(of_words, len(messages)))
 

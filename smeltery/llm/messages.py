@@ -3,12 +3,12 @@
 A row per token would take some forty bytes. As variable-length integers, frequent words take one.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from smeltery.llm.arrays import binary_column, bytes_of, offsets_of, run_offsets
+from smeltery.llm.arrays import binary_column, bytes_of, offsets_of, run_offsets, spans_of_size
 
 MESSAGES = "shard bigint, chunk bigint, payload binary"
 
@@ -66,6 +66,32 @@ def unpack_messages(messages: pa.RecordBatch, width: int = 1) -> tuple[np.ndarra
     return from_varints(content).reshape(-1, width), offsets_of(content < 128)[offsets] // width
 
 
+def in_portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same messages in batches of about `size` bytes."""
+    for batch in batches:
+        for first, end in spans_of_size(bytes_of(batch["payload"])[1], size):
+            yield batch.slice(first, end - first)
+
+
+def gather_counts(
+    batches: Iterable[pa.RecordBatch],
+    width: int,
+    add_up: Callable[[np.ndarray], np.ndarray],
+    usual_rows: int,
+) -> np.ndarray:
+    """All the rows of counts that a shard was sent. Far more than usual are added up as they come.
+
+    Every chunk sends a row for a frequent key, but memory depends only on the different keys.
+    """
+    parts, limit = [np.empty((0, width), np.int64)], 2 * usual_rows
+    for batch in in_portions(batches, width * usual_rows):
+        parts.append(unpack_messages(batch, width)[0])
+        if sum(map(len, parts)) > limit:
+            parts = [add_up(np.concatenate(parts))]
+            limit = max(limit, 2 * len(parts[0]))
+    return np.concatenate(parts)
+
+
 def joined_payloads(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     """The bytes of all the messages, one after another."""
     return np.concatenate([np.empty(0, np.uint8), *(bytes_of(b["payload"])[0] for b in batches)])

@@ -25,6 +25,7 @@ from smeltery.llm.messages import (
     MESSAGES,
     address,
     from_varints,
+    gather_counts,
     joined_payloads,
     pack_messages,
     shard_of,
@@ -141,9 +142,7 @@ def build_vocabulary(chunks: Chunks, folder: str, shard_entries: int) -> Vocabul
         yield pack_messages(chunk, _shard_of_word(counted[:, 0], shards), counted)
 
     def add_counts(shard: int, batches: Batches) -> Batches:
-        hashes, counts = from_varints(joined_payloads(batches)).reshape(-1, 2).T
-        hashes, places = np.unique(hashes, return_inverse=True)
-        totals = np.bincount(places, counts).astype(np.int64)
+        hashes, totals = _add_up(gather_counts(batches, 2, _add_up, shard_entries)).T
         different, words = np.unique(totals, return_counts=True)
         grouped = binary_column(hashes[np.argsort(totals, kind="stable")], offsets_of(words))
         columns = [np.full(len(words), shard), different, words, grouped]
@@ -164,6 +163,11 @@ def build_vocabulary(chunks: Chunks, folder: str, shard_entries: int) -> Vocabul
     return vocabulary
 
 
+def _add_up(counted: np.ndarray) -> np.ndarray:
+    hashes, places = np.unique(counted[:, 0], return_inverse=True)
+    return np.stack([hashes, np.bincount(places, counted[:, 1]).astype(np.int64)], axis=1)
+
+
 def _number_words(classes: DataFrame, vocabulary: Vocabulary) -> None:
     """Store each shard's hashes with their ids. Words of one count are numbered shard by shard."""
     earlier = F.sum("words").over(Window.partitionBy("count").orderBy("shard")) - F.col("words")
