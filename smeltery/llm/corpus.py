@@ -16,6 +16,8 @@ CORPUS_SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
+_BROADCAST_FILE_BYTES = 16 << 20
+
 # A batch for a Python task is held twice outside the JVM's heap and once in Python, so it is kept
 # small. A step's shuffle files are of no use once its result is stored.
 _STEP_SETTINGS = {
@@ -57,8 +59,9 @@ def with_verdicts(docs: DataFrame, verdicts: Stored) -> DataFrame:
 
 
 def lookup_stored(rows: DataFrame, table: Stored, *keys: str) -> DataFrame:
-    """Left-join to a counted table: by broadcast if it is small, else with hot keys salted."""
-    return lookup(rows, table.rows, keys, table_rows=table.count)
+    """Left-join to a table: by broadcast if it has few rows and bytes, else salting hot keys."""
+    is_small = table.folder.count_bytes() <= _BROADCAST_FILE_BYTES
+    return lookup(rows, table.rows, keys, table_rows=table.count if is_small else None)
 
 
 def lot(*values: Column | str) -> Column:
