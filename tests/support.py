@@ -69,8 +69,9 @@ def read_rows(data_dir: str, table: str) -> list[tuple]:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the input tables."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.read_parquet(input_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.read_parquet(str(files)).create_view(table.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
