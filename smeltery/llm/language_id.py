@@ -76,7 +76,7 @@ class LanguageTagger:
 def fit_language_tagger(docs: DataFrame, sample_size: int = 8000, seed: int = 0) -> LanguageTagger:
     """Learn from the ``text`` and ``lang`` of documents; rows that lack either are ignored.
 
-    The driver fits the model on at most `sample_size` excerpts of 400 characters, which are taken
+    The model is fitted on at most `sample_size` excerpts of 400 characters, which are taken
     from random places and about equally from each language. Without any, the only language that
     the model knows is ``und``.
     """

@@ -1,5 +1,7 @@
 """Each operator as a job over a folder of corpus tables, with its production parameters."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from smeltery.llm.token_files import read_token_files, write_token_files
 from smeltery.llm.toxicity import fit_toxicity_model, score_toxicity
 from smeltery.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 END_OF_DOCUMENT = 2
 TOXIC_FROM = 0.7
 
@@ -45,7 +49,8 @@ def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_and_verify(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Write token files to `path` or to scratch space, and read each document's figures back."""
     path = path or scratch_folder(docs.sparkSession, "tokens").path
-    write_token_files(docs, path, END_OF_DOCUMENT)
+    written = write_token_files(docs, path, END_OF_DOCUMENT)
+    log.info("path=%s ids_written=%d", path, written)
     return read_token_files(docs.sparkSession, path, with_ids=False)
 
 

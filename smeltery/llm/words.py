@@ -1,6 +1,5 @@
 """The words of a slice of texts, dictionary-encoded so that work is done once per distinct word."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -67,7 +66,7 @@ def find_words(texts: pa.Array, pattern: str = LETTERS) -> Words:
     return Words(encoded.dictionary, codes, offsets[runs.offsets])
 
 
-def hash_words(words: pa.Array | Sequence[str]) -> np.ndarray:
+def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word."""
-    encoded = pa.array(words, pa.string()).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))

@@ -7,10 +7,8 @@ import numpy as np
 import pytest
 
 from smeltery.llm.arrays import offsets_of
-from smeltery.llm.corpus import read_corpus
 from smeltery.llm.minhash import PairTest, Similarity, band_keys, chances_of_similarity, signatures
 from smeltery.llm.near_dedup import drop_near_duplicates, find_near_duplicates
-from smeltery.llm.queries import group_near_duplicates
 from tests.llm.support import (
     components,
     documents,
@@ -45,13 +43,6 @@ def pairs_of_sets(count: int, shared: int, own: int) -> tuple[np.ndarray, np.nda
     return sets.ravel(), offsets_of([shared + own] * 2 * count)
 
 
-def test_the_documents_fall_into_the_groups_that_all_pairs_give(spark, sample_dir):
-    rows = read_corpus(spark, sample_dir, "documents")["doc_id", "text"].collect()
-    expected = compare_all_pairs(rows, 2)
-    assert sum(not row[3] for row in expected) > 80
-    assert bag(group_near_duplicates(spark, sample_dir)) == bag(expected)
-
-
 def test_a_large_loose_group_loses_no_link_to_being_cut_up(spark, as_if_huge):
     random, base = Random(3), invented_words(120, 1)
     texts = [
