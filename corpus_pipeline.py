@@ -1,12 +1,17 @@
 """From raw documents to token files for training, in five stages of `smeltery.llm`.
 
 Each stage takes the documents that the one before kept. Its result is written as Parquet to the
-shared scratch folder and read again, so a lost executor repeats no earlier stage.
+shared scratch folder and read again, so a lost executor repeats no earlier stage. All stages use
+whole texts and accept an empty table, and all but the last pass on any further columns.
+
+    spark-submit --conf spark.smeltery.tokenFolder=OUTPUT corpus_pipeline.py DATA_DIR
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.llm.corpus import read_corpus
+from smeltery.llm.corpus import read_corpus, read_documents
 from smeltery.llm.decontamination import decontaminate
 from smeltery.llm.language_id import fit_language_tagger, keep_identified
 from smeltery.llm.mixing import mix_sources
@@ -14,6 +19,8 @@ from smeltery.llm.near_dedup import drop_near_duplicates
 from smeltery.llm.queries import pack_and_verify
 from smeltery.sources.scratch import materialize
 
+TOKEN_FOLDER = "spark.smeltery.tokenFolder"
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the texts that have no letter, or in which no language holds 60% of the words.
@@ -48,9 +55,10 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write every row to token files, and return its place, size and checksum there.
 
-    A null text is just the end id, and a repeated row is written each time.
+    The files go to the empty folder in the setting `TOKEN_FOLDER`, or else to scratch space. A null
+    text is just the end id, and a repeated row is written each time.
     """
-    return pack_and_verify(docs)
+    return pack_and_verify(docs, spark.conf.get(TOKEN_FOLDER, None))
 
 
 STAGES = [
@@ -63,11 +71,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. All but the last pass on any further columns."""
-    docs, spent = read_corpus(spark, data_dir, "documents"), None
+    """Apply all stages to the folder's documents, and return what the last one does."""
+    docs, spent = read_documents(spark, data_dir), None
     for _, stage in STAGES:
         stored = materialize(stage(spark, docs, data_dir))
         if spent:
             spent.folder.remove()
         docs, spent = stored.rows, stored
     return docs
+
+
+if __name__ == "__main__":
+    with SparkSession.builder.appName("corpus pipeline").getOrCreate() as session:
+        run(session, sys.argv[1]).selectExpr("count(*) AS rows", "sum(n_tokens) AS tokens").show()
