@@ -81,7 +81,7 @@ class QualityGate:
     """The limits that a load must keep. They are fractions, so a load exactly on one passes.
 
     Attributes:
-        most_faults: the largest share of rows without an integer id or a known state.
+        most_faults: the largest share of rows that meet the dataset's fault rule.
         least_volume: the smallest size, relative to the last accepted load.
     """
 
