@@ -1,6 +1,9 @@
 """Turning texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
 import os
+from functools import partial
+from itertools import chain, repeat
+from operator import attrgetter
 from pathlib import Path
 from string import ascii_letters, digits, punctuation
 
@@ -13,8 +16,18 @@ from smeltery.llm.arrays import binary_column, bytes_of, offsets_of, spans_of_si
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 16 << 20
-_BYTES_PER_CALL = 4096
+_REMEMBERED_PIECES = 400_000
+_BYTES_PER_CALL = 1 << 16
+
+# A piece that a byte-level tokenizer leaves whole: Latin or Cyrillic letters after at most a space.
+_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+
+_OTHER, _SPACE, _LINE_FEED, _VISIBLE, _SIGN, _LETTER = range(6)
+_MEMBERS = {_SPACE: " ", _LINE_FEED: "\n", _SIGN: digits + punctuation, _LETTER: ascii_letters}
+_KINDS = bytes(
+    next((kind for kind, members in _MEMBERS.items() if chr(code) in members), _OTHER)
+    for code in range(256)
+)
 
 
 def load_tokenizer(path: str | None = None) -> str:
@@ -27,7 +40,8 @@ class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens added.
 
     A byte-level BPE tokenizer never merges across the end of a word. So for those, texts are cut
-    there, and only pieces that this encoder has not met yet go through the tokenizer.
+    there, and only pieces that this encoder has not met yet go through the tokenizer. Plain words
+    go straight to its model, which takes half the time.
     """
 
     def __init__(self, definition: str) -> None:
@@ -35,13 +49,12 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = [each.content for each in self._tokenizer.get_added_tokens_decoder().values()]
-        self._token_bytes = _token_bytes(self._tokenizer)
-        self._cuts_between = _safe_cuts()
+        self._is_byte_level = _is_plain_byte_level(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's begin."""
-        if self._token_bytes is None:
+        if not self._is_byte_level:
             return self._encode_whole(texts)
         # An added token such as an end marker may hold letters and punctuation, and can't be cut.
         whole = np.zeros(len(texts), bool)
@@ -56,74 +69,83 @@ class TextEncoder:
         return take_rows(np.append(ids, more_ids), all_offsets, places)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._call(text) for text in texts.to_pylist()]
-        return np.concatenate([self._ids[:0], *encoded]), offsets_of(list(map(len, encoded)))
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        calls = spans_of_size(bytes_of(texts)[1], _BYTES_PER_CALL)
+        ids = [each.ids for first, end in calls for each in encode(texts[first:end].to_pylist())]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        content, offsets = bytes_of(words)
+        spelled = np.insert(_byte_letters()[content], offsets[1:], ord(" ")).tobytes()
+        tokens = list(map(self._tokenizer.model.tokenize, spelled.decode("utf-16-le").split()))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.uint32)
+        return ids, offsets_of(list(map(len, tokens)))
 
     def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_offsets = bytes_of(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = self._cuts_between[(content[:-1].astype(np.uint16) << 8) | content[1:]]
+        is_cut = _safe_cuts(content)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_column(content, cuts).dictionary_encode()
-        rows = self._remember(pieces.dictionary)[pieces.indices.to_numpy()]
+        rows = self._remember(pieces.dictionary.cast(pa.string()))[pieces.indices.to_numpy()]
         ids, offsets = take_rows(self._ids, self._offsets, rows)
         return ids, offsets[np.searchsorted(cuts, text_offsets)]
 
     def _remember(self, pieces: pa.Array) -> np.ndarray:
         """Encode those of the distinct pieces that are new, and say where the ids of each stand."""
-        if self._pieces.nbytes > _REMEMBERED_BYTES:
+        if len(self._rows) > _REMEMBERED_PIECES:
             self._forget()
-        known = len(self._pieces)
-        merged = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        new = merged.dictionary[known:].cast(pa.string())
-        byte_offsets = bytes_of(new)[1]
-        calls = spans_of_size(byte_offsets, _BYTES_PER_CALL)
-        ids = np.concatenate([self._ids[:0], *(self._call(new[a:b].to_pylist()) for a, b in calls)])
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), byte_offsets[1:])
-        self._pieces = merged.dictionary
-        self._offsets = np.append(self._offsets, len(self._ids) + ends)
-        self._ids = np.append(self._ids, ids)
-        return merged.indices.to_numpy()[known:]
-
-    def _call(self, text: str | list[str]) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
-        )
-        return np.array(encoding.ids, np.uint32)
+        keys = pieces.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self._rows.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(rows < 0)
+        is_word = np.asarray(pc.match_substring_regex(pieces.take(new), _WORD))
+        ways = ((new[is_word], self._encode_words), (new[~is_word], self._encode_whole))
+        for chosen, encode in ways:
+            ids, offsets = encode(pieces.take(chosen))
+            rows[chosen] = len(self._rows) + np.arange(len(chosen))
+            self._rows.update(zip(keys[chosen], rows[chosen].tolist()))
+            self._offsets = np.append(self._offsets, len(self._ids) + offsets[1:])
+            self._ids = np.append(self._ids, ids)
+        return rows
 
     def _forget(self) -> None:
-        self._pieces = pa.array([], pa.binary())
+        self._rows: dict[bytes, int] = {}
         self._ids, self._offsets = np.empty(0, np.uint32), offsets_of([])
 
 
-def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
-    """The bytes of text that each id stands for, if the tokenizer is a plain byte-level BPE."""
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
-    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
-    plain = (
+    return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and isinstance(model, models.BPE)
-        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
-        and vocabulary.keys() >= set(splitter.alphabet())
+        and not model.dropout
     )
-    if not plain:
-        return None
-    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-    return sizes
-
-
-def _safe_cuts() -> np.ndarray:
-    """For each pair of bytes, whether a byte-level tokenizer always starts a token between them."""
-    table = np.zeros((256, 256), bool)
-    visible = ascii_letters + digits + punctuation
-    for before, after in ((visible, " \n"), (ascii_letters, punctuation)):
-        table[np.ix_(list(before.encode()), list(after.encode()))] = True
-    # These end letters with accents, and none of the kinds of white space beyond ASCII.
-    accents = [*range(0x8B, 0x9F), *range(0xA1, 0xA8), *range(0xAA, 0xAF), *range(0xB0, 0xC0)]
-    table[np.ix_(accents, list(b" \n"))] = True
-    return table.ravel()
+
+
+def _byte_letters() -> np.ndarray:
+    """How a byte-level model spells each byte: as itself if visible, else from U+0100 on."""
+    hidden = np.array([code == ord(" ") or not chr(code).isprintable() for code in range(256)])
+    return np.where(hidden, 255 + np.cumsum(hidden), np.arange(256)).astype("<u2")
+
+
+def _safe_cuts(content: np.ndarray) -> np.ndarray:
+    """Before which bytes a byte-level tokenizer starts a token, whatever stands further off.
+
+    That is before white space that follows none, after a lone line feed, and between a letter and a
+    sign. Nothing is cut where the kind of a character is in doubt.
+    """
+    kinds = np.frombuffer(bytearray(content).translate(_KINDS), np.uint8)
+    accented = np.flatnonzero(content == 0xC3)
+    accented = accented[~np.isin(content[accented + 1], list("×÷".encode()))]
+    kinds[accented] = kinds[accented + 1] = _LETTER
+    # No white space has a lead byte in this range, which covers Greek, Cyrillic and Arabic.
+    foreign = np.flatnonzero((content > 0xC3) & (content < 0xE0))
+    kinds[foreign] = kinds[foreign + 1] = _VISIBLE
+    visible, spacing = kinds >= _VISIBLE, (kinds == _SPACE) | (kinds == _LINE_FEED)
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = visible[:-1] & spacing[1:] | (kinds[:-1] == _LETTER) & (kinds[1:] == _SIGN)
+    is_cut[2:-1] |= visible[:-2] & (kinds[1:-1] == _LINE_FEED) & visible[2:]
+    return is_cut

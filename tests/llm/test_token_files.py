@@ -21,7 +21,7 @@ from tests.llm.support import documents, invented_text, with_clashing_columns
 from tests.support import bag
 
 WHITE_SPACE = [each for each in map(chr, range(0x3001)) if each.isspace()]
-PIECES = [*"a'éàß中😀1.\x00", "It", "'s", "ll", "!?", "<|endoftext|>"]
+PIECES = [*"a'éàßíЀɏ×中😀1.\x00", "It", "'s", "ll", "!?", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,7 @@ def encode():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_pieces_give_the_ids_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 20_000)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_PIECES", 2000)
     definition, random = load_tokenizer(Path(os.environ["TOKENIZER_DIR"], name)), Random(1)
     tokenizer, encoder = Tokenizer.from_str(definition), TextEncoder(definition)
     alphabet = [*PIECES * 3, *WHITE_SPACE, *[" "] * 20, *["\n"] * 6]
