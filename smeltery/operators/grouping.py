@@ -5,8 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.skew import find_hot_keys, is_hot
-
 
 def summarize(
     rows: DataFrame,
@@ -33,22 +31,6 @@ def smallest_per_key(
     return _unpack_best(best, order)
 
 
-def smallest_per_period(
-    rows: DataFrame, keys: Sequence[str], period: str, order: Sequence[str]
-) -> DataFrame:
-    """`smallest_per_key` for each key and period, laid out for a window over a key's periods.
-
-    Reducing by key and period would shuffle all rows, and the window by key would do so again. So
-    only the hot keys are reduced first; then one shuffle by key serves both steps.
-    """
-    groups = [*keys, period]
-    rows = rows.select(*groups, *order)
-    if hot := find_hot_keys(rows, keys):
-        spread = is_hot(keys, hot)
-        rows = rows.where(~spread).unionByName(smallest_per_key(rows.where(spread), groups, order))
-    return smallest_per_key(rows.repartition(*keys), groups, order)
-
-
 def largest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row with the largest values of the `order` columns, with nulls smallest."""
     columns = [*order, *(name for name in rows.columns if name not in (*keys, *order))]

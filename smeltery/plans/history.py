@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.operators.grouping import smallest_per_key
+from smeltery.operators.skew import use_all_cores
 from smeltery.plans.register import (
     RECORD_ORDER,
     LoadCalendar,
@@ -93,7 +94,7 @@ def _records_in_context(bronze: DataFrame) -> DataFrame:
     """Each load's records, with the neighbouring loads and what those hold for the same id."""
     calendar = LoadCalendar.of(bronze)
     day, window = F.col("ingestion_date"), _by_load()
-    dated = records_by_load(bronze).withColumns(
+    dated = records_by_load(use_all_cores(bronze)).withColumns(
         {
             "record": F.struct("municipio_name", "state"),
             "load_before": calendar.before(day),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.datasets import MUNICIPIOS, REGIONS
 from smeltery.functions.casts import lenient_integer
 from smeltery.operators.cleaning import classify
-from smeltery.operators.grouping import largest_per_key, smallest_per_key, smallest_per_period
+from smeltery.operators.grouping import largest_per_key, smallest_per_key
 from smeltery.plans.layers import clean_values, to_silver
 
 # The run dates of the newest delivery among the input tables, and of the one before.
@@ -73,9 +73,9 @@ def records(rows: DataFrame) -> DataFrame:
 
 
 def records_by_load(bronze: DataFrame) -> DataFrame:
-    """One record for each integer id and load, with all loads of an id in the same partition."""
+    """One record for each integer id and load."""
     rows = identified_rows(bronze)
-    return smallest_per_period(rows, ["municipio_id"], "ingestion_date", RECORD_ORDER)
+    return smallest_per_key(rows, ["municipio_id", "ingestion_date"], RECORD_ORDER)
 
 
 def agreed_states(silver: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from smeltery import settings
 from smeltery.operators import ordering, typos
 from smeltery.operators.graphs import connected_components, follow_links
-from smeltery.operators.grouping import largest_per_key, smallest_per_key, smallest_per_period
+from smeltery.operators.grouping import largest_per_key, smallest_per_key
 from smeltery.operators.skew import find_hot_keys, is_hot, lookup, use_all_cores
 from smeltery.operators.typos import one_edit_pairs
 from tests.brute_force import one_edit_apart
@@ -125,12 +125,10 @@ def test_an_as_of_join_equals_a_search_through_all_events(spark, either_scale):
 
 def test_a_hot_key_is_reduced_before_its_periods_meet_in_one_task(skewed):
     rows = skewed.withColumn("period", F.col("id") % 2)
-    smallest = smallest_per_period(rows, ["key"], "period", ["id"])
+    smallest = smallest_per_key(rows, ["key", "period"], ["id"])
     assert bag(smallest) == bag(rows.groupBy("key", "period").agg(F.min("id")))
-    assert "Union" in plan_of(smallest)
-    even = smallest_per_period(rows.where("key > 0"), ["key"], "period", ["id"])
-    windowed = even.select(F.lag("id").over(Window.partitionBy("key").orderBy("period")))
-    assert plan_of(windowed).count(") Exchange") == 1
+    plan = plan_of(smallest.select(F.lag("id").over(Window.partitionBy("key").orderBy("period"))))
+    assert plan.index("partial_min") < plan.index(") Exchange")
 
 
 def test_scan_in_order_gives_no_task_a_whole_hot_key(skewed):
