@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery import settings
+from smeltery.operators.skew import use_all_cores
 from smeltery.sources.feeds import DELIMITER, filled_lines
 from smeltery.sources.folders import OwnFolder
 from smeltery.sources.scratch import scratch_folder, write_parquet
@@ -32,7 +33,8 @@ def backfill_rows(rows: DataFrame, job: StreamJob, warehouse: Warehouse, state_k
     """Run a job over stored rows, which arrive in no order. It keeps its state by `state_key`."""
     spark = rows.sparkSession
     waiting = scratch_folder(spark, "waiting")
-    dealt = rows.withColumn("wave", F.pmod(F.monotonically_increasing_id(), F.lit(_WAVES)))
+    wave = F.pmod(F.monotonically_increasing_id(), F.lit(_WAVES))
+    dealt = use_all_cores(rows).withColumn("wave", wave)
     keys = write_parquet(dealt, waiting, "wave", keys=F.approx_count_distinct(state_key))["keys"]
     needed = math.ceil(keys / _LEAST_KEYS_PER_PARTITION)
     partitions = min(max(needed, 1), settings.shuffle_partitions(spark))
