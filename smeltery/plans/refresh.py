@@ -9,7 +9,7 @@ from functools import reduce
 from time import perf_counter
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.datasets import DISTRITOS, MUNICIPIOS, Dataset
@@ -18,6 +18,7 @@ from smeltery.plans.register import DELIVERY_DATE
 from smeltery.reporting import report_frame
 from smeltery.sources.feeds import Feed, land_lines
 from smeltery.sources.inputs import input_path, read_input
+from smeltery.sources.scratch import observe
 from smeltery.warehouse import FolderWarehouse, VersionedTable, Warehouse, scratch_warehouse
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,11 @@ LAYERS = ("bronze", "silver", "gold")
 
 @dataclass(frozen=True)
 class LayerRun:
-    """What became of one layer in a refresh. `status` is succeeded, failed or skipped."""
+    """What became of one layer in a refresh. `status` is succeeded, failed or skipped.
+
+    `data_date` is the latest ingestion date among the rows written. Like their number, it is taken
+    during the write.
+    """
 
     dataset: str
     layer: str
@@ -37,6 +42,7 @@ class LayerRun:
     rows_written: int | None = None
     seconds: float = 0.0
     error: Exception | None = None
+    data_date: date | None = None
 
 
 def refresh(
@@ -124,9 +130,12 @@ def _try_refresh(
             run = LayerRun(*step, "skipped")
         else:
             try:
-                rows = _layer_rows(warehouse, dataset, layer, run_date)
+                rows, seen = observe(
+                    _layer_rows(warehouse, dataset, layer, run_date), day=_data_date(layer)
+                )
                 count = _replace_table(warehouse, rows, step[-1], started_at)
-                run = LayerRun(*step, "succeeded", count, perf_counter() - start)
+                seconds = perf_counter() - start
+                run = LayerRun(*step, "succeeded", count, seconds, data_date=seen.get["day"])
             except Exception as error:
                 run = LayerRun(*step, "failed", None, perf_counter() - start, error)
         _report(run)
@@ -154,6 +163,10 @@ def _layer_rows(
     return to_bronze(dataset.feed.read(warehouse.spark, dataset.columns), dataset, run_date)
 
 
+def _data_date(layer: str) -> Column:
+    return F.max("reference_ingestion_date" if layer == "gold" else "ingestion_date")
+
+
 def gold_rows(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """The gold rows of what silver holds now, as they are stored."""
     # A scan keeps the order within a file only, so a sort across files would be wasted.
@@ -186,12 +199,11 @@ def describe_layers(
     """
 
     def describe(layer: str) -> DataFrame:
-        dated_by = "reference_ingestion_date" if layer == "gold" else "ingestion_date"
         records = F.col(dataset.count_column) if layer == "gold" else F.lit(1)
         return warehouse.read(_source_and_target(dataset, layer)[1]).agg(
             F.lit(layer).alias("layer"),
             F.count("*").alias("row_count"),
-            F.max(dated_by).alias("data_date"),
+            _data_date(layer).alias("data_date"),
             F.zeroifnull(F.sum(records)).alias("total"),
         )
 
