@@ -11,8 +11,9 @@ from datetime import datetime
 from typing import BinaryIO
 
 # The fields of a header line in each version. Old crawlers left spaces in URLs and media types, and
-# wrote dates with fewer or more than 14 digits.
-_COMMON_FIELDS = r"(?P<url>\S.*?) (?P<address>\S+) (?P<date>\d{8,17}) (?P<media_type>.*?)"
+# wrote dates with fewer or more than 14 digits. Only the first date is tried: if the rest of the
+# line doesn't fit behind that one, it fits behind no other.
+_COMMON_FIELDS = r"(?>(?P<url>\S.*?) (?P<address>\S+) (?P<date>\d{8,17}) )(?P<media_type>.*?)"
 _HEADER_LINES = {
     1: re.compile(rf"{_COMMON_FIELDS} (?P<length>\d{{1,18}})", re.ASCII),
     2: re.compile(
@@ -21,6 +22,7 @@ _HEADER_LINES = {
         re.ASCII,
     ),
 }
+_URL_SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:\S")
 _VERSION_BLOCK = "filedesc:"
 _LONGEST_LINE = 1 << 20
 _BYTES_PER_READ = 16 << 20
@@ -58,9 +60,10 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
     """The records of an uncompressed ARC file, or of several that were concatenated.
 
     Content is delimited by its declared length alone. If that is wrong, reading goes on at the next
-    header line. Raises ValueError if there is content but no block of a known version before it.
+    header line whose URL has a scheme, so that a row of numbers in the content passes for none.
+    Raises ValueError if there is content but no block of a known version before it.
     """
-    version, position, skipped = None, 0, 0
+    version, position, skipped, header_is_due = None, 0, 0, False
     while raw := stream.readline(_LONGEST_LINE):
         offset, position = position, position + len(raw)
         line = raw.decode(errors="surrogateescape").strip(" \r\n")
@@ -70,7 +73,9 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
             version = {b"1": 1, b"2": 2}.get(content.partition(b" ")[0])
         if line and version is None:
             raise ValueError("not an ARC file of version 1 or 2")
-        if not (line[-1:].isdigit() and (header := _HEADER_LINES[version].fullmatch(line))):
+        is_plausible = line[-1:].isdigit() and (header_is_due or _URL_SCHEME.match(line))
+        header_is_due = not line and not skipped
+        if not (is_plausible and (header := _HEADER_LINES[version].fullmatch(line))):
             skipped += bool(line)
             continue
         if content is None:

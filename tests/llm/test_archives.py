@@ -5,6 +5,7 @@ import hashlib
 import io
 import re
 from base64 import b32encode
+from time import process_time
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,27 @@ def test_header_lines_are_parsed_by_the_version_of_their_file():
             list(read_arc(io.BytesIO(content)))
 
 
+@pytest.mark.parametrize("declared", [len(HEAD), len(HEAD) - 8])
+def test_no_capture_is_lost_to_a_table_of_numbers_behind_a_wrong_length(declared):
+    table = b"station 7 19990101 rain 4000\n\nstation 8 19990102 snow 5000"
+    damaged = record("http://a.test/t 10.0.0.1 19961104142104 text/plain", HEAD + table, declared)
+    bare = record("a.test/without-scheme 10.0.0.1 19961104142107 text/html", HEAD)
+    records = list(read_arc(io.BytesIO(b"".join([VERSION_1[0], damaged, *VERSION_1[4:], bare]))))
+    assert [each.url.rpartition("/")[2] for each in records[1:]] == [
+        *["t", "small", "empty", "without-scheme"]
+    ]
+    assert records[2].skipped_lines >= 2 and not any(each.truncated for each in records)
+
+
+@pytest.mark.parametrize("sound", [VERSION_1, VERSION_2], ids=["version_1", "version_2"])
+def test_a_long_line_that_is_nearly_a_header_is_skipped_in_linear_time(sound):
+    noise = b"http://a.test/ " + b"19990101 " * 10_000 + b"x1\n"
+    start = process_time()
+    records = list(read_arc(io.BytesIO(sound[0] + noise + sound[1])))
+    assert [each.skipped_lines for each in records] == [0, 1]
+    assert process_time() - start < 1
+
+
 def test_each_capture_gets_its_type_digest_and_original(archives, tmp_path, either_scale):
     converted = convert_arc_to_warc(archives, str(tmp_path / "new"))
     assert bag(converted.drop("source", "path")) == bag([(6, 0, 0, 0, 0), (4, 1, 1, 1, 1)])
