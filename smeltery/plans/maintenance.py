@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery import settings
 from smeltery.datasets import MUNICIPIOS, Dataset
 from smeltery.functions.casts import iso_date
 from smeltery.operators.cleaning import UNKNOWN
@@ -22,6 +23,10 @@ log = logging.getLogger(__name__)
 
 SILVER_HISTORY = "silver.municipios_history"
 
+# Spark sorts all rows of a task by partition before it writes them, unless the task may keep more
+# files open than it has partitions. A task that holds one load then writes its rows as they come.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": 2}
+
 
 def redefine_as_places(warehouse: Warehouse, table: str) -> int:
     """Turn a table of raw rows into one of typed ids, place names and regions, under its own name.
@@ -107,7 +112,8 @@ def maintain_archive(
     }
     if fragmented:
         merged = _one_task_per_file(warehouse.read(table), fragmented)
-        warehouse.replace_partitions(merged, table, "ingestion_date", list(fragmented))
+        with settings.configured(warehouse.spark, _WITHOUT_SORTING):
+            warehouse.replace_partitions(merged, table, "ingestion_date", list(fragmented))
         warehouse.reclaim(table)
 
     after = _measure_loads(warehouse.read(table))

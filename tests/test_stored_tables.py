@@ -198,6 +198,22 @@ def test_a_large_load_is_merged_into_several_files(spark, warehouse):
     assert (report.files_before, report.files_after, report.rows_after) == (16, 3, 80_000)
 
 
+def test_merging_files_does_not_sort_a_load_in_memory(spark, warehouse, loads, monkeypatch):
+    warehouse.publish(loads.repartition(4), ARCHIVE, partition_by="ingestion_date")
+    stage, plans, own_settings = warehouse.stage, [], spark.conf.getAll
+
+    def explain_and_stage(rows, table, partition_by):
+        write = f"EXPLAIN INSERT INTO {warehouse.qualified(table)} SELECT * FROM {{rows}}"
+        plans.append(spark.sql(write, rows=rows).first().plan)
+        return stage(rows, table, partition_by)
+
+    monkeypatch.setattr(warehouse, "stage", explain_and_stage)
+    maintenance.maintain_archive(warehouse, ARCHIVE)
+    [plan] = plans
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.getAll == own_settings
+
+
 def test_maintenance_that_stops_midway_keeps_every_row_once(spark, warehouse, loads, monkeypatch):
     warehouse.publish(loads.repartition(4), ARCHIVE, partition_by="ingestion_date")
     run_sql = spark.sql
