@@ -3,6 +3,8 @@
 A ragged array is one flat array of values with `offsets`: row i is values[offsets[i]:offsets[i+1]].
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -90,6 +92,13 @@ def text_slices(
             yield batch.slice(first, end - first)
 
 
+def release_freed_memory() -> None:
+    """Return freed memory to the system. A reused worker would hold it through all later jobs."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery import settings
-from smeltery.llm.arrays import text_slices
+from smeltery.llm.arrays import release_freed_memory, text_slices
 from smeltery.llm.corpus import ids_and_texts, run_step
 from smeltery.llm.files import create_file, new_output_folder, open_file
 from smeltery.llm.simple8b import PackedIds, pack
@@ -112,6 +112,8 @@ def write_token_files(
                 offsets += np.arange(len(offsets))
                 stream.write(Segment(rows["doc_id"], offsets, pack(ids)).to_bytes())
                 written += len(ids)
+        del encoder
+        release_freed_memory()
         yield pa.record_batch({"name": [name], "ids": [written]})
 
     order = ["doc_id", F.xxhash64("text")]

@@ -48,6 +48,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, models.BPE):
+            # The model's word cache outlives it, so a reused worker would keep one for every task.
+            self._tokenizer.model._resize_cache(0)
         self._added = [each.content for each in self._tokenizer.get_added_tokens_decoder().values()]
         self._is_byte_level = _is_plain_byte_level(self._tokenizer)
         self._forget()

@@ -2,9 +2,12 @@
 
 import os
 import zlib
+from concurrent.futures import ProcessPoolExecutor
 from itertools import accumulate, pairwise
+from multiprocessing import get_context
 from pathlib import Path
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +46,22 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(name, monkeypatch):
         assert [ids[first:end].tolist() for first, end in pairwise(offsets)] == expected
 
 
+def resident_bytes_after_each_encoder(encoders: int) -> list[int]:
+    definition, random, sizes = load_tokenizer(), Random(1), []
+    text = " ".join("".join(random.choices(ascii_lowercase, k=16)) for _ in range(12_000))
+    for _ in range(encoders):
+        TextEncoder(definition).encode(pa.array([text]))
+        pages = int(Path("/proc/self/statm").read_text().split()[1])
+        sizes.append(pages * os.sysconf("SC_PAGE_SIZE"))
+    return sizes
+
+
+def test_a_worker_does_not_grow_with_the_encoders_that_it_has_used():
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        sizes = worker.submit(resident_bytes_after_each_encoder, 14).result()
+    assert sizes[-1] - sizes[3] < 20 << 20
+
+
 def test_each_document_has_its_place_size_and_checksum(spark, sample_dir, encode):
     rows = sorted(read_corpus(spark, sample_dir, "documents")["doc_id", "text"].collect())
     ids = [encode(text) for _, text in rows]
