Shuffle names, not each of their letters, in near_duplicate_names

Symptom: near_duplicate_names shuffled 260 MB to search a table of 538,080 rows and under 10 MB.
Evidence: One stage wrote 180 MB, a hashed row for every letter of every name (7,878,434 rows), of which 93,095 were kept. The names were then shuffled twice more, 27 MB each time, to fetch both ends of a pair.
Fix: Deal each name out by the two thirds that one edit leaves intact, and cut its letters in the task that receives it. The number of tasks follows the amount of text, very common stems are still spread cut by cut, and both ends of a pair are fetched from one shuffle of the plain rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 457 -> 473 s, shuffle 3.08 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.34 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 268 -> 143 MB; at 6 GB of input CPU 1888 -> 2041 s, shuffle 21.24 -> 10.21 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.64 GB, longest task 45 -> 14 s, peak JVM execution memory of a task 352 -> 705 MB; with hot keys, at 1 GB of input CPU 454 -> 482 s, shuffle 3.13 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.35 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 268 -> 176 MB.

@@ -5,11 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.operators.skew import find_hot_keys, is_hot
 from smeltery.sources.scratch import materialize
 
 # The number of code points that are hashed together.
 _BLOCK = 64
 
+# A word is shuffled about once for each of its parts. With fewer parts, more words must be cut.
+_PARTS = 3
+
+# A task sorts up to about one small row for each code point of its words.
+_LETTERS_PER_TASK = 400_000
+
 
 def one_edit_pairs(rows: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
     """All pairs of rows, as structs `a` and `b`, that agree `within` and are one edit apart.
@@ -24,18 +31,21 @@ def one_edit_pairs(rows: DataFrame, text: str, within: Sequence[str]) -> DataFra
     * both were cut at the same place (a replacement), or
     * the same code point was cut at neighbouring places (an exchange).
 
-    These conditions are the join key, so only true pairs ever meet. Until the pairs are distinct,
-    the shuffles carry ids and hashes, one small row per code point. Only then are the two texts
-    fetched, and their remainders compared.
+    These conditions are the join key, so only true pairs ever meet. Only the cuts whose remainder
+    is shared are joined, as ids and hashes. Once the pairs are distinct, the two texts are fetched
+    and their remainders compared.
     """
-    group, word = F.struct(*within).alias("group"), F.col(text).alias("word")
-    entries = rows.select(group, word, F.struct("*").alias("row"))
-    entries = materialize(entries.withColumn("id", F.xxhash64("group", "word"))).rows
-    cuts = materialize(_cuts_with_shared_remainder(entries)).rows
+    stored = materialize(rows, letters=F.sum(F.length(text)))
+    entries = stored.rows.select(
+        F.xxhash64(F.struct(*within)).alias("group"), F.col(text).alias("word")
+    )
+    cuts = materialize(_cuts_with_shared_remainder(entries, stored.figures["letters"] or 0)).rows
     cut, letter = F.col("cut"), F.col("letter")
     seeks = F.array(_edit("insert"), _edit("replace", cut), _edit("exchange", cut + 1, letter))
-    offers = F.when(cut == 0, F.array(_edit("insert"))).otherwise(
-        F.array(_edit("replace", cut), _edit("exchange", cut, letter))
+    offers = (
+        F.when(cut == 0, F.array(_edit("insert")))
+        .when(F.col("in_next_part"), F.array(_edit("exchange", cut, letter)))
+        .otherwise(F.array(_edit("replace", cut), _edit("exchange", cut, letter)))
     )
 
     def side(cuts: DataFrame, edits: Column, name: str) -> DataFrame:
@@ -43,11 +53,16 @@ def one_edit_pairs(rows: DataFrame, text: str, within: Sequence[str]) -> DataFra
         return cuts.select("remainder", F.explode(edits).alias("edit"), *ends)
 
     def fetched(name: str) -> DataFrame:
-        whole = F.struct("group", "word", "row").alias(name)
-        return entries.select(F.col("id").alias(f"{name}_id"), whole)
+        return stored.rows.select(F.struct("*").alias(name))
+
+    def group(row: Column) -> Column:
+        return F.struct(*[row[name] for name in within])
+
+    def id_of(row: Column) -> Column:
+        return _id(F.xxhash64(group(row)), row[text])
 
     pairs = (
-        side(cuts.where(cut > 0), seeks, "one")
+        side(cuts.where((cut > 0) & ~F.col("in_next_part")), seeks, "one")
         .hint("merge")
         .join(side(cuts, offers, "other"), ["remainder", "edit"])
         # A replacement is found from both of its ends.
@@ -58,57 +73,126 @@ def one_edit_pairs(rows: DataFrame, text: str, within: Sequence[str]) -> DataFra
         .select("witness.*")
     )
     one, other = F.col("one"), F.col("other")
-    remainders = [_without(F.col(f"{end}.word"), F.col(f"{end}_cut")) for end in ("one", "other")]
-    in_order = one["word"] < other["word"]
+    remainders = [
+        F.struct(group(row), _without(row[text], F.col(place)))
+        for row, place in [(one, "one_cut"), (other, "other_cut")]
+    ]
+    in_order = one[text] < other[text]
+    # Both joins have the id as their only key, so they share one shuffle of the rows.
     return (
-        pairs.join(fetched("one"), "one_id")
-        .join(fetched("other"), "other_id")
-        .where((one["group"] == other["group"]) & F.equal_null(*remainders))
+        pairs.join(fetched("one"), F.col("one_id") == id_of(one))
+        .join(fetched("other"), F.col("other_id") == id_of(other))
+        .where(F.equal_null(*remainders))
         .select(
-            F.when(in_order, one).otherwise(other)["row"].alias("a"),
-            F.when(in_order, other).otherwise(one)["row"].alias("b"),
+            F.when(in_order, one).otherwise(other).alias("a"),
+            F.when(in_order, other).otherwise(one).alias("b"),
         )
     )
 
 
-def _cuts_with_shared_remainder(entries: DataFrame) -> DataFrame:
-    """The cuts whose remainder another entry may have too. Equal hashes only add candidates."""
-    sharing = Window.partitionBy("remainder")
+def _cuts_with_shared_remainder(entries: DataFrame, letters: int) -> DataFrame:
+    """The cuts whose remainder another entry may have too. Equal hashes only add candidates.
+
+    An edit falls in one part of a word, and leaves what is around that part, its anchor, as it is.
+    So words are dealt out by their anchors, and a part is cut only by the task that gets it, and
+    only if another word came with the same anchor. A hot anchor's cuts are dealt out one by one.
+
+    `letters` is the length of all words together.
+    """
+    parts = _parts(entries)
+    anchor = F.xxhash64("group", F.left("word", "head"), F.right("word", _tail()))
+    hashes = {"anchor": anchor, "id": _id(F.col("group"), F.col("word"))}
+    anchored = parts.withColumns(hashes)
+    # What an anchor costs its task is the number of its cuts, not that of its words.
+    places = anchored.select("anchor", F.explode(F.sequence(F.lit(0), _part_length())))
+    hot = find_hot_keys(places, ["anchor"])
+    spread = is_hot(["anchor"], hot)
+
+    # Adaptive execution would size the tasks by their words, which weigh less than their cuts.
+    tasks = max(entries.sparkSession.sparkContext.defaultParallelism, letters // _LETTERS_PER_TASK)
+    # Hashes don't compress, so they are taken again after the shuffle.
+    dealt = anchored.where(~spread).drop(*hashes).repartition(tasks, anchor).withColumns(hashes)
+    cuts = _shared(_hash_remainders(_shared(dealt, "anchor")), "remainder", "anchor")
+    if hot:
+        cuts = cuts.union(_shared(_hash_remainders(anchored.where(spread)), "remainder"))
+    return cuts.drop("anchor")
+
+
+def _parts(entries: DataFrame) -> DataFrame:
+    """Each entry once for every part, with the number of code points before that part, its `head`.
+
+    The parts start a `step` apart and overlap, so that an exchange lies wholly in one of them. If
+    words of one more code point have a longer step, a word takes that too, so as to meet them.
+    """
+    length, step = F.length("word"), F.col("step")
+    steps = F.sequence(*[(each / _PARTS).cast("int") for each in (length - 1, length)])
+    heads = F.sequence(F.lit(0), (_PARTS - 1) * step, F.greatest(step, F.lit(1)))
+    return entries.withColumn("step", F.explode(steps)).withColumn("head", F.explode(heads))
+
+
+def _tail() -> Column:
+    """The number of code points after a part."""
+    return (_PARTS - 1) * F.col("step") - F.col("head")
+
+
+def _part_length() -> Column:
+    return F.length("word") - (_PARTS - 1) * F.col("step")
+
+
+def _shared(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys a row with another `id` has too."""
+    sharing = Window.partitionBy(*keys)
     return (
-        _hash_remainders(entries)
-        .withColumn("is_shared", F.min("id").over(sharing) != F.max("id").over(sharing))
+        rows.withColumn("is_shared", F.min("id").over(sharing) != F.max("id").over(sharing))
         .where("is_shared")
         .drop("is_shared")
     )
 
 
-def _hash_remainders(entries: DataFrame) -> DataFrame:
-    """Each entry's `id` with every `cut`, 0 included, its `letter` and the `remainder`'s hash.
+def _hash_remainders(parts: DataFrame) -> DataFrame:
+    """Each part's `id` and `anchor` with every `cut`, 0 included, its `letter` and `remainder`.
 
-    Hashing each remainder whole would take time in the square of a word's length. So a text's hash
+    Hashing each remainder whole would take time in the square of a part's length. So a text's hash
     combines those of its blocks. A cut leaves the blocks before its own as they are and shifts
     those after it by one, wherever in the block it falls; only that block is hashed for each cut.
     """
-    word, block, piece, place = map(F.col, ["word", "block", "piece", "place"])
+    part, block, piece, place = map(F.col, ["part", "block", "piece", "place"])
     before, after = F.slice("own", 1, block), F.slice("shifted", block + 2, F.size("own"))
-    around = F.aggregate(F.concat(before, after), F.xxhash64("group"), lambda a, b: a.bitwiseXOR(b))
-    hashes = {"own": _hash_blocks(word), "shifted": _hash_blocks(F.substr(word, F.lit(2)))}
+    around = F.aggregate(F.concat(before, after), F.col("anchor"), lambda a, b: a.bitwiseXOR(b))
+    hashes = {"own": _hash_blocks(part), "shifted": _hash_blocks(F.substr(part, F.lit(2)))}
     # One more block, behind the end, has nothing to cut and so stands for the whole word.
+    # Where a word has taken the step of longer ones, it needs no other.
+    first = F.when(_part_length() == F.col("step"), F.size("own")).otherwise(0)
     blocks = (
-        entries.withColumns(hashes)
-        .withColumn("block", F.explode_outer(F.sequence(F.lit(0), F.size("own"))))
-        .withColumn("piece", F.substr(word, block * _BLOCK + 1, F.lit(_BLOCK + 1)))
-        .select("id", block, piece, around.alias("around"))
+        parts.withColumn("part", F.substr("word", F.col("head") + 1, _part_length()))
+        .withColumns(hashes)
+        .withColumn("block", F.explode_outer(F.sequence(first, F.size("own"))))
+        .withColumn("piece", F.substr(part, block * _BLOCK + 1, F.lit(_BLOCK + 1)))
+        .select("id", "anchor", "step", "head", block, piece, around.alias("around"))
     )
     places = F.sequence(*[F.least(F.length(piece), F.lit(end)) for end in (1, _BLOCK)])
-    return blocks.withColumn("place", F.explode_outer(places)).select(
-        "id",
-        F.when(place > 0, block * _BLOCK + place).otherwise(0).alias("cut"),
-        piece.substr(place, F.lit(1)).alias("letter"),
-        F.col("around").bitwiseXOR(_hash_block(_without(piece, place), block)).alias("remainder"),
+    cut = F.when(place > 0, F.col("head") + block * _BLOCK + place).otherwise(0)
+    remainder = F.col("around").bitwiseXOR(_hash_block(_without(piece, place), block))
+    # Of the cuts that the next part makes too, only the first is needed: it may end an exchange.
+    overlap = F.when(_tail() > 0, cut - F.col("head") - F.col("step")).otherwise(0)
+    return (
+        blocks.withColumn("place", F.explode_outer(places))
+        .where(overlap <= 1)
+        .select(
+            "id",
+            "anchor",
+            cut.alias("cut"),
+            (overlap == 1).alias("in_next_part"),
+            piece.substr(place, F.lit(1)).alias("letter"),
+            remainder.alias("remainder"),
+        )
     )
 
 
+def _id(group: Column, word: Column) -> Column:
+    return F.xxhash64(group, word)
+
+
 def _hash_blocks(text: Column) -> Column:
     cut_up = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
     blocks = F.when(F.octet_length(text) <= _BLOCK, F.array(text)).otherwise(cut_up)
