@@ -4,7 +4,7 @@ Every job first reduces a load to one record per id. That combines the placehold
 before the shuffle, and leaves windows with at most one row per load.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.operators.grouping import smallest_per_key
@@ -71,18 +71,25 @@ def versions_from_loads(bronze: DataFrame) -> DataFrame:
 
     `valid_to` is the date of the first load after the run, and null while the version is current.
     """
-    opens_version = ~F.equal_null("record", "record_before")
+    rows = _records_in_context(bronze).withColumn("opens", ~F.equal_null("record", "record_before"))
     so_far = _by_load().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    valid_from = F.max(F.when(opens_version, F.col("ingestion_date"))).over(so_far)
+
+    def at_opening(column: str) -> Column:
+        return F.max(F.when(F.col("opens"), F.col(column))).over(so_far)
+
+    # A run's last row stands for it, so no task has to hold its versions in an aggregation.
     return (
-        _records_in_context(bronze)
-        .withColumn("valid_from", valid_from)
-        .groupBy("municipio_id", "valid_from", "municipio_name", "state")
-        .agg(
-            F.max_by("load_after", "ingestion_date").alias("valid_to"),
-            F.count("*").cast("int").alias("load_count"),
+        rows.select(
+            "municipio_id",
+            at_opening("ingestion_date").alias("valid_from"),
+            F.col("load_after").alias("valid_to"),
+            "municipio_name",
+            "state",
+            (F.col("times_seen") - at_opening("times_seen") + 1).alias("load_count"),
+            F.lead("opens", default=True).over(_by_load()).alias("closes"),
         )
-        .select("municipio_id", "valid_from", "valid_to", "municipio_name", "state", "load_count")
+        .where("closes")
+        .drop("closes")
     )
 
 
@@ -91,23 +98,35 @@ def _by_load() -> WindowSpec:
 
 
 def _records_in_context(bronze: DataFrame) -> DataFrame:
-    """Each load's records, with the neighbouring loads and what those hold for the same id."""
+    """Each load's records, with the neighbouring loads and what those hold for the same id.
+
+    `times_seen` counts the loads that have had the id, up to and including the record's own.
+    """
     calendar = LoadCalendar.of(bronze)
-    day, window = F.col("ingestion_date"), _by_load()
-    dated = records_by_load(use_all_cores(bronze)).withColumns(
+    day, window, fields = F.col("ingestion_date"), _by_load(), ["municipio_name", "state"]
+    # The window takes plain columns only. Whatever is derived ahead of it is shuffled as well.
+    seen = records_by_load(use_all_cores(bronze)).withColumns(
         {
-            "record": F.struct("municipio_name", "state"),
+            "times_seen": F.row_number().over(window),
+            "last_seen": F.lag(day).over(window),
+            "next_seen": F.lead(day).over(window),
+            "last_record": F.struct(*[F.lag(name).over(window).alias(name) for name in fields]),
+        }
+    )
+    dated = seen.withColumns(
+        {
+            "record": F.struct(*fields),
             "load_before": calendar.before(day),
             "load_after": calendar.after(day),
         }
     )
-    in_load_before = F.lag(day).over(window) == F.col("load_before")
+    in_load_before = F.col("last_seen") == F.col("load_before")
     return dated.withColumns(
         {
-            "record_before": F.when(in_load_before, F.lag("record").over(window)),
-            "in_load_after": F.lead(day).over(window).eqNullSafe(F.col("load_after")),
+            "record_before": F.when(in_load_before, F.col("last_record")),
+            "in_load_after": F.equal_null("next_seen", "load_after"),
         }
-    )
+    ).drop("last_seen", "next_seen", "last_record")
 
 
 def silver_latest_records(

@@ -1,10 +1,13 @@
 """How the history jobs read the archive of loads."""
 
+import re
+from datetime import date
+
 import pytest
 
 from smeltery.plans.history import diff_loads, versions_from_loads
 from smeltery.sources.inputs import read_input
-from tests.support import plan_of
+from tests.support import bag, frame, plan_of
 
 
 @pytest.mark.parametrize("job", [diff_loads, versions_from_loads])
@@ -12,3 +15,44 @@ def test_records_are_read_once_even_if_an_id_is_hot(spark, awkward_dir, as_if_hu
     plan = plan_of(job(read_input(spark, awkward_dir, "municipios_loads")))
     assert plan.count(") Scan parquet") == 1
     assert plan.index("partial_min") < plan.index("hashpartitioning(municipio_id")
+
+
+@pytest.mark.parametrize("job", [diff_loads, versions_from_loads])
+def test_an_ids_loads_are_brought_together_without_derived_columns(spark, awkward_dir, job):
+    plan = plan_of(job(read_input(spark, awkward_dir, "municipios_loads")))
+    shuffled = re.findall(r"(\w+)#", re.findall(r"\) Exchange\nInput.*", plan)[-1])
+    assert sorted(shuffled) == ["ingestion_date", "municipio_id", "municipio_name", "state"]
+
+
+def test_versions_are_not_gathered_in_a_hash_table(spark, awkward_dir):
+    versions = versions_from_loads(read_input(spark, awkward_dir, "municipios_loads"))
+    assert "HashAggregate" not in plan_of(versions)
+
+
+def test_a_record_of_nulls_differs_from_an_absence_and_repeats_count_once(spark):
+    jan, feb, mar, apr, may = (date(2023, month, 1) for month in range(1, 6))
+    blank = [("1", None, None, day) for day in (jan, jan, feb, apr)]
+    renamed = [("2", "Itu", "SP", feb), ("2", None, "AC", feb), ("2", " itu", "sp", feb)]
+    renamed += [("2", "", None, apr), ("2", None, None, may)]
+    unidentified = [(None, None, None, mar), ("x", "Itu", "SP", mar)]
+    bronze = frame(spark, "municipios_loads", blank + renamed + unidentified)
+    assert bag(versions_from_loads(bronze)) == bag(
+        [
+            (1, jan, mar, None, None, 2),
+            (1, apr, may, None, None, 1),
+            (2, feb, mar, "ITU", "SP", 1),
+            (2, apr, may, "", None, 1),
+            (2, may, None, None, None, 1),
+        ]
+    )
+    assert bag(diff_loads(bronze)) == bag(
+        [
+            (mar, 1, "D", None, None, None, None),
+            (apr, 1, "I", None, None, None, None),
+            (may, 1, "D", None, None, None, None),
+            (feb, 2, "I", None, None, "ITU", "SP"),
+            (mar, 2, "D", "ITU", "SP", None, None),
+            (apr, 2, "I", None, None, "", None),
+            (may, 2, "U", "", None, None, None),
+        ]
+    )
