@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from smeltery import settings
 from smeltery.operators.skew import HotKeys, find_hot_keys, is_hot
-from smeltery.sources.scratch import checkpoint, materialize
+from smeltery.sources.scratch import checkpoint, materialize, observe
 
 # monotonically_increasing_id keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
+# A histogram with a bin for every partition that Spark allows merges none, and so counts exactly.
+_MOST_PARTITIONS = (1 << 31) - 1
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -212,12 +215,14 @@ def number_rows(
     # Ordering by the source partition last lets a run of identical rows span several ranges.
     tagged = rows.withColumn("_source", F.spark_partition_id())
     ranges = tagged.repartitionByRange(*([partitions] if partitions else []), *order, "_source")
-    placed = checkpoint(
+    observed, observation = observe(
         ranges.drop("_source")
         .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}),
+        sizes=F.histogram_numeric("_range", F.lit(_MOST_PARTITIONS)),
     )
-    sizes = dict(placed.groupBy("_range").count().collect())
+    placed = checkpoint(observed)
+    sizes = {int(number): int(size) for number, size in observation.get["sizes"] or []}
     in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
     starts = F.expr(f"array({', '.join(f'{first}L' for first in accumulate(in_order, initial=1))})")
     number = starts[F.col("_range")] + F.col("_place").bitwiseAND(_PLACE_MASK)

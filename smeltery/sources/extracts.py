@@ -10,7 +10,7 @@ from smeltery import settings
 from smeltery.functions.text import NONCHARACTER
 from smeltery.operators.ordering import number_rows
 from smeltery.sources.folders import Folder
-from smeltery.sources.scratch import observe
+from smeltery.sources.scratch import computed_once, observe
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,10 @@ def write_extract(rows: DataFrame, order: Sequence[Column], path: str) -> int:
     parent = Folder(spark, target.absolute_path().rpartition("/")[0])
     draft = parent.fresh("_draft")
     files = _MOST_FILES if settings.shuffle_partitions(spark) > _MOST_FILES else None
-    observed, observation = observe(number_rows(rows, order, "row_no", files))
+    # A global sort goes over its input twice: to choose its ranges, and to fill them.
+    with computed_once(rows) as kept:
+        numbered = number_rows(kept, order, "row_no", files)
+    observed, observation = observe(numbered)
     with draft.removed_on_failure():
         observed.write.options(**_DIALECT, maxRecordsPerFile=0).csv(draft.path)
         draft.write_text(_MARKER, _DIALECT["sep"].join(observed.columns) + "\n")

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors' disks while the enclosed work reads them more than once.
+
+    Like shuffle files, they take no memory, and those of a lost executor are computed again. Rows
+    that the caller has cached stay as they are.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
+    # Spark compresses the blocks anyway. Encoding each column first costs more than it saves.
+    plain = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+    with settings.configured(rows.sparkSession, plain):
+        try:
+            yield rows.persist(StorageLevel.DISK_ONLY)
+        finally:
+            rows.unpersist()
+
+
 @dataclass(frozen=True)
 class Stored:
     """An intermediate result in scratch space, with the figures taken while it was written."""
